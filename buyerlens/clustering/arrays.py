@@ -1,0 +1,44 @@
+"""NumPy steps that tasks apply to their own share of the points."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+# Intermediate arrays of about this many doubles stay in a core's cache.
+_CACHED_DOUBLES = 1 << 17
+_MIN_ROWS = 256
+
+
+def as_points(columns: Sequence[pa.Array]) -> np.ndarray:
+    """Arrow columns as one row per point. Nulls become NaN."""
+    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
+
+
+def row_slices(rows: int, width: int) -> Iterator[slice]:
+    """Cut ``rows`` rows into runs short enough to work on ``width`` numbers for each row."""
+    step = max(_MIN_ROWS, _CACHED_DOUBLES // width)
+    return (slice(start, start + step) for start in range(0, rows, step))
+
+
+def squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    """The squared Euclidean length along the last axis."""
+    return np.einsum("...i,...i->...", vectors, vectors)
+
+
+def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The position of each point's nearest centre; the first on ties."""
+    offsets = squared_lengths(centres)
+    # A nudge just above rounding error decides ties the same way in every task.
+    offsets += np.arange(len(centres)) * 1e-13
+    found = np.empty(len(points), dtype=np.int32)
+    for rows in row_slices(len(points), len(centres)):
+        scores = points[rows] @ (-2 * centres.T)
+        scores += offsets
+        found[rows] = scores.argmin(axis=1)
+    return found
+
+
+def moments(points: np.ndarray) -> np.ndarray:
+    """Per point: 1, its coordinates and its squared length. Their sums describe any group."""
+    return np.column_stack([np.ones(len(points)), points, squared_lengths(points)])

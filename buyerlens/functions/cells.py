@@ -1,0 +1,68 @@
+"""Strict typing of the text cells of raw extracts.
+
+Each parser ignores surrounding spaces and gives null for text that fits none of its forms. Spark's
+own casts are too lenient for this: they accept ``NaN``, ``1d`` and partial dates.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from buyerlens.functions.elapsed import SECONDS_PER_DAY, timestamp
+
+# Groups: sign, digits before the point, digits after it, exponent.
+_NUMBER = r"\A *([+-]?)(?=\.?[0-9])([0-9]*+)(?:\.([0-9]*+))?(?:[eE]([+-]?[0-9]++))? *\z"
+_PLAIN_WHOLE_NUMBER = r"\A *[+-]?[0-9]++(?:\.0*+)? *\z"
+_DIGITS_IN_64_BITS = 19
+
+_ISO_TIME = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9] *\z"
+# Groups: month, day, year, hour and minute.
+_MONTH_FIRST_TIME = r"\A *([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ([0-9]{1,2}:[0-9]{2}) *\z"
+
+# Day 0 of the serial numbers in which workbooks store dates.
+_SERIAL_EPOCH = datetime(1899, 12, 30)
+_SERIAL_SECONDS = tuple(
+    (limit.replace(microsecond=0) - _SERIAL_EPOCH).total_seconds()
+    for limit in (datetime.min, datetime.max)
+)
+
+
+def parse_number(text: Column) -> Column:
+    """A finite double, from ASCII digits with an optional sign, decimal point and exponent."""
+    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(text.try_cast("double")) < float("inf"), number)
+
+
+def parse_whole_number(text: Column) -> Column:
+    """A 64-bit integer, from any way of writing one: ``12``, ``12.0`` or ``1.2e1``."""
+    return F.when(
+        text.rlike(_PLAIN_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast("bigint")
+    ).when(text.rlike(_NUMBER), _shift_point(text))
+
+
+def parse_time(text: Column, serials_allowed: Column) -> Column:
+    """A zone-less time, from ``yyyy-MM-dd HH:mm:ss``, ``M/d/yyyy H:mm`` or a workbook serial."""
+    reordered = F.regexp_replace(text, _MONTH_FIRST_TIME, "$3-$1-$2 $4:00")
+    return (
+        F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+        .when(text.rlike(_MONTH_FIRST_TIME), reordered.try_cast("timestamp_ntz"))
+        .when(serials_allowed, _from_serial(parse_number(text)))
+    )
+
+
+def _shift_point(text: Column) -> Column:
+    """Apply the exponent to the digits as text, since a double would lose the last of 19 digits."""
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, n) for n in (1, 2, 3, 4))
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    zeros = F.coalesce(exponent.try_cast("double"), F.lit(0)) + F.length(whole) - F.length(digits)
+    written_out = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int")))
+    return F.when(digits == "", F.lit(0).cast("bigint")).when(
+        zeros.between(0, _DIGITS_IN_64_BITS), written_out.try_cast("bigint")
+    )
+
+
+def _from_serial(days: Column) -> Column:
+    seconds = F.rint(days * SECONDS_PER_DAY)
+    offset = F.make_dt_interval(secs=seconds.cast("bigint").cast("decimal(18, 6)"))
+    return F.when(seconds.between(*_SERIAL_SECONDS), timestamp(_SERIAL_EPOCH) + offset)

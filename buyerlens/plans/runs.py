@@ -48,9 +48,10 @@ class Run:
         """A table that a finished stage wrote."""
         return self.folder.spark.read.parquet(self.path(stage, output))
 
-    def report(self, stage: str) -> dict:
-        """The figures that a finished stage reported."""
-        return (self.folder / stage / REPORT_FILE).read_json()
+    def reports(self) -> dict[str, dict]:
+        """The figures that each finished stage reported."""
+        files = {name: self.folder / name / REPORT_FILE for name in self.folder.names()}
+        return {stage: file.read_json() for stage, file in files.items() if file.exists()}
 
 
 def fingerprint(rows: DataFrame) -> str:

@@ -10,6 +10,7 @@ import csv
 import io
 from collections.abc import Iterator
 from itertools import islice
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from buyerlens.schema import EXTRACT_HEADERS, FILE_TYPES, LINE_COLUMNS
-from buyerlens.sources.tables import Source, spread_scan
+from buyerlens.sources.scratch import materialize
+from buyerlens.sources.tables import Source, small_table, spread_scan
 from buyerlens.sources.workbook import WORKBOOK_ERRORS, first_sheet
 from buyerlens.validation import conform
 
@@ -44,8 +46,16 @@ def read_files(spark: SparkSession, source: Source) -> DataFrame:
     """The files in and below a folder, or those of a table: ``file_id``, name and bytes."""
     if isinstance(source, DataFrame):
         return conform(source, FILE_TYPES, "extract files")
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return _identified(reader.load(str(source)))
+    return _identified(_binary_files(spark, source)).union(empty_files(spark, source))
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's files of zero bytes, which Spark lists but gives no row for."""
+    scan = _binary_files(spark, folder)
+    listing = [(uri, unquote(uri)) for uri in scan.inputFiles()]
+    listed = small_table(spark, listing, {"uri": "string", "path": "string"})
+    skipped = listed.join(scan.select(F.input_file_name().alias("uri")), "uri", "left_anti")
+    return materialize(_identified(skipped.withColumn("content", F.lit(b""))), "empty-files")
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -82,6 +92,10 @@ def unreadable_files(landed: DataFrame) -> DataFrame:
     return landed.where(F.col("problem").isNotNull()).select("file_id", "file_name", "problem")
 
 
+def _binary_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
+
+
 def _identified(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(
         F.xxhash64("path").alias("file_id"),

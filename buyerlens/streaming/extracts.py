@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerlens.operators import ingestion
 from buyerlens.schema import FILE_TYPES
 from buyerlens.session import cached
-from buyerlens.sources.extracts import land
+from buyerlens.sources.extracts import empty_files, land
 from buyerlens.sources.parts import NumberedParts
 from buyerlens.streaming.job import StreamJob
 from buyerlens.validation import conform
@@ -33,6 +33,13 @@ class ExtractStream(StreamJob):
         """The validated lines."""
         return self._lines.read()
 
-    def rejected_files(self) -> DataFrame:
-        """The files that were turned away, with their reasons."""
-        return self._verdicts.read().where(ingestion.is_rejected())
+    def rejected_files(self, watched_folder: str | None = None) -> DataFrame:
+        """The files that were turned away, with their reasons.
+
+        A folder's stream never delivers files of zero bytes. Name the folder to list those too.
+        """
+        verdicts = self._verdicts.read()
+        if watched_folder:
+            undelivered = ingestion.type_cells(land(empty_files(self.spark, watched_folder)))
+            verdicts = verdicts.union(ingestion.file_verdicts(undelivered))
+        return verdicts.where(ingestion.is_rejected())

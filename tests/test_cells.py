@@ -1,0 +1,69 @@
+"""Strict typing of extract cells."""
+
+from datetime import datetime
+
+from pyspark.sql import functions as F
+
+from buyerlens.functions.cells import parse_number, parse_time, parse_whole_number
+from buyerlens.sources.tables import small_table
+from tests.support import rows_of
+
+NOT_NUMBERS = [" ", ".", "-", "e5", "1e", "1,5", "1 2", "0x10", "1d", "1_0", "NaN", "inf", "１２"]
+NOT_NUMBERS += ["\t1", "1\n", "9 pcs", "1e999", "--1", None]
+
+
+def parsed(spark, parser, texts) -> dict:
+    cells = small_table(spark, [(text,) for text in texts], {"text": "string"}).repartition(2)
+    typed = cells.withColumn("value", parser(F.col("text")))
+    return {row["text"]: row["value"] for row in rows_of(typed)}
+
+
+def test_numbers(spark):
+    expected = {"2.55": 2.55, " -3 ": -3.0, "+.5": 0.5, "7.": 7.0, "1E-3": 0.001, "1e-999": 0.0}
+    expected |= dict.fromkeys(NOT_NUMBERS)
+    assert parsed(spark, parse_number, expected) == expected
+
+
+def test_whole_numbers_are_exact_to_the_last_digit(spark):
+    expected = {
+        " 12 ": 12,
+        "+012.00": 12,
+        "-12.": -12,
+        "1.2e1": 12,
+        "1200E-2": 12,
+        ".0": 0,
+        "-0e99999999999999999999": 0,
+        "0.0000000000000000000000000000000000000005e40": 5,
+        "9223372036854775807.0": 2**63 - 1,
+        "-9.223372036854775808e18": -(2**63),
+        "9007199254740993": 2**53 + 1,
+    }
+    too_large_or_fractional = ["9223372036854775808", "1e19", "12.5", "1e-400", f"1.{'0' * 50}1"]
+    expected |= dict.fromkeys(NOT_NUMBERS + too_large_or_fractional)
+    assert parsed(spark, parse_whole_number, expected) == expected
+
+
+def test_times_as_text(spark):
+    expected = {
+        " 2024-02-29 23:59:59 ": datetime(2024, 2, 29, 23, 59, 59),
+        "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30),
+        "3/1/2024 8:05": datetime(2024, 3, 1, 8, 5),
+        "12/31/2024 00:00": datetime(2024, 12, 31),
+    }
+    impossible = ["2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-01-01 23:59:60"]
+    impossible += ["0000-01-01 00:00:00", "13/1/2024 8:05", "2/30/2024 8:05", "1/1/2024 8:60"]
+    other_forms = ["2024-01-01", "2024-1-1 10:00:00", "2024-01-01T10:00:00", "1/1/24 8:05", "45000"]
+    expected |= dict.fromkeys(impossible + other_forms)
+    assert parsed(spark, lambda text: parse_time(text, F.lit(False)), expected) == expected
+
+
+def test_workbook_serials_go_to_the_nearest_second(spark):
+    expected = {
+        "45296.46736111111": datetime(2024, 1, 5, 11, 13),
+        "45296.9999999": datetime(2024, 1, 6),
+        "0": datetime(1899, 12, 30),
+        "1e30": None,
+        "-1e7": None,
+        "soon": None,
+    }
+    assert parsed(spark, lambda text: parse_time(text, F.lit(True)), expected) == expected

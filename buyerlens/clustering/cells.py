@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.clustering.arrays import as_points, moments, nearest, squared_lengths
+from buyerlens.arrays import as_points, moments, nearest, squared_lengths
 from buyerlens.schema import CUSTOMER
 
 CELL_COUNT = 900

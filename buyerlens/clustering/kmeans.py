@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 
-from buyerlens.clustering.arrays import moments, nearest, row_slices, squared_lengths
+from buyerlens.arrays import moments, nearest, row_slices, squared_lengths
 from buyerlens.clustering.points import PointSet
 from buyerlens.model import TrainingSettings
 

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.clustering.arrays import row_slices
+from buyerlens.arrays import row_slices
 from buyerlens.clustering.kmeans import seed_centroids
 from buyerlens.clustering.points import PointSet
 from buyerlens.functions.geometry import affine, position_of_least

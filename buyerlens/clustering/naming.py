@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from buyerlens.clustering.arrays import squared_lengths
+from buyerlens.arrays import squared_lengths
 from buyerlens.clustering.matching import best_matching
 from buyerlens.schema import MODEL_FEATURES
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.clustering.arrays import as_points, nearest
+from buyerlens.arrays import as_points, nearest
 from buyerlens.clustering.cells import CELL_COUNT, draw_anchors, moments_by_cell
 from buyerlens.errors import DataQualityError
 from buyerlens.schema import CUSTOMER

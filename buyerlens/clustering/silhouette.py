@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.clustering.arrays import as_points, moments, row_slices, squared_lengths
+from buyerlens.arrays import as_points, moments, row_slices, squared_lengths
 from buyerlens.errors import DataQualityError
 from buyerlens.functions.geometry import squared_distance_to
 from buyerlens.functions.numeric import exact_mean, is_constant, or_zero

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from buyerlens.clustering.arrays import nearest, squared_lengths
+from buyerlens.arrays import nearest, squared_lengths
 from buyerlens.clustering.points import PointSet
 
 

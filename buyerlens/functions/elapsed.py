@@ -22,6 +22,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18, 6)").cast("double")
 
 
+def epoch_seconds(moment: Column) -> Column:
+    """Seconds since 1970-01-01 00:00, without any shift for a zone."""
+    return seconds_between(timestamp(datetime(1970, 1, 1)), moment)
+
+
 def days_between(start: Column, end: Column) -> Column:
     """Elapsed days, with their fraction."""
     return seconds_between(start, end) / SECONDS_PER_DAY

@@ -1,16 +1,12 @@
 """Comparing segmentations of the same customers with each other."""
 
 from collections.abc import Sequence
-from itertools import combinations, pairwise
+from itertools import pairwise
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerlens.clustering.matching import best_matching
 from buyerlens.functions.numeric import or_zero
-from buyerlens.model import SegmentModel
-from buyerlens.operators.scoring import with_segment
 from buyerlens.operators.shapes import percent_within
 from buyerlens.schema import CUSTOMER
 from buyerlens.sources.tables import small_table
@@ -68,7 +64,8 @@ def compare_assignments(first: DataFrame, second: DataFrame) -> DataFrame:
     crosstab = (
         side(first, "first")
         .join(side(second, "second"), CUSTOMER, "full")
-        .groupBy("first", "second", (F.col("first_name") == F.col("second_name")).alias("named_alike"))
+        .withColumn("named_alike", F.col("first_name") == F.col("second_name"))
+        .groupBy("first", "second", "named_alike")
         .count()
         .withColumn("customers", F.when(in_first & in_second, F.col("count")).otherwise(0))
     )
@@ -98,11 +95,9 @@ def run_agreement(history: DataFrame) -> DataFrame:
         .groupBy("path")
         .count()
     )
-    later_steps = F.slice("path", F.col("position") + 2, F.array_size("path"))
     named_alike = F.col("earlier.segment_name") == F.col("later.segment_name")
     crosstab = (
-        paths.select("*", F.posexplode("path").alias("position", "earlier"))
-        .select("count", "earlier", F.explode(later_steps).alias("later"))
+        _every_two_runs(paths)
         .groupBy(
             F.col("earlier.run_date").alias("earlier_run"),
             F.col("later.run_date").alias("later_run"),
@@ -124,17 +119,17 @@ def run_agreement(history: DataFrame) -> DataFrame:
         same_cluster=F.sum(F.when(F.col("before") == F.col("after"), F.col("customers"))),
         same_name=F.sum("named_alike"),
     )
-    comparisons = small_table(
-        history.sparkSession,
-        [(*earlier, *later) for earlier, later in combinations(_run_sizes(history), 2)],
-        {"earlier_run": "date", "earlier": "bigint", "later_run": "date", "later": "bigint"},
+    sizes = history.groupBy("run_date").count()
+    calendar = sizes.agg(F.sort_array(F.collect_list(F.struct("run_date", "count"))).alias("path"))
+    comparisons = _every_two_runs(calendar).withColumns(
+        {"earlier_run": F.col("earlier.run_date"), "later_run": F.col("later.run_date")}
     )
     shared = or_zero("shared")
     return comparisons.join(agreement, runs, "left").select(
         *runs,
         shared.alias("shared_customers"),
-        (F.col("earlier") - shared).alias("only_earlier"),
-        (F.col("later") - shared).alias("only_later"),
+        (F.col("earlier.count") - shared).alias("only_earlier"),
+        (F.col("later.count") - shared).alias("only_later"),
         or_zero("same_cluster").alias("same_cluster"),
         or_zero("same_name").alias("same_name"),
         "adjusted_rand_index",
@@ -143,7 +138,8 @@ def run_agreement(history: DataFrame) -> DataFrame:
 
 def segment_migration(history: DataFrame) -> DataFrame:
     """Customers per move from each run to the next. A null cluster is an arrival or a departure."""
-    dates = [run.run_date for run in _run_sizes(history)]
+    runs = collect_bounded(history.select("run_date").distinct(), MAX_RUNS, "runs")
+    dates = sorted(run.run_date for run in runs)
     # Each run takes part in at most two steps, so this table is as small as the list of runs.
     steps = small_table(
         history.sparkSession,
@@ -154,6 +150,7 @@ def segment_migration(history: DataFrame) -> DataFrame:
     def cluster_in(run: str) -> Column:
         return F.max(F.when(F.col("run_date") == F.col(run), F.col("cluster_no")))
 
+    share = percent_within("customer_count", ["from_run", "from_cluster_no"])
     return (
         history.join(F.broadcast(steps), "run_date")
         .groupBy("from_run", "to_run", CUSTOMER)
@@ -163,32 +160,15 @@ def segment_migration(history: DataFrame) -> DataFrame:
         )
         .groupBy("from_run", "to_run", "from_cluster_no", "to_cluster_no")
         .agg(F.count("*").alias("customer_count"))
-        .withColumn("from_percent", percent_within("customer_count", ["from_run", "from_cluster_no"]))
+        .withColumn("from_percent", share)
     )
 
 
-def align_clusters(features: DataFrame, new: SegmentModel, old: SegmentModel) -> DataFrame:
-    """Match a new model's clusters to an old one's so that most customers keep their segment."""
-    by_new = with_segment(features, new).withColumnRenamed("cluster_no", "new_cluster_no")
-    crosstab = with_segment(by_new, old).groupBy("new_cluster_no", "cluster_no").count()
-    shared = np.zeros((len(new.centroids), len(old.centroids)), dtype=np.int64)
-    for new_no, old_no, customers in collect_bounded(crosstab, shared.size, "pairs of clusters"):
-        shared[new_no, old_no] = customers
-    names, new_sizes, old_sizes = old.segment_names, shared.sum(axis=1), shared.sum(axis=0)
-    rows = [
-        (own, match, names[match], new_sizes[own], old_sizes[match], shared[own, match])
-        for own, match in enumerate(best_matching(shared))
-    ]
-    types = {
-        "new_cluster_no": "int",
-        "old_cluster_no": "int",
-        "inherited_name": "string",
-        "new_customers": "bigint",
-        "old_customers": "bigint",
-        "shared_customers": "bigint",
-    }
-    return small_table(features.sparkSession, rows, types)
-
-
-def _run_sizes(history: DataFrame) -> list:
-    return sorted(collect_bounded(history.groupBy("run_date").count(), MAX_RUNS, "runs"))
+def _every_two_runs(paths: DataFrame) -> DataFrame:
+    """Unfold ``path``, which has at most one entry per run date, into ``earlier`` and ``later``."""
+    following = F.slice("path", F.col("position") + 2, F.array_size("path"))
+    return (
+        paths.select("*", F.posexplode("path").alias("position", "earlier"))
+        .withColumn("later", F.explode(following))
+        .drop("path", "position")
+    )

@@ -1,57 +1,53 @@
-"""Closer looks at customer behaviour: order gaps, postage, heavy returns and monthly history."""
+"""Closer looks at customer behaviour: order gaps, postage, heavy returns and history.
 
-from pyspark.sql import DataFrame, Window
+All take the uncleaned lines.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions import lines as rules
-from buyerlens.functions.elapsed import day_after, days_between, month_of
+from buyerlens.functions.elapsed import day_after, days_between, epoch_seconds, month_of
 from buyerlens.functions.numeric import or_zero
 from buyerlens.operators import cleaning, features
 from buyerlens.operators.joins import Lookup, keep_matching
-from buyerlens.schema import CUSTOMER
-
-RETURN_RATE = "observed_merchandise_return_value_rate"
+from buyerlens.operators.shapes import stacked
+from buyerlens.schema import CUSTOMER, LINE_COLUMNS, RETURN_RATE
+from buyerlens.sources.scratch import materialize
 
 # Someone who returned exactly what they bought must not pass 100% through rounding.
 _RATE_TOLERANCE = 1e-9
+_SECONDS_PER_HOUR = 3_600
 
 
-def purchase_gaps(paid: DataFrame) -> DataFrame:
+def purchase_gaps(lines: DataFrame) -> DataFrame:
     """Each customer's merchandise orders, with the fractional days since their previous order.
 
-    A window over the customer would sort a large account in one task. Instead each day is sorted
-    on its own, and only the day's first order looks back at the customer's earlier days.
+    A window over the customer would sort a large account in one task. Instead each hour is sorted
+    on its own, and only the hour's first order looks back at the customer's earlier hours.
     """
     time = F.col("invoice_date")
-    orders = (
-        cleaning.merchandise(paid)
-        .where(F.col("invoice_no").isNotNull() & time.isNotNull())
-        .groupBy(CUSTOMER, "invoice_no")
-        .agg(F.min(time).alias("invoice_date"))
-        .withColumn("day", time.cast("date"))
-    )
-    day = Window.partitionBy(CUSTOMER, "day").orderBy(time, "invoice_no")
-    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    orders = _orders(lines).withColumn("hour", F.floor(epoch_seconds(time) / _SECONDS_PER_HOUR))
+    hour = Window.partitionBy(CUSTOMER, "hour").orderBy(time, "invoice_no")
+    whole_hour = hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     linked = orders.withColumns(
-        {"previous": F.lag(time).over(day), "last_of_day": F.max(time).over(whole_day)}
+        {"previous": F.lag(time).over(hour), "last_of_hour": F.max(time).over(whole_hour)}
     )
-    opens_day = F.col("previous").isNull()
-    days = Window.partitionBy(CUSTOMER).orderBy("day")
-    openers = linked.where(opens_day).withColumn("previous", F.lag("last_of_day").over(days))
+    opens_hour = F.col("previous").isNull()
+    hours = Window.partitionBy(CUSTOMER).orderBy("hour")
+    openers = linked.where(opens_hour).withColumn("previous", F.lag("last_of_hour").over(hours))
     gap = days_between(F.col("previous"), time).alias("days_since_previous_purchase")
-    return openers.unionByName(linked.where(~opens_day)).select(CUSTOMER, "invoice_no", time, gap)
+    return openers.unionByName(linked.where(~opens_hour)).select(CUSTOMER, "invoice_no", time, gap)
 
 
-def postage_activity(paid: DataFrame) -> DataFrame:
+def postage_activity(lines: DataFrame) -> DataFrame:
     """Postage spend and invoice share of everyone who paid any, with or without merchandise."""
-    spend = (
-        paid.where(rules.in_category(rules.POSTAGE))
-        .groupBy(CUSTOMER)
-        .agg(F.sum("line_value").alias("postage_spend"))
-    )
+    activity = features.activity_among(cleaning.clean_lines(lines))
+    postage = activity.where(features.is_purchase_of(rules.POSTAGE))
+    spend = postage.groupBy(CUSTOMER).agg(F.sum("line_value").alias("postage_spend"))
     share = features.postage_invoice_share()
     complaint = F.raise_error("a postage invoice share lies outside 0 to 1")
-    return spend.join(features.invoice_activity(paid), CUSTOMER).select(
+    return spend.join(features.invoice_totals(activity), CUSTOMER).select(
         CUSTOMER,
         "postage_spend",
         "postage_invoices",
@@ -60,19 +56,23 @@ def postage_activity(paid: DataFrame) -> DataFrame:
     )
 
 
-def high_return_customers(customer_features: DataFrame) -> DataFrame:
-    """Customers whose returned merchandise is worth more than what they were seen to buy."""
-    return customer_features.where(F.col(RETURN_RATE) - 1 > _RATE_TOLERANCE).select(
-        CUSTOMER, "monetary_value", "merchandise_return_value", RETURN_RATE
+def high_return_customers(lines: DataFrame) -> DataFrame:
+    """Customers with a feature row whose returned goods are worth more than what they bought."""
+    activity = features.activity_among(cleaning.clean_lines(lines))
+    rate = features.return_rate()
+    return (
+        activity.groupBy(CUSTOMER)
+        .agg(*features.amounts(), *_eligibility())
+        .where(features.exclusion_reason().isNull() & (rate - 1 > _RATE_TOLERANCE))
+        .select(CUSTOMER, "monetary_value", "merchandise_return_value", rate.alias(RETURN_RATE))
     )
 
 
 def merchandise_history(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """The merchandise that the given customers paid for and returned, line by line."""
-    bought = rules.is_paid() & (rules.transaction_category() == rules.MERCHANDISE)
     returned = rules.is_cancellation() & (rules.return_category() == rules.MERCHANDISE)
     theirs = cleaning.clean_lines(keep_matching(lines, customers.select(CUSTOMER)))
-    return theirs.where(bought | returned).select(
+    return theirs.where(_is_paid_for(rules.MERCHANDISE) | returned).select(
         CUSTOMER,
         F.when(rules.is_cancellation(), "return").otherwise("purchase").alias("activity"),
         "invoice_no",
@@ -87,21 +87,16 @@ def merchandise_history(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
 def customers_without_features(lines: DataFrame) -> DataFrame:
     """Identified customers who get no feature row, with the reason and the lines they do have."""
-    category = rules.transaction_category()
-    is_goods = rules.is_paid() & (category == rules.MERCHANDISE)
     identified = cleaning.identified_lines(lines)
     # Finding these few customers needs no removal of repeats, so only their lines are shuffled.
-    evidence = identified.groupBy(CUSTOMER).agg(
-        F.bool_or(is_goods).alias("bought_goods"),
-        F.max(F.when(is_goods, F.col("invoice_date"))).alias("last_purchase_date"),
-        F.count(F.when(is_goods, F.col("invoice_no"))).alias("frequency"),
-    )
+    evidence = identified.groupBy(CUSTOMER).agg(*_eligibility())
     reasons = evidence.select(CUSTOMER, features.exclusion_reason().alias("reason"))
     theirs = Lookup.of(reasons.where(F.col("reason").isNotNull())).join(identified, [CUSTOMER])
+    is_goods, is_postage = _is_paid_for(rules.MERCHANDISE), _is_paid_for(rules.POSTAGE)
     kinds = {
         "merchandise_lines": is_goods,
-        "postage_lines": rules.is_paid() & (category == rules.POSTAGE),
-        "other_paid_lines": rules.is_paid() & ~category.isin(rules.MERCHANDISE, rules.POSTAGE),
+        "postage_lines": is_postage,
+        "other_paid_lines": rules.is_paid() & ~is_goods & ~is_postage,
         "return_lines": rules.is_cancellation(),
         "zero_price_lines": rules.is_zero_price(),
         "unassigned_lines": rules.dataset() == rules.UNASSIGNED,
@@ -110,43 +105,38 @@ def customers_without_features(lines: DataFrame) -> DataFrame:
     return theirs.distinct().groupBy(CUSTOMER, "reason").agg(*counts)
 
 
-def monthly_snapshots(paid: DataFrame) -> DataFrame:
+def monthly_snapshots(lines: DataFrame) -> DataFrame:
     """Each customer's recency, frequency and spend as of the end of every month with sales.
 
     Running totals are taken over a customer's active months, and each is then carried forward
     through the months until the next. Nothing per customer is longer than the calendar.
     """
-    goods = (
-        cleaning.merchandise(paid)
-        .where(F.col("invoice_date").isNotNull())
-        .withColumn("month", month_of(F.col("invoice_date")))
-    )
-    spending = goods.groupBy(CUSTOMER, "month").agg(
-        F.max("invoice_date").alias("last_purchase_date"), F.sum("line_value").alias("spend")
-    )
-    new_orders = (
-        goods.where(F.col("invoice_no").isNotNull())
-        .groupBy(CUSTOMER, "invoice_no")
-        .agg(F.min("month").alias("month"))
-        .groupBy(CUSTOMER, "month")
-        .agg(F.count("*").alias("orders"))
+    month = month_of(F.col("invoice_date")).alias("month")
+    spending = (
+        _dated_goods(lines)
+        .groupBy(CUSTOMER, month)
+        .agg(F.max("invoice_date").alias("last_purchase_date"), F.sum("line_value").alias("spend"))
     )
+    new_orders = _orders(lines).groupBy(CUSTOMER, month).agg(F.count("*").alias("orders"))
+    active = materialize(spending.join(new_orders, [CUSTOMER, "month"], "left"), "months")
+
     history = Window.partitionBy(CUSTOMER).orderBy("month")
-    running = spending.join(new_orders, [CUSTOMER, "month"], "left").withColumns(
+    month_ends = active.groupBy("month").agg(F.max("last_purchase_date").alias("latest"))
+    running = active.withColumns(
         {
             "frequency": or_zero(F.sum("orders").over(history)),
             "monetary_value": F.sum("spend").over(history),
             "next_month": F.lead("month").over(history),
         }
     )
-    month_ends = goods.groupBy("month").agg(F.max("invoice_date").alias("latest"))
     calendar = month_ends.agg(F.collect_list(F.struct("month", "latest"))).scalar()
-    until_next = F.filter(
-        "calendar",
-        lambda snapshot: (snapshot["month"] >= F.col("month"))
-        & F.coalesce(snapshot["month"] < F.col("next_month"), F.lit(True)),
-    )
-    snapshots = running.withColumn("calendar", calendar).withColumn("at", F.explode(until_next))
+
+    def is_before_next_activity(snapshot: Column) -> Column:
+        not_superseded = F.coalesce(snapshot["month"] < F.col("next_month"), F.lit(True))
+        return (snapshot["month"] >= F.col("month")) & not_superseded
+
+    carried = F.explode(F.filter("calendar", is_before_next_activity))
+    snapshots = running.withColumn("calendar", calendar).withColumn("at", carried)
     return snapshots.select(
         F.col("at.month").alias("snapshot_month"),
         CUSTOMER,
@@ -155,3 +145,49 @@ def monthly_snapshots(paid: DataFrame) -> DataFrame:
         "frequency",
         "monetary_value",
     )
+
+
+def features_around_delivery(lines: DataFrame, delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The feature tables before and after a delivery is added, from one removal of repeats."""
+    sources = {"history": lines, "delivery": delivery}
+    received = stacked(
+        "source", {name: cleaning.identified_lines(rows) for name, rows in sources.items()}
+    ).withColumn("known_before", F.col("source") == "history")
+    once = received.groupBy(*LINE_COLUMNS).agg(F.bool_or("known_before").alias("known_before"))
+    sides = F.when(F.col("known_before"), F.lit(["before", "after"])).otherwise(F.lit(["after"]))
+
+    def on_each_side(rows: DataFrame) -> DataFrame:
+        return features.activity_among(rows).withColumn("side", F.explode(sides))
+
+    keys = [CUSTOMER, "side"]
+    invoices = features.invoice_totals(on_each_side(received), keys)
+    amounts = features.line_totals(on_each_side(once), keys)
+    totals = materialize(invoices.join(amounts, keys), "totals")
+    return (
+        features.feature_table(totals.where(F.col("side") == "before")),
+        features.feature_table(totals.where(F.col("side") == "after")),
+    )
+
+
+def _is_paid_for(category: str) -> Column:
+    return rules.is_paid() & (rules.transaction_category() == category)
+
+
+def _eligibility() -> list[Column]:
+    """Aggregates of a customer's lines that are enough for :func:`features.exclusion_reason`."""
+    is_goods = _is_paid_for(rules.MERCHANDISE)
+    return [
+        F.bool_or(is_goods).alias("bought_goods"),
+        F.max(F.when(is_goods, F.col("invoice_date"))).alias("last_purchase_date"),
+        F.count(F.when(is_goods, F.col("invoice_no"))).alias("frequency"),
+    ]
+
+
+def _dated_goods(lines: DataFrame) -> DataFrame:
+    return cleaning.merchandise(cleaning.paid_purchases(lines)).where(F.isnotnull("invoice_date"))
+
+
+def _orders(lines: DataFrame) -> DataFrame:
+    """Each customer's numbered merchandise invoices, at their earliest time."""
+    numbered = _dated_goods(lines).where(F.isnotnull("invoice_no"))
+    return numbered.groupBy(CUSTOMER, "invoice_no").agg(F.min("invoice_date").alias("invoice_date"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerlens.clustering.arrays import as_points
+from buyerlens.arrays import as_points
 from buyerlens.functions.numeric import or_zero
 from buyerlens.operators.preprocessing import transformed
 from buyerlens.operators.shapes import stacked

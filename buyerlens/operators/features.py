@@ -1,10 +1,12 @@
 """One behavioural feature row per customer.
 
-Lines are reduced per customer and invoice, or per customer and product, before anything is keyed by
-the customer alone. No task ever sees all lines of one account. Counting invoices and finding dates
-does not depend on repeats, so for those Spark skips the shuffle that removes them.
+The input is a customer's *activity*: paid purchases and returns in one table, told apart by
+``is_return``. It is read twice and reduced per invoice and per product before anything is keyed by
+the customer alone, so no task ever sees all lines of one account. Invoice counts and dates do not
+depend on repeats, so for those Spark skips the shuffle that removes them.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -20,97 +22,139 @@ from buyerlens.schema import (
     LINE_TYPES,
     PURCHASE_INTERVAL,
     PURCHASE_TYPES,
+    RETURN_RATE,
 )
+from buyerlens.sources.scratch import materialize
 from buyerlens.validation import conform, null_faults, require_sound_customers
 
 
-def customer_features(
-    paid: DataFrame, returns: DataFrame, as_of: datetime | Column | None = None
+def activity_of(paid: DataFrame, returns: DataFrame) -> DataFrame:
+    """The activity in the paid-purchase and returns datasets that cleaning wrote."""
+    bought = conform(paid, PURCHASE_TYPES, "paid purchases").withColumn("is_return", F.lit(False))
+    returned = conform(returns, LINE_TYPES, "returns").withColumn("is_return", F.lit(True))
+    return bought.unionByName(returned, allowMissingColumns=True)
+
+
+def activity_among(clean_lines: DataFrame) -> DataFrame:
+    """The activity among clean lines that have not been split into datasets."""
+    relevant = clean_lines.where(rules.is_paid() | rules.is_cancellation())
+    return cleaning.classified(relevant).withColumn("is_return", rules.is_cancellation())
+
+
+def is_purchase_of(category: str) -> Column:
+    """A row of activity is a paid purchase in the transaction category."""
+    return ~F.col("is_return") & rules.in_category(category)
+
+
+def features_from_lines(lines: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """The feature table straight from uncleaned lines."""
+    totals = customer_totals(activity_among(cleaning.clean_lines(lines)))
+    return feature_table(materialize(totals, "totals"), as_of)
+
+
+def customer_totals(activity: DataFrame) -> DataFrame:
+    """The dates, counts and sums that features derive from, for everyone with any activity."""
+    return invoice_totals(activity).join(line_totals(activity), CUSTOMER)
+
+
+def feature_table(
+    totals: DataFrame, as_of: datetime | Column | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The feature table of all customers whose merchandise lines have a date and an invoice number.
+    """The features of all customers whose merchandise lines have a date and an invoice number.
 
-    Recency counts up to ``as_of``, by default one day after the latest merchandise purchase.
+    Recency counts up to ``as_of``, by default one day after anyone's latest merchandise purchase.
+    Finding that reads ``totals`` a second time, so materialize them. Their columns named in
+    ``keep`` follow the features.
     """
-    paid = conform(paid, PURCHASE_TYPES, "paid purchases")
-    returns = conform(returns, LINE_TYPES, "returns")
     if as_of is None:
-        as_of = default_as_of(paid)
+        as_of = default_as_of(totals)
     elif isinstance(as_of, datetime):
         as_of = timestamp(as_of)
 
     first, last = F.col("first_purchase_date"), F.col("last_purchase_date")
-    orders, returned_goods = F.col("frequency"), or_zero("merchandise_return_value")
     derived = {
         "recency": recency(as_of),
-        "average_order_value": F.try_divide("monetary_value", orders),
+        "average_order_value": F.try_divide("monetary_value", "frequency"),
         "customer_tenure_days": whole_days_between(first, last),
-        "average_quantity_per_order": F.try_divide("total_quantity", orders),
-        "repeat_customer": flag(orders > 1),
+        "average_quantity_per_order": F.try_divide("total_quantity", "frequency"),
+        "repeat_customer": flag(F.col("frequency") > 1),
         "postage_invoice_share": postage_invoice_share(),
         "has_postage": flag(F.col("postage_invoices") > 0),
-        "return_invoices": or_zero("return_invoices"),
-        "return_value": or_zero("return_value"),
-        "merchandise_return_value": returned_goods,
-        "observed_merchandise_return_value_rate": F.try_divide(returned_goods, "monetary_value"),
-        "has_merchandise_return": flag(returned_goods > 0),
+        RETURN_RATE: return_rate(),
+        "has_merchandise_return": flag(F.col("merchandise_return_value") > 0),
     }
-    return (
-        invoice_activity(paid)
-        .where(exclusion_reason().isNull())
-        .join(_spending(paid), CUSTOMER)
-        .join(_return_activity(returns), CUSTOMER, "left")
-        .withColumns(derived)
-        .select(*FEATURE_COLUMNS)
-    )
-
-
-def features_from_lines(lines: DataFrame) -> DataFrame:
-    """The feature table straight from uncleaned lines."""
-    return customer_features(cleaning.paid_purchases(lines), cleaning.returns(lines))
-
-
-def default_as_of(paid: DataFrame) -> Column:
-    """One day after the latest merchandise purchase of anyone, as a scalar subquery."""
-    return day_after(cleaning.merchandise(paid).agg(F.max("invoice_date")).scalar())
-
-
-def recency(as_of: Column) -> Column:
-    """Whole days from the customer's last purchase to ``as_of``."""
-    return whole_days_between(F.col("last_purchase_date"), as_of)
-
-
-def postage_invoice_share() -> Column:
-    """The share of a customer's paid invoices that charge postage; null without any."""
-    return F.try_divide("postage_invoices", "paid_invoices")
+    eligible = totals.where(exclusion_reason().isNull())
+    return eligible.withColumns(derived).select(*FEATURE_COLUMNS, *keep)
 
 
-def invoice_activity(paid: DataFrame) -> DataFrame:
-    """Per paying customer: purchase dates, invoice counts and the mean gap between orders."""
-    is_goods = rules.in_category(rules.MERCHANDISE)
+def invoice_totals(activity: DataFrame, keys: Sequence[str] = (CUSTOMER,)) -> DataFrame:
+    """Purchase dates, invoice counts and the mean gap between orders. Repeats change nothing."""
+    is_goods = is_purchase_of(rules.MERCHANDISE)
     goods_date = F.when(is_goods, F.col("invoice_date"))
-    invoices = paid.groupBy(CUSTOMER, "invoice_no").agg(
+    invoices = activity.groupBy(*keys, "invoice_no", "is_return").agg(
         F.min(goods_date).alias("opened"),
         F.max(goods_date).alias("closed"),
         F.bool_or(is_goods).alias("has_goods"),
-        F.bool_or(rules.in_category(rules.POSTAGE)).alias("has_postage"),
+        F.bool_or(is_purchase_of(rules.POSTAGE)).alias("has_postage"),
     )
     numbered = F.col("invoice_no").isNotNull()
     ordered_at = F.when(numbered, F.col("opened"))
     # Successive gaps add up to the whole span, so their mean needs no sort of the invoices.
     span = days_between(F.min(ordered_at), F.max(ordered_at))
-    return invoices.groupBy(CUSTOMER).agg(
+    return invoices.groupBy(*keys).agg(
         F.bool_or("has_goods").alias("bought_goods"),
         F.min("opened").alias("first_purchase_date"),
         F.max("closed").alias("last_purchase_date"),
         F.count_if(numbered & F.col("has_goods")).alias("frequency"),
         F.try_divide(span, F.count(ordered_at) - 1).alias(PURCHASE_INTERVAL),
         F.count_if(numbered & F.col("has_postage")).alias("postage_invoices"),
-        F.count("invoice_no").alias("paid_invoices"),
+        F.count_if(numbered & ~F.col("is_return")).alias("paid_invoices"),
+        F.count_if(numbered & F.col("is_return")).alias("return_invoices"),
     )
 
 
+def line_totals(activity: DataFrame, keys: Sequence[str] = (CUSTOMER,)) -> DataFrame:
+    """The :func:`amounts` and the number of different products bought."""
+    products = F.count_distinct(F.when(is_purchase_of(rules.MERCHANDISE), F.col("stock_code")))
+    return activity.groupBy(*keys).agg(products.alias("unique_products"), *amounts())
+
+
+def amounts() -> list[Column]:
+    """Aggregates of activity: what was spent on goods and postage, and what was returned."""
+    is_goods, is_return = is_purchase_of(rules.MERCHANDISE), F.col("is_return")
+    returns_goods = is_return & (rules.return_category() == rules.MERCHANDISE)
+    summands = {
+        "monetary_value": F.when(is_goods, F.col("line_value")),
+        "total_quantity": F.when(is_goods, F.col("quantity")),
+        "postage_spend": F.when(is_purchase_of(rules.POSTAGE), F.col("line_value")),
+        "return_value": F.when(is_return, rules.absolute_value()),
+        "merchandise_return_value": F.when(returns_goods, rules.absolute_value()),
+    }
+    return [or_zero(F.sum(summand)).alias(name) for name, summand in summands.items()]
+
+
+def default_as_of(totals: DataFrame) -> Column:
+    """One day after the latest ``last_purchase_date`` of anyone, as a scalar subquery."""
+    return day_after(totals.agg(F.max("last_purchase_date")).scalar())
+
+
+def recency(as_of: Column) -> Column:
+    """Whole days from the customer's last purchase to ``as_of``."""
+    return whole_days_between(F.col("last_purchase_date"), as_of)
+
+
+def postage_invoice_share() -> Column:
+    """The share of a customer's paid invoices that charge postage; null without any."""
+    return F.try_divide("postage_invoices", "paid_invoices")
+
+
+def return_rate() -> Column:
+    """Returned goods over goods bought. It exceeds 1 if the purchase predates the data."""
+    return F.try_divide("merchandise_return_value", "monetary_value")
+
+
 def exclusion_reason() -> Column:
-    """Why a row of :func:`invoice_activity` gives no feature row; null if it gives one."""
+    """Why a customer's totals give no feature row; null if they give one."""
     return (
         F.when(~F.col("bought_goods"), "no_merchandise")
         .when(F.col("last_purchase_date").isNull(), "no_date")
@@ -118,12 +162,6 @@ def exclusion_reason() -> Column:
     )
 
 
-def excluded_payers(paid: DataFrame) -> DataFrame:
-    """Customers who paid for something but get no feature row, each with the ``reason``."""
-    reasons = invoice_activity(paid).select(CUSTOMER, exclusion_reason().alias("reason"))
-    return reasons.where(F.col("reason").isNotNull())
-
-
 def require_complete_features(features: DataFrame) -> None:
     """Fail unless every customer has one complete row with positive spend and a valid share."""
     faults = {
@@ -132,24 +170,3 @@ def require_complete_features(features: DataFrame) -> None:
         "postage_invoice_share is outside 0 to 1": ~F.col("postage_invoice_share").between(0, 1),
     }
     require_sound_customers(features, faults, "customer features")
-
-
-def _spending(paid: DataFrame) -> DataFrame:
-    def of(category: str, column: str) -> Column:
-        return F.when(rules.in_category(category), F.col(column))
-
-    return paid.groupBy(CUSTOMER).agg(
-        F.sum(of(rules.MERCHANDISE, "line_value")).alias("monetary_value"),
-        F.sum(of(rules.MERCHANDISE, "quantity")).alias("total_quantity"),
-        F.count_distinct(of(rules.MERCHANDISE, "stock_code")).alias("unique_products"),
-        or_zero(F.sum(of(rules.POSTAGE, "line_value"))).alias("postage_spend"),
-    )
-
-
-def _return_activity(returns: DataFrame) -> DataFrame:
-    is_goods = rules.return_category() == rules.MERCHANDISE
-    return returns.groupBy(CUSTOMER).agg(
-        F.count_distinct("invoice_no").alias("return_invoices"),
-        F.sum(rules.absolute_value()).alias("return_value"),
-        F.sum(F.when(is_goods, rules.absolute_value())).alias("merchandise_return_value"),
-    )

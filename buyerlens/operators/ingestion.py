@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.functions.cells import parse_number, parse_time, parse_whole_number
+from buyerlens.functions.parsing import parse_number, parse_time, parse_whole_number
 from buyerlens.functions.numeric import flag
 from buyerlens.operators.joins import Lookup
 from buyerlens.schema import EXTRACT_HEADERS, LINE_TYPES

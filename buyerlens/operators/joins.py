@@ -42,11 +42,22 @@ class Lookup:
         A small lookup is broadcast, so the facts are not shuffled at all. A large one is joined
         by shuffle, with the rows of each hot key spread over many tasks.
         """
-        limit = facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        if self.size_in_bytes <= int(limit):
+        if self._is_small():
             return join_null_safe(facts, F.broadcast(self.rows), keys, how)
         return _salted_join(facts, self.rows, keys, how)
 
+    def narrow(self, facts: DataFrame) -> DataFrame:
+        """At least the facts whose values occur in the lookup, to save work in a later shuffle.
+
+        The others are dropped only if the lookup can be broadcast. Shuffling all facts for the
+        sake of it would cost more than it saves.
+        """
+        return self.join(facts, self.rows.columns, "left_semi") if self._is_small() else facts
+
+    def _is_small(self) -> bool:
+        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
+        return self.size_in_bytes <= int(limit or DEFAULT_BROADCAST_LIMIT)
+
 
 def size_in_memory(frame: DataFrame) -> Column:
     """Aggregate: about how many bytes the frame's rows take in a hash table."""

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.errors import DataQualityError
-from buyerlens.functions.numeric import exact_mean
+from buyerlens.functions.numeric import exact_mean, is_constant
 from buyerlens.model import STANDARD_FEATURES, FeatureSpec, Scaler
 from buyerlens.operators.shapes import labelled_aggregates
 from buyerlens.schema import CUSTOMER
-from buyerlens.session import run_together
 from buyerlens.validation import conform, non_finite_faults, require_sound_customers
 
 
@@ -37,21 +36,18 @@ def fit_scaler(features: DataFrame, spec: FeatureSpec = STANDARD_FEATURES) -> Sc
 
     Fails if a customer repeats, or if any candidate is missing or not finite once transformed.
     """
-    features = candidates_of(features, spec)
     values = transformed(spec.features, spec).values()
-    moments = features.agg(
-        F.count("*"),
-        F.array(*map(exact_mean, values)),
-        F.array(*[F.when(F.min(value) < F.max(value), F.stddev_pop(value)) for value in values]),
+    found = require_sound_customers(
+        candidates_of(features, spec),
+        non_finite_faults(transformed(spec.candidates, spec)),
+        "customer features",
+        means=F.array(*map(exact_mean, values)),
+        deviations=F.array(*[F.when(~is_constant(value), F.stddev_pop(value)) for value in values]),
     )
-    faults = non_finite_faults(transformed(spec.candidates, spec))
-    (customers, means, deviations), _ = run_together(
-        features.sparkSession,
-        [moments.first, lambda: require_sound_customers(features, faults, "customer features")],
-    )
-    if not customers:
+    if not found.customers:
         raise DataQualityError("customer features: there are no customers to fit the scaler on")
-    return Scaler(spec, tuple(means), tuple(deviation or 1.0 for deviation in deviations))
+    scales = tuple(deviation or 1.0 for deviation in found.deviations)
+    return Scaler(spec, tuple(found.means), scales)
 
 
 def apply_scaler(features: DataFrame, scaler: Scaler) -> DataFrame:

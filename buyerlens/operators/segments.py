@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions import lines as rules
 from buyerlens.functions.elapsed import month_of
-from buyerlens.functions.numeric import or_zero
-from buyerlens.operators.cleaning import merchandise
+from buyerlens.model import SegmentModel
+from buyerlens.operators import features
+from buyerlens.operators.cleaning import clean_lines
 from buyerlens.operators.quantiles import exact_quantiles
+from buyerlens.operators.scoring import with_segment
 from buyerlens.operators.shapes import long_form, percent_within
 from buyerlens.schema import CUSTOMER, MODEL_FEATURES, SEGMENT_COLUMNS
+from buyerlens.sources.scratch import materialize
 
 SEGMENT = ("cluster_no", "segment_name")
 
@@ -75,33 +78,32 @@ def cluster_profiles(
     )
 
 
-def monthly_value(paid: DataFrame, returns: DataFrame, segments: DataFrame) -> DataFrame:
-    """Per month and segment: buyers, orders, merchandise value and the value of all returns.
+def monthly_value(lines: DataFrame, model: SegmentModel) -> DataFrame:
+    """Score customers by their lines; give each segment's monthly buyers, orders and values.
 
-    Lines are reduced to one row per customer and month before they meet the segments, so the
-    largest account joins no more rows than the calendar has months.
+    A customer's months travel with their totals, as a list no longer than the calendar. So both
+    come from one removal of repeats, and no line has to be joined to a segment.
     """
-    dated = F.col("invoice_date").isNotNull()
-    month = month_of(F.col("invoice_date")).alias("invoice_month")
-    bought = (
-        merchandise(paid)
-        .where(dated)
-        .groupBy(CUSTOMER, month)
-        .agg(F.count_distinct("invoice_no").alias("orders"), F.sum("line_value").alias("bought"))
-    )
-    returned = (
-        returns.where(dated)
-        .groupBy(CUSTOMER, month)
-        .agg(F.sum(rules.absolute_value()).alias("returned"))
+    activity = features.activity_among(clean_lines(lines))
+    is_goods = features.is_purchase_of(rules.MERCHANDISE)
+    per_month = activity.groupBy(CUSTOMER, month_of(F.col("invoice_date")).alias("month")).agg(
+        F.bool_or(is_goods).alias("bought"),
+        F.bool_or("is_return").alias("returned"),
+        F.count_distinct(F.when(is_goods, F.col("invoice_no"))).alias("orders"),
+        *features.amounts(),
     )
+    month = F.struct("month", "bought", "returned", "orders", "monetary_value", "return_value")
+    months = per_month.groupBy(CUSTOMER).agg(F.collect_list(month).alias("months"))
+    totals = materialize(features.customer_totals(activity).join(months, CUSTOMER), "totals")
     return (
-        bought.unionByName(returned, allowMissingColumns=True)
-        .join(segments, CUSTOMER)
-        .groupBy("invoice_month", *SEGMENT)
+        with_segment(features.feature_table(totals, keep=["months"]), model)
+        .select(*SEGMENT, F.inline("months"))
+        .where(F.isnotnull("month") & (F.col("bought") | F.col("returned")))
+        .groupBy(F.col("month").alias("invoice_month"), *SEGMENT)
         .agg(
-            F.count("orders").alias("buyers"),
-            or_zero(F.sum("orders")).alias("invoices"),
-            or_zero(F.sum("bought")).alias("merchandise_value"),
-            or_zero(F.sum("returned")).alias("return_value"),
+            F.count_if("bought").alias("buyers"),
+            F.sum("orders").alias("invoices"),
+            F.sum("monetary_value").alias("merchandise_value"),
+            F.sum("return_value").alias("return_value"),
         )
     )

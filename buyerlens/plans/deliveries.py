@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from buyerlens.functions import lines as rules
 from buyerlens.model import SegmentModel
 from buyerlens.operators import cleaning, features, requests
-from buyerlens.operators.joins import Lookup, join_null_safe, keep_matching
+from buyerlens.operators.joins import Lookup, join_null_safe
 from buyerlens.schema import (
     CUSTOMER,
     FEATURE_TYPES,
@@ -23,6 +23,7 @@ from buyerlens.schema import (
 )
 from buyerlens.session import run_together
 from buyerlens.sources.parts import NumberedParts
+from buyerlens.sources.scratch import materialize
 from buyerlens.sources.storage import Location
 from buyerlens.sources.tables import Source, read_table
 from buyerlens.validation import conform, require_named_segments
@@ -44,9 +45,9 @@ class LineStore:
     def merge(self, delivery: Source) -> dict:
         """Insert the delivery's identified lines that are not stored yet, and count all its rows."""
         delivery = conform(read_table(self._spark, delivery), LINE_TYPES, "delivery")
-        # Only stored lines of the delivery's own invoices can be repeats, so only they are shuffled.
-        touched = cleaning.identified_lines(delivery).select(CUSTOMER, "invoice_no")
-        known = keep_matching(self.parts.read(), touched)
+        # Only stored lines of the delivery's own invoices can be repeats.
+        invoices = cleaning.identified_lines(delivery).select(CUSTOMER, "invoice_no").distinct()
+        known = Lookup.of(invoices).narrow(self.parts.read())
         number = self.parts.last_number() + 1
         unseen = join_null_safe(cleaning.clean_lines(delivery), known, LINE_COLUMNS, "left_anti")
         self.parts.add(number, unseen)
@@ -74,47 +75,50 @@ class FeatureStore:
     """The customer feature table, kept equal to a rebuild from all lines received so far.
 
     Feature part n reflects the line parts up to n. ``is_new`` marks customers who had no row in
-    the starting table.
+    the starting table. Each part also records ``as_of``, the time that its recency counts up to.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         folder = Location(spark, root)
         self.lines = LineStore(spark, (folder / "lines").path)
-        self._tables = NumberedParts(folder / "features", FEATURE_TYPES | {"is_new": "boolean"})
+        types = FEATURE_TYPES | {"is_new": "boolean", "as_of": "timestamp_ntz"}
+        self._tables = NumberedParts(folder / "features", types)
 
     def start(self, lines: Source) -> None:
         """Write the starting lines and their feature table, unless they are there."""
         self.lines.start(lines)
         if not self._tables.numbers():
-            table = features.customer_features(*_split(self.lines.parts.read([0])))
-            self._publish(0, table.withColumn("is_new", F.lit(False)))
+            totals = _totals(self.lines.parts.read([0]))
+            table = features.feature_table(totals).withColumn("is_new", F.lit(False))
+            self._publish(0, table, features.default_as_of(totals))
 
     def refresh(self, delivery: Source) -> dict:
         """Merge a delivery, rebuild the customers it touches and update everyone's recency."""
         report = self.lines.merge(delivery)
-        parts, previous = self.lines.parts, self.read()
+        parts, previous = self.lines.parts, self._tables.read_last()
         # This includes lines that an interrupted refresh merged but did not get to apply.
         unapplied = parts.read(parts.numbers(after=self._tables.last_number()))
         touched = Lookup.of(unapplied.select(CUSTOMER).distinct())
-        as_of = features.default_as_of(_split(parts.read())[0])
+        # A table without customers has no row to record its time in.
+        totals = _totals(parts.read() if previous.isEmpty() else touched.narrow(parts.read()))
 
-        histories = touched.join(parts.read(), [CUSTOMER], "left_semi")
         rebuilt = (
-            features.customer_features(*_split(histories), as_of)
+            features.feature_table(totals)
             .join(previous.select(CUSTOMER, "is_new"), CUSTOMER, "left")
             .fillna({"is_new": True})
         )
-        untouched = touched.join(previous, [CUSTOMER], "left_anti")
-        aged = untouched.withColumn("recency", features.recency(as_of))
-        self._publish(parts.last_number(), aged.unionByName(rebuilt))
+        untouched = previous.drop("as_of").join(totals.select(CUSTOMER), CUSTOMER, "left_anti")
+        as_of = F.greatest(previous.agg(F.max("as_of")).scalar(), features.default_as_of(totals))
+        self._publish(parts.last_number(), untouched.unionByName(rebuilt), as_of)
         return report
 
     def read(self) -> DataFrame:
         """The current feature table."""
-        return self._tables.read_last()
+        return self._tables.read_last().drop("as_of")
 
-    def _publish(self, number: int, table: DataFrame) -> None:
-        self._tables.add(number, table, check=features.require_complete_features)
+    def _publish(self, number: int, table: DataFrame, as_of: Column) -> None:
+        dated = table.withColumns({"as_of": as_of, "recency": features.recency(as_of)})
+        self._tables.add(number, dated, check=features.require_complete_features)
 
 
 class SegmentStore:
@@ -150,9 +154,8 @@ class SegmentStore:
         return self._quarantine.read().distinct()
 
 
-def _split(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The paid purchases and returns among lines that are known to be distinct."""
-    return cleaning.classified(stored.where(rules.is_paid())), stored.where(rules.is_cancellation())
+def _totals(stored_lines: DataFrame) -> DataFrame:
+    return materialize(features.customer_totals(features.activity_among(stored_lines)), "totals")
 
 
 def _upserted(stored: DataFrame, scored: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from buyerlens.errors import DataQualityError, ModelPackageError
 from buyerlens.functions import lines as rules
 from buyerlens.model import STANDARD_TRAINING, SegmentModel, TrainingSettings
 from buyerlens.operators import cleaning, features, ingestion, preprocessing, scoring
-from buyerlens.schema import LINE_COLUMNS, LINE_TYPES, MODEL_FEATURES
+from buyerlens.schema import CUSTOMER, LINE_COLUMNS, LINE_TYPES, MODEL_FEATURES
 from buyerlens.session import cached, run_together
 from buyerlens.sources import extracts, packages
 from buyerlens.sources.scratch import materialize, materialize_measured
@@ -88,40 +88,42 @@ def clean(
     """Drop unidentified and repeated lines; write paid purchases, returns and zero-price lines.
 
     In strict mode, a line whose cancellation mark and quantity sign disagree fails the job before
-    anything is written. The three datasets are disjoint, so together they shuffle each line once.
+    anything is written. Paid lines, which are nearly all, go straight to their output. The few
+    others are set aside once and split from there, so every line is shuffled once.
     """
     lines = conform(read_table(spark, lines), LINE_TYPES, "transactions")
-    mismatch, unassigned = rules.has_sign_mismatch(), rules.dataset() == rules.UNASSIGNED
-    sizes = lines.agg(F.count("*"), F.count_if(rules.is_identified()))
-    oddities = (
-        cleaning.clean_lines(lines)
-        .where(mismatch | unassigned)
-        .agg(F.count_if(mismatch), F.count_if(unassigned))
-    )
-    (source, identified), (mismatches, left_out) = run_together(spark, [sizes.first, oddities.first])
-    if strict:
-        cleaning.reject_mismatches(mismatches)
-
-    per_category = {name: F.count_if(rules.in_category(name)) for name in _CATEGORIES}
-    paid, returned, free = run_together(
-        spark,
-        [
-            lambda: write_table(cleaning.paid_purchases(lines), paid_output, **per_category),
-            lambda: write_table(cleaning.returns(lines), returns_output),
-            lambda: write_table(cleaning.zero_price_purchases(lines), zero_price_output),
-        ],
-    )
-    distinct = paid["rows"] + returned["rows"] + free["rows"] + left_out
+
+    def write_unpaid() -> dict:
+        unpaid, counts = materialize_measured(
+            cleaning.clean_lines(lines).where(~rules.is_paid()),
+            "unpaid-lines",
+            rows=F.count("*"),
+            mismatched_rows=F.count_if(rules.has_sign_mismatch()),
+            return_rows=F.count_if(rules.is_cancellation()),
+            zero_price_rows=F.count_if(rules.is_zero_price()),
+            unassigned_rows=F.count_if(rules.dataset() == rules.UNASSIGNED),
+        )
+        if strict:
+            cleaning.reject_mismatches(counts["mismatched_rows"])
+        write_table(unpaid.where(rules.is_cancellation()), returns_output)
+        write_table(cleaning.classified(unpaid.where(rules.is_zero_price())), zero_price_output)
+        return counts
+
+    def write_paid() -> dict:
+        per_category = {name: F.count_if(rules.in_category(name)) for name in _CATEGORIES}
+        return write_table(cleaning.paid_purchases(lines), paid_output, **per_category)
+
+    steps = [write_unpaid, write_paid, lines.agg(F.count("*"), F.count(CUSTOMER)).first]
+    outcomes = [step() for step in steps] if strict else run_together(spark, steps)
+    unpaid, paid, (source, identified) = outcomes
+    distinct = paid["rows"] + unpaid.pop("rows")
     report = {
         "source_rows": source,
         "unidentified_rows": source - identified,
         "repeated_rows": identified - distinct,
         "clean_rows": distinct,
-        "mismatched_rows": mismatches,
+        **unpaid,
         "paid_rows": paid["rows"],
-        "return_rows": returned["rows"],
-        "zero_price_rows": free["rows"],
-        "unassigned_rows": left_out,
         "paid_rows_by_category": {name: paid[name] for name in _CATEGORIES},
     }
     return _reported("cleaning", report)
@@ -130,17 +132,21 @@ def clean(
 def build_features(
     spark: SparkSession, paid: Source, returns: Source, output: str, as_of: datetime | None = None
 ) -> dict:
-    """Write one feature row per customer, and count the paying customers who get none."""
-    paid = read_table(spark, paid)
-    table = features.customer_features(paid, read_table(spark, returns), as_of)
-
-    def write_validated() -> dict:
-        with cached(table):
-            features.require_complete_features(table)
-            return write_table(table, output)
-
-    one_row_per_reason = features.excluded_payers(paid).groupBy("reason").count()
-    written, left_out = run_together(spark, [write_validated, one_row_per_reason.collect])
+    """Write one feature row per customer, and count the customers who get none."""
+    activity = features.activity_of(read_table(spark, paid), read_table(spark, returns))
+    return write_features(activity, output, as_of)
+
+
+def write_features(activity: DataFrame, output: str, as_of: datetime | None = None) -> dict:
+    """:func:`build_features` for paid purchases and returns that are in one table."""
+    totals = materialize(features.customer_totals(activity), "totals")
+    table = features.feature_table(totals, as_of)
+    one_row_per_reason = totals.groupBy(features.exclusion_reason().alias("reason")).count()
+    left_out, _ = run_together(
+        activity.sparkSession,
+        [one_row_per_reason.dropna().collect, lambda: features.require_complete_features(table)],
+    )
+    written = write_table(table, output)
     return _reported("features", {"customers": written["rows"], "left_out": dict(left_out)})
 
 

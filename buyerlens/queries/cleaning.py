@@ -4,15 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.operators import audits, cleaning
 from buyerlens.plans import stages
+from buyerlens.schema import LINE_TYPES, PURCHASE_TYPES
 from buyerlens.sources.scratch import new_paths
-from buyerlens.sources.tables import DataFolder
+from buyerlens.sources.tables import DataFolder, read_known
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paid, returns and zero-price datasets of a non-strict cleaning run, as one table."""
-    outputs = new_paths(spark, "paid", "returns", "zero-price")
-    stages.clean(spark, DataFolder(spark, data_dir).path("invoice_lines"), *outputs, strict=False)
-    return cleaning.combined(*map(spark.read.parquet, outputs))
+    paid, returns, zero_price = new_paths(spark, "paid", "returns", "zero-price")
+    lines = DataFolder(spark, data_dir).path("invoice_lines")
+    stages.clean(spark, lines, paid, returns, zero_price, strict=False)
+    return cleaning.combined(
+        read_known(spark, paid, PURCHASE_TYPES),
+        read_known(spark, returns, LINE_TYPES),
+        read_known(spark, zero_price, PURCHASE_TYPES),
+    )
 
 
 def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,42 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.operators import behaviour
-from buyerlens.operators.cleaning import paid_purchases, returns
-from buyerlens.operators.features import features_from_lines
+from buyerlens.operators.cleaning import clean_lines
+from buyerlens.operators.features import activity_among
 from buyerlens.plans import stages
+from buyerlens.schema import FEATURE_TYPES
 from buyerlens.sources.scratch import new_path
-from buyerlens.sources.tables import DataFolder
+from buyerlens.sources.tables import DataFolder, read_known
 
 
 def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One validated row of 22 behavioural features per customer."""
     lines = DataFolder(spark, data_dir).invoice_lines()
     output = new_path(spark, "features")
-    stages.build_features(spark, paid_purchases(lines), returns(lines), output)
-    return spark.read.parquet(output)
+    stages.write_features(activity_among(clean_lines(lines)), output)
+    return read_known(spark, output, FEATURE_TYPES)
 
 
 def invoice_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders, with the days since their previous order."""
-    return behaviour.purchase_gaps(paid_purchases(DataFolder(spark, data_dir).invoice_lines()))
+    return behaviour.purchase_gaps(DataFolder(spark, data_dir).invoice_lines())
 
 
 def customer_postage_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postage spend and invoice share of every customer who paid any."""
-    return behaviour.postage_activity(paid_purchases(DataFolder(spark, data_dir).invoice_lines()))
+    return behaviour.postage_activity(DataFolder(spark, data_dir).invoice_lines())
 
 
 def high_return_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who returned more merchandise than they were seen to buy."""
-    lines = DataFolder(spark, data_dir).invoice_lines()
-    return behaviour.high_return_customers(features_from_lines(lines))
+    return behaviour.high_return_customers(DataFolder(spark, data_dir).invoice_lines())
 
 
 def high_return_customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchandise purchases and returns of those customers."""
     lines = DataFolder(spark, data_dir).invoice_lines()
-    customers = behaviour.high_return_customers(features_from_lines(lines))
-    return behaviour.merchandise_history(lines, customers)
+    return behaviour.merchandise_history(lines, behaviour.high_return_customers(lines))
 
 
 def customers_without_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +47,4 @@ def customers_without_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_rfm_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's recency, frequency and spend as of every month's end."""
-    return behaviour.monthly_snapshots(paid_purchases(DataFolder(spark, data_dir).invoice_lines()))
+    return behaviour.monthly_snapshots(DataFolder(spark, data_dir).invoice_lines())

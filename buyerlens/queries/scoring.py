@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerlens.operators import agreement, cleaning, requests, scoring, segments
+from buyerlens.clustering.matching import align_clusters
+from buyerlens.operators import behaviour, requests, scoring, segments
 from buyerlens.operators.features import features_from_lines
 from buyerlens.plans import stages
+from buyerlens.schema import SEGMENT_TYPES
 from buyerlens.sources.packages import registered_model, validate_packages
 from buyerlens.sources.scratch import new_path
-from buyerlens.sources.tables import DataFolder
+from buyerlens.sources.tables import DataFolder, read_known
 
 MODEL_IN_USE = "3"
 PREVIOUS_MODEL = "2"
@@ -19,11 +21,11 @@ def score_customers(spark: SparkSession, data_dir: str, version: str = MODEL_IN_
     model = registered_model(data.model_packages(), version)
     output = new_path(spark, "segments")
     stages.score(spark, data.path("customer_profiles"), model, output)
-    return spark.read.parquet(output)
+    return read_known(spark, output, SEGMENT_TYPES)
 
 
 def score_transactions(spark: SparkSession, data_dir: str, version: str = MODEL_IN_USE) -> DataFrame:
-    """From uncleaned lines to each customer's features and named segment, in one plan."""
+    """From uncleaned lines to each customer's features and named segment."""
     data = DataFolder(spark, data_dir)
     model = registered_model(data.model_packages(), version)
     return scoring.with_segment(features_from_lines(data.invoice_lines()), model)
@@ -59,23 +61,27 @@ def align_model_clusters(
     """Which cluster of the old model each cluster of the new one continues."""
     data = DataFolder(spark, data_dir)
     registry = data.model_packages()
-    return agreement.align_clusters(
+    return align_clusters(
         data.customer_profiles(), registered_model(registry, new), registered_model(registry, old)
     )
 
 
-def segment_monthly_value(spark: SparkSession, data_dir: str, version: str = MODEL_IN_USE) -> DataFrame:
+def segment_monthly_value(
+    spark: SparkSession, data_dir: str, version: str = MODEL_IN_USE
+) -> DataFrame:
     """Each segment's monthly buyers, orders, merchandise value and returns."""
     data = DataFolder(spark, data_dir)
-    lines, model = data.invoice_lines(), registered_model(data.model_packages(), version)
-    assigned = scoring.assign_segments(features_from_lines(lines), model)
-    return segments.monthly_value(cleaning.paid_purchases(lines), cleaning.returns(lines), assigned)
+    model = registered_model(data.model_packages(), version)
+    return segments.monthly_value(data.invoice_lines(), model)
 
 
-def rescore_after_delivery(spark: SparkSession, data_dir: str, version: str = MODEL_IN_USE) -> DataFrame:
+def rescore_after_delivery(
+    spark: SparkSession, data_dir: str, version: str = MODEL_IN_USE
+) -> DataFrame:
     """Who changes segment once the next delivery is added to their history."""
     data = DataFolder(spark, data_dir)
-    lines, model = data.invoice_lines(), registered_model(data.model_packages(), version)
-    before = scoring.assign_segments(features_from_lines(lines), model)
-    after = scoring.assign_segments(features_from_lines(lines.union(data.next_delivery())), model)
-    return scoring.segment_movements(before, after)
+    model = registered_model(data.model_packages(), version)
+    before, after = behaviour.features_around_delivery(data.invoice_lines(), data.next_delivery())
+    return scoring.segment_movements(
+        scoring.assign_segments(before, model), scoring.assign_segments(after, model)
+    )

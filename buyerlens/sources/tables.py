@@ -23,6 +23,11 @@ def read_table(spark: SparkSession, source: Source) -> DataFrame:
     return source if isinstance(source, DataFrame) else spark.read.parquet(str(source))
 
 
+def read_known(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """A table that this library wrote with the given columns, which need not be looked up."""
+    return spark.read.schema(schema.ddl(types)).parquet(path)
+
+
 def write_table(frame: DataFrame, path: str, **measures: Column) -> dict:
     """Write Parquet in place of earlier output; return ``rows`` and the named aggregates.
 

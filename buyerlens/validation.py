@@ -60,22 +60,26 @@ def non_finite_faults(values: Mapping[str, Column]) -> dict[str, Column]:
     return {f"{name} is missing or not finite": ~is_finite(value) for name, value in values.items()}
 
 
-def count_faults(frame: DataFrame, faults: Mapping[str, Column]) -> dict[str, int]:
-    """The number of rows that meet each named condition, counted in one pass."""
-    counts = frame.agg(*[F.count_if(fault) for fault in faults.values()]).first()
-    return dict(zip(faults, counts))
+def require_sound_customers(
+    frame: DataFrame, faults: Mapping[str, Column], subject: str, **measures: Column
+) -> Row:
+    """Fail unless there is exactly one row per customer and no row meets any of ``faults``.
 
-
-def require_sound_customers(frame: DataFrame, faults: Mapping[str, Column], subject: str) -> None:
-    """Fail unless there is exactly one row per customer and no row meets any of ``faults``."""
-    surplus = frame.agg(F.count("*") - F.count_distinct(CUSTOMER))
-    counts, (repeats,) = run_together(
-        frame.sparkSession, [lambda: count_faults(frame, faults), surplus.first]
+    Returns the number of ``customers`` and the named aggregates, taken in the same pass.
+    """
+    summary = frame.agg(
+        F.count("*").alias("customers"),
+        F.array(*map(F.count_if, faults.values())).alias("faults"),
+        *[measure.alias(name) for name, measure in measures.items()],
     )
-    counts[f"{CUSTOMER} is repeated or null"] = repeats
+    identifiers = frame.agg(F.count_distinct(CUSTOMER))
+    found, (distinct,) = run_together(frame.sparkSession, [summary.first, identifiers.first])
+    counts = dict(zip(faults, found["faults"], strict=True))
+    counts[f"{CUSTOMER} is repeated or null"] = found["customers"] - distinct
     findings = [f"{fault} in {rows:,} row(s)" for fault, rows in counts.items() if rows]
     if findings:
         raise DataQualityError(f"{subject}: {'; '.join(findings)}")
+    return found
 
 
 def require_named_segments(segments: DataFrame) -> None:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from buyerlens.functions.cells import parse_number, parse_time, parse_whole_number
+from buyerlens.functions.parsing import parse_number, parse_time, parse_whole_number
 from buyerlens.sources.tables import small_table
 from tests.support import rows_of
 

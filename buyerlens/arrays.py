@@ -1,6 +1,7 @@
 """NumPy steps that tasks apply to their own share of the points."""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -42,3 +43,26 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def moments(points: np.ndarray) -> np.ndarray:
     """Per point: 1, its coordinates and its squared length. Their sums describe any group."""
     return np.column_stack([np.ones(len(points)), points, squared_lengths(points)])
+
+
+@dataclass(frozen=True)
+class Moments:
+    """Groups of points, each given by its members' summed :func:`moments` along the last axis."""
+
+    moments: np.ndarray
+
+    @property
+    def sizes(self) -> np.ndarray:
+        """The number of points in each group."""
+        return self.moments[..., 0]
+
+    @property
+    def means(self) -> np.ndarray:
+        """Each group's mean point; the origin for an empty group."""
+        return self.moments[..., 1:-1] / np.maximum(self.moments[..., :1], 1)
+
+    def squared_distances_to(self, centres: np.ndarray) -> np.ndarray:
+        """Per group, the summed squared distance of its points to the given centre."""
+        pull = (self.moments[..., 1:-1] * centres).sum(axis=-1)
+        summed = self.moments[..., -1] - 2 * pull + self.sizes * squared_lengths(centres)
+        return np.maximum(summed, 0)

@@ -1,6 +1,7 @@
 """The command line. Each command runs one job and prints its report as JSON."""
 
 import argparse
+import inspect
 import json
 import logging
 import sys
@@ -9,29 +10,63 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from buyerlens.clustering.studies import ALGORITHMS
+from buyerlens.commands import COMMANDS
 from buyerlens.errors import BuyerlensError
 from buyerlens.model import STANDARD_TRAINING, TrainingSettings
-from buyerlens.plans import selection, stages, workflows
 from buyerlens.plans.runs import Run
+from buyerlens.queries import all_queries
 from buyerlens.session import build_session
+from buyerlens.sources.splitting import CSV, WORKBOOK
 
-_PATHS = {
-    "files": "folder of raw CSV and workbook extracts",
-    "lines": "validated transaction lines",
-    "paid": "paid purchases",
-    "returns": "returns",
+# A command has one option for each parameter of its job. This is what the parameters mean.
+_MEANINGS = {
+    "algorithms": "algorithms to compare",
+    "artefacts": "folder of the fitted preprocessing",
+    "as_of": "time that recency counts up to; by default a day after the latest purchase",
+    "catalog": "folder of named, versioned datasets",
+    "cluster_counts": "numbers of clusters to try",
     "customer_features": "customer feature table",
+    "data": "folder of the standard tables",
+    "delivery": "newly delivered transaction lines",
+    "description": "note to keep with the version",
+    "file_format": "format that the files' names announce",
+    "files": "folder of raw CSV and workbook extracts",
+    "interval": "keep running and look for new files this often, such as '5 minutes'",
+    "lines": "typed transaction lines",
     "matrix": "clustering matrix",
-    "artefacts": "folder of the fitted preprocessing",
     "model": "folder of a model package",
-    "registry": "folder of registered models",
+    "model_name": "name of the model in the registry",
+    "model_output": "where to save the model package",
+    "model_version": "version of the model in the registry",
+    "name": "name of the dataset or query",
     "output": "where to write the result",
+    "paid": "paid purchases",
     "paid_output": "where to write paid purchases",
+    "registry": "folder of registered models",
+    "rejected_output": "where to list rejected files; by default beside the output",
+    "requests": "feature rows sent in for scoring",
+    "returns": "returns",
     "returns_output": "where to write returns",
-    "zero_price_output": "where to write zero-price lines",
-    "model_output": "where to save the model package",
+    "segments": "table of each customer's segment",
     "segments_output": "where to write each customer's segment",
+    "start_from": "table that the store starts as; read only while the store is empty",
+    "store": "folder that keeps the job's tables from run to run",
+    "strict": "fail on rejected files or sign mismatches instead of reporting them",
+    "table": "Parquet table",
+    "unreadable_output": "where to list unreadable files",
+    "version": "version of the dataset",
+    "zero_price_output": "where to write zero-price lines",
+}
+# How to read the options that are not plain text.
+_FORMS = {
+    "algorithms": {"nargs": "+", "choices": list(ALGORITHMS)},
+    "as_of": {"type": datetime.fromisoformat},
+    "cluster_counts": {"nargs": "+", "type": int},
+    "file_format": {"choices": [CSV, WORKBOOK]},
+    "strict": {"action": argparse.BooleanOptionalAction},
 }
+# The parameter ``settings`` is made up of these options.
 _TRAINING_OPTIONS = {
     "clusters": "number of segments",
     "seed": "random seed",
@@ -42,14 +77,19 @@ _TRAINING_OPTIONS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the command in ``argv``. The exit status is 1 if the job turns its input down."""
     arguments = vars(_parser().parse_args(argv))
-    job = arguments.pop("job")
-    if "clusters" in arguments:
-        chosen = {name: arguments.pop(name) for name in _TRAINING_OPTIONS}
-        arguments["settings"] = TrainingSettings(**chosen)
+    command = arguments.pop("command")
+    if command == "list-queries":
+        for name, query in all_queries().items():
+            print(f"{name:<34}{_summary(query)}")
+        return 0
+
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("buyerlens").setLevel(logging.INFO)
     try:
-        outcome = job(SparkSession.getActiveSession() or build_session(), **arguments)
+        if "clusters" in arguments:
+            chosen = {name: arguments.pop(name) for name in _TRAINING_OPTIONS}
+            arguments["settings"] = TrainingSettings(**chosen)
+        outcome = COMMANDS[command](SparkSession.getActiveSession() or build_session(), **arguments)
     except BuyerlensError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -59,45 +99,35 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="buyerlens", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, job: Callable, *paths: str) -> argparse.ArgumentParser:
-        summary = job.__doc__.splitlines()[0]
-        added = commands.add_parser(name, help=summary, description=summary)
-        added.set_defaults(job=job)
-        for path in paths:
-            added.add_argument(f"--{path.replace('_', '-')}", required=True, help=_PATHS[path])
-        return added
+    commands = parser.add_subparsers(required=True, dest="command", metavar="command")
+    for name, job in COMMANDS.items():
+        command = commands.add_parser(name, help=_summary(job), description=_summary(job))
+        _, *parameters = inspect.signature(job).parameters.values()
+        for parameter in parameters:
+            _add_options(command, parameter)
+    commands.add_parser("list-queries", help="List the ready-made queries.")
+    return parser
 
-    ingest = command("ingest", stages.ingest, "files", "output")
-    ingest.add_argument("--rejected-output", help="where to list rejected files")
-    ingest.add_argument("--strict", action="store_true", help="fail on any rejected file")
 
-    outputs = ("paid_output", "returns_output", "zero_price_output")
-    clean = command("clean", stages.clean, "lines", *outputs)
-    clean.add_argument(
-        "--lenient", dest="strict", action="store_false", help="only count sign mismatches"
+def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.name == "settings":
+        for name, meaning in _TRAINING_OPTIONS.items():
+            default = getattr(STANDARD_TRAINING, name)
+            meaning = f"{meaning} (default: {default})"
+            command.add_argument(f"--{name}", type=int, default=default, help=meaning)
+        return
+    is_required = parameter.default is parameter.empty
+    meaning = _MEANINGS[parameter.name]
+    if not is_required and parameter.default not in (None, ""):
+        meaning = f"{meaning} (default: {parameter.default})"
+    command.add_argument(
+        f"--{parameter.name.replace('_', '-')}",
+        required=is_required,
+        default=None if is_required else parameter.default,
+        help=meaning,
+        **_FORMS.get(parameter.name, {}),
     )
 
-    features = command("features", stages.build_features, "paid", "returns", "output")
-    features.add_argument("--as-of", type=datetime.fromisoformat, help="time recency counts up to")
-
-    command("preprocess", stages.preprocess, "customer_features", "output", "artefacts")
-    train = command("train", stages.train, "matrix", "artefacts", "model_output", "segments_output")
-    command("score", stages.score, "customer_features", "model", "output")
-    command("select-model", selection.run_model_selection, "matrix", "output")
 
-    training = command("run-training", workflows.run_training, "files", "output")
-    training.add_argument("--registry", help=_PATHS["registry"])
-    scoring = command("run-scoring", workflows.run_scoring, "files", "registry", "output")
-    for workflow in (training, scoring):
-        workflow.add_argument("--model-name", default=workflows.DEFAULT_MODEL_NAME)
-        workflow.add_argument("--model-version", required=True)
-        workflow.add_argument(
-            "--strict", action="store_true", help="fail on rejected files and sign mismatches"
-        )
-    for fitting in (train, training):
-        for name, meaning in _TRAINING_OPTIONS.items():
-            default = getattr(STANDARD_TRAINING, name)
-            fitting.add_argument(f"--{name}", type=int, default=default, help=meaning)
-    return parser
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]

@@ -7,13 +7,14 @@ one. Draws follow a hash of the customer, so they don't depend on row order or p
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.arrays import as_points, moments, nearest, squared_lengths
+from buyerlens.arrays import Moments, as_points, moments, nearest, squared_lengths
 from buyerlens.schema import CUSTOMER
 
 CELL_COUNT = 900
@@ -24,6 +25,19 @@ _MAX_DRAWS = 12
 _SAME_POINT = 1e-9
 
 
+@dataclass(frozen=True)
+class Cells(Moments):
+    """The size and mean of the points in each cell, and the anchor that the cell surrounds."""
+
+    anchors: np.ndarray
+
+    @classmethod
+    def around(cls, anchors: np.ndarray, summed_moments: np.ndarray) -> "Cells":
+        """The cells that have points. An anchor can lose its own to a nearly equal one."""
+        filled = Moments(summed_moments).sizes > 0
+        return cls(summed_moments[filled], anchors[filled])
+
+
 def draw_anchors(matrix: DataFrame, features: Sequence[str], count: int = CELL_COUNT) -> np.ndarray:
     """About ``count`` distinct points of the matrix, or all of them if there are fewer."""
     per_draw = max(1, count // _DRAWS)

@@ -34,7 +34,7 @@ def evaluate_labelled(labelled: DataFrame, features: Sequence[str]) -> DataFrame
 
 
 def run_indices(matrix: DataFrame, history: DataFrame) -> DataFrame:
-    """Inertia, Calinski-Harabasz and Davies-Bouldin of each stored run, on the matrix's customers."""
+    """Inertia, Calinski-Harabasz and Davies-Bouldin of each stored run, in the matrix's space."""
     indices = quality_indices(matrix.join(history, CUSTOMER), "run_date", MODEL_FEATURES)
     return indices.drop("cluster_sizes", "cluster_means")
 
@@ -43,4 +43,5 @@ def run_silhouettes(matrix: DataFrame, history: DataFrame) -> DataFrame:
     """The Euclidean silhouette of each stored run, on the matrix's customers."""
     cell = cell_of(MODEL_FEATURES, draw_anchors(matrix, MODEL_FEATURES))
     labelled = matrix.withColumn("cell", cell).join(history.drop("segment_name"), CUSTOMER)
-    return euclidean_silhouette(materialize(labelled, "labels"), "run_date", MODEL_FEATURES)
+    stored = materialize(labelled.drop(CUSTOMER), "labels")
+    return euclidean_silhouette(stored, "run_date", MODEL_FEATURES)

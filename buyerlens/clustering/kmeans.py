@@ -1,19 +1,22 @@
 """K-means with many starts and many cluster counts in shared passes over the customers.
 
 MLlib fits one start at a time, so the best of fifty would read the data fifty times as often. Here
-every start is seeded on the cell summary, as k-means|| does, and all starts then take Lloyd
-iterations over all points together until each has converged.
+all starts take their Lloyd iterations together: one Spark job per iteration returns the member sums
+of every centroid of every start that is still moving.
+
+Centroids travel as one array of starts by clusters by features. A start with fewer clusters than
+the others is padded with NaN centroids, which never get members.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 
-from buyerlens.arrays import moments, nearest, row_slices, squared_lengths
+from buyerlens.arrays import Moments, moments, nearest, row_slices, squared_lengths
 from buyerlens.clustering.points import PointSet
+from buyerlens.clustering.seeding import draw_starts
 from buyerlens.model import TrainingSettings
 
 # A start has converged when its centroids' squared movements in one iteration add up to no more.
@@ -21,6 +24,11 @@ TOLERANCE = 1e-4
 MAX_ITERATIONS = 300
 
 _STARTS_AT_ONCE = 32
+_NEVER_NEAREST = 1e300
+_SAME_POINT = 1e-12
+
+# One pass: from padded centroids to the summed moments of each one's members.
+_MemberSums = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -50,16 +58,15 @@ class KMeansFit(NearestCentroid):
 
 def fit_kmeans(points: PointSet, requests: Sequence[TrainingSettings]) -> list[KMeansFit]:
     """For each request, the fit with the lowest inertia among its starts."""
+    starts_of = [seed_centroids(points, request) for request in requests]
     # Starts that are seeded alike would stay alike, so each distinct one is iterated only once.
-    distinct: dict[bytes, np.ndarray] = {}
-    starts_of = []
-    for request in requests:
-        starts = {_signature(start): start for start in seed_centroids(points, request)}
-        distinct = starts | distinct
-        starts_of.append(list(starts))
-    fitted = _lloyd(list(distinct.values()), partial(_point_sums, points), spares=points.anchors)
+    distinct = {_signature(start): start for starts in starts_of for start in starts}
+    fitted = _lloyd(list(distinct.values()), _over_all(points), spares=points.cells.anchors)
     fits = dict(zip(distinct, fitted, strict=True))
-    return [min((fits[key] for key in keys), key=lambda fit: fit.inertia) for keys in starts_of]
+    return [
+        min((fits[_signature(start)] for start in starts), key=lambda fit: fit.inertia)
+        for starts in starts_of
+    ]
 
 
 def refit_kmeans(
@@ -67,89 +74,73 @@ def refit_kmeans(
 ) -> KMeansFit:
     """Iterate from given centroids, keeping their numbers. One without members stays in place."""
     start = np.array(centroids, dtype=float)
-    return _lloyd([start], partial(_point_sums, points), max_iterations=max_iterations)[0]
+    return _lloyd([start], _over_all(points), max_iterations=max_iterations)[0]
 
 
 def seed_centroids(points: PointSet, request: TrainingSettings) -> list[np.ndarray]:
-    """The request's starts: greedy k-means++ draws from the cells, settled on the cell summary."""
-    cells = points.cell_moments[points.cell_moments[:, 0] > 0]
-    sizes, means = cells[:, 0], cells[:, 1:-1] / cells[:, :1]
-    starts = means[_draw_cells(means, sizes, request)]
-    settled = _lloyd(list(starts), partial(_member_sums, means, cells), spares=means)
+    """The request's starts, settled on the cell summary so that few full passes remain."""
+    cells = points.cells
+    over_cells = partial(_member_sums, cells.means, cells.moments)
+    settled = _lloyd(draw_starts(cells, request), over_cells, spares=cells.means)
     return [fit.centroids for fit in settled]
 
 
-def _draw_cells(means: np.ndarray, sizes: np.ndarray, request: TrainingSettings) -> np.ndarray:
-    """Per start, one cell per cluster: each the best of a few draws by weighted squared distance."""
-    lengths = squared_lengths(means)
-    gaps = np.maximum(lengths[:, None] - 2 * means @ means.T + lengths, 0)
-    trials = 2 + int(math.log(request.clusters))
-    generator = np.random.default_rng([request.seed, request.clusters])
-    uniforms = generator.random((request.starts, request.clusters, trials))
-    each_start = np.arange(request.starts)
-
-    chosen = np.empty((request.starts, request.clusters), dtype=int)
-    chosen[:, 0] = np.searchsorted(sizes.cumsum(), uniforms[:, 0, 0] * sizes.sum())
-    closest = gaps[chosen[:, 0]]
-    for step in range(1, request.clusters):
-        odds = (closest * sizes).cumsum(axis=1)[:, None, :]
-        drawn = (odds < uniforms[:, step, :, None] * odds[:, :, -1:]).sum(axis=2)
-        outcomes = np.minimum(closest[:, None, :], gaps[drawn])
-        best = (outcomes @ sizes).argmin(axis=1)
-        chosen[:, step], closest = drawn[each_start, best], outcomes[each_start, best]
-    return chosen
-
-
 def _lloyd(
     starts: Sequence[np.ndarray],
-    member_sums: Callable[[np.ndarray], np.ndarray],
+    member_sums: _MemberSums,
     spares: np.ndarray | None = None,
     max_iterations: int = MAX_ITERATIONS,
 ) -> list[KMeansFit]:
-    """Iterate all starts side by side. An empty cluster moves to a spare point, if any are given."""
+    """Iterate all starts side by side. An empty cluster moves to one of ``spares``, if given."""
     counts = np.array([len(start) for start in starts])
-    # Starts with fewer clusters are padded with NaN centroids, which never get members.
-    centroids = np.full((len(starts), counts.max(), starts[0].shape[1]), np.nan)
-    used = np.arange(counts.max()) < counts[:, None]
-    centroids[used] = np.concatenate(starts)
-    iterations = np.zeros(len(starts), dtype=int)
+    is_used = np.arange(counts.max()) < counts[:, None]
+    centroids = np.full((*is_used.shape, starts[0].shape[1]), np.nan)
+    centroids[is_used] = np.concatenate(starts)
 
+    iterations = np.zeros(len(starts), dtype=int)
     moving = np.arange(len(starts))
     while moving.size and iterations.max() < max_iterations:
         current = centroids[moving]
-        sums = member_sums(current)
-        sizes = sums[:, :, :1]
-        updated = np.where(sizes > 0, sums[:, :, 1:-1] / np.maximum(sizes, 1), current)
+        members = Moments(member_sums(current))
+        is_empty = members.sizes == 0
+        updated = np.where(is_empty[:, :, None], current, members.means)
         if spares is not None:
-            for start, cluster in np.argwhere(used[moving] & (sizes[:, :, 0] == 0)):
+            for start, cluster in np.argwhere(is_used[moving] & is_empty):
                 _refill(updated[start, : counts[moving[start]]], cluster, spares)
         centroids[moving] = updated
         iterations[moving] += 1
         moving = moving[np.nansum((updated - current) ** 2, axis=(1, 2)) > TOLERANCE]
 
-    sums = member_sums(centroids)
-    sizes, pull = sums[:, :, 0], (sums[:, :, 1:-1] * centroids).sum(axis=2)
-    inertias = np.maximum(sums[:, :, -1] - 2 * pull + sizes * squared_lengths(centroids), 0)
+    members = Moments(member_sums(centroids))
+    sizes, inertias = members.sizes.astype(int), members.squared_distances_to(centroids)
     return [
-        KMeansFit(centroids[at, :k], sizes[at, :k].astype(int), inertias[at, :k], int(iterations[at]))
+        KMeansFit(centroids[at, :k], sizes[at, :k], inertias[at, :k], int(iterations[at]))
         for at, k in enumerate(counts)
     ]
 
 
 def _refill(centroids: np.ndarray, empty: int, spares: np.ndarray) -> None:
+    """Move the centroid of an empty cluster to the spare that lies farthest from all centroids."""
     gaps = squared_lengths(spares - centroids[nearest(spares, centroids)])
-    if gaps.max() > 1e-12:
+    if gaps.max() > _SAME_POINT:
         centroids[empty] = spares[gaps.argmax()]
 
 
-def _point_sums(points: PointSet, centroids: np.ndarray) -> np.ndarray:
-    return points.total(lambda block: _member_sums(block, moments(block), centroids))
+def _over_all(points: PointSet) -> _MemberSums:
+    def member_sums(centroids: np.ndarray) -> np.ndarray:
+        return points.total(lambda block: _member_sums(block, moments(block), centroids))
+
+    return member_sums
 
 
 def _member_sums(locations: np.ndarray, amounts: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """Per start and centroid, the summed ``amounts`` of the locations that are nearest to it."""
+    """Per start and centroid, the summed ``amounts`` of the locations that are nearest to it.
+
+    The nearest centroid c of x has the least |c|² - 2c·x, which is one matrix product for many
+    starts. A second product, with the resulting zeros and ones, adds up the members' amounts.
+    """
     starts, clusters, _ = centroids.shape
-    offsets = np.nan_to_num(squared_lengths(centroids), nan=1e300)
+    offsets = np.nan_to_num(squared_lengths(centroids), nan=_NEVER_NEAREST)
     planes = np.concatenate([-2 * np.nan_to_num(centroids), offsets[:, :, None]], axis=2)
     lifted = np.vstack([locations.T, np.ones(len(locations))])
     sums = np.zeros((clusters, starts, amounts.shape[1]))
@@ -158,8 +149,8 @@ def _member_sums(locations: np.ndarray, amounts: np.ndarray, centroids: np.ndarr
         weights = planes[group].swapaxes(0, 1).reshape(-1, len(lifted))
         for rows in row_slices(len(locations), len(weights)):
             scores = weights @ lifted[:, rows]
-            members = _first_least(scores.reshape(clusters, -1, scores.shape[1]))
-            np.copyto(scores, members.reshape(scores.shape))
+            is_member = _first_least(scores.reshape(clusters, -1, scores.shape[1]))
+            np.copyto(scores, is_member.reshape(scores.shape))
             sums[:, group] += (scores @ amounts[rows]).reshape(clusters, -1, amounts.shape[1])
     return sums.swapaxes(0, 1)
 
@@ -175,5 +166,6 @@ def _first_least(scores: np.ndarray) -> np.ndarray:
 
 
 def _signature(centroids: np.ndarray) -> bytes:
+    """Equal for starts that differ only by rounding error and the order of their centroids."""
     rounded = centroids.round(9) + 0.0
     return rounded[np.lexsort(rounded.T)].tobytes()

@@ -150,18 +150,23 @@ def _expected_sums(
         monomials = _monomials(points[rows])
         shares = coefficients @ monomials
         for first, end in spans:
-            own = shares[first:end]
-            highest = own.max(axis=0)
-            own -= highest
-            np.exp(np.maximum(own, _LEAST_LOG_ODDS, out=own), out=own)
-            evidence = own.sum(axis=0)
-            own /= evidence
-            sums[first, -1] += (highest + np.log(evidence)).sum()
+            shares[first:end], likelihood = _posteriors(shares[first:end])
+            sums[first, -1] += likelihood
         sums[:, :-1] += shares @ monomials.T
     return sums
 
 
+def _posteriors(log_densities: np.ndarray) -> tuple[np.ndarray, float]:
+    """From components by points: each component's share of each point, and the log-likelihood."""
+    highest = log_densities.max(axis=0)
+    # Odds of at most 1 need only single precision, in which exp is several times faster.
+    odds = np.exp(np.maximum(log_densities - highest, _LEAST_LOG_ODDS, dtype=np.float32))
+    evidence = odds.sum(axis=0)
+    return odds / evidence, highest.sum() + np.log(evidence).sum(dtype=np.float64)
+
+
 def _maximise(sums: np.ndarray, width: int) -> Mixture:
+    """The mixture that best explains the summed monomials of each component."""
     sizes = sums[:, 0]
     rows, columns = np.triu_indices(width + 1)
     averages = np.empty((len(sums), width + 1, width + 1))

@@ -13,26 +13,44 @@ from buyerlens.arrays import squared_lengths
 from buyerlens.clustering.matching import best_matching
 from buyerlens.schema import MODEL_FEATURES
 
-# The six standard segments, by cluster number.
-SEGMENT_NAMES = (
-    "Active Regular Customers",
-    "Lapsed Low-Value Customers",
-    "Postage-Heavy Occasional Customers",
-    "High-Value Loyal Customers",
-    "High-Return Customers",
-    "Larger-Basket Low-Frequency Customers",
-)
-
-# What each of those names promises: the model features in standard deviations from the mean.
+# The six standard segments by cluster number, and what each name promises: how many standard
+# deviations its customers lie from the mean. Features that are not listed are average.
+_STANDARD_SEGMENTS = {
+    "Active Regular Customers": {
+        "recency": -0.5,
+        "frequency": 0.5,
+        "monetary_value": 0.5,
+        "unique_products": 0.5,
+        "customer_tenure_days": 0.5,
+    },
+    "Lapsed Low-Value Customers": {
+        "recency": 0.75,
+        "frequency": -0.75,
+        "monetary_value": -1.25,
+        "unique_products": -1.0,
+        "customer_tenure_days": -0.75,
+        "average_quantity_per_order": -1.0,
+    },
+    "Postage-Heavy Occasional Customers": {"frequency": -0.25, "postage_invoice_share": 3.0},
+    "High-Value Loyal Customers": {
+        "recency": -1.5,
+        "frequency": 2.0,
+        "monetary_value": 1.5,
+        "unique_products": 1.5,
+        "customer_tenure_days": 1.5,
+        "average_quantity_per_order": 0.5,
+    },
+    "High-Return Customers": {"observed_merchandise_return_value_rate": 5.0},
+    "Larger-Basket Low-Frequency Customers": {
+        "recency": 0.5,
+        "frequency": -0.75,
+        "customer_tenure_days": -0.75,
+        "average_quantity_per_order": 0.75,
+    },
+}
+SEGMENT_NAMES = tuple(_STANDARD_SEGMENTS)
 _TYPICAL_PROFILES = np.array(
-    [
-        [-0.5, 0.5, 0.5, 0.5, 0.5, 0.0, 0.0, 0.0],
-        [0.75, -0.75, -1.25, -1.0, -0.75, -1.0, 0.0, 0.0],
-        [0.0, -0.25, 0.0, 0.0, 0.0, 0.0, 3.0, 0.0],
-        [-1.5, 2.0, 1.5, 1.5, 1.5, 0.5, 0.0, 0.0],
-        [0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 5.0],
-        [0.5, -0.75, 0.0, 0.0, -0.75, 0.75, 0.0, 0.0],
-    ]
+    [[typical.get(name, 0.0) for name in MODEL_FEATURES] for typical in _STANDARD_SEGMENTS.values()]
 )
 
 # How a low and a high value of each model feature read in a name.

@@ -6,6 +6,7 @@ Fifty starts therefore cost the passes of one.
 """
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import Protocol
@@ -16,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.arrays import as_points, nearest
-from buyerlens.clustering.cells import CELL_COUNT, draw_anchors, moments_by_cell
+from buyerlens.clustering.cells import CELL_COUNT, Cells, draw_anchors, moments_by_cell
 from buyerlens.errors import DataQualityError
-from buyerlens.schema import CUSTOMER
+from buyerlens.schema import CUSTOMER, ddl
 from buyerlens.session import run_together
 
 _MIN_POINTS_PER_TASK = 2_500
@@ -37,10 +38,8 @@ class Segmentation(Protocol):
 class PointSet:
     """A matrix of ``customer_id`` and finite features, cached until the ``with`` block ends.
 
-    ``anchors`` are the points that the cells surround. ``cell_moments`` gives the number, the
-    coordinate sums and the summed squared length of all points in each cell.
-
-    The cache keeps its lineage, so blocks that are lost with an executor are simply rebuilt.
+    The cache holds blocks of some thousand points as raw arrays, so a pass converts no rows. It
+    keeps its lineage: blocks that are lost with an executor are simply rebuilt.
     """
 
     def __init__(
@@ -52,14 +51,12 @@ class PointSet:
         self.size = matrix.count()
         if not self.size:
             raise DataQualityError("clustering matrix: there are no customers to cluster")
+        self._cell_count = cell_count
+        self._cells: Cells | None = None
+        self._lock = threading.Lock()
         self._tasks = tasks or _task_count(self.size, self.spark.sparkContext.defaultParallelism)
-        spread = matrix.repartition(self._tasks, CUSTOMER).select(*self.features)
-        self._blocks = spread.mapInArrow(_pack, "block binary").persist()
-        self.anchors, _ = run_together(
-            self.spark,
-            [partial(draw_anchors, matrix, self.features, cell_count), self._blocks.count],
-        )
-        self.cell_moments = self.total(partial(moments_by_cell, anchors=self.anchors))
+        spread = matrix.repartition(self._tasks, CUSTOMER).select(CUSTOMER, *self.features)
+        self._blocks = spread.mapInArrow(_pack, "customers binary, points binary").persist()
 
     def __enter__(self) -> "PointSet":
         return self
@@ -67,6 +64,13 @@ class PointSet:
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
+    @property
+    def cells(self) -> Cells:
+        """The summary of all points by small cells. Concurrent fits share one."""
+        with self._lock:
+            self._cells = self._cells or self._summarise()
+        return self._cells
+
     def total(self, summand: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """One pass: the sum of ``summand``, an array of fixed shape, over all blocks of points."""
         width = len(self.features)
@@ -75,11 +79,11 @@ class PointSet:
         def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(shape)
             for batch in batches:
-                for block in batch.column("block"):
-                    sums += summand(np.frombuffer(block.as_buffer()).reshape(-1, width))
+                for block in batch["points"]:
+                    sums += summand(_unpack(block, width))
             yield pa.record_batch({"sums": [sums.ravel()]})
 
-        per_task = self._blocks.mapInArrow(sum_blocks, "sums array<double>")
+        per_task = self._blocks.select("points").mapInArrow(sum_blocks, "sums array<double>")
         if self._tasks <= _MAX_FETCHED_SUMS:
             return np.stack(per_task.toArrow()["sums"].to_numpy()).sum(axis=0).reshape(shape)
         slots = per_task.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("sum"))
@@ -87,26 +91,31 @@ class PointSet:
 
     def label(self, segmentations: Sequence[Segmentation]) -> DataFrame:
         """The matrix with each customer's ``cell`` and ``labels``, one for each segmentation."""
-        anchors = self.anchors
+        anchors, features = self.cells.anchors, self.features
+        types = {CUSTOMER: "bigint", **dict.fromkeys(features, "double")}
+        types |= {"cell": "int", "labels": "array<int>"}
+
+        def label_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for identifiers, block in zip(batch["customers"], batch["points"]):
+                    customers = np.frombuffer(identifiers.as_buffer(), np.int64)
+                    points = _unpack(block, len(features))
+                    cells = nearest(points, anchors)
+                    labels = _as_lists([each.label(points, cells) for each in segmentations])
+                    yield pa.record_batch([customers, *points.T, cells, labels], list(types))
 
-        @F.arrow_udf("array<int>")
-        def cell_and_labels(*columns: pa.Array) -> pa.Array:
-            points = as_points(columns)
-            cells = nearest(points, anchors)
-            table = np.column_stack([cells, *(each.label(points, cells) for each in segmentations)])
-            offsets = np.arange(0, table.size + 1, table.shape[1])
-            return pa.ListArray.from_arrays(offsets, table.astype(np.int32).ravel())
+        return self._blocks.mapInArrow(label_blocks, ddl(types))
 
-        return self.matrix.withColumn("found", cell_and_labels(*self.features)).select(
-            *self.matrix.columns,
-            F.col("found")[0].alias("cell"),
-            F.slice("found", 2, len(segmentations)).alias("labels"),
-        )
+    def _summarise(self) -> Cells:
+        draw = partial(draw_anchors, self.matrix, self.features, self._cell_count)
+        anchors, _ = run_together(self.spark, [draw, self._blocks.count])
+        return Cells.around(anchors, self.total(partial(moments_by_cell, anchors=anchors)))
 
 
 def one_row_per_label(labelled: DataFrame) -> DataFrame:
     """Unfold ``labels`` into ``model_no``, the segmentation's position, and ``cluster_no``."""
-    return labelled.select("*", F.posexplode("labels").alias("model_no", "cluster_no")).drop("labels")
+    unfolded = F.posexplode("labels").alias("model_no", "cluster_no")
+    return labelled.select("*", unfolded).drop("labels")
 
 
 def _task_count(points: int, cores: int) -> int:
@@ -116,4 +125,15 @@ def _task_count(points: int, cores: int) -> int:
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch({"block": [as_points(batch.columns).astype(np.float64).tobytes()]})
+        customers = batch[CUSTOMER].to_numpy().astype(np.int64)
+        points = as_points(batch.columns[1:]).astype(np.float64)
+        yield pa.record_batch({"customers": [customers.tobytes()], "points": [points.tobytes()]})
+
+
+def _unpack(block: pa.BinaryScalar, width: int) -> np.ndarray:
+    return np.frombuffer(block.as_buffer(), np.float64).reshape(-1, width)
+
+
+def _as_lists(columns: Sequence[np.ndarray]) -> pa.ListArray:
+    table = np.column_stack(columns).astype(np.int32)
+    return pa.ListArray.from_arrays(np.arange(0, table.size + 1, len(columns)), table.ravel())

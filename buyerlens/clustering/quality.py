@@ -36,8 +36,8 @@ def quality_indices(labelled: DataFrame, key: str, features: Sequence[str]) -> D
             ).alias("middle"),
         )
     )
-    n, k, within = F.col("customers"), F.col("clusters"), F.col("inertia")
-    between = _summed("each", lambda own: own["size"] * _squared_gap(own["centre"], F.col("middle")))
+    n, k, within, middle = map(F.col, ["customers", "clusters", "inertia", "middle"])
+    between = _summed("each", lambda own: own["size"] * _squared_gap(own["centre"], middle))
     calinski_harabasz = F.when(within == 0, 1.0).otherwise(between * (n - k) / (within * (k - 1)))
 
     def worst_overlap(own: Column) -> Column:

@@ -6,8 +6,8 @@ identity to each cluster's share of each small cell, where the root of the mean
 the mean. Every customer is scored and every customer counts as a neighbour; none is sampled.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,36 +20,31 @@ from buyerlens.errors import DataQualityError
 from buyerlens.functions.geometry import squared_distance_to
 from buyerlens.functions.numeric import exact_mean, is_constant, or_zero
 from buyerlens.schema import CUSTOMER
-from buyerlens.sources.tables import small_table
+from buyerlens.sources.tables import small_copy, spread_scan
 from buyerlens.validation import collect_bounded
 
 MAX_GROUPS = 200_000
 MAX_CLUSTERS = 10_000
 
+# A group's code holds its cluster number above this many bits of cell number.
+_CELL_BITS = 32
 # Squared distances below this are the rounding error of equal points.
 _NOISE = 1e-12
 
 
-@dataclass(frozen=True)
-class _Groups:
-    """One segmentation's customers grouped by cluster and cell, in that order."""
-
-    codes: np.ndarray
-    sizes: np.ndarray
-    means: np.ndarray
-    spreads: np.ndarray
-
-
 def euclidean_silhouette(
     labelled: DataFrame, key: str, features: Sequence[str], max_groups: int = MAX_GROUPS
 ) -> DataFrame:
     """Per segmentation: its customers, its clusters and its mean Euclidean silhouette.
 
-    ``labelled`` has the ``key`` of the segmentation, ``cluster_no``, ``cell`` and the features.
-    The score is null unless there are several clusters and more customers than clusters. Tasks
-    receive at most ``max_groups`` group summaries; further segmentations get passes of their own.
+    ``labelled`` is a stored table with the ``key`` of the segmentation, ``cluster_no``, ``cell``
+    and the features. The score is null unless there are several clusters and more customers than
+    clusters. Tasks receive at most ``max_groups`` group summaries; further segmentations get
+    passes of their own.
     """
-    summary = labelled.groupBy(key, _group_code().alias("code")).agg(
+    code = F.shiftleft(F.col("cluster_no").cast("bigint"), _CELL_BITS) + F.col("cell")
+    members = labelled.select(key, code.alias("code"), *features)
+    summary = members.groupBy(key, "code").agg(
         F.count("*").alias("size"),
         sum(map(F.var_pop, features)).alias("spread"),
         *[F.avg(name).alias(name) for name in features],
@@ -61,36 +56,17 @@ def euclidean_silhouette(
         )
         return first.unionByName(second)
 
-    groups = {
-        value: _Groups(
-            rows["code"].to_numpy(),
-            rows["size"].to_numpy().astype(float),
-            as_points(rows.select(features).columns),
-            rows["spread"].to_numpy(),
-        )
-        for value, rows in _by_key(fetched.sort_by("code"), key)
-    }
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for value, rows in _by_key(batch, key):
-                own = groups[value]
-                scores = _scores(as_points(rows.select(features).columns), rows["code"].to_numpy(), own)
-                yield pa.record_batch(
-                    {
-                        key: rows[key].slice(0, 1),
-                        "clusters": pa.array([len(np.unique(own.codes >> 32))], pa.int32()),
-                        "customers": [len(scores)],
-                        "total": [scores.sum()],
-                    }
-                )
-
-    sums = labelled.select(key, _group_code().alias("code"), *features).mapInArrow(
-        score, f"{key} {dict(labelled.dtypes)[key]}, clusters int, customers bigint, total double"
+    groups = {value: _Groups(rows, features) for value, rows in _by_key(fetched, key)}
+    sums = spread_scan(members).mapInArrow(
+        partial(_sum_scores, groups=groups, key=key, features=features),
+        f"{key} {dict(labelled.dtypes)[key]}, clusters int, customers bigint, total double",
     )
     n, k = F.sum("customers"), F.max("clusters")
-    mean = F.when((k > 1) & (k < n), F.sum("total") / n)
-    return sums.groupBy(key).agg(n.alias("customers"), k.alias("clusters"), mean.alias("silhouette"))
+    return sums.groupBy(key).agg(
+        n.alias("customers"),
+        k.alias("clusters"),
+        F.when((k > 1) & (k < n), F.sum("total") / n).alias("silhouette"),
+    )
 
 
 def squared_silhouettes(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -102,8 +78,7 @@ def squared_silhouettes(labelled: DataFrame, features: Sequence[str]) -> DataFra
         F.array(*map(exact_mean, columns)).alias("centre"),
         sum(variances).alias("spread"),
     )
-    fetched = collect_bounded(summary, MAX_CLUSTERS, "clusters in one segmentation")
-    clusters = small_table(labelled.sparkSession, fetched, dict(summary.dtypes))
+    clusters = small_copy(summary, MAX_CLUSTERS, "clusters in one segmentation")
 
     def measured(cluster: Column) -> Column:
         mean = squared_distance_to(features, cluster["centre"]) + cluster["spread"]
@@ -130,8 +105,68 @@ def squared_silhouettes(labelled: DataFrame, features: Sequence[str]) -> DataFra
     )
 
 
-def _group_code() -> Column:
-    return F.shiftleft(F.col("cluster_no").cast("bigint"), 32) + F.col("cell")
+class _Groups:
+    """One segmentation's customers, summarised by cluster and cell, as neighbours to score by."""
+
+    def __init__(self, summary: pa.Table, features: Sequence[str]) -> None:
+        summary = summary.sort_by("code")
+        self._codes = summary["code"].to_numpy()
+        self._sizes = summary["size"].to_numpy().astype(float)
+        _, self._first_groups, self._cluster_of = np.unique(
+            self._codes >> _CELL_BITS, return_index=True, return_inverse=True
+        )
+        self.cluster_sizes = np.add.reduceat(self._sizes, self._first_groups)
+
+        means = as_points(summary.select(features).columns)
+        # Spread along the line of sight lengthens as many distances as it shortens.
+        sideways = summary["spread"].to_numpy() * (1 - 1 / len(features))
+        offsets = squared_lengths(means) + sideways - _NOISE
+        # A point's moments times these give the square of its summed distance to each group.
+        self._planes = np.vstack([offsets, -2 * means.T, np.ones(len(means))]) * self._sizes**2
+
+    def score(self, points: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The silhouette of each point, given the code of the group that it belongs to."""
+        group = np.searchsorted(self._codes, codes)
+        own = np.arange(len(points)), self._cluster_of[group]
+        totals = self._distances_by_cluster(points, group)
+        companions = self.cluster_sizes[self._cluster_of[group]] - 1
+        a = totals[own] / np.maximum(companions, 1)
+        totals[own] = np.inf
+        b = (totals / self.cluster_sizes).min(axis=1)
+        larger = np.maximum(a, b)
+        is_defined = (companions > 0) & (larger > 0) & np.isfinite(b)
+        return np.divide(b - a, larger, out=np.zeros(len(points)), where=is_defined)
+
+    def _distances_by_cluster(self, points: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """Each point's summed distance to the members of each cluster."""
+        lifted = moments(points)
+        # The point's own group has one member at distance 0, and the others are farther for it.
+        own_factor = np.sqrt(1 - 1 / self._sizes[group])
+        totals = np.empty((len(points), len(self.cluster_sizes)))
+        for rows in row_slices(len(points), len(self._codes)):
+            summed = lifted[rows] @ self._planes
+            np.sqrt(np.maximum(summed, 0, out=summed), out=summed)
+            summed[np.arange(len(summed)), group[rows]] *= own_factor[rows]
+            totals[rows] = np.add.reduceat(summed, self._first_groups, axis=1)
+        return totals
+
+
+def _sum_scores(
+    batches: Iterator[pa.RecordBatch], groups: Mapping, key: str, features: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sums = []
+        for value, rows in _by_key(batch, key):
+            points = as_points(rows.select(features).columns)
+            scores = groups[value].score(points, rows["code"].to_numpy())
+            sums.append((value, len(groups[value].cluster_sizes), len(scores), scores.sum()))
+        types = {"clusters": pa.int32(), "customers": pa.int64(), "total": pa.float64()}
+        yield pa.record_batch(list(zip(*sums)), schema=pa.schema({key: batch[key].type} | types))
+
+
+def _by_key(rows: pa.Table | pa.RecordBatch, key: str) -> Iterator[tuple]:
+    for value in pc.unique(rows[key]):
+        yield value.as_py(), rows.filter(pc.equal(rows[key], value))
 
 
 def _halves(labelled: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -140,37 +175,3 @@ def _halves(labelled: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         raise DataQualityError(f"the segmentation {values[0][key]} has too many clusters to score")
     in_first_half = F.col(key) < values[len(values) // 2][key]
     return labelled.where(in_first_half), labelled.where(~in_first_half)
-
-
-def _by_key(rows: pa.Table | pa.RecordBatch, key: str) -> Iterator[tuple]:
-    for value in pc.unique(rows[key]):
-        yield value.as_py(), rows.filter(pc.equal(rows[key], value))
-
-
-def _scores(points: np.ndarray, codes: np.ndarray, groups: _Groups) -> np.ndarray:
-    """The silhouette of each point, given the code of the group that it belongs to."""
-    cluster_of = np.unique(groups.codes >> 32, return_inverse=True)[1]
-    first_groups = np.flatnonzero(np.diff(cluster_of, prepend=-1))
-    cluster_sizes = np.add.reduceat(groups.sizes, first_groups)
-    # Spread along the line of sight lengthens as many distances as it shortens, and cancels out.
-    sideways = groups.spreads * (1 - 1 / points.shape[1])
-    offsets = squared_lengths(groups.means) + sideways - _NOISE
-    planes = np.vstack([offsets, -2 * groups.means.T, np.ones(len(offsets))]) * groups.sizes**2
-
-    scores = np.zeros(len(points))
-    for rows in row_slices(len(points), len(offsets)):
-        group = np.searchsorted(groups.codes, codes[rows])
-        each, cluster = np.arange(len(group)), cluster_of[group]
-        summed = moments(points[rows]) @ planes
-        np.sqrt(np.maximum(summed, 0, out=summed), out=summed)
-        # The point's own group has one member at distance 0, and the others farther for it.
-        summed[each, group] *= np.sqrt(1 - 1 / groups.sizes[group])
-        totals = np.add.reduceat(summed, first_groups, axis=1)
-        companions = cluster_sizes[cluster] - 1
-        a = totals[each, cluster] / np.maximum(companions, 1)
-        totals[each, cluster] = np.inf
-        b = (totals / cluster_sizes).min(axis=1)
-        larger = np.maximum(a, b)
-        defined = (companions > 0) & (larger > 0) & np.isfinite(b)
-        np.divide(b - a, larger, out=scores[rows], where=defined)
-    return scores

@@ -52,7 +52,12 @@ def kmeans_sweep(points: PointSet, cluster_counts: Sequence[int] = CLUSTER_COUNT
         (k, fit.centroids.tolist(), fit.sizes.tolist(), fit.inertia)
         for k, fit in zip(cluster_counts, fits)
     ]
-    types = {"k": "int", "centroids": _POINTS, "cluster_sizes": "array<bigint>", "inertia": "double"}
+    types = {
+        "k": "int",
+        "centroids": _POINTS,
+        "cluster_sizes": "array<bigint>",
+        "inertia": "double",
+    }
     return _with_scores(points, fits, rows, types)
 
 
@@ -96,11 +101,13 @@ def labels_by(labelled: DataFrame, column: str, values: Sequence) -> DataFrame:
     return one_row_per_label(labelled).select(value, "*").drop("model_no")
 
 
-def profiles_by(labelled: DataFrame, features: DataFrame, column: str, values: Sequence) -> DataFrame:
+def profiles_by(
+    labelled: DataFrame, features: DataFrame, column: str, values: Sequence
+) -> DataFrame:
     """Size, share and median untransformed model features of each segmentation's clusters."""
     measures = [name for name in labelled.columns if name not in (CUSTOMER, "cell", "labels")]
-    members = labelled.select(CUSTOMER, "labels").join(features, CUSTOMER).select("labels", *measures)
-    rows = labels_by(materialize(members, "members"), column, values)
+    members = labelled.select(CUSTOMER, "labels").join(features, CUSTOMER)
+    rows = labels_by(materialize(members.select("labels", *measures), "members"), column, values)
     return cluster_profiles(rows, ["cluster_no"], within=[column], measures=measures)
 
 
@@ -131,7 +138,8 @@ def kmeans_stability(
     """How far fits from other seeds agree with the standard seed's, per k and number of starts."""
     all_seeds = [SEED, *seeds]
     requests = [
-        TrainingSettings(k, seed, count) for k, count, seed in product(cluster_counts, starts, all_seeds)
+        TrainingSettings(k, seed, count)
+        for k, count, seed in product(cluster_counts, starts, all_seeds)
     ]
     fits = fit_kmeans(points, requests)
     standard = F.get("labels", F.col("model_no") - F.col("model_no") % len(all_seeds))
@@ -154,23 +162,27 @@ def kmeans_stability(
         "inertia": "double",
     }
     other_seeds = F.when(F.col("random_seed") != SEED, F.col("adjusted_rand_index"))
-    summaries = {"mean_ari": F.avg, "min_ari": F.min, "max_ari": F.max, "std_ari": F.stddev_samp}
     setting = Window.partitionBy("k", "starts")
-    return (
-        _numbered(points, rows, types)
-        .join(agreement, "model_no")
-        .withColumns({name: summary(other_seeds).over(setting) for name, summary in summaries.items()})
-        .drop("model_no")
-    )
+    summaries = {
+        "mean_ari": F.avg(other_seeds).over(setting),
+        "min_ari": F.min(other_seeds).over(setting),
+        "max_ari": F.max(other_seeds).over(setting),
+        "std_ari": F.stddev_samp(other_seeds).over(setting),
+    }
+    compared = _numbered(points, rows, types).join(agreement, "model_no")
+    return compared.withColumns(summaries).drop("model_no")
 
 
-def warm_start(points: PointSet, model: SegmentModel, iterations: int = MAX_ITERATIONS) -> DataFrame:
+def warm_start(
+    points: PointSet, model: SegmentModel, iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """The stored model refitted to these points, one row per cluster and feature."""
     fit = refit_kmeans(points, model.centroids, iterations)
+    clusters = zip(model.segment_names, fit.centroids, fit.sizes, fit.cluster_inertias)
     rows = [
-        (number, feature, name, value, fit.sizes[number], fit.cluster_inertias[number], fit.iterations)
-        for number, name in enumerate(model.segment_names)
-        for feature, value in zip(model.features, fit.centroids[number])
+        (number, feature, name, value, size, inertia, fit.iterations)
+        for number, (name, centroid, size, inertia) in enumerate(clusters)
+        for feature, value in zip(model.features, centroid)
     ]
     types = {
         "cluster_no": "int",

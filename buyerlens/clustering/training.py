@@ -24,7 +24,7 @@ from buyerlens.validation import (
 
 
 def require_sound_matrix(matrix: DataFrame) -> None:
-    """Fail unless the matrix has the model's columns in order, finite values and unique customers."""
+    """Fail unless the matrix has the model's columns, finite values and unique customers."""
     require_exact_columns(matrix, MATRIX_COLUMNS, "clustering matrix")
     faults = non_finite_faults({name: F.col(name) for name in MODEL_FEATURES})
     require_sound_customers(matrix, faults, "clustering matrix")
@@ -73,7 +73,7 @@ def name_from_profiles(
 
 def _fit_and_name(points: PointSet, scaler: Scaler, settings: TrainingSettings) -> SegmentModel:
     if points.size < settings.clusters:
-        raise DataQualityError(f"{points.size} customer(s) cannot form {settings.clusters} clusters")
+        raise DataQualityError(f"{points.size} customers cannot form {settings.clusters} clusters")
     (fit,) = fit_kmeans(points, [settings])
     order, names = order_and_name(fit.centroids, fit.sizes)
     training = {

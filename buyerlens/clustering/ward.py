@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from buyerlens.arrays import nearest, squared_lengths
+from buyerlens.arrays import squared_lengths
 from buyerlens.clustering.points import PointSet
 
 
@@ -27,13 +27,8 @@ class WardLevel:
 
 def fit_ward(points: PointSet, cluster_counts: Sequence[int]) -> list[WardLevel]:
     """The nested levels with the given numbers of clusters, or as many as there are cells."""
-    filled = points.cell_moments[:, 0] > 0
-    sizes = points.cell_moments[filled, 0]
-    means = points.cell_moments[filled, 1:-1] / sizes[:, None]
-    # An anchor within rounding error of another may have lost all its points to that one.
-    owner = nearest(points.anchors, means)
-    owner[filled] = np.arange(len(sizes))
-
+    sizes, means = points.cells.sizes, points.cells.means
+    owner = np.arange(len(sizes))
     owners = {len(sizes): owner}
     for done, (kept, absorbed) in enumerate(_merges(sizes, means), start=1):
         owner = np.where(owner == absorbed, kept, owner)

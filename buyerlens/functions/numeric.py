@@ -36,6 +36,12 @@ def exact_mean(value: Column) -> Column:
     return F.when(is_constant(value), F.min(value)).otherwise(F.avg(value))
 
 
+def weighted_mean(value: Column, weight: Column) -> Column:
+    """Aggregate: :func:`exact_mean` of values that each stand for ``weight`` rows."""
+    mean = F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
+    return F.when(is_constant(value), F.min(value)).otherwise(mean)
+
+
 def sample_skewness(value: Column) -> Column:
     """Aggregate: bias-corrected skewness; null below three values, else 0 if they are equal."""
     n = F.count(value).cast("double")

@@ -4,6 +4,7 @@ Each parser ignores surrounding spaces and gives null for text that fits none of
 own casts are too lenient for this: they accept ``NaN``, ``1d`` and partial dates.
 """
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -11,10 +12,9 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.elapsed import SECONDS_PER_DAY, timestamp
 
-# Groups: sign, digits before the point, digits after it, exponent.
-_NUMBER = r"\A *([+-]?)(?=\.?[0-9])([0-9]*+)(?:\.([0-9]*+))?(?:[eE]([+-]?[0-9]++))? *\z"
+_NUMBER = r"\A *[+-]?(?=\.?[0-9])[0-9]*+(?:\.[0-9]*+)?(?:[eE][+-]?[0-9]++)? *\z"
 _PLAIN_WHOLE_NUMBER = r"\A *[+-]?[0-9]++(?:\.0*+)? *\z"
-_DIGITS_IN_64_BITS = 19
+_EXPONENT_AND_PUNCTUATION = r"[eE].*|[^0-9]"
 
 _ISO_TIME = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9] *\z"
 # Groups: month, day, year, hour and minute.
@@ -30,15 +30,15 @@ _SERIAL_SECONDS = tuple(
 
 def parse_number(text: Column) -> Column:
     """A finite double, from ASCII digits with an optional sign, decimal point and exponent."""
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(text.try_cast("double")) < float("inf"), number)
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
 
 
 def parse_whole_number(text: Column) -> Column:
     """A 64-bit integer, from any way of writing one: ``12``, ``12.0`` or ``1.2e1``."""
     return F.when(
         text.rlike(_PLAIN_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast("bigint")
-    ).when(text.rlike(_NUMBER), _shift_point(text))
+    ).when(text.rlike(_NUMBER), _if_whole(text))
 
 
 def parse_time(text: Column, serials_allowed: Column) -> Column:
@@ -47,19 +47,18 @@ def parse_time(text: Column, serials_allowed: Column) -> Column:
     return (
         F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
         .when(text.rlike(_MONTH_FIRST_TIME), reordered.try_cast("timestamp_ntz"))
-        .when(serials_allowed, _from_serial(parse_number(text)))
+        .when(serials_allowed & text.rlike(_NUMBER), _from_serial(text.try_cast("double")))
     )
 
 
-def _shift_point(text: Column) -> Column:
-    """Apply the exponent to the digits as text, since a double would lose the last of 19 digits."""
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, n) for n in (1, 2, 3, 4))
-    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
-    zeros = F.coalesce(exponent.try_cast("double"), F.lit(0)) + F.length(whole) - F.length(digits)
-    written_out = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int")))
-    return F.when(digits == "", F.lit(0).cast("bigint")).when(
-        zeros.between(0, _DIGITS_IN_64_BITS), written_out.try_cast("bigint")
-    )
+def _if_whole(number: Column) -> Column:
+    """A number is whole if rounding keeps its significant digits, which a double cannot tell."""
+    digits = F.btrim(F.regexp_replace(number, _EXPONENT_AND_PUNCTUATION, ""), F.lit("0"))
+    rounded = number.try_cast("decimal(19, 0)")
+    # Ruling out fractions first spares the decimal arithmetic exponents such as -999999999.
+    reaches_one = F.abs(number.try_cast("double")) >= 1
+    keeps_digits = F.btrim(rounded.cast("string"), F.lit("-0")) == digits
+    return F.when(digits == "", 0).when(reaches_one & keeps_digits, rounded.try_cast("bigint"))
 
 
 def _from_serial(days: Column) -> Column:

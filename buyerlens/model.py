@@ -1,9 +1,11 @@
 """What training learns and scoring applies."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
+from buyerlens.errors import BuyerlensError, ModelPackageError
 from buyerlens.schema import CANDIDATE_FEATURES, LOGGED_FEATURES, MODEL_FEATURES
 
 
@@ -24,6 +26,10 @@ class Scaler:
     means: tuple[float, ...]
     scales: tuple[float, ...]
 
+    def __post_init__(self) -> None:
+        if not _all_finite([*self.means, *self.scales]) or any(each <= 0 for each in self.scales):
+            raise ModelPackageError("a scaler needs finite means and positive, finite scales")
+
 
 @dataclass(frozen=True)
 class SegmentModel:
@@ -34,6 +40,10 @@ class SegmentModel:
     segment_names: tuple[str, ...]
     training: Mapping[str, Any] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if not all(map(_all_finite, self.centroids)):
+            raise ModelPackageError("a model needs finite centroids")
+
     @property
     def features(self) -> tuple[str, ...]:
         """The model features, in the order of every centroid's coordinates."""
@@ -48,6 +58,14 @@ class TrainingSettings:
     seed: int = 42
     starts: int = 50
 
+    def __post_init__(self) -> None:
+        if self.clusters < 1 or self.starts < 1 or self.seed < 0:
+            raise BuyerlensError(f"cannot train with {self}")
+
 
 STANDARD_FEATURES = FeatureSpec()
 STANDARD_TRAINING = TrainingSettings()
+
+
+def _all_finite(numbers: Iterable[float | None]) -> bool:
+    return all(number is not None and math.isfinite(number) for number in numbers)

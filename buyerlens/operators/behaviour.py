@@ -11,33 +11,42 @@ from buyerlens.functions.elapsed import day_after, days_between, epoch_seconds,
 from buyerlens.functions.numeric import or_zero
 from buyerlens.operators import cleaning, features
 from buyerlens.operators.joins import Lookup, keep_matching
-from buyerlens.operators.shapes import stacked
+from buyerlens.operators.shapes import stacked, union_all
 from buyerlens.schema import CUSTOMER, LINE_COLUMNS, RETURN_RATE
 from buyerlens.sources.scratch import materialize
 
 # Someone who returned exactly what they bought must not pass 100% through rounding.
 _RATE_TOLERANCE = 1e-9
 _SECONDS_PER_HOUR = 3_600
+_SHARES_PER_INSTANT = 256
 
 
 def purchase_gaps(lines: DataFrame) -> DataFrame:
     """Each customer's merchandise orders, with the fractional days since their previous order.
 
-    A window over the customer would sort a large account in one task. Instead each hour is sorted
-    on its own, and only the hour's first order looks back at the customer's earlier hours.
+    A window over the customer would sort a large account in one task. Instead orders are linked
+    within ever wider groups: a share of one instant, then an hour, then the customer. Only a
+    group's first order goes on to the next width, and it takes the group's latest time along.
     """
-    time = F.col("invoice_date")
-    orders = _orders(lines).withColumn("hour", F.floor(epoch_seconds(time) / _SECONDS_PER_HOUR))
-    hour = Window.partitionBy(CUSTOMER, "hour").orderBy(time, "invoice_no")
-    whole_hour = hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    linked = orders.withColumns(
-        {"previous": F.lag(time).over(hour), "last_of_hour": F.max(time).over(whole_hour)}
+    time, previous = F.col("invoice_date"), F.col("previous")
+    unlinked = _orders(lines).withColumns(
+        {
+            "share": F.pmod(F.xxhash64("invoice_no"), _SHARES_PER_INSTANT),
+            "hour": F.floor(epoch_seconds(time) / _SECONDS_PER_HOUR),
+            "latest": time,
+        }
     )
-    opens_hour = F.col("previous").isNull()
-    hours = Window.partitionBy(CUSTOMER).orderBy("hour")
-    openers = linked.where(opens_hour).withColumn("previous", F.lag("last_of_hour").over(hours))
-    gap = days_between(F.col("previous"), time).alias("days_since_previous_purchase")
-    return openers.unionByName(linked.where(~opens_hour)).select(CUSTOMER, "invoice_no", time, gap)
+    linked = []
+    for group in (["invoice_date", "share"], ["hour"], []):
+        in_order = Window.partitionBy(CUSTOMER, *group).orderBy(time, "invoice_no")
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        orders = unlinked.withColumns(
+            {"previous": F.lag("latest").over(in_order), "latest": F.max("latest").over(whole)}
+        )
+        linked.append(orders.where(previous.isNotNull()))
+        unlinked = orders.where(previous.isNull())
+    gap = days_between(previous, time).alias("days_since_previous_purchase")
+    return union_all([*linked, unlinked]).select(CUSTOMER, "invoice_no", time, gap)
 
 
 def postage_activity(lines: DataFrame) -> DataFrame:

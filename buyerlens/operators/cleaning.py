@@ -59,6 +59,17 @@ def classified(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_dataset(lines: DataFrame) -> DataFrame:
+    """The lines with their ``dataset``, and classified unless they are returns."""
+    is_purchase = ~rules.is_cancellation()
+    return lines.select(
+        rules.dataset().alias("dataset"),
+        "*",
+        F.when(is_purchase, rules.transaction_category()).alias("transaction_category"),
+        F.when(is_purchase, rules.line_value()).alias("line_value"),
+    )
+
+
 def combined(paid: DataFrame, returned: DataFrame, zero_price: DataFrame) -> DataFrame:
     """The three clean datasets as one table, told apart by ``dataset``."""
     parts = {rules.PAID: paid, rules.RETURNS: returned, rules.ZERO_PRICE: zero_price}

@@ -6,7 +6,7 @@ and Spark pools those.
 """
 
 from collections.abc import Iterator, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +52,7 @@ def correlations(frame: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     """One row per ordered pair of measures. The correlation is null if either is constant."""
     doubles = frame.select([value.cast("double").alias(name) for name, value in measures.items()])
     layout = ", ".join(["pair bigint", *(f"{name} double" for name in _PARTIAL_COLUMNS)])
-    partial = doubles.mapInArrow(_reduce_partition, layout).where(F.col("rows") > 0)
+    per_task = doubles.mapInArrow(_reduce_partition, layout).where(F.col("rows") > 0)
 
     rows, pair = F.col("rows"), Window.partitionBy("pair")
     offsets = {
@@ -68,7 +68,7 @@ def correlations(frame: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     coefficient = F.try_divide(F.sum(F.col("products") + rows * x * y), deviations)
     bounded = F.signum(coefficient) * F.least(F.abs(coefficient), F.lit(1.0))
     pooled = (
-        partial.withColumns(offsets)
+        per_task.withColumns(offsets)
         .groupBy("pair")
         .agg(F.sum(rows).cast("bigint").alias("rows"), F.when(varies, bounded).alias("correlation"))
     )
@@ -113,10 +113,9 @@ def _centred_sums(values: np.ndarray) -> _Sums:
     offset = shifted.T @ weights / np.maximum(rows, 1)
 
     def extremes(pick: np.ufunc) -> np.ndarray:
-        overall = pick.reduce(values, initial=np.nan)
-        return np.column_stack(
-            [overall if has.all() else pick.reduce(values[has], initial=np.nan) for has in present.T]
-        )
+        among = partial(pick.reduce, initial=np.nan)
+        overall = among(values)
+        return np.column_stack([overall if has.all() else among(values[has]) for has in present.T])
 
     return {
         "rows": rows,

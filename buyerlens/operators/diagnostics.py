@@ -17,7 +17,7 @@ from buyerlens.schema import (
     MEASURES,
     PURCHASE_INTERVAL,
 )
-from buyerlens.sources.tables import small_table
+from buyerlens.sources.tables import small_copy
 
 # Candidates that are 0 for most customers.
 SPARSE_FEATURES = (
@@ -43,7 +43,7 @@ _FENCE_WIDTH = 1.5
 
 
 def table_audit(features: DataFrame) -> DataFrame:
-    """Integrity findings and basic behaviour counts of a feature table, in customers and percent."""
+    """Integrity findings and behaviour counts of a feature table, in customers and percent."""
     required = [name for name in FEATURE_COLUMNS if name != PURCHASE_INTERVAL]
     not_finite = [F.isnotnull(name) & ~is_finite(F.col(name)) for name in MEASURES]
     share = F.col("postage_invoice_share")
@@ -125,11 +125,10 @@ def iqr_outliers(features: DataFrame) -> DataFrame:
     """Per transformed candidate: its interquartile fences and the customers strictly outside."""
     values = long_form(features, transformed(CANDIDATE_FEATURES))
     quartiles = exact_quantiles(values, ["feature"], {"q1": 0.25, "q3": 0.75})
-    one_row_per_candidate = quartiles.collect()
     reach = (F.col("q3") - F.col("q1")) * _FENCE_WIDTH
-    fences = small_table(
-        features.sparkSession, one_row_per_candidate, dict(quartiles.dtypes)
-    ).withColumns({"lower_bound": F.col("q1") - reach, "upper_bound": F.col("q3") + reach})
+    fences = small_copy(quartiles, len(CANDIDATE_FEATURES), "candidates").withColumns(
+        {"lower_bound": F.col("q1") - reach, "upper_bound": F.col("q3") + reach}
+    )
     outliers = F.count_if(~F.col("value").between(F.col("lower_bound"), F.col("upper_bound")))
     return (
         values.join(F.broadcast(fences), "feature")

@@ -27,6 +27,8 @@ from buyerlens.schema import (
 from buyerlens.sources.scratch import materialize
 from buyerlens.validation import conform, null_faults, require_sound_customers
 
+EXCLUSION_REASONS = ("no_merchandise", "no_date", "no_invoice_number")
+
 
 def activity_of(paid: DataFrame, returns: DataFrame) -> DataFrame:
     """The activity in the paid-purchase and returns datasets that cleaning wrote."""
@@ -155,10 +157,11 @@ def return_rate() -> Column:
 
 def exclusion_reason() -> Column:
     """Why a customer's totals give no feature row; null if they give one."""
+    no_merchandise, no_date, no_invoice_number = EXCLUSION_REASONS
     return (
-        F.when(~F.col("bought_goods"), "no_merchandise")
-        .when(F.col("last_purchase_date").isNull(), "no_date")
-        .when(F.col("frequency") == 0, "no_invoice_number")
+        F.when(~F.col("bought_goods"), no_merchandise)
+        .when(F.col("last_purchase_date").isNull(), no_date)
+        .when(F.col("frequency") == 0, no_invoice_number)
     )
 
 

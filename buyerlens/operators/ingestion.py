@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.functions.parsing import parse_number, parse_time, parse_whole_number
 from buyerlens.functions.numeric import flag
+from buyerlens.functions.parsing import parse_number, parse_time, parse_whole_number
 from buyerlens.operators.joins import Lookup
 from buyerlens.schema import EXTRACT_HEADERS, LINE_TYPES
-from buyerlens.sources.extracts import WORKBOOK, records
+from buyerlens.sources.extracts import FILE_COLUMNS, records
+from buyerlens.sources.splitting import WORKBOOK
 
 ACCEPTED = "accepted"
 
@@ -31,7 +32,7 @@ def type_cells(landed: DataFrame) -> DataFrame:
     return (
         _beside_text(landed, parsed)
         .withColumn("bad_cells", bad_count)
-        .drop(*parsed)
+        .drop("sheet_name", *parsed)
         .withColumnsRenamed({f"typed_{name}": name for name in parsed})
     )
 
@@ -58,10 +59,8 @@ def bad_cells(landed: DataFrame) -> DataFrame:
 
 def file_verdicts(typed: DataFrame) -> DataFrame:
     """Per file of :func:`type_cells`: its format, its ``status`` and, if rejected, the reason."""
-    files = typed.groupBy("file_id", "file_format", "problem", "missing_columns").agg(
-        F.max("file_name").alias("file_name"),
-        F.max("row_no").alias("records"),
-        F.sum("bad_cells").alias("faults"),
+    files = typed.groupBy(*FILE_COLUMNS).agg(
+        F.max("row_no").alias("records"), F.sum("bad_cells").alias("faults")
     )
     unreadable, incomplete = F.col("problem").isNotNull(), F.col("missing_columns") != ""
     faulty = F.col("faults") > 0
@@ -84,11 +83,10 @@ def is_rejected() -> Column:
     return F.col("status") != ACCEPTED
 
 
-def accepted_lines(typed: DataFrame) -> DataFrame:
-    """The typed lines of files without any fault. ``typed`` is read twice, so materialize it."""
-    faulty = Lookup.of(typed.where(F.col("bad_cells") > 0).select("file_id").distinct())
-    complete = records(typed).where(F.col("missing_columns") == "").select(*VALIDATED_TYPES)
-    return faulty.join(complete, ["file_id"], "left_anti")
+def accepted_lines(typed: DataFrame, rejected: DataFrame, rejected_count: int) -> DataFrame:
+    """The typed lines of all files but those in the stored table of ``rejected`` ones."""
+    turned_away = Lookup.of_numbers(rejected.select("file_id"), rejected_count)
+    return turned_away.join(records(typed).select(*VALIDATED_TYPES), ["file_id"], "left_anti")
 
 
 def _parsed() -> dict[str, Column]:

@@ -32,6 +32,11 @@ class Lookup:
         rows, measured = materialize_measured(frame, "lookup", size=size_in_memory(frame))
         return cls(rows, measured["size"])
 
+    @classmethod
+    def of_numbers(cls, stored: DataFrame, row_count: int) -> "Lookup":
+        """A table of numeric columns that is stored and counted already."""
+        return cls(stored, row_count * _fixed_row_bytes(stored))
+
     def where(self, condition: Column) -> "Lookup":
         """A part of the lookup."""
         return replace(self, rows=self.rows.where(condition))
@@ -61,7 +66,7 @@ class Lookup:
 
 def size_in_memory(frame: DataFrame) -> Column:
     """Aggregate: about how many bytes the frame's rows take in a hash table."""
-    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(frame.columns))
+    size = F.lit(_fixed_row_bytes(frame))
     for field in frame.schema:
         if isinstance(field.dataType, StringType):
             size += or_zero(F.octet_length(field.name))
@@ -84,6 +89,10 @@ def keep_matching(facts: DataFrame, wanted: DataFrame) -> DataFrame:
     return Lookup.of(wanted.distinct()).join(facts, wanted.columns, "left_semi")
 
 
+def _fixed_row_bytes(frame: DataFrame) -> int:
+    return _ROW_OVERHEAD_BYTES + 8 * len(frame.columns)
+
+
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     sizes = facts.groupBy(*keys).count()
     pieces = F.ceil(F.col("count") / sizes.agg(F.sum("count")).scalar() * _SHARES)

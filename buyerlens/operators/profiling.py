@@ -1,21 +1,19 @@
 """Profiles of a table's columns: types, completeness, cardinality and distribution."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerlens.functions.elapsed import seconds_between, timestamp
-from buyerlens.functions.numeric import is_finite, or_zero, percent, sample_skewness
-from buyerlens.operators.quantiles import describe
+from buyerlens.functions.elapsed import epoch_seconds
+from buyerlens.functions.numeric import is_finite, or_zero, percent, sample_skewness, weighted_mean
+from buyerlens.operators.quantiles import QUARTILES, exact_quantiles
 from buyerlens.operators.shapes import labelled_aggregates, long_form, top_ranked
-from buyerlens.sources.tables import small_table
+from buyerlens.sources.scratch import materialize
+from buyerlens.sources.tables import small_copy, small_table
 
 COLUMN = "column_name"
 
-_UNIX_EPOCH = datetime(1970, 1, 1)
-
 
 def overview(frame: DataFrame) -> DataFrame:
     """The table's shape: each column's position, type, and filled and missing values."""
@@ -39,25 +37,50 @@ def missing_values(frame: DataFrame) -> DataFrame:
 
 
 def column_profile(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Per column: exact cardinality, statistics of the ``measures`` and lengths of the texts."""
-    lengths = {"min_length": F.min, "mean_length": F.avg, "max_length": F.max}
-    basics = {}
-    for name, kind in frame.dtypes:
-        length = F.length(name) if kind == "string" else F.lit(None).cast("int")
-        basics[name] = {"filled_count": F.count(name)}
-        basics[name].update({field: aggregate(length) for field, aggregate in lengths.items()})
-    value = F.col("value")
-    statistics = describe(
-        long_form(frame, {name: _finite(F.col(name)) for name in measures}, name=COLUMN),
-        [COLUMN],
-        zero_count=F.count_if(value == 0),
-        negative_count=F.count_if(value < 0),
-    ).drop("value_count")
+    """Per column: exact cardinality, statistics of the ``measures`` and lengths of the texts.
+
+    The table is read once, to count each column's values. All figures follow from those counts.
+    """
+    counts = materialize(_value_counts(frame, measures), "value-counts")
+    value, length, copies = F.col("value"), F.col("length"), F.col("copies")
+    one_mean_per_column = counts.groupBy(COLUMN).agg(weighted_mean(value, copies).alias("mean"))
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, copies))
+
+    squares = F.sum(copies * F.pow(value - F.col("mean"), 2))
+    figures = (
+        counts.join(F.broadcast(one_mean_per_column), COLUMN)
+        .groupBy(COLUMN)
+        .agg(
+            F.sum(copies).alias("filled"),
+            F.count("*").alias("distinct"),
+            rows_where(value == 0).alias("zeros"),
+            rows_where(value < 0).alias("negatives"),
+            F.max("mean").alias("mean_value"),
+            F.sqrt(F.try_divide(squares, rows_where(value.isNotNull()) - 1)).alias("std_value"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.min(length).alias("min_length"),
+            weighted_mean(length, copies).alias("mean_length"),
+            F.max(length).alias("max_length"),
+        )
+    )
+    quartiles = exact_quantiles(counts, [COLUMN], QUARTILES, copies="copies")
+    names = small_table(frame.sparkSession, zip(frame.columns), {COLUMN: "string"})
+    is_measure = F.col(COLUMN).isin(*measures)
     return (
-        labelled_aggregates(frame, COLUMN, basics)
-        .join(_cardinalities(frame), COLUMN)
-        .join(statistics, COLUMN, "left")
-        .select(COLUMN, "filled_count", "distinct_count", *statistics.columns[1:], *lengths)
+        names.join(figures, COLUMN, "left")
+        .join(quartiles, COLUMN, "left")
+        .select(
+            COLUMN,
+            or_zero("filled").alias("filled_count"),
+            or_zero("distinct").alias("distinct_count"),
+            F.when(is_measure, or_zero("zeros")).alias("zero_count"),
+            F.when(is_measure, or_zero("negatives")).alias("negative_count"),
+            *["mean_value", "std_value", "min_value", *QUARTILES, "max_value"],
+            *["min_length", "mean_length", "max_length"],
+        )
     )
 
 
@@ -125,16 +148,13 @@ def histograms(frame: DataFrame, columns: Sequence[str], bins: int = 50) -> Data
     """Equal-width histograms of the finite values, empty bins included. Times count as seconds."""
     kinds = dict(frame.dtypes)
     numbers = {
-        name: seconds_between(timestamp(_UNIX_EPOCH), F.col(name))
-        if kinds[name] == "timestamp_ntz"
-        else F.col(name)
+        name: epoch_seconds(F.col(name)) if kinds[name] == "timestamp_ntz" else F.col(name)
         for name in columns
     }
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     values = long_form(frame, numbers, name=COLUMN).where(is_finite(value))
-    one_row_per_column = values.groupBy(COLUMN).agg(F.min(value), F.max(value)).collect()
-    types = {COLUMN: "string", "low": "double", "high": "double"}
-    ranges = small_table(frame.sparkSession, one_row_per_column, types)
+    extremes = values.groupBy(COLUMN).agg(F.min(value).alias("low"), F.max(value).alias("high"))
+    ranges = small_copy(extremes, len(columns), "columns")
 
     last_bin = F.when(low < high, bins - 1).otherwise(0)
     bin_no = F.least(F.floor(F.try_divide(bins * (value - low), high - low)), last_bin)
@@ -157,6 +177,29 @@ def _finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def _value_counts(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Per column and non-null value: its ``copies``, a text's ``length``, a measure's ``value``."""
+
+    def whichever_is_grouped(values: dict[str, Column], kind: str) -> Column:
+        own = [F.when(F.isnotnull(name), value.cast(kind)) for name, value in values.items()]
+        return F.coalesce(*own, F.lit(None).cast(kind))
+
+    names = {name: F.lit(name) for name in frame.columns}
+    lengths = {name: F.length(name) for name, kind in frame.dtypes if kind == "string"}
+    numbers = {name: _finite(F.col(name)) for name in measures}
+    return (
+        frame.groupingSets([[name] for name in frame.columns], *frame.columns)
+        .agg(F.count("*").alias("copies"))
+        .select(
+            whichever_is_grouped(names, "string").alias(COLUMN),
+            whichever_is_grouped(lengths, "int").alias("length"),
+            whichever_is_grouped(numbers, "double").alias("value"),
+            "copies",
+        )
+        .where(F.isnotnull(COLUMN))
+    )
+
+
 def _cardinalities(frame: DataFrame) -> DataFrame:
     rows = {name: {"distinct_count": F.count_distinct(name)} for name in frame.columns}
     return labelled_aggregates(frame, COLUMN, rows)

@@ -4,6 +4,9 @@ Spark's ``percentile`` and ``median`` gather all of a group's distinct values in
 values are only counted, by band. Cumulative counts tell which bands hold the wanted ranks, and just
 those bands are opened again: cut finer while they are large, and sorted once they are small. That
 is two passes for up to some hundred million values per group, and one more beyond.
+
+A band is a row with its least and greatest value (``low``, ``high``), its number of ``rows``, the
+number of smaller values ``before`` it and its group's ``total``. It is open while low < high.
 """
 
 from collections.abc import Mapping, Sequence
@@ -31,14 +34,17 @@ def exact_quantiles(
     keys: Sequence[str],
     fractions: Mapping[str, float],
     sortable_rows: int = SORTABLE_ROWS,
+    copies: str | None = None,
 ) -> DataFrame:
     """Quantiles of the column ``value`` per group, in one named column for each fraction.
 
     Quantile p is interpolated linearly at position p(n - 1) of the sorted values. Nulls and NaN
-    are skipped, and a group without other values has no row.
+    are skipped, and a group without other values has no row. If the values are counted already,
+    ``copies`` names the column that says how often each occurs.
     """
-    value = F.col("value")
-    values = values.select(*keys, value.cast("double")).where(value.isNotNull() & ~F.isnan(value))
+    value, weight = F.col("value"), F.col(copies) if copies else F.lit(1)
+    values = values.select(*keys, value.cast("double"), weight.alias("copies"))
+    values = values.where(value.isNotNull() & ~F.isnan(value))
     is_open = F.col("low") < F.col("high")
     is_wanted = reduce(or_, [_holds(rank) for p in fractions.values() for rank in _ranks(p)])
 
@@ -61,7 +67,7 @@ def exact_quantiles(
 
 
 def describe(values: DataFrame, keys: Sequence[str], **extras: Column) -> DataFrame:
-    """Count, mean, sample deviation, extremes and quartiles of ``value``, and any extra aggregates."""
+    """Count, mean, sample deviation, extremes and quartiles of ``value``, and the ``extras``."""
     value = F.col("value")
     deviation = F.when(is_constant(value), 0.0).otherwise(F.stddev_samp(value))
     moments = values.groupBy(*keys).agg(
@@ -72,9 +78,9 @@ def describe(values: DataFrame, keys: Sequence[str], **extras: Column) -> DataFr
         F.max(value).alias("max_value"),
         *[extra.alias(name) for name, extra in extras.items()],
     )
-    return join_null_safe(moments, exact_quantiles(values, keys, QUARTILES), keys, "left").select(
-        *keys, "value_count", *extras, "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
-    )
+    statistics = ["mean_value", "std_value", "min_value", *QUARTILES, "max_value"]
+    joined = join_null_safe(moments, exact_quantiles(values, keys, QUARTILES), keys, "left")
+    return joined.select(*keys, "value_count", *extras, *statistics)
 
 
 def _band() -> Column:
@@ -85,7 +91,11 @@ def _band() -> Column:
 
 
 def _extent() -> list[Column]:
-    return [F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("rows")]
+    return [
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.sum("copies").alias("rows"),
+    ]
 
 
 def _rows_before(keys: Sequence[str]) -> Column:

@@ -1,12 +1,12 @@
 """Scoring requests: feature rows from outside, which may be repeated, late or unusable."""
 
+import math
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.functions.numeric import is_finite
 from buyerlens.model import SegmentModel
 from buyerlens.operators.preprocessing import scaler_check
 from buyerlens.operators.scoring import with_segment
@@ -34,7 +34,7 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
         F.when(fault.isNotNull(), F.struct(F.lit(name).alias("column_name"), fault.alias("fault")))
         for name, fault in _faults().items()
     ]
-    invalid = _conformed(requests).where(~_is_valid()).distinct()
+    invalid = _conformed(requests).where(~F.coalesce(_is_valid(), F.lit(False))).distinct()
     return invalid.withColumn("faults", F.array_compact(F.array(*entries)))
 
 
@@ -90,12 +90,22 @@ def _faults() -> dict[str, Column]:
     faults = {CUSTOMER: F.when(F.isnull(CUSTOMER), "missing")}
     for name in CANDIDATE_FEATURES:
         value = F.col(name)
-        fault = F.when(value.isNull() | F.isnan(value), "missing").when(~is_finite(value), "infinite")
-        if name in LOGGED_FEATURES:
-            fault = fault.when(value <= -1, "outside_log_domain")
-        faults[name] = fault
+        faults[name] = (
+            F.when(value.isNull() | F.isnan(value), "missing")
+            .when(F.abs(value) == math.inf, "infinite")
+            .when(value <= _lower_limit(name), "outside_log_domain")
+        )
     return faults
 
 
 def _is_valid() -> Column:
-    return reduce(and_, [fault.isNull() for fault in _faults().values()])
+    """True for a request without any of :func:`_faults`, otherwise false or null."""
+    # Spark orders NaN above infinity, so the upper limit rules out both.
+    in_range = [
+        (F.col(name) > _lower_limit(name)) & (F.col(name) < math.inf) for name in CANDIDATE_FEATURES
+    ]
+    return reduce(and_, in_range, F.isnotnull(CUSTOMER))
+
+
+def _lower_limit(name: str) -> float:
+    return -1.0 if name in LOGGED_FEATURES else -math.inf

@@ -27,7 +27,7 @@ def assign_segments(features: DataFrame, model: SegmentModel) -> DataFrame:
 
 
 def with_segment(features: DataFrame, model: SegmentModel) -> DataFrame:
-    """The rows unchanged, plus the ``cluster_no`` and ``segment_name`` of their nearest centroid."""
+    """The rows, plus the ``cluster_no`` and ``segment_name`` of their nearest centroid."""
     coordinates = _coordinates(model)
     assigned = with_nearest(features.withColumns(coordinates), list(coordinates), model.centroids)
     named = assigned.withColumn("segment_name", segment_name(model.segment_names))

@@ -66,8 +66,9 @@ def cluster_profiles(
         f"median_{name}": F.max(F.when(F.col("feature") == name, F.col("median")))
         for name in measures
     }
+    values = long_form(members, measures, cluster)
     medians = (
-        exact_quantiles(long_form(members, measures, cluster), [*cluster, "feature"], {"median": 0.5})
+        exact_quantiles(values, [*cluster, "feature"], {"median": 0.5})
         .groupBy(*cluster)
         .agg(*[median.alias(name) for name, median in columns.items()])
     )

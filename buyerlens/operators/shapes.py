@@ -1,6 +1,6 @@
 """Reshaping steps that many reports share."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,10 +48,14 @@ def labelled_counts(
     return labelled_aggregates(frame, label, rows)
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The frames one after another. A column that a frame lacks is null in its rows."""
+    return reduce(lambda done, part: done.unionByName(part, allowMissingColumns=True), parts)
+
+
 def stacked(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """The frames one after another, with a leading column that says where each row is from."""
-    tagged = [part.select(F.lit(name).alias(label), "*") for name, part in parts.items()]
-    return reduce(lambda done, part: done.unionByName(part, allowMissingColumns=True), tagged)
+    return union_all(part.select(F.lit(name).alias(label), "*") for name, part in parts.items())
 
 
 def top_ranked(frame: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:

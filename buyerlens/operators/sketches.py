@@ -84,7 +84,8 @@ def frequent_items(frame: DataFrame, keys: Sequence[str], share: float = 0.002)
             if counts.num_rows > counters:
                 toll = counts["rows"].sort("descending")[counters]
                 counts = counts.filter(pc.greater(counts["rows"], toll))
-                counts = counts.drop("rows").append_column("rows", pc.subtract(counts["rows"], toll))
+                remaining = pc.subtract(counts["rows"], toll)
+                counts = counts.drop("rows").append_column("rows", remaining)
             kept = counts.cast(batch.schema).to_batches()
         yield from kept
 

@@ -4,8 +4,6 @@ Every change is published as one new numbered part, so readers never see half of
 stopped midway can simply be repeated.
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from buyerlens.functions import lines as rules
 from buyerlens.model import SegmentModel
 from buyerlens.operators import cleaning, features, requests
 from buyerlens.operators.joins import Lookup, join_null_safe
+from buyerlens.plans.runs import reported
 from buyerlens.schema import (
     CUSTOMER,
     FEATURE_TYPES,
@@ -28,7 +27,7 @@ from buyerlens.sources.storage import Location
 from buyerlens.sources.tables import Source, read_table
 from buyerlens.validation import conform, require_named_segments
 
-logger = logging.getLogger(__name__)
+_OUTCOMES = ("inserted", "changed", "confirmed", "kept")
 
 
 class LineStore:
@@ -40,10 +39,11 @@ class LineStore:
 
     def start(self, lines: Source) -> None:
         """Write the starting table, unless there is one."""
-        self.parts.add(0, cleaning.clean_lines(read_table(self._spark, lines)))
+        if not self.parts.numbers():
+            self.parts.add(0, cleaning.clean_lines(read_table(self._spark, lines)))
 
     def merge(self, delivery: Source) -> dict:
-        """Insert the delivery's identified lines that are not stored yet, and count all its rows."""
+        """Insert the delivery's identified lines that are not stored yet, and count its rows."""
         delivery = conform(read_table(self._spark, delivery), LINE_TYPES, "delivery")
         # Only stored lines of the delivery's own invoices can be repeats.
         invoices = cleaning.identified_lines(delivery).select(CUSTOMER, "invoice_no").distinct()
@@ -61,11 +61,10 @@ class LineStore:
             "skipped": identified - inserted,
             "unidentified": received - identified,
         }
-        logger.info("delivery merged: %s", report)
-        return report
+        return reported("merge", report)
 
     def read(self) -> DataFrame:
-        """The lines, with ``origin`` 'stored' for the starting table and 'inserted' for the rest."""
+        """The lines, with ``origin`` 'stored' for the starting table, otherwise 'inserted'."""
         numbers = self.parts.numbers()
         first = self.parts.read(numbers[:1]).withColumn("origin", F.lit("stored"))
         return first.union(self.parts.read(numbers[1:]).withColumn("origin", F.lit("inserted")))
@@ -133,17 +132,21 @@ class SegmentStore:
 
     def start(self, assignments: Source) -> None:
         """Write the starting table, unless there is one."""
+        if self._tables.numbers():
+            return
         table = conform(read_table(self._spark, assignments), SEGMENT_TYPES, "segments")
         unchanged = {"previous_cluster_no": F.col("cluster_no"), "outcome": F.lit("kept")}
         self._tables.add(0, table.withColumns(unchanged), check=require_named_segments)
 
-    def upsert(self, scoring_requests: Source, model: SegmentModel) -> None:
+    def upsert(self, scoring_requests: Source, model: SegmentModel) -> dict:
         """Score each customer's last valid request into the table; set invalid requests aside."""
         received = read_table(self._spark, scoring_requests)
         table = _upserted(self.read(), requests.score_latest(received, model))
         invalid = requests.invalid_requests(received)
         self._quarantine.add(self._quarantine.last_number() + 1, invalid)
         self._tables.add(self._tables.last_number() + 1, table, check=require_named_segments)
+        outcomes = [F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES]
+        return reported("upsert", self.read().agg(*outcomes).first().asDict())
 
     def read(self) -> DataFrame:
         """The current segment table."""

@@ -1,6 +1,5 @@
 """Reporting jobs: understanding the raw data, publishing datasets and profiling segments."""
 
-import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from buyerlens.errors import StorageError
 from buyerlens.functions.numeric import flag, or_zero
 from buyerlens.operators import findings, profiling, segments
+from buyerlens.plans.runs import reported
 from buyerlens.schema import CUSTOMER, FEATURE_TYPES, LINE_TYPES, MODEL_FEATURES, SEGMENT_TYPES
 from buyerlens.session import run_together
 from buyerlens.sources.catalog import Catalog
@@ -18,8 +18,6 @@ from buyerlens.sources.storage import Location
 from buyerlens.sources.tables import Source, read_table, small_table, write_table
 from buyerlens.validation import conform, require_named_segments
 
-logger = logging.getLogger(__name__)
-
 LINE_MEASURES = ("quantity", "unit_price")
 
 _PUBLICATION_TYPES = {
@@ -62,15 +60,17 @@ def publish_datasets(catalog: Catalog, datasets: Mapping[tuple[str, str], DataFr
     return small_table(spark, rows, _PUBLICATION_TYPES)
 
 
-def profile_segments(spark: SparkSession, assignments: Source, customer_features: Source) -> DataFrame:
-    """Each named segment's size, share, median behaviour and rates of repeats, postage and returns."""
+def profile_segments(
+    spark: SparkSession, assignments: Source, customer_features: Source
+) -> DataFrame:
+    """Each segment's size, share, median behaviour and rates of repeats, postage and returns."""
     assignments = conform(read_table(spark, assignments), SEGMENT_TYPES, "segments")
     customers = conform(read_table(spark, customer_features), FEATURE_TYPES, "customer features")
     require_named_segments(assignments)
     members, counts = materialize_measured(
         assignments.join(customers, CUSTOMER), "members", customers=F.count("*")
     )
-    logger.info("profiling the segments of %d customers", counts["customers"])
+    reported("matching segments with features", counts)
     return segments.cluster_profiles(
         members,
         segments.SEGMENT,
@@ -82,7 +82,8 @@ def profile_segments(spark: SparkSession, assignments: Source, customer_features
 def _measure(catalog: Catalog, name: str, version: str) -> tuple:
     loaded = catalog.load(name, version)
     nulls = or_zero(F.sum(sum(flag(F.isnull(column)) for column in loaded.columns)))
-    rows, customers, null_cells = loaded.agg(F.count("*"), F.count_distinct(CUSTOMER), nulls).first()
+    measured = loaded.agg(F.count("*"), F.count_distinct(CUSTOMER), nulls)
+    rows, customers, null_cells = measured.first()
     recorded = catalog.describe(name, version)["rows"]
     if rows != recorded:
         raise StorageError(f"{name} version {version}: published {recorded:,} rows, found {rows:,}")

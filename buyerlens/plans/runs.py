@@ -1,4 +1,4 @@
-"""The output folder of a job that has several stages and can be resumed."""
+"""The output folder of a job that has several stages and can be resumed, and job reports."""
 
 import json
 import logging
@@ -15,6 +15,9 @@ logger = logging.getLogger(__name__)
 REPORT_FILE = "report.json"
 _SETTINGS_FILE = "settings.json"
 
+# Tells a stage where to write the output of a given name.
+OutputPath = Callable[[str], str]
+
 
 class Run:
     """One folder per stage, which appears only when the stage has finished.
@@ -30,8 +33,8 @@ class Run:
         if recorded.read_json() != json.loads(json.dumps(settings)):
             raise StorageError(f"{output} belongs to a run with other inputs or settings")
 
-    def stage(self, name: str, work: Callable[[Callable[[str], str]], dict]) -> None:
-        """Do a stage unless it is done. ``work`` is given the path for each of its outputs by name."""
+    def stage(self, name: str, work: Callable[[OutputPath], dict]) -> None:
+        """Do a stage unless it is done. ``work`` writes its outputs and returns its report."""
 
         def write(draft: Location) -> None:
             report = work(lambda output: (draft / output).path)
@@ -54,6 +57,12 @@ class Run:
         return {stage: file.read_json() for stage, file in files.items() if file.exists()}
 
 
+def reported(job: str, figures: dict) -> dict:
+    """Log what a job has done, and hand the figures on to its caller."""
+    logger.info("%s finished: %s", job, figures)
+    return figures
+
+
 def fingerprint(rows: DataFrame) -> str:
     """A short text that changes with the rows, but not with their order."""
     count, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()

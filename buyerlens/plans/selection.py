@@ -1,22 +1,23 @@
 """Jobs that lay out the evidence for choosing a model. The choice itself is the analyst's."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from buyerlens.clustering import studies
 from buyerlens.clustering.evaluation import SCORES, evaluate_labelled
 from buyerlens.clustering.points import PointSet
 from buyerlens.clustering.training import require_sound_matrix
-from buyerlens.operators.joins import Lookup
 from buyerlens.operators.preprocessing import clustering_matrix
 from buyerlens.operators.shapes import stacked
-from buyerlens.plans.runs import Run, fingerprint
+from buyerlens.plans.runs import OutputPath, Run, fingerprint, reported
 from buyerlens.schema import CUSTOMER
 from buyerlens.session import run_together
 from buyerlens.sources.scratch import materialize
-from buyerlens.sources.tables import Source, read_table, write_table
+from buyerlens.sources.tables import Source, read_table, small_copy, write_table
+from buyerlens.validation import collect_bounded
 
 _COMPARED = ("cluster_sizes", "cluster_means", "inertia", *SCORES)
 
@@ -70,19 +71,33 @@ def compare_candidates(
     names = list(candidates)
     write_table(studies.profiles_by(labelled, customers, "model_name", names), profiles_output)
 
-    cluster = ["model_name", "cluster_no"]
-    sizes = read_table(spark, profiles_output).select(*cluster, "customer_count", "customer_percent")
-    labels = studies.labels_by(labelled, "model_name", names)
-    return Lookup.of(sizes).join(labels.select("model_name", CUSTOMER, "cluster_no"), cluster)
+    cluster, size = ["model_name", "cluster_no"], ["customer_count", "customer_percent"]
+    clusters = sum(k for _, k in candidates.values())
+    profiles = small_copy(read_table(spark, profiles_output), clusters, "clusters")
+    reported("candidate comparison", {"clusters": [row.asDict() for row in profiles.collect()]})
+    return (
+        studies.labels_by(labelled, "model_name", names)
+        .join(F.broadcast(profiles), cluster)
+        .select("model_name", CUSTOMER, "cluster_no", *size)
+    )
 
 
 def _study(
-    points: PointSet, algorithm: str, cluster_counts: Sequence[int], out: Callable[[str], str]
+    points: PointSet, algorithm: str, cluster_counts: Sequence[int], out: OutputPath
 ) -> dict:
     fits = studies.ALGORITHMS[algorithm](points, cluster_counts)
     labelled = materialize(points.label(fits), "labels")
-    labels = studies.labels_by(labelled, "k", cluster_counts).select("k", CUSTOMER, "cluster_no")
-    write_table(labels, out("labels"))
-    k = studies.model_entry(cluster_counts).alias("k")
-    write_table(evaluate_labelled(labelled, points.features).select(k, *_COMPARED), out("scores"))
-    return {"customers": points.size, "candidates": len(fits)}
+
+    def write_labels() -> None:
+        labels = studies.labels_by(labelled, "k", cluster_counts)
+        write_table(labels.select("k", CUSTOMER, "cluster_no"), out("labels"))
+
+    def write_scores() -> None:
+        k = studies.model_entry(cluster_counts).alias("k")
+        scores = evaluate_labelled(labelled, points.features).select(k, *_COMPARED)
+        write_table(scores, out("scores"))
+
+    run_together(points.spark, [write_labels, write_scores])
+    written = read_table(points.spark, out("scores")).select("k", *SCORES)
+    scores = [row.asDict() for row in sorted(collect_bounded(written, len(fits), "candidates"))]
+    return reported(algorithm, {"customers": points.size, "scores": scores})

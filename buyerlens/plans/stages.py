@@ -4,7 +4,6 @@ Each takes its inputs as paths or DataFrames, validates before it writes, replac
 output, and returns the figures that it also logs.
 """
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,29 +14,29 @@ from buyerlens.errors import DataQualityError, ModelPackageError
 from buyerlens.functions import lines as rules
 from buyerlens.model import STANDARD_TRAINING, SegmentModel, TrainingSettings
 from buyerlens.operators import cleaning, features, ingestion, preprocessing, scoring
+from buyerlens.plans.runs import reported
 from buyerlens.schema import CUSTOMER, LINE_COLUMNS, LINE_TYPES, MODEL_FEATURES
 from buyerlens.session import cached, run_together
 from buyerlens.sources import extracts, packages
-from buyerlens.sources.scratch import materialize, materialize_measured
-from buyerlens.sources.tables import Source, read_table, write_table, write_verified
+from buyerlens.sources.scratch import materialize_measured
+from buyerlens.sources.splitting import WORKBOOK
+from buyerlens.sources.tables import Source, read_known, read_table, write_table, write_verified
 from buyerlens.validation import conform, require_named_segments
 
-logger = logging.getLogger(__name__)
-
 _CATEGORIES = (rules.MERCHANDISE, *dict.fromkeys(rules.PURCHASE_CHARGES.values()))
 
 
 def land_raw(
     spark: SparkSession, files: Source, file_format: str, output: str, unreadable_output: str
 ) -> dict:
-    """Write the records of all files named as ``file_format`` as raw text, and list the unreadable."""
+    """Land the files of one format as untyped text, and list those that are unreadable."""
     chosen = extracts.read_files(spark, files).where(extracts.format_by_name() == file_format)
-    sheet = ["sheet_name"] if file_format == extracts.WORKBOOK else []
+    sheet = ["sheet_name"] if file_format == WORKBOOK else []
     with cached(extracts.land(chosen)) as landed:
         rows = extracts.records(landed).select("file_id", "row_no", *sheet, *LINE_COLUMNS)
         written = write_verified(rows, output)
         unreadable = write_table(extracts.unreadable_files(landed), unreadable_output)
-    return _reported("landing", {"rows": written, "unreadable_files": unreadable["rows"]})
+    return reported("landing", {"rows": written, "unreadable_files": unreadable["rows"]})
 
 
 def ingest(
@@ -60,21 +59,14 @@ def ingest(
         files=F.count_if(F.col("row_no") == 0),
         raw_rows=F.count_if(F.col("row_no") > 0),
     )
-
-    def list_rejected() -> int:
-        verdicts = ingestion.file_verdicts(typed)
-        return write_table(verdicts.where(ingestion.is_rejected()), rejected_output)["rows"]
-
-    def write_accepted() -> int:
-        return write_table(ingestion.accepted_lines(typed), output)["rows"]
-
-    if not strict:
-        rejected, validated = run_together(spark, [list_rejected, write_accepted])
-    elif rejected := list_rejected():
+    verdicts = ingestion.file_verdicts(typed).where(ingestion.is_rejected())
+    rejected = write_table(verdicts, rejected_output)["rows"]
+    if strict and rejected:
         raise DataQualityError(f"{rejected} file(s) were rejected; see {rejected_output}")
-    else:
-        validated = write_accepted()
-    return _reported("ingestion", counts | {"rejected_files": rejected, "validated_rows": validated})
+    listed = read_known(spark, rejected_output, ingestion.VERDICT_TYPES)
+    written = write_table(ingestion.accepted_lines(typed, listed, rejected), output)
+    report = counts | {"rejected_files": rejected, "validated_rows": written["rows"]}
+    return reported("ingestion", report)
 
 
 def clean(
@@ -126,7 +118,7 @@ def clean(
         "paid_rows": paid["rows"],
         "paid_rows_by_category": {name: paid[name] for name in _CATEGORIES},
     }
-    return _reported("cleaning", report)
+    return reported("cleaning", report)
 
 
 def build_features(
@@ -139,15 +131,14 @@ def build_features(
 
 def write_features(activity: DataFrame, output: str, as_of: datetime | None = None) -> dict:
     """:func:`build_features` for paid purchases and returns that are in one table."""
-    totals = materialize(features.customer_totals(activity), "totals")
+    reason = features.exclusion_reason()
+    excluded = {name: F.count_if(reason == name) for name in features.EXCLUSION_REASONS}
+    totals, counts = materialize_measured(features.customer_totals(activity), "totals", **excluded)
     table = features.feature_table(totals, as_of)
-    one_row_per_reason = totals.groupBy(features.exclusion_reason().alias("reason")).count()
-    left_out, _ = run_together(
-        activity.sparkSession,
-        [one_row_per_reason.dropna().collect, lambda: features.require_complete_features(table)],
-    )
+    features.require_complete_features(table)
     written = write_table(table, output)
-    return _reported("features", {"customers": written["rows"], "left_out": dict(left_out)})
+    left_out = {name: customers for name, customers in counts.items() if customers}
+    return reported("features", {"customers": written["rows"], "left_out": left_out})
 
 
 def preprocess(spark: SparkSession, customer_features: Source, output: str, artefacts: str) -> dict:
@@ -156,7 +147,7 @@ def preprocess(spark: SparkSession, customer_features: Source, output: str, arte
     scaler = preprocessing.fit_scaler(table)
     written = write_table(preprocessing.apply_scaler(table, scaler), output)
     packages.save_scaler(spark, scaler, artefacts)
-    return _reported("preprocessing", {"customers": written["rows"], "features": len(scaler.means)})
+    return reported("preprocessing", {"customers": written["rows"], "features": len(scaler.means)})
 
 
 def train(
@@ -177,27 +168,25 @@ def train(
     segments = segments_of_matrix(matrix, model)
     require_named_segments(segments)
     packages.save_model(spark, model, model_output)
-    return _reported("training", {**model.training, **_write_segments(segments, model, segments_output)})
+    written = _write_segments(segments, model, segments_output)
+    return reported("training", {**model.training, **written})
 
 
 def score(
     spark: SparkSession, customer_features: Source, model: SegmentModel | str, output: str
 ) -> dict:
-    """Write each customer's segment under a model, or the package folder of one. Nothing is fitted."""
+    """Write each customer's segment under a stored model. Nothing is fitted."""
     if not isinstance(model, SegmentModel):
         model = packages.load_model(spark, model)
     table = read_table(spark, customer_features)
     scoring.require_scorable(table, model)
-    return _reported("scoring", _write_segments(scoring.assign_segments(table, model), model, output))
+    segments = scoring.assign_segments(table, model)
+    return reported("scoring", _write_segments(segments, model, output))
 
 
 def _write_segments(segments: DataFrame, model: SegmentModel, output: str) -> dict:
     names = model.segment_names
     sizes = F.array(*[F.count_if(F.col("segment_name") == name) for name in names])
     written = write_table(segments, output, sizes=sizes)
-    return {"customers": written["rows"], "customers_by_segment": dict(zip(names, written["sizes"]))}
-
-
-def _reported(stage: str, report: dict) -> dict:
-    logger.info("%s finished: %s", stage, report)
-    return report
+    by_segment = dict(zip(names, written["sizes"]))
+    return {"customers": written["rows"], "customers_by_segment": by_segment}

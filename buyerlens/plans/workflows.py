@@ -8,7 +8,7 @@ from buyerlens.errors import DataQualityError, ModelPackageError
 from buyerlens.model import STANDARD_TRAINING, TrainingSettings
 from buyerlens.operators.agreement import compare_assignments
 from buyerlens.plans import stages
-from buyerlens.plans.runs import Run, fingerprint
+from buyerlens.plans.runs import OutputPath, Run, fingerprint, reported
 from buyerlens.schema import CUSTOMER
 from buyerlens.sources import packages
 from buyerlens.sources.extracts import read_files
@@ -82,7 +82,7 @@ def check_parity(
     output: str,
     settings: TrainingSettings = STANDARD_TRAINING,
 ) -> Run:
-    """Train, then score the same customers with the reloaded package, and fail on any difference."""
+    """Train, score the same customers with the reloaded package, and fail on any difference."""
     customers = read_table(spark, customer_features)
     identity = {"customers": fingerprint(customers.select(CUSTOMER)), **asdict(settings)}
     run = Run(spark, output, identity)
@@ -100,7 +100,7 @@ def require_same_segments(trained: DataFrame, scored: DataFrame) -> dict:
     everyone = report["shared_customers"] + report["only_first"] + report["only_second"]
     if not report["same_cluster"] == report["same_name"] == everyone:
         raise DataQualityError(f"scoring does not reproduce the training segments: {report}")
-    return report
+    return reported("parity check", report)
 
 
 def _names_of(files: DataFrame) -> str:
@@ -108,28 +108,31 @@ def _names_of(files: DataFrame) -> str:
 
 
 def _features_from_files(spark: SparkSession, run: Run, files: DataFrame, strict: bool) -> None:
-    run.stage(
-        "ingestion",
-        lambda out: stages.ingest(spark, files, out("lines"), out("rejected_files"), strict),
-    )
-    lines = run.path("ingestion", "lines")
-    run.stage(
-        "cleaning",
-        lambda out: stages.clean(spark, lines, out("paid"), out("returns"), out("zero_price"), strict),
-    )
-    paid, returns = run.path("cleaning", "paid"), run.path("cleaning", "returns")
-    run.stage("features", lambda out: stages.build_features(spark, paid, returns, out("customers")))
+    def ingest(out: OutputPath) -> dict:
+        return stages.ingest(spark, files, out("lines"), out("rejected_files"), strict)
+
+    def clean(out: OutputPath) -> dict:
+        lines = run.path("ingestion", "lines")
+        return stages.clean(spark, lines, out("paid"), out("returns"), out("zero_price"), strict)
+
+    def build_features(out: OutputPath) -> dict:
+        paid, returns = run.path("cleaning", "paid"), run.path("cleaning", "returns")
+        return stages.build_features(spark, paid, returns, out("customers"))
+
+    run.stage("ingestion", ingest)
+    run.stage("cleaning", clean)
+    run.stage("features", build_features)
 
 
 def _model_from_features(
     spark: SparkSession, run: Run, customers: Source, settings: TrainingSettings
 ) -> None:
-    run.stage(
-        "preprocessing",
-        lambda out: stages.preprocess(spark, customers, out("matrix"), out("artefacts")),
-    )
-    matrix, artefacts = run.path("preprocessing", "matrix"), run.path("preprocessing", "artefacts")
-    run.stage(
-        "training",
-        lambda out: stages.train(spark, matrix, artefacts, out("model"), out("segments"), settings),
-    )
+    def preprocess(out: OutputPath) -> dict:
+        return stages.preprocess(spark, customers, out("matrix"), out("artefacts"))
+
+    def train(out: OutputPath) -> dict:
+        matrix, artefacts = (run.path("preprocessing", name) for name in ("matrix", "artefacts"))
+        return stages.train(spark, matrix, artefacts, out("model"), out("segments"), settings)
+
+    run.stage("preprocessing", preprocess)
+    run.stage("training", train)

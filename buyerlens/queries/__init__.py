@@ -7,3 +7,36 @@ its outputs in the application's scratch folder; call :mod:`buyerlens.plans` or
 
 The ``*_sql`` modules state the same results in plain DuckDB SQL, which the tests compare against.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+# The modules that hold the queries, in the order in which the data flows.
+TOPICS = (
+    "extracts",
+    "transactions",
+    "cleaning",
+    "customers",
+    "features",
+    "modelling",
+    "scoring",
+    "segments",
+    "workflows",
+    "deliveries",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of the topic modules."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_")
+    }

@@ -24,7 +24,9 @@ def score_customers(spark: SparkSession, data_dir: str, version: str = MODEL_IN_
     return read_known(spark, output, SEGMENT_TYPES)
 
 
-def score_transactions(spark: SparkSession, data_dir: str, version: str = MODEL_IN_USE) -> DataFrame:
+def score_transactions(
+    spark: SparkSession, data_dir: str, version: str = MODEL_IN_USE
+) -> DataFrame:
     """From uncleaned lines to each customer's features and named segment."""
     data = DataFolder(spark, data_dir)
     model = registered_model(data.model_packages(), version)
@@ -41,14 +43,18 @@ def scoring_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.request_faults(DataFolder(spark, data_dir).scoring_requests())
 
 
-def scaled_feature_drift(spark: SparkSession, data_dir: str, version: str = MODEL_IN_USE) -> DataFrame:
+def scaled_feature_drift(
+    spark: SparkSession, data_dir: str, version: str = MODEL_IN_USE
+) -> DataFrame:
     """How far the submitted customers lie from the model's training population."""
     data = DataFolder(spark, data_dir)
     model = registered_model(data.model_packages(), version)
     return requests.feature_drift(data.scoring_requests(), model)
 
 
-def centroid_distances(spark: SparkSession, data_dir: str, version: str = MODEL_IN_USE) -> DataFrame:
+def centroid_distances(
+    spark: SparkSession, data_dir: str, version: str = MODEL_IN_USE
+) -> DataFrame:
     """Each customer's two nearest centroids, which exposes borderline and ill-fitting customers."""
     data = DataFolder(spark, data_dir)
     model = registered_model(data.model_packages(), version)

@@ -97,7 +97,7 @@ def values_of(table: str, names: tuple[str, ...], key: str = "customer_id") -> s
 
 
 def scaled_by_model(table: str, version: str = "3", key: str = "customer_id") -> str:
-    """One row per key and model feature, with ``z`` by the stored scaler and the feature's ``axis``."""
+    """One row per key and model feature, with its ``axis`` and ``z`` by the stored scaler."""
     return f"""(
     SELECT {key}, feature, list_position(feature_order, feature) AS axis,
         (CASE WHEN list_contains(preprocessing_metadata ->> '$.log_transform_features[*]', feature)

@@ -34,7 +34,9 @@ def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return DailyQualityStream(spark, new_path(spark, "quality")).catch_up(_lines(spark, data_dir))
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str, version: str = MODEL_IN_USE) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession, data_dir: str, version: str = MODEL_IN_USE
+) -> DataFrame:
     """Each customer's segment by their latest valid scoring request."""
     data = DataFolder(spark, data_dir)
     model = registered_model(data.model_packages(), version)

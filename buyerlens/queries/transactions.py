@@ -12,7 +12,7 @@ from buyerlens.sources.catalog import Catalog
 from buyerlens.sources.scratch import new_paths
 from buyerlens.sources.tables import DataFolder
 
-_DISCRETE_COLUMNS = ("invoice_no", "stock_code", "description", "quantity", "customer_id", "country")
+_DISCRETE_COLUMNS = ("invoice_no", *PRODUCT, "quantity", "customer_id", "country")
 
 
 def data_understanding_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,9 @@ def training_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.join(run.read("training", "segments"), CUSTOMER)
 
 
-def batch_scoring_workflow(spark: SparkSession, data_dir: str, version: str = MODEL_IN_USE) -> DataFrame:
+def batch_scoring_workflow(
+    spark: SparkSession, data_dir: str, version: str = MODEL_IN_USE
+) -> DataFrame:
     """From raw files to each customer's segment under the registered model."""
     data = DataFolder(spark, data_dir)
     output = new_path(spark, "scoring")

@@ -6,40 +6,22 @@ are spread over the cluster as binary rows and split into cells there. Typing an
 the values is left to :mod:`buyerlens.operators.ingestion`.
 """
 
-import csv
-import io
-from collections.abc import Iterator
-from itertools import islice
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from buyerlens.schema import EXTRACT_HEADERS, FILE_TYPES, LINE_COLUMNS
 from buyerlens.sources.scratch import materialize
+from buyerlens.sources.splitting import CHUNK_SCHEMA, CSV, WORKBOOK, split_files
 from buyerlens.sources.tables import Source, small_table, spread_scan
-from buyerlens.sources.workbook import WORKBOOK_ERRORS, first_sheet
 from buyerlens.validation import conform
 
-CSV = "csv"
-WORKBOOK = "workbook"
+# What every landed row says about its file.
+FILE_COLUMNS = ("file_id", "file_name", "file_format", "problem", "missing_columns")
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_RECORDS_PER_BATCH = 10_000
-_LANDED = pa.schema(
-    [
-        ("file_id", pa.int64()),
-        ("row_no", pa.int64()),
-        ("file_name", pa.string()),
-        ("file_format", pa.string()),
-        ("problem", pa.string()),
-        ("missing_columns", pa.string()),
-        ("sheet_name", pa.string()),
-        *[(name, pa.string()) for name in LINE_COLUMNS],
-    ]
-)
 
 
 def read_files(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,11 +57,24 @@ def format_by_name() -> Column:
 def land(files: DataFrame) -> DataFrame:
     """Split files into text cells: one row per record, numbered from 1, and a row 0 for each file.
 
-    Row 0 names the file and, if it is unreadable, the ``problem``; such a file has no records.
+    Row 0 has no cells. It is the only row of an unreadable file, whose ``problem`` says why.
     ``missing_columns`` lists the required names that the header lacks. Empty cells are null.
     """
     announced = spread_scan(files).select(*FILE_TYPES, format_by_name().alias("announced"))
-    return announced.mapInArrow(_land_files, from_arrow_schema(_LANDED))
+    chunks = announced.mapInArrow(split_files, from_arrow_schema(CHUNK_SCHEMA))
+
+    absent = F.array_except(F.lit(list(EXTRACT_HEADERS)), "header")
+    positions = {
+        f"{name}_at": (F.array_position("header", header) - 1).cast("int")
+        for header, name in EXTRACT_HEADERS.items()
+    }
+    cells = [F.nullif(F.get("cells", f"{name}_at"), F.lit("")).alias(name) for name in LINE_COLUMNS]
+    return (
+        chunks.withColumns({"missing_columns": F.array_join(absent, ","), **positions})
+        .select("*", F.posexplode("records").alias("offset", "cells"))
+        .withColumn("row_no", F.col("first_row_no") + F.col("offset"))
+        .select(*FILE_COLUMNS, "sheet_name", "row_no", *cells)
+    )
 
 
 def records(landed: DataFrame) -> DataFrame:
@@ -102,62 +97,3 @@ def _identified(binary_files: DataFrame) -> DataFrame:
         F.col("path").alias("file_name"),
         F.col("content").alias("file_bytes"),
     )
-
-
-def _land_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(2**31 - 1)
-    for batch in batches:
-        for file in zip(*batch.columns):
-            yield from _land_file(*(value.as_py() for value in file))
-
-
-def _land_file(file_id: int, name: str, content: bytes, announced: str | None) -> list[pa.RecordBatch]:
-    about = {"file_id": file_id, "file_format": announced or WORKBOOK}
-    try:
-        if announced == CSV:
-            return _tabulate(name, about, _csv_records(content))
-        sheet_name, rows = first_sheet(content)
-        return _tabulate(name, about | {"sheet_name": sheet_name}, rows)
-    except (csv.Error, UnicodeDecodeError, *WORKBOOK_ERRORS) as error:
-        if announced is None:
-            return _land_file(file_id, name, content, CSV)
-        return [_file_row(name, about | {"problem": f"{type(error).__name__}: {error}"})]
-
-
-def _csv_records(content: bytes) -> Iterator[list[str]]:
-    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-    reader = csv.reader(text, strict=True)
-    width = 0
-    for record in filter(None, reader):
-        width = width or len(record)
-        if len(record) > width:
-            raise csv.Error(f"line {reader.line_num} has more cells than the header")
-        yield record
-
-
-def _tabulate(name: str, about: dict, rows: Iterator[list[str]]) -> list[pa.RecordBatch]:
-    """All rows of one file. They are held back until its end has shown it to be readable."""
-    header = next(rows, None)
-    if header is None:
-        return [_file_row(name, about | {"problem": "there is no header"})]
-    found = {column: header.index(own) for own, column in EXTRACT_HEADERS.items() if own in header}
-    absent = [own for own in EXTRACT_HEADERS if own not in header]
-    about = about | {"missing_columns": ",".join(absent)}
-    batches, done = [_file_row(name, about)], 0
-    while chunk := list(islice(rows, _RECORDS_PER_BATCH)):
-        cells = {
-            column: [row[at] or None if at < len(row) else None for row in chunk]
-            for column, at in found.items()
-        }
-        batches.append(_batch(range(done + 1, done + 1 + len(chunk)), about, cells))
-        done += len(chunk)
-    return batches
-
-
-def _file_row(name: str, about: dict) -> pa.RecordBatch:
-    return _batch(range(1), about | {"file_name": name}, {})
-
-
-def _batch(row_numbers: range, about: dict, cells: dict[str, list]) -> pa.RecordBatch:
-    constants = {column: [about.get(column)] * len(row_numbers) for column in _LANDED.names}
-    return pa.record_batch(constants | cells | {"row_no": list(row_numbers)}, schema=_LANDED)

@@ -2,9 +2,10 @@
 
 A part appears whole or not at all and is never changed afterwards. Adding a number that is already
 there does nothing, which makes it safe to repeat an interrupted merge or a replayed stream batch.
+The folders are ordinary partitions, so any other job can read a table with ``spark.read.parquet``.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,17 +13,23 @@ from buyerlens.schema import ddl
 from buyerlens.sources.storage import Location
 from buyerlens.sources.tables import small_table
 
+_PREFIX = "part="
+
 
 class NumberedParts:
-    """An append-only table."""
+    """An append-only table. Each part may be partitioned further by some of the columns."""
 
-    def __init__(self, folder: Location, types: Mapping[str, str]) -> None:
+    def __init__(
+        self, folder: Location, types: Mapping[str, str], partition_by: Sequence[str] = ()
+    ) -> None:
         self._folder = folder
         self._types = types
+        self._partition_by = list(partition_by)
 
     def numbers(self, after: int = -1) -> list[int]:
         """The numbers of the stored parts, ascending."""
-        return [number for number in map(int, self._folder.names()) if number > after]
+        stored = (int(name.removeprefix(_PREFIX)) for name in self._folder.names())
+        return [number for number in stored if number > after]
 
     def last_number(self) -> int:
         """The highest stored number; -1 while the table is empty."""
@@ -37,28 +44,29 @@ class NumberedParts:
         """
 
         def write(draft: Location) -> None:
-            rows.select(*self._types).write.parquet(draft.path)
+            rows.select(*self._types).write.partitionBy(self._partition_by).parquet(draft.path)
             if check:
-                check(self._scan([draft.path]))
+                check(self._scan(draft, [draft]))
 
         return self._part(number).publish(write)
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given parts, by default of all."""
         chosen = self.numbers() if numbers is None else numbers
-        return self._scan([self._part(number).path for number in chosen])
+        return self._scan(self._folder, [self._part(number) for number in chosen])
 
     def read_last(self) -> DataFrame:
         """The rows of the newest part, for tables in which each part supersedes the one before."""
         return self.read(self.numbers()[-1:])
 
     def _part(self, number: int) -> Location:
-        return self._folder / f"{number:012d}"
+        return self._folder / f"{_PREFIX}{number:012d}"
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return small_table(self._folder.spark, [], self._types)
-        return self._folder.spark.read.schema(ddl(self._types)).parquet(*paths)
+    def _scan(self, base: Location, parts: Sequence[Location]) -> DataFrame:
+        if not parts:
+            return small_table(base.spark, [], self._types)
+        reader = base.spark.read.schema(ddl(self._types)).option("basePath", base.path)
+        return reader.parquet(*[part.path for part in parts]).select(*self._types)
 
 
 class RollingTable:

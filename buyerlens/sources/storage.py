@@ -48,7 +48,10 @@ class Location:
 
     def read_json(self) -> Any:
         """The content of a small JSON file."""
-        return json.loads(self.read_text())
+        try:
+            return json.loads(self.read_text())
+        except ValueError as error:
+            raise StorageError(f"{self.path} is not valid JSON: {error}") from None
 
     def write_json(self, content: Any) -> None:
         """Write a small JSON file."""

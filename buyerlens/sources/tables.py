@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from buyerlens import schema
 from buyerlens.errors import StorageError
 from buyerlens.sources.storage import Location
-from buyerlens.validation import conform
+from buyerlens.validation import collect_bounded, conform
 
 # What a job reads: the path of a Parquet dataset, or a DataFrame that is at hand already.
 Source = str | DataFrame
@@ -65,6 +65,12 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def small_copy(summary: DataFrame, limit: int, subject: str) -> DataFrame:
+    """Compute a summary once and prove it safe to broadcast; fails beyond ``limit`` rows."""
+    rows = collect_bounded(summary, limit, subject)
+    return small_table(summary.sparkSession, rows, dict(summary.dtypes))
+
+
 def spread_scan(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small input whose rows are costly. Large inputs pass as is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -22,6 +22,7 @@ WORKBOOK_ERRORS = (
 )
 
 _MAX_COLUMNS = 16_384
+_BYTES_PER_READ = 16_384
 # XML cannot hold control characters, so workbooks spell them as _x000D_ and the like.
 _ESCAPE = re.compile(r"_x(00[01][0-9A-F]|005F)_")
 
@@ -38,9 +39,10 @@ def first_sheet(content: bytes) -> tuple[str, Iterator[list[str]]]:
     attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
     shared = []
     if "sharedStrings" in parts:
-        shared = [_string(item) for item in _elements(archive, parts["sharedStrings"], "}si")]
-    rows = (_cells(row, shared) for row in _elements(archive, parts[attributes["id"]], "}row"))
-    return attributes["name"], filter(any, rows)
+        items = _children(archive, parts["sharedStrings"], "{*}sst")
+        shared = [_string(item) for item in items]
+    rows = _children(archive, parts[attributes["id"]], "*/{*}sheetData")
+    return attributes["name"], filter(any, _texts(rows, shared))
 
 
 def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -56,33 +58,48 @@ def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return linked
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag_ending: str) -> Iterator[Element]:
+def _children(archive: zipfile.ZipFile, part: str, path: str) -> Iterator[Element]:
+    """The children of the element at ``path``, dropped as they are read to keep memory flat."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(tag_ending):
-                yield element
-                element.clear()
-
-
-def _cells(row: Element, shared: list[str]) -> list[str]:
-    texts: dict[int, str] = {}
-    column = 0
-    for cell in row:
-        column = _column_number(cell.get("r", "")) or column + 1
-        for content in cell:
-            if content.tag.endswith("}is"):
-                texts[column] = _string(content)
-            elif content.tag.endswith("}v") and content.text:
-                texts[column] = shared[int(content.text)] if cell.get("t") == "s" else content.text
-    return [texts.get(column, "") for column in range(1, max(texts, default=0) + 1)]
-
-
-def _column_number(address: str) -> int:
+        while data := stream.read(_BYTES_PER_READ):
+            parser.feed(data)
+            for parent in document.findall(path):
+                # The last child may still be open.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.findall(f"{path}/*")
+
+
+def _texts(rows: Iterator[Element], shared: list[str]) -> Iterator[list[str]]:
+    positions: dict[str, int] = {}
+    for row in rows:
+        texts: dict[int, str] = {}
+        column = 0
+        for cell in row:
+            letters = cell.get("r", "").rstrip("0123456789")
+            if letters not in positions:
+                positions[letters] = _column_number(letters)
+            column = positions[letters] or column + 1
+            for content in cell:
+                if content.text and content.tag.endswith("}v"):
+                    is_shared = cell.get("t") == "s"
+                    texts[column] = shared[int(content.text)] if is_shared else content.text
+                elif content.tag.endswith("}is"):
+                    texts[column] = _string(content)
+        yield [texts.get(column, "") for column in range(1, max(texts, default=0) + 1)]
+
+
+def _column_number(letters: str) -> int:
+    """1 for A, 27 for AA; 0 for a cell without an address."""
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     if not 0 <= number <= _MAX_COLUMNS:
-        raise ValueError(f"no such cell: {address}")
+        raise ValueError(f"no such column: {letters}")
     return number
 
 

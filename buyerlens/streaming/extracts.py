@@ -27,12 +27,18 @@ class ExtractStream(StreamJob):
         """Validate the batch's files by the rules of batch ingestion."""
         with cached(ingestion.type_cells(land(batch))) as typed:
             self._verdicts.add(number, ingestion.file_verdicts(typed))
-            return self._lines.add(number, ingestion.accepted_lines(typed))
+            rejected = self._verdicts.read([number]).where(ingestion.is_rejected())
+            accepted = ingestion.accepted_lines(typed, rejected, rejected.count())
+            return self._lines.add(number, accepted)
 
     def read(self) -> DataFrame:
         """The validated lines."""
         return self._lines.read()
 
+    def report(self) -> dict:
+        """The validated lines and the rejected files so far."""
+        return super().report() | {"rejected_files": self.rejected_files().count()}
+
     def rejected_files(self, watched_folder: str | None = None) -> DataFrame:
         """The files that were turned away, with their reasons.
 

@@ -1,12 +1,13 @@
 """Parquet files as streams: a folder that deliveries land in, or a stored table for a backfill."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.schema import ddl
 from buyerlens.sources.scratch import new_path
-from buyerlens.sources.tables import read_table
+from buyerlens.sources.tables import read_known, read_table
 from buyerlens.validation import conform
 
 BACKFILL_BATCHES = 3
@@ -32,8 +33,9 @@ def backfill(
     rows = conform(stored, types, table)
     files = len(stored.inputFiles())
     if files >= batches and set(rows.dtypes) <= set(stored.dtypes):
-        return watch_folder(spark, table, types, files // batches)
-    files_per_batch = spark.sparkContext.defaultParallelism
+        return watch_folder(spark, table, types, math.ceil(files / batches))
     folder = new_path(spark, "backfill")
-    rows.repartition(batches * files_per_batch).write.parquet(folder)
-    return watch_folder(spark, folder, types, files_per_batch)
+    rows_per_file = math.ceil(rows.count() / batches / spark.sparkContext.defaultParallelism)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    files = len(read_known(spark, folder, types).inputFiles())
+    return watch_folder(spark, folder, types, math.ceil(files / batches))

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ class StreamJob(ABC):
     that is started again on the same folder therefore neither loses nor repeats anything.
     """
 
+    state_settings: ClassVar[Mapping[str, str]] = _STATE_ON_DISK
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.folder = Location(spark, root)
@@ -41,7 +44,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._process)
         )
-        with _unless_set(self.spark, _STATE_ON_DISK):
+        with _unless_set(self.spark, self.state_settings):
             return writer.start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
@@ -49,6 +52,10 @@ class StreamJob(ABC):
         self.start(source).awaitTermination()
         return self.read()
 
+    def report(self) -> dict:
+        """Figures about what the job has stored so far."""
+        return {"rows": self.read().count()}
+
     @abstractmethod
     def transform(self, source: DataFrame) -> DataFrame:
         """The streaming part of the job, including whatever needs state."""

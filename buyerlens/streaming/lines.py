@@ -8,13 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.functions import lines as rules
-from buyerlens.functions.elapsed import day_after
 from buyerlens.functions.numeric import flag
 from buyerlens.operators import cleaning
-from buyerlens.operators.features import recency
+from buyerlens.operators.features import default_as_of, recency
 from buyerlens.operators.findings import daily_quality
 from buyerlens.schema import CUSTOMER, LINE_COLUMNS, LINE_TYPES, PURCHASE_TYPES
-from buyerlens.session import cached
 from buyerlens.sources.parts import NumberedParts, RollingTable
 from buyerlens.streaming.job import StreamJob, first_arrivals
 from buyerlens.validation import conform
@@ -38,38 +36,42 @@ _DAILY_COUNTS = (
 
 
 class CleaningStream(StreamJob):
-    """Feeds the paid, returns and zero-price datasets, and lists lines with a sign mismatch."""
+    """Feeds the paid, returns and zero-price datasets.
+
+    They are partitions of one table, so a batch takes a single write and reaches all of them at
+    the same moment. A fourth partition keeps the lines that belong to none, for audit.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.paid = NumberedParts(self.folder / rules.PAID, PURCHASE_TYPES)
-        self.returns = NumberedParts(self.folder / rules.RETURNS, LINE_TYPES)
-        self.zero_price = NumberedParts(self.folder / rules.ZERO_PRICE, PURCHASE_TYPES)
-        self.mismatches = NumberedParts(self.folder / "mismatches", LINE_TYPES)
+        types = {"dataset": "string", **PURCHASE_TYPES}
+        self._lines = NumberedParts(self.folder / "lines", types, partition_by=["dataset"])
 
     def transform(self, source: DataFrame) -> DataFrame:
-        """Identified lines that have not been seen before, classified."""
-        return cleaning.classified(first_arrivals(cleaning.identified_lines(source)))
+        """Identified lines that have not been seen before, sorted into their datasets."""
+        return cleaning.with_dataset(first_arrivals(cleaning.identified_lines(source)))
 
     def store(self, batch: DataFrame, number: int) -> bool:
-        """Append each line to the datasets that it belongs in."""
-        routes = [
-            (self.paid, rules.is_paid()),
-            (self.returns, rules.is_cancellation()),
-            (self.zero_price, rules.is_zero_price()),
-            (self.mismatches, rules.has_sign_mismatch()),
-        ]
-        with cached(batch):
-            added = [table.add(number, batch.where(belongs)) for table, belongs in routes]
-        return any(added)
+        """Append each line to its dataset."""
+        return self._lines.add(number, batch)
 
     def read(self) -> DataFrame:
         """The three datasets as one table."""
-        return cleaning.combined(self.paid.read(), self.returns.read(), self.zero_price.read())
+        return self._lines.read().where(F.col("dataset") != rules.UNASSIGNED)
+
+    def dataset(self, name: str) -> DataFrame:
+        """One dataset, in the columns that batch cleaning gives it."""
+        columns = LINE_TYPES if name == rules.RETURNS else PURCHASE_TYPES
+        return self._lines.read().where(F.col("dataset") == name).select(*columns)
 
     def mismatch_count(self) -> int:
         """The number of clean lines so far whose cancellation mark and quantity sign disagree."""
-        return self.mismatches.read().count()
+        unpaid = self._lines.read().where(F.col("dataset") != rules.PAID)
+        return unpaid.where(rules.has_sign_mismatch()).count()
+
+    def report(self) -> dict:
+        """The stored lines, and the mismatches among all clean lines."""
+        return super().report() | {"mismatched_rows": self.mismatch_count()}
 
 
 class CustomerTotalsStream(StreamJob):
@@ -109,12 +111,15 @@ class CustomerTotalsStream(StreamJob):
     def read(self) -> DataFrame:
         """One row per customer. Recency moves with everyone's purchases, so it is derived here."""
         totals = self._customers.read()
-        as_of = day_after(totals.agg(F.max("last_purchase_date")).scalar())
-        return totals.select(CUSTOMER, *_PERIOD_TYPES, recency(as_of).alias("recency"), *_TOTAL_TYPES)
+        days = recency(default_as_of(totals)).alias("recency")
+        return totals.select(CUSTOMER, *_PERIOD_TYPES, days, *_TOTAL_TYPES)
 
 
 class DailyQualityStream(StreamJob):
-    """Keeps the data-quality counts of each booking day current, revising days that get late rows."""
+    """Keeps each booking day's data-quality counts current, revising days that get late rows."""
+
+    # One small row per calendar day fits on the heap.
+    state_settings = {}
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
@@ -154,4 +159,5 @@ def _add_up(contributions: DataFrame) -> DataFrame:
 
 def _latest_counts(revisions: DataFrame) -> DataFrame:
     """Running counts never fall, so a day's greatest are its latest."""
-    return revisions.groupBy("invoice_day").agg(*[F.max(name).alias(name) for name in _DAILY_COUNTS])
+    counts = [F.max(name).alias(name) for name in _DAILY_COUNTS]
+    return revisions.groupBy("invoice_day").agg(*counts)

@@ -38,6 +38,10 @@ class ScoringStream(StreamJob):
         """One row per customer with a valid request."""
         return self._segments.read()
 
+    def report(self) -> dict:
+        """The scored customers and the quarantined requests so far."""
+        return super().report() | {"quarantined_requests": self.quarantined().count()}
+
     def quarantined(self) -> DataFrame:
         """All invalid requests so far, each once, with their faults."""
         return self._quarantine.read().distinct()

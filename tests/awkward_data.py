@@ -31,7 +31,8 @@ _CODES = [
     *["POST", "DOT", "M", "BANK CHARGES", "PADS", "D", "CRUK"],
     *[" post ", "\tDOT", "POST ", " m", "BANK  CHARGES", "pads ", "４１７", "", None],
 ]
-_DESCRIPTIONS = ["MUG", "MUG", "mug", "MUG ", 'TRAY 9", OVAL', "two\r\nlines", "見本 😀", "L\\R", "", None]
+_DESCRIPTIONS = ["MUG", "MUG", "mug", "MUG ", 'TRAY 9", OVAL', "two\r\nlines"]
+_DESCRIPTIONS += ["見本 😀", "L\\R", "", None]
 _COUNTRIES = ["Brelland"] * 6 + ["brelland", " Brelland", "Émor", "ｚ", "😀", "", None, *"ABCDEF"]
 
 
@@ -50,13 +51,13 @@ def awkward_lines(seed: int, count: int, first_day: datetime = datetime(2024, 1,
         order = pick.randint(0, 5)
         prefix = pick.choice([""] * 12 + ["C", "C", "c", " C"])
         quantity = pick.choice([1, 2, 3, 6, 12, 24, 1, 2, 0, -1, 900])
-        booked = first_day + timedelta(days=order * (customer % 23), hours=pick.choice([0, 0, 0, 23]))
+        delay = timedelta(days=order * (customer % 23), hours=pick.choice([0, 0, 0, 23]))
         values = line(
             invoice_no=f"{prefix}{customer // 2}-{order}",
             stock_code=pick.choice(_CODES),
             description=pick.choice(_DESCRIPTIONS),
             quantity=-quantity if prefix == "C" else quantity,
-            invoice_date=booked,
+            invoice_date=first_day + delay,
             unit_price=pick.choice([0.1, 0.85, 1.25, 2.95, 12.0, 0.001, 4.5, 7.0, 0.0, -3.0]),
             customer_id=customer,
             country=pick.choice(_COUNTRIES),

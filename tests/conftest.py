@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from buyerlens.operators.joins import BROADCAST_LIMIT_SETTING
-from buyerlens.session import build_session
+from buyerlens.session import LOCAL_JVM_OPTIONS, build_session
 from tests.awkward_data import write_awkward_folder
 from tests.support import session_settings
 
@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.maxMetadataStringLength": "2000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

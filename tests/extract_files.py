@@ -18,7 +18,8 @@ _PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 def records_of(lines: list[dict], header: list[str] = HEADER) -> list[list]:
     """The header and the lines' values under it. Other header names get a filler."""
-    return [header, *[[line.get(EXTRACT_HEADERS.get(name), "x") for name in header] for line in lines]]
+    columns = [EXTRACT_HEADERS.get(name) for name in header]
+    return [header, *[[line.get(column, "x") for column in columns] for line in lines]]
 
 
 def csv_bytes(records: list[list], encoding: str = "utf-8", **dialect) -> bytes:
@@ -58,7 +59,10 @@ def workbook_of_xml(rows: str, strings: str = "") -> bytes:
     """A workbook whose first sheet, 'Lines', is stored second and has the given row elements."""
 
     def links(*entries: tuple[str, str, str]) -> str:
-        listed = (f'<Relationship Id="{i}" Type="{_LINKS}/{k}" Target="{t}"/>' for i, k, t in entries)
+        listed = (
+            f'<Relationship Id="{name}" Type="{_LINKS}/{kind}" Target="{target}"/>'
+            for name, kind, target in entries
+        )
         return f'<Relationships xmlns="{_PACKAGE}">{"".join(listed)}</Relationships>'
 
     def sheet(content: str) -> str:

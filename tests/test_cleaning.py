@@ -92,7 +92,8 @@ def test_all_missing_columns_are_named(spark, outputs):
 
 def test_identifiers_stored_as_doubles_must_be_whole(spark):
     types = LINE_TYPES | {"customer_id": "double"}
-    assert_same_rows(cleaning.clean_lines(frame_of(spark, [line(customer_id=1.0)], types)), [line()])
+    whole = frame_of(spark, [line(customer_id=1.0)], types)
+    assert_same_rows(cleaning.clean_lines(whole), [line()])
     with pytest.raises(PySparkException, match="customer_id is not a bigint: 1.5"):
         cleaning.clean_lines(frame_of(spark, [line(customer_id=1.5)], types)).collect()
 

@@ -126,7 +126,8 @@ def test_mixture_sweep(spark, data_dir, points):
         assert row["log_likelihood"] == pytest.approx(likelihood)
         assert row["aic"] == pytest.approx(2 * (45 * k - 1) - 2 * likelihood)
         assert row["bic"] == pytest.approx((45 * k - 1) * math.log(len(points)) - 2 * likelihood)
-        assert_scores(row, points, brute_force.weighted_log_densities(points, *parameters).argmax(1))
+        likeliest = brute_force.weighted_log_densities(points, *parameters).argmax(axis=1)
+        assert_scores(row, points, likeliest)
 
 
 def test_memberships_are_a_fixed_point_of_re_estimation(spark, data_dir, points):

@@ -30,7 +30,9 @@ def test_merge_inserts_each_new_line_once(spark, tmp_path):
     assert_same_rows(reopened.read(), [old | {"origin": "stored"}, new | {"origin": "inserted"}])
 
 
-def test_refresh_picks_up_lines_that_a_stopped_run_merged(spark, tmp_path, monkeypatch, awkward_dir):
+def test_refresh_picks_up_lines_that_a_stopped_run_merged(
+    spark, tmp_path, monkeypatch, awkward_dir
+):
     data, store = DataFolder(spark, awkward_dir), FeatureStore(spark, str(tmp_path))
     store.start(data.invoice_lines())
     before = store.read().toArrow()

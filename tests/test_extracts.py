@@ -40,7 +40,8 @@ def test_verdicts(spark, awkward_dir):
         for row in rows_of(queries.extract_file_verdicts(spark, awkward_dir))
     }
     size = {names[file_id]: len(lines) for file_id, lines in accepted_extracts().items()}
-    sound = dict.fromkeys(size, "csv") | dict.fromkeys(["book.xlsx", "book.XLS", "book"], "workbook")
+    sound = dict.fromkeys(size, "csv")
+    sound |= dict.fromkeys(["book.xlsx", "book.XLS", "book"], "workbook")
     unreadable = {
         **dict.fromkeys(["empty.csv", "wide.csv", "open quote.csv", "long record.csv"], "csv"),
         **dict.fromkeys(["cut.xlsx", "text.xlsx", "blank"], "workbook"),
@@ -94,17 +95,22 @@ def test_workbook_rows_keep_their_stored_text(spark, awkward_dir):
 
 def test_ingestion_verdicts_and_bad_cells_agree_on_the_sample(spark, sample_dir):
     verdicts = keyed(queries.extract_file_verdicts(spark, sample_dir), "file_id")
-    accepted = {key: row["data_rows"] for key, row in verdicts.items() if row["status"] == "accepted"}
-    faults = {key: row["bad_cells"] for key, row in verdicts.items() if row["bad_cells"]}
-    for query, expected in [(queries.ingest_extracts, accepted), (queries.extract_bad_cells, faults)]:
-        assert expected
-        assert Counter(row["file_id"] for row in rows_of(query(spark, sample_dir))) == Counter(expected)
+    accepted = {key: row for key, row in verdicts.items() if row["status"] == "accepted"}
+    rows_per_file = {
+        queries.ingest_extracts: {key: row["data_rows"] for key, row in accepted.items()},
+        queries.extract_bad_cells: {key: row["bad_cells"] or 0 for key, row in verdicts.items()},
+    }
+    for query, expected in rows_per_file.items():
+        found = Counter(row["file_id"] for row in rows_of(query(spark, sample_dir)))
+        assert found
+        assert found == Counter(expected)
 
 
 def test_csv_with_a_repeated_name_short_records_and_a_very_long_cell(spark):
     long_text = "x" * 300_000
     content = f"\nCountry,Description,Country\nA,{long_text},B\n\nC\n,,\n".encode()
-    found = [(row["country"], row["description"]) for row in landed_records(spark, "a.csv", content)]
+    rows = landed_records(spark, "a.csv", content)
+    found = [(row["country"], row["description"]) for row in rows]
     assert found == [("A", long_text), ("C", None), (None, None)]
 
 
@@ -123,8 +129,8 @@ def test_workbook_runs_gaps_and_cells_without_addresses(spark):
     header = inline("Description") + inline("Quantity") + inline("Country", 'r="AB1"')
     data = '<c t="s"><v>0</v></c><c r="AB9" t="str"><f>A1</f><v>Émor</v></c>'
     strings = '<si><r><t xml:space="preserve">TEA </t></r><r><t>POT</t></r><rPh><t>x</t></rPh></si>'
-    content = workbook_of_xml(f'<row>{header}</row><row><c r="A5"/></row><row>{data}</row>', strings)
-    (row,) = landed_records(spark, "a.xlsx", content)
+    rows = f'<row>{header}</row><row><c r="A5"/></row><row>{data}</row>'
+    (row,) = landed_records(spark, "a.xlsx", workbook_of_xml(rows, strings))
     assert (row["description"], row["quantity"], row["country"]) == ("TEA POT", None, "Émor")
 
 

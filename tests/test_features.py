@@ -6,8 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from buyerlens.errors import DataQualityError
-from buyerlens.operators.cleaning import paid_purchases, returns
-from buyerlens.operators.features import features_from_lines, require_complete_features
+from buyerlens.operators.cleaning import clean_lines, paid_purchases, returns
+from buyerlens.operators.features import (
+    activity_among,
+    customer_totals,
+    features_from_lines,
+    require_complete_features,
+)
 from buyerlens.plans import stages
 from buyerlens.schema import FEATURE_TYPES
 from tests.awkward_data import awkward_profiles, special_customers
@@ -63,18 +68,23 @@ def test_job_counts_recency_to_a_given_time_and_reports_who_is_left_out(spark, t
     lines, output = frame_of(spark, special_customers()), str(tmp_path / "features")
     as_of = datetime(2024, 5, 11, 9, 59)
     report = stages.build_features(spark, paid_purchases(lines), returns(lines), output, as_of)
-    left_out = {"no_merchandise": 2, "no_date": 1, "no_invoice_number": 1}
+    # Two customers paid only postage, and one only returned something.
+    left_out = {"no_merchandise": 3, "no_date": 1, "no_invoice_number": 1}
     assert report == {"customers": 5, "left_out": left_out}
+    everyone = activity_among(clean_lines(lines)).select("customer_id").distinct().count()
+    assert report["customers"] + sum(left_out.values()) == everyone
     assert keyed(spark.read.parquet(output), "customer_id")[110]["recency"] == 9
 
 
 def test_validation_names_every_fault(spark):
     table = frame_of(spark, awkward_profiles(4) * 2, FEATURE_TYPES)
     faulty = table.withColumns({"recency": F.lit(None), "postage_invoice_share": F.lit(1.5)})
-    with pytest.raises(DataQualityError, match="recency is null in 8.*0 to 1.*repeated or null in 4"):
+    message = "recency is null in 8.*0 to 1.*repeated or null in 4"
+    with pytest.raises(DataQualityError, match=message):
         require_complete_features(faulty)
 
 
-def test_only_the_two_scans_that_feed_sums_read_whole_lines(spark, sample_dir):
-    plan = plan_of(features_from_lines(spark.read.parquet(f"{sample_dir}/invoice_lines.parquet")))
-    assert plan.count("description:string") == 2
+def test_only_the_scan_that_feeds_sums_reads_whole_lines(spark, sample_dir):
+    lines = spark.read.parquet(f"{sample_dir}/invoice_lines.parquet")
+    plan = plan_of(customer_totals(activity_among(clean_lines(lines))))
+    assert (plan.count("FileScan"), plan.count("description:string")) == (2, 1)

@@ -19,7 +19,8 @@ def labelled_runs(data_dir: str):
     history = brute_force.read_table(data_dir, "segment_history")
     for day, run in history[history.customer_id.isin(matrix.index)].groupby("run_date"):
         size = {"run_date": day, "customers": len(run), "clusters": run.cluster_no.nunique()}
-        yield size, run.customer_id, matrix.loc[run.customer_id].to_numpy(), run.cluster_no.to_numpy()
+        points = matrix.loc[run.customer_id].to_numpy()
+        yield size, run.customer_id, points, run.cluster_no.to_numpy()
 
 
 def if_defined(measure, points: np.ndarray, labels: np.ndarray) -> float | None:
@@ -49,7 +50,8 @@ def test_euclidean_silhouette(spark, data_dir):
 
 def test_squared_silhouette_of_each_customer(spark, data_dir):
     *_, (_, customers, points, labels) = labelled_runs(data_dir)
-    scores, neighbours = brute_force.silhouettes(brute_force.squared_distances(points, points), labels)
+    distances = brute_force.squared_distances(points, points)
+    scores, neighbours = brute_force.silhouettes(distances, labels)
     columns = {"cluster_no": labels, "neighbour_cluster_no": neighbours, "silhouette": scores}
     expected = customers.to_frame().assign(**columns).to_dict("records")
     assert_same_rows(segments.silhouette_squared_by_customer(spark, data_dir), expected)
@@ -72,7 +74,8 @@ def test_silhouette_holds_with_coarse_cells_heavy_tails_and_many_segmentations(s
 
     found = keyed(euclidean_silhouette(labelled, "run", list("abcd"), max_groups), "run")
     for name, labels in labellings.items():
-        assert found[name]["silhouette"] == pytest.approx(brute_force.silhouette(points, labels), abs=0.01)
+        exact = brute_force.silhouette(points, labels)
+        assert found[name]["silhouette"] == pytest.approx(exact, abs=0.01)
 
 
 def test_rand_index_of_a_trillion_customers(spark):

@@ -80,13 +80,15 @@ def test_column_order_extra_columns_and_other_customers_do_not_matter(
     spark, tmp_path, awkward_dir, profiles, model
 ):
     packages.save_model(spark, model, str(tmp_path / "model"))
-    some = profiles.where("customer_id < 9").select(F.lit("x").alias("note"), *profiles.columns[::-1])
+    rearranged = profiles.select(F.lit("x").alias("note"), *profiles.columns[::-1])
+    some = rearranged.where("customer_id < 9")
     report = stages.score(spark, some, str(tmp_path / "model"), str(tmp_path / "segments"))
 
     expected = rows_of(run_sql(f"{scoring_sql.SCORE_CUSTOMERS} WHERE customer_id < 9", awkward_dir))
     assert_same_rows(spark.read.parquet(str(tmp_path / "segments")), expected)
     names = [row["segment_name"] for row in expected]
-    assert report["customers_by_segment"] == {name: names.count(name) for name in model.segment_names}
+    sizes = {name: names.count(name) for name in model.segment_names}
+    assert report["customers_by_segment"] == sizes
 
 
 @pytest.mark.parametrize(

@@ -50,7 +50,8 @@ def test_feature_quantiles(spark, data_dir):
 
 
 def test_segment_medians(spark, data_dir):
-    members = read_table(data_dir, "segment_history").merge(read_table(data_dir, "customer_profiles"))
+    history = read_table(data_dir, "segment_history")
+    members = history.merge(read_table(data_dir, "customer_profiles"))
     clusters = members.groupby(["run_date", "cluster_no"])
     rows = rows_of(segments.approx_segment_medians(spark, data_dir))
     assert len(rows) == len(clusters) * len(MODEL_FEATURES)
@@ -62,7 +63,7 @@ def test_segment_medians(spark, data_dir):
 
 def test_frequent_products(spark, data_dir):
     counts = read_table(data_dir, "invoice_lines").value_counts(["stock_code", "description"])
-    found = keyed(transactions.approx_frequent_products(spark, data_dir), "stock_code", "description")
+    found = keyed(transactions.approx_frequent_products(spark, data_dir), *counts.index.names)
     assert set(counts[counts >= 0.002 * counts.sum()].index) <= set(found)
     for product, row in found.items():
         assert counts[product] >= 0.001 * counts.sum()

@@ -65,7 +65,8 @@ def test_a_rolling_table_reads_only_its_last_snapshot_and_later_updates(spark, t
         table.add(number, spark.range(number + 1).withColumn("n", F.lit(1).cast("bigint")))
     assert dict(table.read().collect()) == {0: 5, 1: 4, 2: 3, 3: 2, 4: 1}
     folders = {tuple(file.split("/")[-3:-1]) for file in table.read().inputFiles()}
-    assert {(kind, int(number)) for kind, number in folders} == {("snapshots", 3), ("updates", 4)}
+    parts = {(kind, int(part.removeprefix("part="))) for kind, part in folders}
+    assert parts == {("snapshots", 3), ("updates", 4)}
 
 
 def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark):

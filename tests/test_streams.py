@@ -102,6 +102,6 @@ def test_a_running_stream_takes_both_zeros_for_the_same_price(spark, tmp_path):
             pq.write_table(table_of([line(unit_price=price)], LINE_TYPES), tmp_path / "upload")
             (tmp_path / "upload").rename(tmp_path / "inbox" / f"{price}.parquet")
             query.processAllAvailable()
-            assert job.zero_price.read().count() == 1
+            assert job.dataset("zero_price").count() == 1
     finally:
         query.stop()

@@ -1,10 +1,7 @@
-"""End-to-end workflows: their results, the command line, and resuming after a stop."""
-
-import json
+"""End-to-end workflows: their results, and resuming after a stop."""
 
 import pytest
 
-from buyerlens.cli import main
 from buyerlens.clustering import studies
 from buyerlens.errors import DataQualityError, StorageError
 from buyerlens.model import TrainingSettings
@@ -18,7 +15,6 @@ from buyerlens.schema import FILE_TYPES, MATRIX_COLUMNS, SEGMENT_COLUMNS, SEGMEN
 from buyerlens.sources import packages
 from buyerlens.sources.tables import DataFolder, small_table
 from tests.awkward_data import awkward_files
-from tests.extract_files import write_files
 from tests.support import Stopped, assert_same_rows, assert_well_trained, frame_of, run_sql, stop
 
 
@@ -39,7 +35,7 @@ def test_training_workflow_clusters_the_features_of_the_ingested_lines(spark, da
 def test_a_reloaded_package_reproduces_the_training_segments(spark, data_dir):
     result = queries.train_score_parity(spark, data_dir)
     trained, scored = (
-        result.select("customer_id", f"{side}_cluster_no", f"{side}_segment_name").toDF(*SEGMENT_COLUMNS)
+        result.select("customer_id", result.colRegex(f"`{side}_.*`")).toDF(*SEGMENT_COLUMNS)
         for side in ("trained", "scored")
     )
     assert_same_rows(scored, trained)
@@ -49,8 +45,9 @@ def test_a_reloaded_package_reproduces_the_training_segments(spark, data_dir):
 @pytest.mark.parametrize("second", [[(2, 0, "B")], [(2, 1, "b")], [(3, 1, "B")], []])
 def test_parity_fails_on_any_difference(spark, second):
     trained = small_table(spark, [(1, 0, "A"), (2, 1, "B")], SEGMENT_TYPES)
+    scored = small_table(spark, [(1, 0, "A"), *second], SEGMENT_TYPES)
     with pytest.raises(DataQualityError, match="does not reproduce"):
-        workflows.require_same_segments(trained, small_table(spark, [(1, 0, "A"), *second], SEGMENT_TYPES))
+        workflows.require_same_segments(trained, scored)
 
 
 def test_a_stopped_run_resumes_to_the_result_of_an_unbroken_one(spark, tmp_path, monkeypatch):
@@ -89,18 +86,3 @@ def test_a_stopped_study_keeps_its_finished_fits(spark, tmp_path, monkeypatch, a
     for row in table:
         labels = run.read(row.algorithm, "labels").toArrow().to_pandas()
         assert row.cluster_sizes == labels[labels.k == row.k].cluster_no.value_counts().tolist()
-
-
-def test_command_line_trains_registers_and_scores(spark, tmp_path, capsys):
-    files = write_files(tmp_path / "raw", awkward_files())
-    shared = ["--files", files, "--registry", str(tmp_path / "registry"), "--model-version"]
-
-    assert main(["run-training", *shared, "5", "--output", str(tmp_path / "a"), "--clusters", "3"]) == 0
-    training = json.loads(capsys.readouterr().out)["training"]
-    assert main(["run-scoring", *shared, "5", "--output", str(tmp_path / "b")]) == 0
-    scoring = json.loads(capsys.readouterr().out)["scoring"]
-    assert len(scoring["customers_by_segment"]) == 3
-    assert scoring.items() <= training.items()
-
-    assert main(["run-scoring", *shared, "6", "--output", str(tmp_path / "c")]) == 1
-    assert "has no" in capsys.readouterr().err

@@ -33,7 +33,11 @@ RETURNS = "returns"
 ZERO_PRICE = "zero_price"
 UNASSIGNED = "unassigned"
 
-_SURROUNDING_SPACE = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
+# All characters with the Unicode property White_Space.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def is_identified() -> Column:
@@ -101,10 +105,10 @@ def absolute_value() -> Column:
 def transaction_category(charges: Mapping[str, str] = PURCHASE_CHARGES) -> Column:
     """The category of a purchase, ignoring the code's case and surrounding white space."""
     code = F.col("stock_code")
-    category = _category_of(F.upper(F.regexp_replace(code, _SURROUNDING_SPACE, "")), charges)
+    category = _category_of(F.upper(F.btrim(code, F.lit(_WHITE_SPACE))), charges)
     if any(charge[:1].isdigit() for charge in charges):
         return category
-    # Nearly all codes start with a digit, and two comparisons spare them the regular expression.
+    # Nearly all codes start with a digit, and two comparisons spare them the string work.
     return F.when((code >= "0") & (code < ":"), MERCHANDISE).otherwise(category)
 
 

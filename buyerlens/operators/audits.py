@@ -235,7 +235,7 @@ def charge_lines(lines: DataFrame) -> DataFrame:
 def category_value_summary(lines: DataFrame) -> DataFrame:
     """Lines, customers and value of paid purchases per transaction category."""
     return (
-        cleaning.paid_purchases(lines)
+        cleaning.paid_purchases_by_customer(lines)
         .groupBy("transaction_category")
         .agg(
             F.count("*").alias("row_count"),

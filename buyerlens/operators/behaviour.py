@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions import lines as rules
 from buyerlens.functions.elapsed import day_after, days_between, epoch_seconds, month_of
-from buyerlens.functions.numeric import or_zero
 from buyerlens.operators import cleaning, features
+from buyerlens.operators.accounts import per_customer
 from buyerlens.operators.joins import Lookup, keep_matching
 from buyerlens.operators.shapes import stacked, union_all
 from buyerlens.schema import CUSTOMER, LINE_COLUMNS, RETURN_RATE
@@ -51,12 +51,21 @@ def purchase_gaps(lines: DataFrame) -> DataFrame:
 
 def postage_activity(lines: DataFrame) -> DataFrame:
     """Postage spend and invoice share of everyone who paid any, with or without merchandise."""
-    activity = features.activity_among(cleaning.clean_lines(lines))
-    postage = activity.where(features.is_purchase_of(rules.POSTAGE))
-    spend = postage.groupBy(CUSTOMER).agg(F.sum("line_value").alias("postage_spend"))
+    paid, is_postage = cleaning.paid_purchases(lines), rules.in_category(rules.POSTAGE)
+    spend = paid.where(is_postage).groupBy(CUSTOMER).agg(F.sum("line_value").alias("postage_spend"))
+    # Repeats cannot change these counts, so here Spark skips the shuffle that removes them.
+    invoices = (
+        paid.groupBy(CUSTOMER, "invoice_no")
+        .agg(F.bool_or(is_postage).alias("has_postage"))
+        .groupBy(CUSTOMER)
+        .agg(
+            F.count_if(F.col("has_postage") & F.isnotnull("invoice_no")).alias("postage_invoices"),
+            F.count("invoice_no").alias("paid_invoices"),
+        )
+    )
     share = features.postage_invoice_share()
     complaint = F.raise_error("a postage invoice share lies outside 0 to 1")
-    return spend.join(features.invoice_totals(activity), CUSTOMER).select(
+    return spend.join(invoices, CUSTOMER).select(
         CUSTOMER,
         "postage_spend",
         "postage_invoices",
@@ -67,11 +76,14 @@ def postage_activity(lines: DataFrame) -> DataFrame:
 
 def high_return_customers(lines: DataFrame) -> DataFrame:
     """Customers with a feature row whose returned goods are worth more than what they bought."""
-    activity = features.activity_among(cleaning.clean_lines(lines))
+
+    def totals(own: DataFrame) -> DataFrame:
+        activity = features.activity_among(own.distinct())
+        return activity.groupBy(CUSTOMER).agg(*features.amounts(), *_eligibility())
+
     rate = features.return_rate()
     return (
-        activity.groupBy(CUSTOMER)
-        .agg(*features.amounts(), *_eligibility())
+        per_customer(cleaning.identified_lines(lines), totals)
         .where(features.exclusion_reason().isNull() & (rate - 1 > _RATE_TOLERANCE))
         .select(CUSTOMER, "monetary_value", "merchandise_return_value", rate.alias(RETURN_RATE))
     )
@@ -120,20 +132,12 @@ def monthly_snapshots(lines: DataFrame) -> DataFrame:
     Running totals are taken over a customer's active months, and each is then carried forward
     through the months until the next. Nothing per customer is longer than the calendar.
     """
-    month = month_of(F.col("invoice_date")).alias("month")
-    spending = (
-        _dated_goods(lines)
-        .groupBy(CUSTOMER, month)
-        .agg(F.max("invoice_date").alias("last_purchase_date"), F.sum("line_value").alias("spend"))
-    )
-    new_orders = _orders(lines).groupBy(CUSTOMER, month).agg(F.count("*").alias("orders"))
-    active = materialize(spending.join(new_orders, [CUSTOMER, "month"], "left"), "months")
-
+    active = materialize(per_customer(cleaning.identified_lines(lines), _active_months), "months")
     history = Window.partitionBy(CUSTOMER).orderBy("month")
     month_ends = active.groupBy("month").agg(F.max("last_purchase_date").alias("latest"))
     running = active.withColumns(
         {
-            "frequency": or_zero(F.sum("orders").over(history)),
+            "frequency": F.sum("orders").over(history),
             "monetary_value": F.sum("spend").over(history),
             "next_month": F.lead("month").over(history),
         }
@@ -159,19 +163,16 @@ def monthly_snapshots(lines: DataFrame) -> DataFrame:
 def features_around_delivery(lines: DataFrame, delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The feature tables before and after a delivery is added, from one removal of repeats."""
     sources = {"history": lines, "delivery": delivery}
-    received = stacked(
-        "source", {name: cleaning.identified_lines(rows) for name, rows in sources.items()}
-    ).withColumn("known_before", F.col("source") == "history")
-    once = received.groupBy(*LINE_COLUMNS).agg(F.bool_or("known_before").alias("known_before"))
-    sides = F.when(F.col("known_before"), F.lit(["before", "after"])).otherwise(F.lit(["after"]))
-
-    def on_each_side(rows: DataFrame) -> DataFrame:
-        return features.activity_among(rows).withColumn("side", F.explode(sides))
-
-    keys = [CUSTOMER, "side"]
-    invoices = features.invoice_totals(on_each_side(received), keys)
-    amounts = features.line_totals(on_each_side(once), keys)
-    totals = materialize(invoices.join(amounts, keys), "totals")
+    received = {name: cleaning.identified_lines(rows) for name, rows in sources.items()}
+
+    def totals_on_each_side(own: DataFrame) -> DataFrame:
+        was_known = F.bool_or(F.col("source") == "history")
+        sides = F.when(was_known, F.lit(["before", "after"])).otherwise(F.lit(["after"]))
+        once = own.groupBy(*LINE_COLUMNS).agg(sides.alias("sides"))
+        activity = features.activity_among(once).withColumn("side", F.explode("sides"))
+        return features.customer_totals(activity, [CUSTOMER, "side"])
+
+    totals = materialize(per_customer(stacked("source", received), totals_on_each_side), "totals")
     return (
         features.feature_table(totals.where(F.col("side") == "before")),
         features.feature_table(totals.where(F.col("side") == "after")),
@@ -196,6 +197,25 @@ def _dated_goods(lines: DataFrame) -> DataFrame:
     return cleaning.merchandise(cleaning.paid_purchases(lines)).where(F.isnotnull("invoice_date"))
 
 
+def _active_months(lines: DataFrame) -> DataFrame:
+    """Per customer and month: the last purchase, the spend and the orders that began in it."""
+    pieces = (
+        _dated_goods(lines)
+        .groupBy(CUSTOMER, "invoice_no", month_of(F.col("invoice_date")).alias("month"))
+        .agg(F.max("invoice_date").alias("latest"), F.sum("line_value").alias("spend"))
+    )
+    month_no = F.row_number().over(Window.partitionBy(CUSTOMER, "invoice_no").orderBy("month"))
+    return (
+        pieces.withColumn("begins_order", F.isnotnull("invoice_no") & (month_no == 1))
+        .groupBy(CUSTOMER, "month")
+        .agg(
+            F.max("latest").alias("last_purchase_date"),
+            F.sum("spend").alias("spend"),
+            F.count_if("begins_order").alias("orders"),
+        )
+    )
+
+
 def _orders(lines: DataFrame) -> DataFrame:
     """Each customer's numbered merchandise invoices, at their earliest time."""
     numbered = _dated_goods(lines).where(F.isnotnull("invoice_no"))

@@ -1,9 +1,9 @@
 """Cleaning transaction lines and sorting them into paid purchases, returns and free goods.
 
 Lines have no identifier, so a repeat is a row equal to another in all eight columns. Removing
-repeats is the one wide shuffle of the library. It is keyed by the whole line, which spreads even
-the largest account evenly, and copies are merged before they are sent. The filters below reach the
-scan, so each dataset shuffles its own lines only.
+repeats is the one wide shuffle of the library. The filters below reach the scan, so each dataset
+shuffles its own lines only. Jobs over nearly all lines run these rules through
+:func:`buyerlens.operators.accounts.per_customer`, so that later steps reuse that shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from buyerlens.errors import DataQualityError
 from buyerlens.functions import lines as rules
 from buyerlens.functions.numeric import or_zero
+from buyerlens.operators.accounts import per_customer
+from buyerlens.operators.joins import Lookup
 from buyerlens.operators.shapes import labelled_aggregates, stacked
-from buyerlens.schema import LINE_COLUMNS, LINE_TYPES
+from buyerlens.schema import CUSTOMER, LINE_COLUMNS, LINE_TYPES
 from buyerlens.validation import conform
 
 
@@ -27,6 +29,20 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return identified_lines(lines).distinct()
 
 
+def unseen_lines(delivery: DataFrame, stored: DataFrame) -> DataFrame:
+    """The clean lines of a delivery that are not among the stored clean lines."""
+    delivered = identified_lines(delivery)
+    # Only stored lines of the delivery's own invoices can be repeats.
+    known = Lookup.of(delivered.select(CUSTOMER, "invoice_no").distinct()).narrow(stored)
+
+    def never_stored(own: DataFrame) -> DataFrame:
+        is_stored = F.bool_or(F.col("origin") == "store").alias("is_stored")
+        once = own.groupBy(*LINE_COLUMNS).agg(is_stored)
+        return once.where(~F.col("is_stored")).select(*LINE_COLUMNS)
+
+    return per_customer(stacked("origin", {"store": known, "delivery": delivered}), never_stored)
+
+
 def purchases(lines: DataFrame) -> DataFrame:
     """Clean lines that are not cancellations, whatever their price and quantity."""
     return clean_lines(lines).where(~rules.is_cancellation())
@@ -37,6 +53,11 @@ def paid_purchases(lines: DataFrame) -> DataFrame:
     return classified(clean_lines(lines).where(rules.is_paid()))
 
 
+def paid_purchases_by_customer(lines: DataFrame) -> DataFrame:
+    """The same rows with each customer's kept together, for storing or aggregating all of them."""
+    return per_customer(identified_lines(lines), paid_purchases)
+
+
 def zero_price_purchases(lines: DataFrame) -> DataFrame:
     """Clean purchases of free goods, with their category and value."""
     return classified(clean_lines(lines).where(rules.is_zero_price()))

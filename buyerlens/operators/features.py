@@ -1,9 +1,9 @@
 """One behavioural feature row per customer.
 
 The input is a customer's *activity*: paid purchases and returns in one table, told apart by
-``is_return``. It is read twice and reduced per invoice and per product before anything is keyed by
-the customer alone, so no task ever sees all lines of one account. Invoice counts and dates do not
-depend on repeats, so for those Spark skips the shuffle that removes them.
+``is_return``. One aggregation reduces it per invoice and per product, and a second per customer to
+the *totals*. No join is needed, and no task has to see all lines of a large account. The features
+are then a projection of the totals.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from buyerlens.functions import lines as rules
 from buyerlens.functions.elapsed import day_after, days_between, timestamp, whole_days_between
 from buyerlens.functions.numeric import flag, or_zero
 from buyerlens.operators import cleaning
+from buyerlens.operators.accounts import per_customer
 from buyerlens.schema import (
     CUSTOMER,
     FEATURE_COLUMNS,
@@ -50,32 +51,61 @@ def is_purchase_of(category: str) -> Column:
 
 def features_from_lines(lines: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """The feature table straight from uncleaned lines."""
-    totals = customer_totals(activity_among(cleaning.clean_lines(lines)))
-    return feature_table(materialize(totals, "totals"), as_of)
+    return feature_table(materialize(totals_from_lines(lines), "totals"), as_of)
 
 
-def customer_totals(activity: DataFrame) -> DataFrame:
+def totals_from_lines(lines: DataFrame) -> DataFrame:
+    """The :func:`customer_totals` of uncleaned lines."""
+    identified = cleaning.identified_lines(lines)
+    return per_customer(identified, lambda own: customer_totals(activity_among(own.distinct())))
+
+
+def customer_totals(activity: DataFrame, keys: Sequence[str] = (CUSTOMER,)) -> DataFrame:
     """The dates, counts and sums that features derive from, for everyone with any activity."""
-    return invoice_totals(activity).join(line_totals(activity), CUSTOMER)
+    is_goods = is_purchase_of(rules.MERCHANDISE)
+    goods_date = F.when(is_goods, F.col("invoice_date"))
+    # Each line counts under two items: its invoice and its product. Grouping sets or several
+    # count_distinct would do the same, but make Spark forget how the lines are partitioned.
+    items = F.posexplode(F.array("invoice_no", F.when(is_goods, F.col("stock_code"))))
+    per_item = (
+        activity.select("*", items.alias("position", "item"))
+        .groupBy(*keys, (F.col("position") == 0).alias("is_invoice"), "item", "is_return")
+        .agg(
+            F.min(goods_date).alias("opened"),
+            F.max(goods_date).alias("closed"),
+            F.bool_or(is_goods).alias("has_goods"),
+            F.bool_or(is_purchase_of(rules.POSTAGE)).alias("has_postage"),
+            *amounts(),
+        )
+    )
+    is_invoice, is_return = F.col("is_invoice"), F.col("is_return")
+    is_numbered = is_invoice & F.isnotnull("item")
+    ordered_at = F.when(is_numbered, F.col("opened"))
+    # Successive gaps add up to the whole span, so their mean needs no sort of the invoices.
+    span = days_between(F.min(ordered_at), F.max(ordered_at))
+    return per_item.groupBy(*keys).agg(
+        F.bool_or("has_goods").alias("bought_goods"),
+        F.min("opened").alias("first_purchase_date"),
+        F.max("closed").alias("last_purchase_date"),
+        F.count_if(is_numbered & F.col("has_goods")).alias("frequency"),
+        F.try_divide(span, F.count(ordered_at) - 1).alias(PURCHASE_INTERVAL),
+        F.count_if(is_numbered & F.col("has_postage")).alias("postage_invoices"),
+        F.count_if(is_numbered & ~is_return).alias("paid_invoices"),
+        F.count_if(is_numbered & is_return).alias("return_invoices"),
+        F.count_if(~is_invoice & F.isnotnull("item")).alias("unique_products"),
+        *[F.sum(F.when(is_invoice, F.col(name))).alias(name) for name in _summands()],
+    )
 
 
-def feature_table(
-    totals: DataFrame, as_of: datetime | Column | None = None, keep: Sequence[str] = ()
-) -> DataFrame:
+def feature_table(totals: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """The features of all customers whose merchandise lines have a date and an invoice number.
 
     Recency counts up to ``as_of``, by default one day after anyone's latest merchandise purchase.
-    Finding that reads ``totals`` a second time, so materialize them. Their columns named in
-    ``keep`` follow the features.
+    Finding that reads ``totals`` a second time, so materialize them.
     """
-    if as_of is None:
-        as_of = default_as_of(totals)
-    elif isinstance(as_of, datetime):
-        as_of = timestamp(as_of)
-
     first, last = F.col("first_purchase_date"), F.col("last_purchase_date")
     derived = {
-        "recency": recency(as_of),
+        "recency": recency(timestamp(as_of) if as_of else default_as_of(totals)),
         "average_order_value": F.try_divide("monetary_value", "frequency"),
         "customer_tenure_days": whole_days_between(first, last),
         "average_quantity_per_order": F.try_divide("total_quantity", "frequency"),
@@ -86,53 +116,12 @@ def feature_table(
         "has_merchandise_return": flag(F.col("merchandise_return_value") > 0),
     }
     eligible = totals.where(exclusion_reason().isNull())
-    return eligible.withColumns(derived).select(*FEATURE_COLUMNS, *keep)
-
-
-def invoice_totals(activity: DataFrame, keys: Sequence[str] = (CUSTOMER,)) -> DataFrame:
-    """Purchase dates, invoice counts and the mean gap between orders. Repeats change nothing."""
-    is_goods = is_purchase_of(rules.MERCHANDISE)
-    goods_date = F.when(is_goods, F.col("invoice_date"))
-    invoices = activity.groupBy(*keys, "invoice_no", "is_return").agg(
-        F.min(goods_date).alias("opened"),
-        F.max(goods_date).alias("closed"),
-        F.bool_or(is_goods).alias("has_goods"),
-        F.bool_or(is_purchase_of(rules.POSTAGE)).alias("has_postage"),
-    )
-    numbered = F.col("invoice_no").isNotNull()
-    ordered_at = F.when(numbered, F.col("opened"))
-    # Successive gaps add up to the whole span, so their mean needs no sort of the invoices.
-    span = days_between(F.min(ordered_at), F.max(ordered_at))
-    return invoices.groupBy(*keys).agg(
-        F.bool_or("has_goods").alias("bought_goods"),
-        F.min("opened").alias("first_purchase_date"),
-        F.max("closed").alias("last_purchase_date"),
-        F.count_if(numbered & F.col("has_goods")).alias("frequency"),
-        F.try_divide(span, F.count(ordered_at) - 1).alias(PURCHASE_INTERVAL),
-        F.count_if(numbered & F.col("has_postage")).alias("postage_invoices"),
-        F.count_if(numbered & ~F.col("is_return")).alias("paid_invoices"),
-        F.count_if(numbered & F.col("is_return")).alias("return_invoices"),
-    )
-
-
-def line_totals(activity: DataFrame, keys: Sequence[str] = (CUSTOMER,)) -> DataFrame:
-    """The :func:`amounts` and the number of different products bought."""
-    products = F.count_distinct(F.when(is_purchase_of(rules.MERCHANDISE), F.col("stock_code")))
-    return activity.groupBy(*keys).agg(products.alias("unique_products"), *amounts())
+    return eligible.withColumns(derived).select(*FEATURE_COLUMNS)
 
 
 def amounts() -> list[Column]:
     """Aggregates of activity: what was spent on goods and postage, and what was returned."""
-    is_goods, is_return = is_purchase_of(rules.MERCHANDISE), F.col("is_return")
-    returns_goods = is_return & (rules.return_category() == rules.MERCHANDISE)
-    summands = {
-        "monetary_value": F.when(is_goods, F.col("line_value")),
-        "total_quantity": F.when(is_goods, F.col("quantity")),
-        "postage_spend": F.when(is_purchase_of(rules.POSTAGE), F.col("line_value")),
-        "return_value": F.when(is_return, rules.absolute_value()),
-        "merchandise_return_value": F.when(returns_goods, rules.absolute_value()),
-    }
-    return [or_zero(F.sum(summand)).alias(name) for name, summand in summands.items()]
+    return [or_zero(F.sum(summand)).alias(name) for name, summand in _summands().items()]
 
 
 def default_as_of(totals: DataFrame) -> Column:
@@ -173,3 +162,15 @@ def require_complete_features(features: DataFrame) -> None:
         "postage_invoice_share is outside 0 to 1": ~F.col("postage_invoice_share").between(0, 1),
     }
     require_sound_customers(features, faults, "customer features")
+
+
+def _summands() -> dict[str, Column]:
+    is_goods, is_return = is_purchase_of(rules.MERCHANDISE), F.col("is_return")
+    returns_goods = is_return & (rules.return_category() == rules.MERCHANDISE)
+    return {
+        "monetary_value": F.when(is_goods, F.col("line_value")),
+        "total_quantity": F.when(is_goods, F.col("quantity")),
+        "postage_spend": F.when(is_purchase_of(rules.POSTAGE), F.col("line_value")),
+        "return_value": F.when(is_return, rules.absolute_value()),
+        "merchandise_return_value": F.when(returns_goods, rules.absolute_value()),
+    }

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.functions import lines as rules
 from buyerlens.functions.elapsed import month_of
 from buyerlens.model import SegmentModel
 from buyerlens.operators import features
-from buyerlens.operators.cleaning import clean_lines
+from buyerlens.operators.accounts import per_customer
+from buyerlens.operators.cleaning import identified_lines
 from buyerlens.operators.quantiles import exact_quantiles
-from buyerlens.operators.scoring import with_segment
+from buyerlens.operators.scoring import assign_segments
 from buyerlens.operators.shapes import long_form, percent_within
 from buyerlens.schema import CUSTOMER, MODEL_FEATURES, SEGMENT_COLUMNS
 from buyerlens.sources.scratch import materialize
@@ -82,28 +82,29 @@ def cluster_profiles(
 def monthly_value(lines: DataFrame, model: SegmentModel) -> DataFrame:
     """Score customers by their lines; give each segment's monthly buyers, orders and values.
 
-    A customer's months travel with their totals, as a list no longer than the calendar. So both
-    come from one removal of repeats, and no line has to be joined to a segment.
+    Each line counts towards its customer's whole history and towards their month. So both come
+    from one removal of repeats, and only monthly totals, never lines, are joined to a segment.
     """
-    activity = features.activity_among(clean_lines(lines))
-    is_goods = features.is_purchase_of(rules.MERCHANDISE)
-    per_month = activity.groupBy(CUSTOMER, month_of(F.col("invoice_date")).alias("month")).agg(
-        F.bool_or(is_goods).alias("bought"),
-        F.bool_or("is_return").alias("returned"),
-        F.count_distinct(F.when(is_goods, F.col("invoice_no"))).alias("orders"),
-        *features.amounts(),
-    )
-    month = F.struct("month", "bought", "returned", "orders", "monetary_value", "return_value")
-    months = per_month.groupBy(CUSTOMER).agg(F.collect_list(month).alias("months"))
-    totals = materialize(features.customer_totals(activity).join(months, CUSTOMER), "totals")
+
+    def totals_per_period(own: DataFrame) -> DataFrame:
+        month = F.when(F.col("is_monthly"), month_of(F.col("invoice_date")))
+        activity = (
+            features.activity_among(own.distinct())
+            .withColumn("is_monthly", F.explode(F.lit([False, True])))
+            .withColumn("invoice_month", month)
+        )
+        return features.customer_totals(activity, [CUSTOMER, "is_monthly", "invoice_month"])
+
+    totals = materialize(per_customer(identified_lines(lines), totals_per_period), "totals")
+    segments = assign_segments(features.feature_table(totals.where(~F.col("is_monthly"))), model)
+    is_active = F.col("bought_goods") | (F.col("return_invoices") > 0)
     return (
-        with_segment(features.feature_table(totals, keep=["months"]), model)
-        .select(*SEGMENT, F.inline("months"))
-        .where(F.isnotnull("month") & (F.col("bought") | F.col("returned")))
-        .groupBy(F.col("month").alias("invoice_month"), *SEGMENT)
+        totals.where(F.isnotnull("invoice_month") & is_active)
+        .join(segments, CUSTOMER)
+        .groupBy("invoice_month", *SEGMENT)
         .agg(
-            F.count_if("bought").alias("buyers"),
-            F.sum("orders").alias("invoices"),
+            F.count_if("bought_goods").alias("buyers"),
+            F.sum("frequency").alias("invoices"),
             F.sum("monetary_value").alias("merchandise_value"),
             F.sum("return_value").alias("return_value"),
         )

@@ -10,16 +10,10 @@ from pyspark.sql import functions as F
 from buyerlens.functions import lines as rules
 from buyerlens.model import SegmentModel
 from buyerlens.operators import cleaning, features, requests
-from buyerlens.operators.joins import Lookup, join_null_safe
+from buyerlens.operators.accounts import per_customer
+from buyerlens.operators.joins import Lookup
 from buyerlens.plans.runs import reported
-from buyerlens.schema import (
-    CUSTOMER,
-    FEATURE_TYPES,
-    LINE_COLUMNS,
-    LINE_TYPES,
-    SEGMENT_COLUMNS,
-    SEGMENT_TYPES,
-)
+from buyerlens.schema import CUSTOMER, FEATURE_TYPES, LINE_TYPES, SEGMENT_COLUMNS, SEGMENT_TYPES
 from buyerlens.session import run_together
 from buyerlens.sources.parts import NumberedParts
 from buyerlens.sources.scratch import materialize
@@ -40,17 +34,14 @@ class LineStore:
     def start(self, lines: Source) -> None:
         """Write the starting table, unless there is one."""
         if not self.parts.numbers():
-            self.parts.add(0, cleaning.clean_lines(read_table(self._spark, lines)))
+            identified = cleaning.identified_lines(read_table(self._spark, lines))
+            self.parts.add(0, per_customer(identified, cleaning.clean_lines))
 
     def merge(self, delivery: Source) -> dict:
         """Insert the delivery's identified lines that are not stored yet, and count its rows."""
         delivery = conform(read_table(self._spark, delivery), LINE_TYPES, "delivery")
-        # Only stored lines of the delivery's own invoices can be repeats.
-        invoices = cleaning.identified_lines(delivery).select(CUSTOMER, "invoice_no").distinct()
-        known = Lookup.of(invoices).narrow(self.parts.read())
         number = self.parts.last_number() + 1
-        unseen = join_null_safe(cleaning.clean_lines(delivery), known, LINE_COLUMNS, "left_anti")
-        self.parts.add(number, unseen)
+        self.parts.add(number, cleaning.unseen_lines(delivery, self.parts.read()))
 
         sizes = delivery.agg(F.count("*"), F.count_if(rules.is_identified()))
         (received, identified), inserted = run_together(

@@ -103,7 +103,7 @@ def clean(
 
     def write_paid() -> dict:
         per_category = {name: F.count_if(rules.in_category(name)) for name in _CATEGORIES}
-        return write_table(cleaning.paid_purchases(lines), paid_output, **per_category)
+        return write_table(cleaning.paid_purchases_by_customer(lines), paid_output, **per_category)
 
     steps = [write_unpaid, write_paid, lines.agg(F.count("*"), F.count(CUSTOMER)).first]
     outcomes = [step() for step in steps] if strict else run_together(spark, steps)
@@ -126,14 +126,14 @@ def build_features(
 ) -> dict:
     """Write one feature row per customer, and count the customers who get none."""
     activity = features.activity_of(read_table(spark, paid), read_table(spark, returns))
-    return write_features(activity, output, as_of)
+    return write_features(features.customer_totals(activity), output, as_of)
 
 
-def write_features(activity: DataFrame, output: str, as_of: datetime | None = None) -> dict:
-    """:func:`build_features` for paid purchases and returns that are in one table."""
+def write_features(totals: DataFrame, output: str, as_of: datetime | None = None) -> dict:
+    """The second half of :func:`build_features`, for totals that come from elsewhere."""
     reason = features.exclusion_reason()
     excluded = {name: F.count_if(reason == name) for name in features.EXCLUSION_REASONS}
-    totals, counts = materialize_measured(features.customer_totals(activity), "totals", **excluded)
+    totals, counts = materialize_measured(totals, "totals", **excluded)
     table = features.feature_table(totals, as_of)
     features.require_complete_features(table)
     written = write_table(table, output)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.operators import behaviour
-from buyerlens.operators.cleaning import clean_lines
-from buyerlens.operators.features import activity_among
+from buyerlens.operators.features import totals_from_lines
 from buyerlens.plans import stages
 from buyerlens.schema import FEATURE_TYPES
 from buyerlens.sources.scratch import new_path
@@ -15,7 +14,7 @@ def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One validated row of 22 behavioural features per customer."""
     lines = DataFolder(spark, data_dir).invoice_lines()
     output = new_path(spark, "features")
-    stages.write_features(activity_among(clean_lines(lines)), output)
+    stages.write_features(totals_from_lines(lines), output)
     return read_known(spark, output, FEATURE_TYPES)
 
 

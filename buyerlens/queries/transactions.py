@@ -51,12 +51,14 @@ def transaction_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per column, before cleaning and among paid purchases."""
-    return _before_and_after(DataFolder(spark, data_dir).invoice_lines(), profiling.missing_values)
+    lines = DataFolder(spark, data_dir).invoice_lines()
+    return _before_and_after(profiling.missing_values, lines, cleaning.paid_purchases(lines))
 
 
 def transaction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, countries and period covered, before cleaning and among paid purchases."""
-    return _before_and_after(DataFolder(spark, data_dir).invoice_lines(), findings.coverage)
+    lines = DataFolder(spark, data_dir).invoice_lines()
+    return _before_and_after(findings.coverage, lines, cleaning.paid_purchases_by_customer(lines))
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +77,7 @@ def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_items(DataFolder(spark, data_dir).invoice_lines(), PRODUCT)
 
 
-def _before_and_after(lines: DataFrame, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    paid = cleaning.paid_purchases(lines).select(*lines.columns)
-    return stacked("dataset", {"source": report(lines), "paid": report(paid)})
+def _before_and_after(
+    report: Callable[[DataFrame], DataFrame], lines: DataFrame, paid: DataFrame
+) -> DataFrame:
+    return stacked("dataset", {"source": report(lines), "paid": report(paid.select(lines.columns))})

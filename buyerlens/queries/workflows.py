@@ -52,7 +52,7 @@ def register_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     datasets = {
         ("transactions", "1"): lines,
         ("transactions", "2"): lines.union(data.next_delivery()),
-        ("paid_purchases", "1"): cleaning.paid_purchases(lines),
+        ("paid_purchases", "1"): cleaning.paid_purchases_by_customer(lines),
         ("returns", "1"): cleaning.returns(lines),
         ("customer_features", "1"): profiles,
         ("clustering_input", "1"): clustering_matrix(profiles),

@@ -9,9 +9,9 @@ from buyerlens.errors import DataQualityError
 from buyerlens.operators.cleaning import clean_lines, paid_purchases, returns
 from buyerlens.operators.features import (
     activity_among,
-    customer_totals,
     features_from_lines,
     require_complete_features,
+    totals_from_lines,
 )
 from buyerlens.plans import stages
 from buyerlens.schema import FEATURE_TYPES
@@ -84,7 +84,6 @@ def test_validation_names_every_fault(spark):
         require_complete_features(faulty)
 
 
-def test_only_the_scan_that_feeds_sums_reads_whole_lines(spark, sample_dir):
-    lines = spark.read.parquet(f"{sample_dir}/invoice_lines.parquet")
-    plan = plan_of(customer_totals(activity_among(clean_lines(lines))))
-    assert (plan.count("FileScan"), plan.count("description:string")) == (2, 1)
+def test_ordinary_customers_take_one_shuffle_and_no_join(spark):
+    plan = plan_of(totals_from_lines(frame_of(spark, special_customers())))
+    assert (plan.count("Scan"), plan.count("Exchange"), plan.count("Join")) == (1, 1, 0)

@@ -115,7 +115,7 @@ def memberships(matrix: DataFrame, mixture: Mixture) -> DataFrame:
     odds = [F.exp(least - F.col(name)) for name in costs]
     return matrix.withColumns(costs).select(
         CUSTOMER,
-        position_of_least(list(costs)).alias("cluster_no"),
+        position_of_least(F.array(*costs)).alias("cluster_no"),
         *[(own / sum(odds)).alias(f"probability_{number}") for number, own in enumerate(odds)],
     )
 

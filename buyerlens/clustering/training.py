@@ -1,7 +1,7 @@
 """Training the segmentation model and describing its clusters."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.clustering.evaluation import SCORES, evaluate
@@ -22,6 +22,15 @@ from buyerlens.validation import (
     require_sound_customers,
 )
 
+_RECORDED_TYPES = {
+    "model_type": "string",
+    "random_state": "int",
+    "n_init": "int",
+    "training_customers": "bigint",
+    "inertia": "double",
+    **{f"{name}_score": "double" for name in SCORES},
+}
+
 
 def require_sound_matrix(matrix: DataFrame) -> None:
     """Fail unless the matrix has the model's columns, finite values and unique customers."""
@@ -48,6 +57,23 @@ def segments_of_matrix(matrix: DataFrame, model: SegmentModel) -> DataFrame:
     return named.select(*SEGMENT_COLUMNS)
 
 
+def model_summary(spark: SparkSession, model: SegmentModel) -> DataFrame:
+    """One row per segment of a trained model, with the model's settings and scores on each."""
+    recorded = [model.training[name] for name in _RECORDED_TYPES]
+    sizes = model.training["cluster_sizes"]
+    rows = [
+        (number, name, sizes[str(number)], centroid, *recorded)
+        for number, (name, centroid) in enumerate(zip(model.segment_names, model.centroids))
+    ]
+    types = {
+        "cluster_no": "int",
+        "segment_name": "string",
+        "customer_count": "bigint",
+        "centroid": "array<double>",
+    }
+    return small_table(spark, rows, types | _RECORDED_TYPES)
+
+
 def name_from_profiles(
     features: DataFrame, settings: TrainingSettings = STANDARD_TRAINING
 ) -> DataFrame:

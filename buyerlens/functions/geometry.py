@@ -9,11 +9,21 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Code for more terms than this would make a method too long for the JVM to compile.
+_MAX_WRITTEN_TERMS = 80
 
-def squared_distance(columns: Sequence[str], centre: Iterable[float]) -> Column:
-    """Squared Euclidean distance from the row's point to a fixed centre."""
-    pairs = zip(columns, centre, strict=True)
-    return F.expr(" + ".join(f"pow({_quoted(name)} - {_double(at)}, 2)" for name, at in pairs))
+
+def squared_distances(columns: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+    """The array of squared Euclidean distances from the row's point to each of the centres."""
+    if len(centres) * len(columns) > _MAX_WRITTEN_TERMS:
+        table = _array(_array(map(_double, centre)) for centre in centres)
+        return F.transform(F.expr(table), lambda centre: squared_distance_to(columns, centre))
+
+    def written_out(centre: Sequence[float]) -> str:
+        pairs = zip(columns, centre, strict=True)
+        return " + ".join(f"pow({_quoted(name)} - {_double(at)}, 2)" for name, at in pairs)
+
+    return F.expr(_array(map(written_out, centres)))
 
 
 def squared_distance_to(columns: Sequence[str], centre: Column) -> Column:
@@ -29,10 +39,14 @@ def affine(columns: Sequence[str], weights: Iterable[float], offset: float) -> C
     return F.expr(" + ".join([*terms, _double(offset)]))
 
 
-def position_of_least(columns: Sequence[str]) -> Column:
-    """The position, from 0, of the smallest of the columns; the first on ties."""
-    values = F.array(*columns)
-    return (F.array_position(values, F.array_min(values)) - 1).cast("int")
+def position_of_least(values: Column) -> Column:
+    """The position, from 0, of an array's smallest number; the first on ties, null if all NaN."""
+    least = F.array_min(values)
+    return F.when(~F.isnan(least), F.array_position(values, least) - 1).cast("int")
+
+
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
 
 
 def _quoted(name: str) -> str:

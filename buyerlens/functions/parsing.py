@@ -55,10 +55,10 @@ def _if_whole(number: Column) -> Column:
     """A number is whole if rounding keeps its significant digits, which a double cannot tell."""
     digits = F.btrim(F.regexp_replace(number, _EXPONENT_AND_PUNCTUATION, ""), F.lit("0"))
     rounded = number.try_cast("decimal(19, 0)")
-    # Ruling out fractions first spares the decimal arithmetic exponents such as -999999999.
-    reaches_one = F.abs(number.try_cast("double")) >= 1
+    # The decimal cast would hang or crash on exponents such as 2147483647, so it comes second.
+    in_range = F.abs(number.try_cast("double")).between(1.0, 1e19)
     keeps_digits = F.btrim(rounded.cast("string"), F.lit("-0")) == digits
-    return F.when(digits == "", 0).when(reaches_one & keeps_digits, rounded.try_cast("bigint"))
+    return F.when(digits == "", 0).when(in_range & keeps_digits, rounded.try_cast("bigint"))
 
 
 def _from_serial(days: Column) -> Column:

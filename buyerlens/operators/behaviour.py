@@ -18,7 +18,7 @@ from buyerlens.sources.scratch import materialize
 # Someone who returned exactly what they bought must not pass 100% through rounding.
 _RATE_TOLERANCE = 1e-9
 _SECONDS_PER_HOUR = 3_600
-_SHARES_PER_INSTANT = 256
+_SHARES_PER_INSTANT = 1_024
 
 
 def purchase_gaps(lines: DataFrame) -> DataFrame:

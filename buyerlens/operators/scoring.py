@@ -1,16 +1,19 @@
 """Assigning customers to the segments of a stored model: a projection, with no shuffle."""
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.functions.geometry import position_of_least, squared_distance
+from buyerlens.functions.geometry import position_of_least, squared_distances
 from buyerlens.model import SegmentModel
 from buyerlens.operators.preprocessing import candidates_of, scaled, transformed
 from buyerlens.schema import CUSTOMER, SEGMENT_COLUMNS
 from buyerlens.validation import non_finite_faults, require_sound_customers
 
+_SQUARED = "_squared_distances"
+
 
 def require_scorable(features: DataFrame, model: SegmentModel) -> None:
     """Fail unless each customer occurs once, with candidates that stay finite all the way."""
@@ -35,12 +38,11 @@ def with_segment(features: DataFrame, model: SegmentModel) -> DataFrame:
 
 
 def with_nearest(
-    points: DataFrame, columns: Sequence[str], centroids: Iterable[Iterable[float]]
+    points: DataFrame, columns: Sequence[str], centroids: Sequence[Sequence[float]]
 ) -> DataFrame:
     """Scaled points, plus the ``cluster_no`` of their nearest centroid; the lowest on ties."""
-    distances = _squared_distances(columns, centroids)
-    nearest = position_of_least(list(distances))
-    return points.withColumns(distances).withColumn("cluster_no", nearest).drop(*distances)
+    measured = _with_squared_distances(points, columns, centroids)
+    return measured.withColumn("cluster_no", position_of_least(F.col(_SQUARED))).drop(_SQUARED)
 
 
 def segment_name(names: Sequence[str], cluster: str = "cluster_no") -> Column:
@@ -51,17 +53,11 @@ def segment_name(names: Sequence[str], cluster: str = "cluster_no") -> Column:
 def two_nearest_centroids(features: DataFrame, model: SegmentModel) -> DataFrame:
     """Each customer's nearest and second-nearest centroid, with the Euclidean distances."""
     coordinates = _coordinates(model)
-    distances = _squared_distances(list(coordinates), model.centroids)
-    options = [
-        F.struct(F.col(name).alias("squared"), F.lit(number).alias("cluster_no"))
-        for number, name in enumerate(distances)
-    ]
-    ranked = (
-        candidates_of(features, model.scaler.spec)
-        .withColumns(coordinates)
-        .withColumns(distances)
-        .withColumn("ranking", F.sort_array(F.array(*options)))
-    )
+    points = candidates_of(features, model.scaler.spec).withColumns(coordinates)
+    numbers = F.lit(list(range(len(model.centroids))))
+    options = F.arrays_zip(F.col(_SQUARED).alias("squared"), numbers.alias("cluster_no"))
+    measured = _with_squared_distances(points, list(coordinates), model.centroids)
+    ranked = measured.withColumn("ranking", F.sort_array(options))
     first, second = F.get("ranking", 0), F.get("ranking", 1)
     return ranked.select(
         CUSTOMER,
@@ -92,10 +88,10 @@ def _coordinates(model: SegmentModel) -> dict[str, Column]:
     return {f"_scaled_{name}": value for name, value in scaled(model.scaler).items()}
 
 
-def _squared_distances(
-    columns: Sequence[str], centroids: Iterable[Iterable[float]]
-) -> dict[str, Column]:
-    return {
-        f"_distance_{number}": squared_distance(columns, centroid)
-        for number, centroid in enumerate(centroids)
-    }
+def _with_squared_distances(
+    points: DataFrame, columns: Sequence[str], centroids: Sequence[Sequence[float]]
+) -> DataFrame:
+    # With NaN for null, the generated code need not check every term for null.
+    filled = {f"_filled_{name}": F.coalesce(name, F.lit(math.nan)) for name in columns}
+    distances = squared_distances(list(filled), centroids)
+    return points.withColumns(filled).withColumn(_SQUARED, distances).drop(*filled)

@@ -10,7 +10,7 @@ from buyerlens.errors import StorageError
 from buyerlens.functions.numeric import flag, or_zero
 from buyerlens.operators import findings, profiling, segments
 from buyerlens.plans.runs import reported
-from buyerlens.schema import CUSTOMER, FEATURE_TYPES, LINE_TYPES, MODEL_FEATURES, SEGMENT_TYPES
+from buyerlens.schema import CUSTOMER, FEATURE_TYPES, LINE_TYPES, SEGMENT_TYPES
 from buyerlens.session import run_together
 from buyerlens.sources.catalog import Catalog
 from buyerlens.sources.scratch import materialize_measured
@@ -71,12 +71,7 @@ def profile_segments(
         assignments.join(customers, CUSTOMER), "members", customers=F.count("*")
     )
     reported("matching segments with features", counts)
-    return segments.cluster_profiles(
-        members,
-        segments.SEGMENT,
-        measures=MODEL_FEATURES + segments.CONTEXT_MEASURES,
-        flags=segments.BEHAVIOUR_FLAGS,
-    )
+    return segments.business_profiles(members)
 
 
 def _measure(catalog: Catalog, name: str, version: str) -> tuple:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerlens.operators import behaviour
-from buyerlens.operators.features import totals_from_lines
+from buyerlens.operators import behaviour, diagnostics
+from buyerlens.operators.features import features_from_lines, totals_from_lines
 from buyerlens.plans import stages
 from buyerlens.schema import FEATURE_TYPES
 from buyerlens.sources.scratch import new_path
@@ -18,6 +18,12 @@ def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_known(spark, output, FEATURE_TYPES)
 
 
+def transaction_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the typical and the extreme customer in the transactions look like, per measure."""
+    lines = DataFolder(spark, data_dir).invoice_lines()
+    return diagnostics.summary_statistics(features_from_lines(lines))
+
+
 def invoice_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders, with the days since their previous order."""
     return behaviour.purchase_gaps(DataFolder(spark, data_dir).invoice_lines())

@@ -1,11 +1,14 @@
 """The results of :mod:`buyerlens.queries.customers`, stated in DuckDB SQL."""
 
-from buyerlens.queries.shared_sql import ORDER_GAPS, clean_sets, features_of
+from buyerlens.queries.shared_sql import ORDER_GAPS, clean_sets, features_of, statistics_of
 
 _WITH = f"WITH {clean_sets()}"
 
 BUILD_CUSTOMER_FEATURES = features_of()
 
+TRANSACTION_FEATURE_STATISTICS = f"""
+WITH built AS MATERIALIZED ({features_of()}) {statistics_of("built")}"""
+
 INVOICE_PURCHASE_GAPS = f"{_WITH} {ORDER_GAPS}"
 
 CUSTOMER_POSTAGE_ACTIVITY = f"""{_WITH}

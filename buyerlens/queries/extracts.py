@@ -7,14 +7,14 @@ from buyerlens.plans import stages
 from buyerlens.sources.extracts import land
 from buyerlens.sources.scratch import new_paths
 from buyerlens.sources.splitting import CSV, WORKBOOK
-from buyerlens.sources.tables import DataFolder
+from buyerlens.sources.tables import DataFolder, read_known
 
 
 def ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed lines of all files that are readable, complete and free of bad cells."""
     output, rejected = new_paths(spark, "lines", "rejected")
     stages.ingest(spark, DataFolder(spark, data_dir).extract_files(), output, rejected)
-    return spark.read.parquet(output)
+    return read_known(spark, output, ingestion.VALIDATED_TYPES)
 
 
 def read_csv_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +33,13 @@ def extract_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.file_verdicts(typed).drop("file_name", "reason")
 
 
+def rejected_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files to send back, each by name and with the reason in words."""
+    typed = ingestion.type_cells(land(DataFolder(spark, data_dir).extract_files()))
+    rejected = ingestion.file_verdicts(typed).where(ingestion.is_rejected())
+    return rejected.select("file_id", "file_name", "status", "reason")
+
+
 def extract_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell that fails strict typing, so that senders can repair their files."""
     return ingestion.bad_cells(land(DataFolder(spark, data_dir).extract_files()))

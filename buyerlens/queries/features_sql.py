@@ -1,7 +1,7 @@
 """The results of :mod:`buyerlens.queries.features`, stated in DuckDB SQL."""
 
 from buyerlens.operators.diagnostics import SPARSE_FEATURES, VOLUME_FEATURES
-from buyerlens.queries.shared_sql import STANDARDISED, values_of
+from buyerlens.queries.shared_sql import STANDARDISED, statistics_of, values_of
 from buyerlens.schema import (
     CANDIDATE_FEATURES,
     FEATURE_COLUMNS,
@@ -62,12 +62,7 @@ WITH counts AS (
 SELECT *, 100.0 * customer_count / (SELECT customers FROM counts) AS customer_percent
 FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME finding VALUE customer_count)"""
 
-FEATURE_SUMMARY_STATISTICS = f"""
-SELECT feature, count(x) AS value_count, count(*) - count(x) AS missing_count,
-    100.0 * missing_count / count(*) AS missing_percent, avg(x) AS mean_value,
-    stddev_samp(x) AS std_value, min(x) AS min_value, quantile_cont(x, 0.25) AS q1,
-    median(x) AS median_value, quantile_cont(x, 0.75) AS q3, max(x) AS max_value
-FROM {_MEASURES} GROUP BY feature"""
+FEATURE_SUMMARY_STATISTICS = statistics_of("customer_profiles")
 
 FEATURE_SPARSITY = f"""
 SELECT feature, count(*) FILTER (x = 0) AS zero_count,

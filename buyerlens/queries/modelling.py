@@ -8,17 +8,22 @@ from buyerlens.operators.preprocessing import apply_scaler, clustering_matrix
 from buyerlens.plans import selection, stages
 from buyerlens.plans.runs import Run
 from buyerlens.queries.scoring import MODEL_IN_USE
-from buyerlens.sources.packages import registered_model
+from buyerlens.schema import SEGMENT_TYPES
+from buyerlens.sources.packages import load_model, registered_model
 from buyerlens.sources.scratch import new_path, new_paths
-from buyerlens.sources.tables import DataFolder
+from buyerlens.sources.tables import DataFolder, read_known
 
 
 def train_segmentation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's named segment under a newly trained and saved six-cluster model."""
-    matrix, artefacts, model, output = new_paths(spark, "matrix", "scaler", "model", "segments")
-    stages.preprocess(spark, DataFolder(spark, data_dir).customer_profiles(), matrix, artefacts)
-    stages.train(spark, matrix, artefacts, model, output)
-    return spark.read.parquet(output)
+    _, segments = _train(spark, data_dir)
+    return read_known(spark, segments, SEGMENT_TYPES)
+
+
+def trained_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the package of a newly trained model records: settings, scores and each segment."""
+    package, _ = _train(spark, data_dir)
+    return training.model_summary(spark, load_model(spark, package))
 
 
 def name_segments_from_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +100,14 @@ def kmeans_stability_study(spark: SparkSession, data_dir: str) -> DataFrame:
         return studies.kmeans_stability(points)
 
 
+def _train(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Preprocess and train; return the paths of the package and of the segments."""
+    matrix, artefacts, package, segments = new_paths(spark, "matrix", "scaler", "model", "segments")
+    stages.preprocess(spark, DataFolder(spark, data_dir).customer_profiles(), matrix, artefacts)
+    stages.train(spark, matrix, artefacts, package, segments)
+    return package, segments
+
+
 def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering_matrix(DataFolder(spark, data_dir).customer_profiles())
 

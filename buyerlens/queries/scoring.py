@@ -33,6 +33,15 @@ def score_transactions(
     return scoring.with_segment(features_from_lines(data.invoice_lines()), model)
 
 
+def scored_segment_profiles(
+    spark: SparkSession, data_dir: str, version: str = MODEL_IN_USE
+) -> DataFrame:
+    """Today's size and behaviour of the stored model's segments, to see if their names hold."""
+    data = DataFolder(spark, data_dir)
+    model = registered_model(data.model_packages(), version)
+    return segments.business_profiles(scoring.with_segment(data.customer_profiles(), model))
+
+
 def model_package_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each registered package agrees with itself."""
     return validate_packages(DataFolder(spark, data_dir).model_packages())

@@ -5,6 +5,7 @@ from buyerlens.queries.shared_sql import (
     VALID_REQUESTS,
     clean_sets,
     features_of,
+    profiles_of,
     ranked_centroids,
     scaled_by_model,
     scored,
@@ -17,6 +18,8 @@ SCORE_TRANSACTIONS = f"""
 WITH built AS MATERIALIZED ({features_of()})
 SELECT * FROM built JOIN {scored("built")} USING (customer_id)"""
 
+SCORED_SEGMENT_PROFILES = profiles_of(scored("customer_profiles"))
+
 MODEL_PACKAGE_VALIDATION = """
 WITH parsed AS (
     SELECT *, try_cast(preprocessing_metadata AS JSON) AS preprocessing,

@@ -1,15 +1,8 @@
 """The results of :mod:`buyerlens.queries.segments`, stated in DuckDB SQL."""
 
-from buyerlens.operators.segments import BEHAVIOUR_FLAGS, CONTEXT_MEASURES
-from buyerlens.queries.shared_sql import LATEST_RUN
-from buyerlens.schema import MODEL_FEATURES
+from buyerlens.queries.shared_sql import LATEST_RUN, profiles_of
 
-SEGMENT_PROFILE_REPORT = f"""
-SELECT cluster_no, segment_name, count(*) AS customer_count,
-    100.0 * count(*) / sum(count(*)) OVER () AS customer_percent,
-    {", ".join(f"median({name}) AS median_{name}" for name in MODEL_FEATURES + CONTEXT_MEASURES)},
-    {", ".join(f"100 * avg({name}) AS {name}_rate" for name in BEHAVIOUR_FLAGS)}
-FROM {LATEST_RUN} JOIN customer_profiles USING (customer_id) GROUP BY cluster_no, segment_name"""
+SEGMENT_PROFILE_REPORT = profiles_of(LATEST_RUN)
 
 SEGMENT_SIZES = """
 SELECT run_date, cluster_no, segment_name, count(*) AS customer_count,

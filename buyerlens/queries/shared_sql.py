@@ -1,6 +1,13 @@
 """DuckDB definitions that several queries' SQL builds on."""
 
-from buyerlens.schema import CANDIDATE_FEATURES, LINE_COLUMNS, LOGGED_FEATURES, MODEL_FEATURES
+from buyerlens.operators.segments import BEHAVIOUR_FLAGS, CONTEXT_MEASURES
+from buyerlens.schema import (
+    CANDIDATE_FEATURES,
+    LINE_COLUMNS,
+    LOGGED_FEATURES,
+    MEASURES,
+    MODEL_FEATURES,
+)
 
 LINE = ", ".join(LINE_COLUMNS)
 CANCELLED = "coalesce(invoice_no LIKE 'C%', false)"
@@ -96,6 +103,26 @@ def values_of(table: str, names: tuple[str, ...], key: str = "customer_id") -> s
     return f"({' UNION ALL '.join(selects)})"
 
 
+def statistics_of(features: str) -> str:
+    """Count, mean, deviation, extremes and quartiles of each measure of a feature table."""
+    return f"""
+    SELECT feature, count(x) AS value_count, count(*) - count(x) AS missing_count,
+        100.0 * missing_count / count(*) AS missing_percent, avg(x) AS mean_value,
+        stddev_samp(x) AS std_value, min(x) AS min_value, quantile_cont(x, 0.25) AS q1,
+        median(x) AS median_value, quantile_cont(x, 0.75) AS q3, max(x) AS max_value
+    FROM {values_of(features, MEASURES)} GROUP BY feature"""
+
+
+def profiles_of(segments: str) -> str:
+    """Size, share, medians and rates of the segments of the stored customer profiles."""
+    medians = [f"median({name}) AS median_{name}" for name in MODEL_FEATURES + CONTEXT_MEASURES]
+    rates = [f"100 * avg({name}) AS {name}_rate" for name in BEHAVIOUR_FLAGS]
+    return f"""
+    SELECT cluster_no, segment_name, count(*) AS customer_count,
+        100.0 * count(*) / sum(count(*)) OVER () AS customer_percent, {", ".join(medians + rates)}
+    FROM {segments} JOIN customer_profiles USING (customer_id) GROUP BY cluster_no, segment_name"""
+
+
 def scaled_by_model(table: str, version: str = "3", key: str = "customer_id") -> str:
     """One row per key and model feature, with its ``axis`` and ``z`` by the stored scaler."""
     return f"""(

@@ -1,5 +1,7 @@
 """The cleaning rules on hand-made lines, and the cleaning job."""
 
+import unicodedata
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -44,6 +46,14 @@ def test_purchases_normalise_their_code_but_returns_do_not(spark):
     assert {code: tuple(categories) for code, *categories in found.collect()} == expected
 
 
+def test_every_unicode_space_around_a_code_is_ignored(spark):
+    separators = [c for c in map(chr, range(0x10000)) if unicodedata.category(c).startswith("Z")]
+    codes = [f"{space}dot{space * 2}" for space in [*separators, *"\t\n\v\f\r\x85"]]
+    lines = frame_of(spark, [line(stock_code=code) for code in [*codes, "\u200bDOT"]])
+    categories = [row[0] for row in lines.select(rules.transaction_category()).collect()]
+    assert categories == ["Postage"] * len(codes) + ["Merchandise"]
+
+
 def test_other_charge_codes_may_start_with_a_digit(spark):
     category = rules.transaction_category({"9SHIP": "Freight"})
     assert frame_of(spark, [line(stock_code="9ship ")]).select(category).first()[0] == "Freight"

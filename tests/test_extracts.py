@@ -14,7 +14,7 @@ from buyerlens.schema import EXTRACT_HEADERS, FILE_TYPES
 from buyerlens.sources import extracts
 from tests.awkward_data import accepted_extracts, awkward_files
 from tests.brute_force import read_table
-from tests.extract_files import csv_bytes, records_of, workbook_of_xml, write_files
+from tests.extract_files import csv_bytes, records_of, workbook_bytes, workbook_of_xml, write_files
 from tests.support import assert_same_rows, frame_of, keyed, line, rows_of
 
 
@@ -56,6 +56,15 @@ def test_verdicts(spark, awkward_dir):
     }
 
 
+def test_rejected_files_come_with_a_reason(spark, awkward_dir):
+    rejected = keyed(queries.rejected_extract_files(spark, awkward_dir), "file_name")
+    sound = accepted_extracts()
+    assert set(rejected) == {f["file_name"] for f in awkward_files() if f["file_id"] not in sound}
+    assert all(row["reason"] for row in rejected.values())
+    assert rejected["long record.csv"]["reason"] == "Error: line 3 has more cells than the header"
+    assert rejected["bad.xlsx"]["reason"] == "2 cell(s) hold no valid number or time"
+
+
 def test_bad_cells_are_listed_as_written(spark, awkward_dir):
     found = rows_of(queries.extract_bad_cells(spark, awkward_dir))
     assert sorted(tuple(row.values()) for row in found) == [
@@ -122,6 +131,20 @@ def test_a_large_file_is_numbered_throughout_and_rejected_whole(spark):
     assert landed_records(spark, "a.csv", content + b"\xff") == []
 
 
+@pytest.mark.parametrize("shared", [True, False])
+def test_a_long_sheet_loses_no_row_between_reads(spark, shared):
+    lines = [line(quantity=number, description=f"Émor {number}") for number in range(1, 4_001)]
+    rows = landed_records(spark, "a.xlsx", workbook_bytes(records_of(lines), shared))
+    found = [(row["row_no"], row["description"]) for row in rows]
+    assert found == [(values["quantity"], values["description"]) for values in lines]
+
+
+def test_a_sheet_that_breaks_off_is_rejected_whole(spark):
+    rows = "<row><c><v>1</v></c></row>" * 3_000
+    assert len(landed_records(spark, "a.xlsx", workbook_of_xml(rows))) == 2_999
+    assert landed_records(spark, "a.xlsx", workbook_of_xml(rows + "<row>")) == []
+
+
 def test_workbook_runs_gaps_and_cells_without_addresses(spark):
     def inline(text: str, address: str = "") -> str:
         return f'<c {address} t="inlineStr"><is><t>{text}</t></is></c>'

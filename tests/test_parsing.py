@@ -1,6 +1,8 @@
 """Strict typing of extract cells."""
 
+import random
 from datetime import datetime
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
@@ -39,10 +41,27 @@ def test_whole_numbers_are_exact_to_the_last_digit(spark):
         "9007199254740993": 2**53 + 1,
     }
     too_large_or_fractional = ["9223372036854775808", "1e19", "12.5", "1e-400", f"1.{'0' * 50}1"]
+    too_large_or_fractional += ["1e999999999", "1e-999999999", "1e2147483647", "0.95e1"]
     expected |= dict.fromkeys(NOT_NUMBERS + too_large_or_fractional)
     assert parsed(spark, parse_whole_number, expected) == expected
 
 
+def test_whole_numbers_agree_with_exact_arithmetic(spark):
+    pick = random.Random(0)
+
+    def digits() -> str:
+        return "".join(pick.choices("0000159", k=pick.choice([1, 1, 2, 4, 19, 45])))
+
+    def expected(text: str) -> int | None:
+        number = Fraction(text)
+        return int(number) if number.denominator == 1 and -(2**63) <= number < 2**63 else None
+
+    texts = [
+        f"{pick.choice('+- ')}{digits()}.{digits()}e{pick.randint(-25, 25)}" for _ in range(3_000)
+    ]
+    assert parsed(spark, parse_whole_number, texts) == {text: expected(text) for text in texts}
+
+
 def test_times_as_text(spark):
     expected = {
         " 2024-02-29 23:59:59 ": datetime(2024, 2, 29, 23, 59, 59),

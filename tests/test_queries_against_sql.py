@@ -56,6 +56,7 @@ STATED = {
     cleaning.non_standard_returns: cleaning_sql.NON_STANDARD_RETURNS,
     cleaning.return_category_summary: cleaning_sql.RETURN_CATEGORY_SUMMARY,
     customers.build_customer_features: customers_sql.BUILD_CUSTOMER_FEATURES,
+    customers.transaction_feature_statistics: customers_sql.TRANSACTION_FEATURE_STATISTICS,
     customers.invoice_purchase_gaps: customers_sql.INVOICE_PURCHASE_GAPS,
     customers.customer_postage_activity: customers_sql.CUSTOMER_POSTAGE_ACTIVITY,
     customers.high_return_customers: customers_sql.HIGH_RETURN_CUSTOMERS,
@@ -74,6 +75,7 @@ STATED = {
     features.redundant_feature_pairs: features_sql.REDUNDANT_FEATURE_PAIRS,
     scoring.score_customers: scoring_sql.SCORE_CUSTOMERS,
     scoring.score_transactions: scoring_sql.SCORE_TRANSACTIONS,
+    scoring.scored_segment_profiles: scoring_sql.SCORED_SEGMENT_PROFILES,
     scoring.model_package_validation: scoring_sql.MODEL_PACKAGE_VALIDATION,
     scoring.scoring_request_validation: scoring_sql.SCORING_REQUEST_VALIDATION,
     scoring.scaled_feature_drift: scoring_sql.SCALED_FEATURE_DRIFT,
@@ -112,6 +114,7 @@ def test_result_equals_sql(spark, data_dir, query):
         cleaning.zero_only_invoices,
         cleaning.non_standard_code_summary,
         customers.customers_without_features,
+        deliveries.merge_next_delivery,
         deliveries.refresh_customer_features,
         segments.segment_profile_report,
     ],

@@ -9,13 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from buyerlens.errors import DataQualityError, ModelPackageError, SchemaError
+from buyerlens.model import SegmentModel
 from buyerlens.operators.preprocessing import fit_scaler
 from buyerlens.operators.requests import request_faults
+from buyerlens.operators.scoring import assign_segments
 from buyerlens.plans import stages
 from buyerlens.queries import scoring, scoring_sql
 from buyerlens.schema import FEATURE_TYPES, PACKAGE_TYPES, REQUEST_TYPES
 from buyerlens.sources import packages
-from tests.awkward_data import awkward_packages, awkward_profiles
+from tests import brute_force
+from tests.awkward_data import awkward_packages, awkward_profiles, package
 from tests.support import assert_same_rows, frame_of, keyed, rows_of, run_sql
 
 FAULTS = [
@@ -106,6 +109,30 @@ def test_unusable_packages_are_refused(registry, version, message):
         packages.registered_model(registry, version)
 
 
+@pytest.mark.parametrize(
+    "change",
+    [{"scaler_scale": [0.0] * 8}, {"scaler_mean": [None] * 8}, {"centroids": [[math.nan] * 8]}],
+)
+def test_packages_with_unusable_numbers_are_refused(spark, change):
+    registry = frame_of(spark, [package("1", **change)], PACKAGE_TYPES)
+    with pytest.raises(ModelPackageError, match="finite"):
+        packages.registered_model(registry, "1")
+
+
+@pytest.mark.parametrize("clusters", [1, 10, 40])
+def test_models_of_any_size_pick_the_nearest_centroid(profiles, clusters):
+    scaler, centroids = fit_scaler(profiles), np.random.default_rng(0).normal(size=(clusters, 8))
+    model = SegmentModel(scaler, centroids.tolist(), tuple(map(str, range(clusters))))
+    points = brute_force.standardised(profiles.toArrow().to_pandas())
+    found = [row["cluster_no"] for row in rows_of(assign_segments(profiles, model))]
+    assert found == brute_force.nearest(points, centroids).tolist()
+
+
+def test_a_row_with_a_missing_feature_gets_no_segment(spark, model):
+    holed = frame_of(spark, [awkward_profiles(1)[0] | {"recency": None}], FEATURE_TYPES)
+    assert tuple(assign_segments(holed, model).first()) == (0, None, None)
+
+
 def test_a_package_folder_is_checked_like_a_registered_one(spark, tmp_path, model):
     with pytest.raises(ModelPackageError, match="has no"):
         packages.load_model(spark, str(tmp_path))

@@ -28,6 +28,17 @@ def test_training_is_as_good_as_fifty_independent_starts(spark, data_dir):
     assert_well_trained(segments, brute_force.read_table(data_dir, "customer_profiles"))
 
 
+def test_the_summary_is_true_of_its_centroids(spark, awkward_dir):
+    rows = keyed(modelling.trained_model_summary(spark, awkward_dir), "cluster_no")
+    profiles = brute_force.read_table(awkward_dir, "customer_profiles")
+    points = brute_force.standardised(profiles).to_numpy()
+    labels = brute_force.nearest(points, [rows[number]["centroid"] for number in range(6)])
+    for number, row in rows.items():
+        assert row["segment_name"] == SEGMENT_NAMES[number]
+        assert row["customer_count"] == (labels == number).sum()
+        assert row["silhouette_score"] == pytest.approx(brute_force.silhouette(points, labels))
+
+
 def test_package_describes_the_written_segments(spark, tmp_path, prepared):
     package, output = str(tmp_path / "model"), str(tmp_path / "segments")
     stages.train(spark, *prepared, package, output, TrainingSettings(clusters=4, seed=1, starts=5))

@@ -13,9 +13,10 @@ from buyerlens.plans.deliveries import FeatureStore, LineStore, SegmentStore
 from buyerlens.plans.runs import Run
 from buyerlens.queries import all_queries
 from buyerlens.schema import LINE_TYPES, REQUEST_TYPES
+from buyerlens.sources import packages
 from buyerlens.sources.catalog import Catalog
 from buyerlens.sources.extracts import watch_files
-from buyerlens.sources.packages import load_model
+from buyerlens.sources.storage import Location
 from buyerlens.sources.tables import read_table, write_table
 from buyerlens.streaming.extracts import ExtractStream
 from buyerlens.streaming.feeds import watch_folder
@@ -41,6 +42,31 @@ def publish(
     return {"is_new": is_new, **datasets.describe(name, version)}
 
 
+def list_datasets(spark: SparkSession, catalog: str) -> dict:
+    """List every version of every dataset in the catalog."""
+    return {"datasets": [row.asDict() for row in Catalog(spark, catalog).listing().collect()]}
+
+
+def register_model(
+    spark: SparkSession,
+    model: str,
+    registry: str,
+    model_version: str,
+    model_name: str = workflows.DEFAULT_MODEL_NAME,
+) -> dict:
+    """Validate a model package and register it under a name and version."""
+    package = packages.load_model(spark, model)
+    return {"is_new": packages.register_model(spark, package, registry, model_name, model_version)}
+
+
+def list_models(
+    spark: SparkSession, registry: str, model_name: str = workflows.DEFAULT_MODEL_NAME
+) -> dict:
+    """List a model's registered versions, with the outcome of their consistency checks."""
+    versions = packages.read_registry(spark, (Location(spark, registry) / model_name).path)
+    return {"versions": [row.asDict() for row in packages.validate_packages(versions).collect()]}
+
+
 def understand(spark: SparkSession, catalog: str, name: str, version: str, output: str) -> dict:
     """Profile published, uncleaned transactions and report their data-quality findings."""
     findings = reports.understand_transactions(Catalog(spark, catalog), name, version, output)
@@ -72,7 +98,7 @@ def upsert_segments(
     spark: SparkSession, store: str, start_from: str, requests: str, model: str
 ) -> dict:
     """Score requests into the stored segment table."""
-    package, segments = load_model(spark, model), SegmentStore(spark, store)
+    package, segments = packages.load_model(spark, model), SegmentStore(spark, store)
     segments.start(start_from)
     return segments.upsert(requests, package)
 
@@ -104,7 +130,7 @@ def stream_score(
     spark: SparkSession, requests: str, model: str, store: str, interval: str | None = None
 ) -> dict:
     """Score requests as they arrive, keeping each customer's latest segment."""
-    job = ScoringStream(spark, store, load_model(spark, model))
+    job = ScoringStream(spark, store, packages.load_model(spark, model))
     return _run(job, watch_folder(spark, requests, REQUEST_TYPES), interval)
 
 
@@ -125,7 +151,10 @@ COMMANDS: dict[str, Callable[..., dict | Run]] = {
     "score": stages.score,
     "select-model": selection.run_model_selection,
     "check-parity": workflows.check_parity,
+    "register-model": register_model,
+    "list-models": list_models,
     "publish": publish,
+    "list-datasets": list_datasets,
     "understand": understand,
     "profile-segments": profile_segments,
     "merge-delivery": merge_delivery,

@@ -15,10 +15,9 @@ from buyerlens.functions.numeric import or_zero
 from buyerlens.operators import cleaning
 from buyerlens.operators.joins import join_null_safe, keep_matching
 from buyerlens.operators.quantiles import describe, exact_quantiles
-from buyerlens.operators.shapes import labelled_counts, top_ranked
+from buyerlens.operators.shapes import labelled_counts, one_row_each, top_ranked
 from buyerlens.schema import CUSTOMER, LINE_COLUMNS
 from buyerlens.sources.scratch import materialize
-from buyerlens.sources.tables import small_table
 
 PRODUCT = ("stock_code", "description")
 
@@ -110,13 +109,12 @@ def non_positive_price_summary(lines: DataFrame) -> DataFrame:
     quantities = non_positive_price_lines(lines).select(
         own_and_both.alias("price_group"), F.col("quantity").alias("value")
     )
-    summary = describe(materialize(quantities, "quantities"), ["price_group"], rows=F.count("*"))
-    names = [("zero",), ("negative",), ("non_positive",)]
-    groups = small_table(lines.sparkSession, names, {"price_group": "string"})
-    return groups.join(summary, "price_group", "left").select(
+    stored = materialize(quantities, "quantities")
+    summary = describe(stored, ["price_group"], row_count=F.count("*"))
+    return one_row_each(summary, "price_group", ["zero", "negative", "non_positive"]).select(
         "price_group",
-        or_zero("rows").alias("row_count"),
-        or_zero("value_count").alias("quantity_count"),
+        "row_count",
+        F.col("value_count").alias("quantity_count"),
         F.col("mean_value").alias("mean_quantity"),
         F.col("std_value").alias("std_quantity"),
         F.col("min_value").alias("min_quantity"),

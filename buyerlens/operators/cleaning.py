@@ -15,13 +15,13 @@ from buyerlens.functions.numeric import or_zero
 from buyerlens.operators.accounts import per_customer
 from buyerlens.operators.joins import Lookup
 from buyerlens.operators.shapes import labelled_aggregates, stacked
-from buyerlens.schema import CUSTOMER, LINE_COLUMNS, LINE_TYPES
-from buyerlens.validation import conform
+from buyerlens.schema import CUSTOMER, LINE_COLUMNS
+from buyerlens.validation import conform_lines
 
 
 def identified_lines(lines: DataFrame) -> DataFrame:
     """The eight business columns of the lines that name a customer."""
-    return conform(lines, LINE_TYPES, "transactions").where(rules.is_identified())
+    return conform_lines(lines).where(rules.is_identified())
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:

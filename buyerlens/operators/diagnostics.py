@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from buyerlens.functions.numeric import is_finite, percent, sample_skewness
 from buyerlens.operators.preprocessing import transformed
 from buyerlens.operators.quantiles import describe, exact_quantiles
-from buyerlens.operators.shapes import labelled_aggregates, long_form
+from buyerlens.operators.shapes import labelled_aggregates, long_form, one_row_each
 from buyerlens.schema import (
     CANDIDATE_FEATURES,
     CUSTOMER,
@@ -71,12 +71,13 @@ def table_audit(features: DataFrame) -> DataFrame:
 def summary_statistics(features: DataFrame) -> DataFrame:
     """Count, missing values, mean, deviation, extremes and exact quartiles of every measure."""
     missing = F.count("*") - F.count("value")
-    return describe(
+    statistics = describe(
         long_form(features, MEASURES),
         ["feature"],
         missing_count=missing,
         missing_percent=percent(missing, F.count("*")),
     )
+    return one_row_each(statistics, "feature", MEASURES)
 
 
 def sparsity(features: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def sparsity(features: DataFrame) -> DataFrame:
     value = F.col("value")
     zeros, positives = F.count_if(value == 0), F.count_if(value > 0)
     skewness = sample_skewness(F.when(value > 0, value))
-    return (
+    report = (
         long_form(features, CANDIDATE_FEATURES)
         .groupBy("feature")
         .agg(
@@ -95,6 +96,7 @@ def sparsity(features: DataFrame) -> DataFrame:
             F.when(F.col("feature").isin(*SPARSE_FEATURES), skewness).alias("positive_skewness"),
         )
     )
+    return one_row_each(report, "feature", CANDIDATE_FEATURES)
 
 
 def skewness_comparison(features: DataFrame) -> DataFrame:
@@ -108,7 +110,7 @@ def skewness_comparison(features: DataFrame) -> DataFrame:
         for name, value in transformed(CANDIDATE_FEATURES).items()
     ]
     before, after = sample_skewness(F.col("before")), sample_skewness(F.col("after"))
-    return (
+    report = (
         features.select(F.inline(F.array(*pairs)))
         .groupBy("feature")
         .agg(
@@ -119,6 +121,7 @@ def skewness_comparison(features: DataFrame) -> DataFrame:
             (F.abs(before) - F.abs(after)).alias("improvement"),
         )
     )
+    return one_row_each(report, "feature", CANDIDATE_FEATURES)
 
 
 def iqr_outliers(features: DataFrame) -> DataFrame:
@@ -130,7 +133,7 @@ def iqr_outliers(features: DataFrame) -> DataFrame:
         {"lower_bound": F.col("q1") - reach, "upper_bound": F.col("q3") + reach}
     )
     outliers = F.count_if(~F.col("value").between(F.col("lower_bound"), F.col("upper_bound")))
-    return (
+    report = (
         values.join(F.broadcast(fences), "feature")
         .groupBy(*fences.columns)
         .agg(
@@ -138,11 +141,13 @@ def iqr_outliers(features: DataFrame) -> DataFrame:
             percent(outliers, F.count("*")).alias("outlier_percent"),
         )
     )
+    return one_row_each(report, "feature", CANDIDATE_FEATURES)
 
 
 def upper_tails(features: DataFrame) -> DataFrame:
     """Per transformed volume feature: upper percentiles, and how far the maximum lies beyond."""
     fractions = {"p95": 0.95, "p99": 0.99, "p99_5": 0.995, "maximum": 1.0}
     values = long_form(features, transformed(VOLUME_FEATURES))
-    tails = exact_quantiles(values, ["feature"], fractions)
+    quantiles = exact_quantiles(values, ["feature"], fractions)
+    tails = one_row_each(quantiles, "feature", VOLUME_FEATURES)
     return tails.withColumn("max_to_p99", F.try_divide("maximum", "p99"))

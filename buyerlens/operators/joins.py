@@ -101,8 +101,10 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     def with_pieces(frame: DataFrame) -> DataFrame:
         return join_null_safe(frame, F.broadcast(hot), keys, "left").fillna({"_pieces": 1})
 
-    # The salt follows the row's content, so a task that is run again sends it to the same place.
-    salted = with_pieces(facts).withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), "_pieces"))
+    # The salt follows the row's content and input partition. So even equal rows are spread, and a
+    # task that is run again sends each row to the same place.
+    salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), "_pieces")
+    salted = with_pieces(facts).withColumn("_salt", salt)
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     copies = with_pieces(lookup).withColumn("_salt", every_salt)
     joined = join_null_safe(salted.drop("_pieces"), copies.drop("_pieces"), [*keys, "_salt"], how)

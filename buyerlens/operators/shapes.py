@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions.numeric import percent
+from buyerlens.sources.tables import small_table
 
 
 def long_form(
@@ -48,6 +49,13 @@ def labelled_counts(
     return labelled_aggregates(frame, label, rows)
 
 
+def one_row_each(report: DataFrame, label: str, names: Sequence[str]) -> DataFrame:
+    """The report with a row for every name. In an added row counts are 0 and the rest is null."""
+    expected = small_table(report.sparkSession, zip(names), {label: "string"})
+    counts = [column for column in report.columns if column.endswith("_count")]
+    return expected.join(report, label, "left").fillna(0, counts)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The frames one after another. A column that a frame lacks is null in its rows."""
     return reduce(lambda done, part: done.unionByName(part, allowMissingColumns=True), parts)

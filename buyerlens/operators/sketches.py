@@ -3,10 +3,9 @@
 Each task reduces its rows to a summary of bounded size, and only the summaries are shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +20,9 @@ _THETA_BITS = 14
 # A quantile's rank is off by at most one in this many rows.
 _QUANTILE_ACCURACY = 4_000
 _MEDIAN_ACCURACY = 1_000
+# The frequent-items sketch gets this many counters for each item that can be frequent.
+_COUNTERS_PER_ITEM = 20
+_MERGE_GROUPS = 512
 
 
 def monthly_coverage(lines: DataFrame) -> DataFrame:
@@ -69,33 +71,31 @@ def segment_medians(history: DataFrame, features: DataFrame) -> DataFrame:
 def frequent_items(frame: DataFrame, keys: Sequence[str], share: float = 0.002) -> DataFrame:
     """Every combination of non-null ``keys`` that holds at least ``share`` of such rows.
 
-    Tasks keep Misra-Gries summaries, which can be added up (Agarwal et al., 2012). Whatever the row
-    order, ``estimated_rows`` falls short by at most a quarter of ``share``, and nothing rarer than
-    three quarters of ``share`` is reported.
+    It uses Spark's frequent-items sketch. Whatever the row order, ``estimated_rows`` is off by less
+    than a quarter of ``share``, and nothing rarer than half of ``share`` is reported.
     """
-    keys = list(keys)
-    counters = int(4 / share)
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = []
-        for batch in batches:
-            summed = pa.Table.from_batches([*kept, batch]).group_by(keys, use_threads=False)
-            counts = summed.aggregate([("rows", "sum")]).rename_columns({"rows_sum": "rows"})
-            if counts.num_rows > counters:
-                toll = counts["rows"].sort("descending")[counters]
-                counts = counts.filter(pc.greater(counts["rows"], toll))
-                remaining = pc.subtract(counts["rows"], toll)
-                counts = counts.drop("rows").append_column("rows", remaining)
-            kept = counts.cast(batch.schema).to_batches()
-        yield from kept
-
-    items = frame.select(*keys, F.lit(1).cast("bigint").alias("rows")).dropna()
-    least = items.agg(F.count("*")).scalar() * share * 0.75
+    tracked, listed = math.ceil(_COUNTERS_PER_ITEM / share), math.ceil(2 / share)
+    items = frame.select(*keys).dropna()
+    # Sketches are merged in two steps, so that no task receives one from every other task.
+    merged = (
+        items.select(F.to_json(F.struct(*keys)).alias("item"))
+        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("group")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"),
+            F.count("*").alias("rows"),
+        )
+        .groupBy(F.lit(True))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+            F.sum("rows").alias("rows"),
+        )
+    )
     return (
-        items.mapInArrow(summarise, items.schema)
-        .groupBy(*keys)
-        .agg(F.sum("rows").alias("estimated_rows"))
-        .where(F.col("estimated_rows") >= least)
+        merged.select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})")))
+        .where(F.col("count") >= F.col("rows") * share * 0.75)
+        .withColumn("key", F.from_json("item", items.schema))
+        .select("key.*", F.col("count").alias("estimated_rows"))
     )
 
 

@@ -19,7 +19,7 @@ from buyerlens.sources.parts import NumberedParts
 from buyerlens.sources.scratch import materialize
 from buyerlens.sources.storage import Location
 from buyerlens.sources.tables import Source, read_table
-from buyerlens.validation import conform, require_named_segments
+from buyerlens.validation import conform, conform_lines, require_named_segments
 
 _OUTCOMES = ("inserted", "changed", "confirmed", "kept")
 
@@ -39,7 +39,7 @@ class LineStore:
 
     def merge(self, delivery: Source) -> dict:
         """Insert the delivery's identified lines that are not stored yet, and count its rows."""
-        delivery = conform(read_table(self._spark, delivery), LINE_TYPES, "delivery")
+        delivery = conform_lines(read_table(self._spark, delivery), "delivery")
         number = self.parts.last_number() + 1
         self.parts.add(number, cleaning.unseen_lines(delivery, self.parts.read()))
 

@@ -10,13 +10,13 @@ from buyerlens.errors import StorageError
 from buyerlens.functions.numeric import flag, or_zero
 from buyerlens.operators import findings, profiling, segments
 from buyerlens.plans.runs import reported
-from buyerlens.schema import CUSTOMER, FEATURE_TYPES, LINE_TYPES, SEGMENT_TYPES
+from buyerlens.schema import CUSTOMER, FEATURE_TYPES, SEGMENT_TYPES
 from buyerlens.session import run_together
 from buyerlens.sources.catalog import Catalog
 from buyerlens.sources.scratch import materialize_measured
 from buyerlens.sources.storage import Location
 from buyerlens.sources.tables import Source, read_table, small_table, write_table
-from buyerlens.validation import conform, require_named_segments
+from buyerlens.validation import conform, conform_lines, require_named_segments
 
 LINE_MEASURES = ("quantity", "unit_price")
 
@@ -37,7 +37,7 @@ def understand_transactions(catalog: Catalog, name: str, version: str, output: s
     ``coverage`` and ``profile``.
     """
     spark, folder = catalog.spark, Location(catalog.spark, output)
-    lines = conform(catalog.load(name, version), LINE_TYPES, name)
+    lines = conform_lines(catalog.load(name, version), name)
     sections = {
         "findings": findings.quality_findings,
         "columns": profiling.overview,

@@ -17,7 +17,6 @@ from buyerlens.schema import CUSTOMER
 from buyerlens.session import run_together
 from buyerlens.sources.scratch import materialize
 from buyerlens.sources.tables import Source, read_table, small_copy, write_table
-from buyerlens.validation import collect_bounded
 
 _COMPARED = ("cluster_sizes", "cluster_means", "inertia", *SCORES)
 
@@ -32,20 +31,16 @@ def run_model_selection(
     """Fit each algorithm for each number of clusters, and measure all candidates alike.
 
     The run gets ``<algorithm>/labels`` and ``<algorithm>/scores``, and ``comparison/table`` with
-    all scores together. An algorithm's fits share their passes, so they finish and resume as one.
+    all scores together. An algorithm's fits share their passes, so they finish together, as the
+    stage ``<algorithm>-fits``. A resumed run repeats no finished stage.
     """
     matrix = read_table(spark, matrix)
     require_sound_matrix(matrix)
     settings = {"cluster_counts": list(cluster_counts), "algorithms": list(algorithms)}
     run = Run(spark, output, {"customers": fingerprint(matrix.select(CUSTOMER)), **settings})
     with PointSet(matrix) as points:
-        run_together(
-            spark,
-            [
-                partial(run.stage, name, partial(_study, points, name, cluster_counts))
-                for name in algorithms
-            ],
-        )
+        study = partial(_study, run, points, cluster_counts)
+        run_together(spark, [partial(study, algorithm) for algorithm in algorithms])
     table = stacked("algorithm", {name: run.read(name, "scores") for name in algorithms})
     run.stage("comparison", lambda out: write_table(table, out("table")))
     return run
@@ -82,22 +77,30 @@ def compare_candidates(
     )
 
 
-def _study(
-    points: PointSet, algorithm: str, cluster_counts: Sequence[int], out: OutputPath
-) -> dict:
-    fits = studies.ALGORITHMS[algorithm](points, cluster_counts)
-    labelled = materialize(points.label(fits), "labels")
+def _study(run: Run, points: PointSet, cluster_counts: Sequence[int], algorithm: str) -> None:
+    def fit(out: OutputPath) -> dict:
+        fits = studies.ALGORITHMS[algorithm](points, cluster_counts)
+        return write_table(points.label(fits), out("points"))
 
-    def write_labels() -> None:
+    def write_labels(labelled: DataFrame, path: str) -> None:
         labels = studies.labels_by(labelled, "k", cluster_counts)
-        write_table(labels.select("k", CUSTOMER, "cluster_no"), out("labels"))
+        write_table(labels.select("k", CUSTOMER, "cluster_no"), path)
 
-    def write_scores() -> None:
+    def write_scores(labelled: DataFrame, path: str) -> list[dict]:
         k = studies.model_entry(cluster_counts).alias("k")
-        scores = evaluate_labelled(labelled, points.features).select(k, *_COMPARED)
-        write_table(scores, out("scores"))
-
-    run_together(points.spark, [write_labels, write_scores])
-    written = read_table(points.spark, out("scores")).select("k", *SCORES)
-    scores = [row.asDict() for row in sorted(collect_bounded(written, len(fits), "candidates"))]
-    return reported(algorithm, {"customers": points.size, "scores": scores})
+        measures = evaluate_labelled(labelled, points.features).select(k, *_COMPARED)
+        scores = small_copy(measures, len(cluster_counts), "candidates")
+        write_table(scores.coalesce(1), path)
+        return [row.asDict() for row in sorted(scores.select("k", *SCORES).collect())]
+
+    def evaluate(out: OutputPath) -> dict:
+        labelled = run.read(f"{algorithm}-fits", "points")
+        writes = [
+            partial(write_labels, labelled, out("labels")),
+            partial(write_scores, labelled, out("scores")),
+        ]
+        _, scores = run_together(points.spark, writes)
+        return reported(algorithm, {"customers": points.size, "scores": scores})
+
+    run.stage(f"{algorithm}-fits", fit)
+    run.stage(algorithm, evaluate)

@@ -15,13 +15,13 @@ from buyerlens.functions import lines as rules
 from buyerlens.model import STANDARD_TRAINING, SegmentModel, TrainingSettings
 from buyerlens.operators import cleaning, features, ingestion, preprocessing, scoring
 from buyerlens.plans.runs import reported
-from buyerlens.schema import CUSTOMER, LINE_COLUMNS, LINE_TYPES, MODEL_FEATURES
+from buyerlens.schema import CUSTOMER, LINE_COLUMNS, MODEL_FEATURES
 from buyerlens.session import cached, run_together
 from buyerlens.sources import extracts, packages
 from buyerlens.sources.scratch import materialize_measured
 from buyerlens.sources.splitting import WORKBOOK
 from buyerlens.sources.tables import Source, read_known, read_table, write_table, write_verified
-from buyerlens.validation import conform, require_named_segments
+from buyerlens.validation import conform_lines, require_named_segments
 
 _CATEGORIES = (rules.MERCHANDISE, *dict.fromkeys(rules.PURCHASE_CHARGES.values()))
 
@@ -83,7 +83,7 @@ def clean(
     anything is written. Paid lines, which are nearly all, go straight to their output. The few
     others are set aside once and split from there, so every line is shuffled once.
     """
-    lines = conform(read_table(spark, lines), LINE_TYPES, "transactions")
+    lines = conform_lines(read_table(spark, lines))
 
     def write_unpaid() -> dict:
         unpaid, counts = materialize_measured(

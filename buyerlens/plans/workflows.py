@@ -4,7 +4,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerlens.errors import DataQualityError, ModelPackageError
+from buyerlens.errors import DataQualityError
 from buyerlens.model import STANDARD_TRAINING, TrainingSettings
 from buyerlens.operators.agreement import compare_assignments
 from buyerlens.plans import stages
@@ -40,11 +40,8 @@ def run_training(
     _model_from_features(spark, run, run.path("features", "customers"), settings)
 
     model = packages.load_model(spark, run.path("training", "model"))
-    models = Location(spark, registry) if registry else run.folder / "models"
-    entry = models / model_name / model_version
-    is_new = entry.publish(lambda draft: packages.save_model(spark, model, draft.path))
-    if not is_new and packages.load_model(spark, entry.path) != model:
-        raise ModelPackageError(f"{model_name} version {model_version} is another model already")
+    registry = registry or (run.folder / "models").path
+    packages.register_model(spark, model, registry, model_name, model_version)
     return run
 
 

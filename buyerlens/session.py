@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Extracts are small files. By default a task would be given no more than 32 of them.
+    "spark.sql.files.openCostInBytes": "1m",
     # The JVM never compiles a longer method, so a stage that generates one is faster split up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column operation slows down building wide plans.

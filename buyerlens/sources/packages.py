@@ -69,6 +69,20 @@ def load_model(spark: SparkSession, path: str) -> SegmentModel:
     return registered_model(small_table(spark, [row], PACKAGE_TYPES), str(path))
 
 
+def register_model(
+    spark: SparkSession, model: SegmentModel, registry: str, name: str, version: str
+) -> bool:
+    """Save a package as ``<registry>/<name>/<version>``; return False if it is there already.
+
+    A version never changes, so this fails if another model holds it.
+    """
+    entry = Location(spark, registry) / name / version
+    is_new = entry.publish(lambda draft: save_model(spark, model, draft.path))
+    if not is_new and load_model(spark, entry.path) != model:
+        raise ModelPackageError(f"{name} version {version} is another model already")
+    return is_new
+
+
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """The registry table of a folder that holds one package folder per version."""
     versions = Location(spark, path)

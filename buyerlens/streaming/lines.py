@@ -15,7 +15,7 @@ from buyerlens.operators.findings import daily_quality
 from buyerlens.schema import CUSTOMER, LINE_COLUMNS, LINE_TYPES, PURCHASE_TYPES
 from buyerlens.sources.parts import NumberedParts, RollingTable
 from buyerlens.streaming.job import StreamJob, first_arrivals
-from buyerlens.validation import conform
+from buyerlens.validation import conform_lines
 
 _TOTAL_TYPES = {
     "frequency": "bigint",
@@ -128,7 +128,7 @@ class DailyQualityStream(StreamJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         """The running counts of each day that the batch touches."""
-        return daily_quality(conform(source, LINE_TYPES, "transactions"))
+        return daily_quality(conform_lines(source))
 
     def store(self, batch: DataFrame, number: int) -> bool:
         """Append the revised days."""

@@ -8,7 +8,7 @@ from pyspark.sql.types import FractionalType
 
 from buyerlens.errors import DataQualityError, SchemaError
 from buyerlens.functions.numeric import is_finite
-from buyerlens.schema import CUSTOMER
+from buyerlens.schema import CUSTOMER, EXTRACT_HEADERS, LINE_TYPES
 from buyerlens.session import run_together
 
 
@@ -50,6 +50,12 @@ def conform(frame: DataFrame, types: Mapping[str, str], subject: str) -> DataFra
     return frame.select([typed(name, kind) for name, kind in types.items()])
 
 
+def conform_lines(lines: DataFrame, subject: str = "transactions") -> DataFrame:
+    """The eight line columns, which may also come under the names of an extract's header."""
+    renamed = {header: name for header, name in EXTRACT_HEADERS.items() if header in lines.columns}
+    return conform(lines.withColumnsRenamed(renamed) if renamed else lines, LINE_TYPES, subject)
+
+
 def null_faults(columns: Iterable[str]) -> dict[str, Column]:
     """For each column, the condition that it is null."""
     return {f"{name} is null": F.col(name).isNull() for name in columns}

@@ -9,7 +9,7 @@ from buyerlens.errors import DataQualityError, SchemaError
 from buyerlens.functions import lines as rules
 from buyerlens.operators import audits, cleaning
 from buyerlens.plans import stages
-from buyerlens.schema import LINE_COLUMNS, LINE_TYPES, PURCHASE_TYPES
+from buyerlens.schema import EXTRACT_HEADERS, LINE_COLUMNS, LINE_TYPES, PURCHASE_TYPES
 from tests.support import assert_same_rows, frame_of, keyed, line, plan_of, rows_of
 
 MIXED_LINES = [
@@ -100,6 +100,11 @@ def test_all_missing_columns_are_named(spark, outputs):
         stages.clean(spark, frame_of(spark, [line()]).drop("country", "quantity"), *outputs)
 
 
+def test_lines_may_keep_the_names_of_the_extract_header(spark):
+    lines = frame_of(spark, [line()] * 2).toDF(*EXTRACT_HEADERS)
+    assert_same_rows(cleaning.clean_lines(lines), [line()])
+
+
 def test_identifiers_stored_as_doubles_must_be_whole(spark):
     types = LINE_TYPES | {"customer_id": "double"}
     whole = frame_of(spark, [line(customer_id=1.0)], types)

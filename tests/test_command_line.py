@@ -96,10 +96,25 @@ def test_stages_feed_each_other(run):
     assert run(profile) == {"rows": 6}
 
 
+@pytest.mark.usefixtures("saved_model")
+def test_a_registered_version_never_changes(spark, run, tmp_path, awkward_dir):
+    register = "register-model --registry ~/registry --model-version 1 --model"
+    assert run(f"{register} ~/model") == {"is_new": True}
+    assert run(f"{register} ~/model") == {"is_new": False}
+    other = registered_model(DataFolder(spark, awkward_dir).model_packages(), "2")
+    save_model(spark, other, str(tmp_path / "other"))
+    assert "is another model already" in run(f"{register} ~/other", status=1)
+
+    (listed,) = run("list-models --registry ~/registry")["versions"]
+    assert (listed["model_version"], listed["consistent"]) == ("1", True)
+
+
 def test_published_transactions_are_assessed(run):
     entry = "--catalog ~/catalog --name lines --version 1"
     assert run(f"publish --table @/invoice_lines.parquet {entry}")["is_new"]
     assert not run(f"publish --table @/invoice_lines.parquet {entry}")["is_new"]
+    (listed,) = run("list-datasets --catalog ~/catalog")["datasets"]
+    assert (listed["dataset_name"], listed["dataset_version"]) == ("lines", "1")
     assert "name no customer" in run(f"understand {entry} --output ~/report")["Missing CustomerID"]
 
 

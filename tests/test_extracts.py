@@ -128,6 +128,7 @@ def test_a_large_file_is_numbered_throughout_and_rejected_whole(spark):
     rows = landed_records(spark, "a.csv", content)
     assert [row["row_no"] for row in rows] == [int(row["quantity"]) for row in rows]
     assert len(rows) == 25_000
+    # Corrupted on purpose for this test: the last byte is not UTF-8.
     assert landed_records(spark, "a.csv", content + b"\xff") == []
 
 
@@ -142,6 +143,7 @@ def test_a_long_sheet_loses_no_row_between_reads(spark, shared):
 def test_a_sheet_that_breaks_off_is_rejected_whole(spark):
     rows = "<row><c><v>1</v></c></row>" * 3_000
     assert len(landed_records(spark, "a.xlsx", workbook_of_xml(rows))) == 2_999
+    # Corrupted on purpose for this test: the last row is never closed.
     assert landed_records(spark, "a.xlsx", workbook_of_xml(rows + "<row>")) == []
 
 

@@ -34,7 +34,10 @@ def test_salting_changes_no_result(facts, names, how):
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark, facts, names):
+@pytest.mark.parametrize("all_copies", [False, True])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark, facts, names, all_copies):
+    if all_copies:
+        facts = facts.repartition(200).drop("id")
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = Lookup.of(names).join(facts, ["key"], "left")
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from buyerlens.model import SegmentModel, TrainingSettings
 from buyerlens.operators import audits, behaviour, cleaning, features, ingestion, requests, scoring
 from buyerlens.operators.accounts import large_accounts, per_customer
 from buyerlens.operators.preprocessing import clustering_matrix
+from buyerlens.plans import stages
 from buyerlens.queries import customers_sql
 from buyerlens.schema import LINE_TYPES
 from buyerlens.sources.extracts import land
@@ -133,3 +135,18 @@ def test_a_fit_is_unchanged_when_cached_points_are_lost_between_passes(spark, aw
             fits += fit_kmeans(points, [TrainingSettings(4, starts=2)])
     assert fits[0].iterations > 1
     assert fits[1].centroids == pytest.approx(fits[0].centroids)
+
+
+def test_cleaning_counts_every_line_once_although_its_tasks_fail(spark, awkward_dir, tmp_path):
+    def fail_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+
+    def clean(source: DataFrame, name: str) -> dict:
+        outputs = [str(tmp_path / name / dataset) for dataset in ("paid", "returns", "zero")]
+        return stages.clean(spark, source, *outputs, strict=False)
+
+    sound = DataFolder(spark, awkward_dir).invoice_lines()
+    assert clean(sound.mapInArrow(fail_at_the_end, sound.schema), "shaky") == clean(sound, "sound")
+    assert_same_rows(*(spark.read.parquet(str(paid)) for paid in tmp_path.glob("*/paid")))

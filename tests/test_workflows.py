@@ -77,6 +77,7 @@ def test_a_stopped_study_keeps_its_finished_fits(spark, tmp_path, monkeypatch, a
     arguments = (spark, matrix, str(tmp_path), [2, 3], ["kmeans", "ward"])
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setitem(studies.ALGORITHMS, "ward", stop)
+        patch.setattr(selection, "evaluate_labelled", stop)
         selection.run_model_selection(*arguments)
     monkeypatch.setitem(studies.ALGORITHMS, "kmeans", stop)
     run = selection.run_model_selection(*arguments)

@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from buyerlens.clustering.studies import ALGORITHMS
@@ -40,6 +41,7 @@ _MEANINGS = {
     "model_output": "where to save the model package",
     "model_version": "version of the model in the registry",
     "name": "name of the dataset or query",
+    "order_by": "columns to sort by, each optionally followed by :desc; nulls come last",
     "output": "where to write the result",
     "paid": "paid purchases",
     "paid_output": "where to write paid purchases",
@@ -48,6 +50,7 @@ _MEANINGS = {
     "requests": "feature rows sent in for scoring",
     "returns": "returns",
     "returns_output": "where to write returns",
+    "rows": "number of rows to show",
     "segments": "table of each customer's segment",
     "segments_output": "where to write each customer's segment",
     "start_from": "table that the store starts as; read only while the store is empty",
@@ -64,6 +67,8 @@ _FORMS = {
     "as_of": {"type": datetime.fromisoformat},
     "cluster_counts": {"nargs": "+", "type": int},
     "file_format": {"choices": [CSV, WORKBOOK]},
+    "order_by": {"nargs": "+"},
+    "rows": {"type": int},
     "strict": {"action": argparse.BooleanOptionalAction},
 }
 # The parameter ``settings`` is made up of these options.
@@ -77,7 +82,7 @@ _TRAINING_OPTIONS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the command in ``argv``. The exit status is 1 if the job turns its input down."""
     arguments = vars(_parser().parse_args(argv))
-    command = arguments.pop("command")
+    command, master, conf = (arguments.pop(name) for name in ("command", "master", "conf"))
     if command == "list-queries":
         for name, query in all_queries().items():
             print(f"{name:<34}{_summary(query)}")
@@ -89,16 +94,22 @@ def main(argv: Sequence[str] | None = None) -> int:
         if "clusters" in arguments:
             chosen = {name: arguments.pop(name) for name in _TRAINING_OPTIONS}
             arguments["settings"] = TrainingSettings(**chosen)
-        outcome = COMMANDS[command](SparkSession.getActiveSession() or build_session(), **arguments)
-    except BuyerlensError as error:
+        spark = SparkSession.getActiveSession() or build_session(master, dict(conf))
+        outcome = COMMANDS[command](spark, **arguments)
+    except (BuyerlensError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
-    print(json.dumps(outcome.reports() if isinstance(outcome, Run) else outcome, indent=2))
+    report = outcome.reports() if isinstance(outcome, Run) else outcome
+    print(json.dumps(report, indent=2, default=str))
     return 0
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="buyerlens", description=__doc__)
+    parser.add_argument("--master", help="where Spark runs, such as 'local[*]'")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, help="a Spark setting, as key=value"
+    )
     commands = parser.add_subparsers(required=True, dest="command", metavar="command")
     for name, job in COMMANDS.items():
         command = commands.add_parser(name, help=_summary(job), description=_summary(job))
@@ -118,7 +129,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         return
     is_required = parameter.default is parameter.empty
     meaning = _MEANINGS[parameter.name]
-    if not is_required and parameter.default not in (None, ""):
+    if not is_required and parameter.default not in (None, "", ()):
         meaning = f"{meaning} (default: {parameter.default})"
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
@@ -129,5 +140,12 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not key=value")
+    return key, value
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

@@ -30,6 +30,8 @@ MAX_CLUSTERS = 10_000
 _CELL_BITS = 32
 # Squared distances below this are the rounding error of equal points.
 _NOISE = 1e-12
+# Further decimals of the estimate would vary with the order in which tasks finish.
+_DECIMALS = 9
 
 
 def euclidean_silhouette(
@@ -65,7 +67,7 @@ def euclidean_silhouette(
     return sums.groupBy(key).agg(
         n.alias("customers"),
         k.alias("clusters"),
-        F.when((k > 1) & (k < n), F.sum("total") / n).alias("silhouette"),
+        F.when((k > 1) & (k < n), F.round(F.sum("total") / n, _DECIMALS)).alias("silhouette"),
     )
 
 

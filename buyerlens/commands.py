@@ -3,9 +3,10 @@
 Each returns its report: figures that can be printed as JSON, or the run that holds them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from buyerlens.errors import BuyerlensError
 from buyerlens.plans import reports, selection, stages, workflows
@@ -27,10 +28,17 @@ from buyerlens.streaming.requests import ScoringStream
 
 def run_query(spark: SparkSession, name: str, data: str, output: str) -> dict:
     """Run a ready-made query over a data folder and write its result."""
-    query = all_queries().get(name)
-    if query is None:
-        raise BuyerlensError(f"there is no query {name!r}")
-    return write_table(query(spark, data), output)
+    return write_table(_result_of(spark, name, data), output)
+
+
+def preview(
+    spark: SparkSession, name: str, data: str, order_by: Sequence[str] = (), rows: int = 20
+) -> dict:
+    """Run a ready-made query and show its first rows in the given order."""
+    result = _result_of(spark, name, data)
+    if order_by:
+        result = result.orderBy(*map(_sort_key, order_by))
+    return {"columns": dict(result.dtypes), "rows": [row.asDict() for row in result.take(rows)]}
 
 
 def publish(
@@ -134,6 +142,18 @@ def stream_score(
     return _run(job, watch_folder(spark, requests, REQUEST_TYPES), interval)
 
 
+def _result_of(spark: SparkSession, name: str, data: str) -> DataFrame:
+    query = all_queries().get(name)
+    if query is None:
+        raise BuyerlensError(f"there is no query {name!r}")
+    return query(spark, data)
+
+
+def _sort_key(key: str) -> Column:
+    column = key.removesuffix(":desc")
+    return F.asc_nulls_last(column) if column == key else F.desc_nulls_last(column)
+
+
 def _run(job: StreamJob, source: DataFrame, interval: str | None) -> dict:
     job.start(source, interval).awaitTermination()
     return job.report()
@@ -166,4 +186,5 @@ COMMANDS: dict[str, Callable[..., dict | Run]] = {
     "stream-quality": stream_quality,
     "stream-score": stream_score,
     "query": run_query,
+    "preview": preview,
 }

@@ -7,19 +7,21 @@ would put a large account in one task. So the lines take two routes through the
 
 * ordinary customers are partitioned by customer, once;
 * large accounts keep Spark's own plan, which merges copies in each task and spreads the rest.
+
+The route affects only speed. Both give the same rows.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.schema import CUSTOMER
 
-# An account is large if it holds this share of the lines, or more lines than suit one task.
+# An account is large above this share of all lines, kept between the two numbers of lines below.
 _LARGE_SHARE = 0.01
-_ALWAYS_LARGE = 1_000_000
 _NEVER_LARGE = 250
+_ALWAYS_LARGE = 1_000_000
 # Any further account has less than one in this many lines, and does no harm on the ordinary route.
 _MAX_LARGE_ACCOUNTS = 10_000
 
@@ -41,11 +43,8 @@ def per_customer(lines: DataFrame, work: Callable[[DataFrame], DataFrame]) -> Da
 
 def large_accounts(identified: DataFrame) -> list[int]:
     """The customers whose lines should not meet in one task, largest first."""
-    observation = Observation()
-    sizes = identified.groupBy(CUSTOMER).count().observe(observation, F.sum("count").alias("lines"))
-    by_size = sizes.where(F.col("count") > _NEVER_LARGE).orderBy(F.desc("count"))
-    largest = by_size.take(_MAX_LARGE_ACCOUNTS)
-    if not largest:
-        return []
-    limit = min(observation.get["lines"] * _LARGE_SHARE, _ALWAYS_LARGE)
-    return [customer for customer, size in largest if size > limit]
+    sizes = identified.groupBy(CUSTOMER).count()
+    share = sizes.agg(F.sum("count")).scalar() * _LARGE_SHARE
+    limit = F.least(F.greatest(share, F.lit(_NEVER_LARGE)), F.lit(_ALWAYS_LARGE))
+    large = sizes.where(F.col("count") > limit).orderBy(F.desc("count"))
+    return [account[CUSTOMER] for account in large.take(_MAX_LARGE_ACCOUNTS)]

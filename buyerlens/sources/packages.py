@@ -46,7 +46,7 @@ def load_scaler(spark: SparkSession, path: str) -> Scaler:
     spec = _feature_spec(_member(folder, PREPROCESSING_FILE).read_json(), path)
     parameters = _member(folder, SCALER_FILE).read_json()
     order = _member(folder, FEATURE_ORDER_FILE).read_json()
-    widths = {len(parameters["mean"]), len(parameters["scale"])}
+    widths = {len(parameters.get(name, ())) for name in ("mean", "scale")}
     if tuple(order) != spec.features or widths != {len(order)}:
         raise ModelPackageError(f"the preprocessing files in {path} disagree about the features")
     return Scaler(spec, tuple(parameters["mean"]), tuple(parameters["scale"]))

@@ -89,11 +89,10 @@ class RollingTable:
         self._snapshot_every = snapshot_every
 
     def add(self, number: int, rows: DataFrame) -> bool:
-        """Store an update. Returns False, without computing ``rows``, if it is there already."""
+        """Store the next update. Returns False, computing nothing, if it is there already."""
         added = self._updates.add(number, rows)
-        pending = self._updates.numbers(after=self._snapshots.last_number())
-        if len(pending) >= self._snapshot_every:
-            self._snapshots.add(pending[-1], self.read())
+        if (number + 1) % self._snapshot_every == 0:
+            self._snapshots.add(number, self.read())
         return added
 
     def read(self) -> DataFrame:

@@ -9,12 +9,18 @@ import pytest
 from buyerlens.cli import main
 from buyerlens.commands import COMMANDS
 from buyerlens.operators.segments import latest_run
-from buyerlens.queries import all_queries, deliveries_sql, streams_sql, transactions_sql
+from buyerlens.queries import (
+    all_queries,
+    cleaning_sql,
+    deliveries_sql,
+    streams_sql,
+    transactions_sql,
+)
 from buyerlens.sources.packages import registered_model, save_model
 from buyerlens.sources.tables import DataFolder
 from tests.awkward_data import accepted_extracts, awkward_files
 from tests.extract_files import write_files
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture
@@ -66,6 +72,14 @@ def test_queries_are_listed_and_run_by_name(spark, run, capsys, tmp_path, awkwar
     assert "no query 'top'" in run("query --name top --data @ --output ~/none", status=1)
 
 
+def test_a_preview_is_sorted_with_nulls_last(run, awkward_dir):
+    order = "ORDER BY row_count DESC, stock_code NULLS LAST, description DESC NULLS LAST LIMIT 25"
+    expected = run_sql(f"FROM ({cleaning_sql.ZERO_PRICE_PRODUCTS}) {order}", awkward_dir)
+    preview = "preview --name zero_price_products --data @ --rows 25 --order-by"
+    assert run(f"{preview} row_count:desc stock_code description:desc")["rows"] == rows_of(expected)
+    assert "`price`" in run(f"{preview} price", status=1)
+
+
 @pytest.mark.usefixtures("raw_files")
 def test_training_registers_a_model_that_scoring_uses(run):
     shared = "--files ~/raw --registry ~/registry --model-version"

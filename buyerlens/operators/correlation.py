@@ -1,31 +1,30 @@
 """Pearson correlations of many measures in one pass, each pair over the rows that have both.
 
-MLlib's correlation cannot skip nulls pair by pair, and hundreds of ``corr`` aggregates are too wide
-for generated code. Instead each task reduces its rows to centred sums with a few matrix products,
-and Spark pools those.
+MLlib's correlation cannot skip nulls pair by pair, and hundreds of ``corr`` aggregates side by side
+are too wide for generated code. Instead each row is unfolded by pair of measures and aggregated at
+once, so a task sends on only one row for each such pair.
 """
 
-from collections.abc import Iterator, Mapping
-from functools import partial, reduce
+from collections.abc import Mapping
+from itertools import product
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.arrays import as_points
-from buyerlens.functions.numeric import or_zero
+from buyerlens.functions.numeric import is_constant, or_zero
 from buyerlens.operators.preprocessing import transformed
 from buyerlens.operators.shapes import stacked
 from buyerlens.schema import CANDIDATE_FEATURES, MEASURES
-from buyerlens.sources.tables import small_table
+from buyerlens.sources.tables import small_table, spread_scan
 
 REDUNDANCY_THRESHOLD = 0.8
 
-# Each is a matrix whose entry (i, j) is about measure i among the rows that also have measure j.
-_Sums = dict[str, np.ndarray]
-_ONE_SIDED = ("mean", "squares", "low", "high")
-_PARTIAL_COLUMNS = ("rows", "products", *(f"{name}_{side}" for name in _ONE_SIDED for side in "xy"))
+_GRID_TYPES = {
+    "pair": "int",
+    "feature_1": "string",
+    "feature_2": "string",
+    "in_column_order": "boolean",
+}
 
 
 def correlation_matrix(features: DataFrame) -> DataFrame:
@@ -50,94 +49,31 @@ def redundant_pairs(features: DataFrame, threshold: float = REDUNDANCY_THRESHOLD
 
 def correlations(frame: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     """One row per ordered pair of measures. The correlation is null if either is constant."""
-    doubles = frame.select([value.cast("double").alias(name) for name, value in measures.items()])
-    layout = ", ".join(["pair bigint", *(f"{name} double" for name in _PARTIAL_COLUMNS)])
-    per_task = doubles.mapInArrow(_reduce_partition, layout).where(F.col("rows") > 0)
+    width = len(measures)
+    # Both orders of a pair share the number of its cell in the matrix's upper triangle.
+    grid = [
+        (min(row, column) * width + max(row, column), first, second, row < column)
+        for (row, first), (column, second) in product(enumerate(measures), repeat=2)
+    ]
+    numbers = sorted({number for number, *_ in grid})
+    values = F.array(*[value.cast("double") for value in measures.values()])
+    pair, x, y = F.col("pair"), F.col("x"), F.col("y")
 
-    rows, pair = F.col("rows"), Window.partitionBy("pair")
-    offsets = {
-        side: F.col(f"mean_{side}")
-        - F.sum(rows * F.col(f"mean_{side}")).over(pair) / F.sum(rows).over(pair)
-        for side in "xy"
-    }
-    x, y = F.col("x"), F.col("y")
-    deviations = F.sqrt(F.sum(F.col("squares_x") + rows * x * x)) * F.sqrt(
-        F.sum(F.col("squares_y") + rows * y * y)
-    )
-    varies = (F.min("low_x") < F.max("high_x")) & (F.min("low_y") < F.max("high_y"))
-    coefficient = F.try_divide(F.sum(F.col("products") + rows * x * y), deviations)
+    coefficient = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     bounded = F.signum(coefficient) * F.least(F.abs(coefficient), F.lit(1.0))
-    pooled = (
-        per_task.withColumns(offsets)
-        .groupBy("pair")
-        .agg(F.sum(rows).cast("bigint").alias("rows"), F.when(varies, bounded).alias("correlation"))
+    correlation = F.when(~is_constant(x) & ~is_constant(y), bounded)
+    measured = (
+        spread_scan(frame.select(values.alias("values")))
+        .withColumn("pair", F.explode(F.lit(numbers)))
+        .withColumn("x", F.get("values", (pair / width).cast("int")))
+        .withColumn("y", F.get("values", pair % width))
+        .dropna(subset=["x", "y"])
+        .groupBy(pair)
+        .agg(F.count("*").alias("rows"), correlation.alias("correlation"))
     )
-
-    names = list(measures)
-    grid = [
-        (number, names[first], names[second], first < second)
-        for number, (first, second) in enumerate(np.ndindex(len(names), len(names)))
-    ]
-    types = {"pair": "bigint", "feature_1": "string", "feature_2": "string", "ordered": "boolean"}
     return (
-        small_table(frame.sparkSession, grid, types)
-        .join(pooled, "pair", "left")
-        .select(
-            "feature_1",
-            "feature_2",
-            F.col("ordered").alias("in_column_order"),
-            or_zero("rows").alias("pair_count"),
-            "correlation",
-        )
+        small_table(frame.sparkSession, grid, _GRID_TYPES)
+        .join(measured, "pair", "left")
+        .withColumn("pair_count", or_zero("rows"))
+        .select("feature_1", "feature_2", "in_column_order", "pair_count", "correlation")
     )
-
-
-def _reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    per_batch = (_centred_sums(as_points(batch.columns)) for batch in batches)
-    first = next(per_batch, None)
-    if first is None:
-        return
-    sums = reduce(_pooled, per_batch, first)
-    sides = {f"{name}_x": sums[name] for name in _ONE_SIDED}
-    sides |= {f"{name}_y": sums[name].T for name in _ONE_SIDED}
-    columns = {name: (sums | sides)[name].ravel() for name in _PARTIAL_COLUMNS}
-    yield pa.record_batch({"pair": np.arange(sums["rows"].size), **columns})
-
-
-def _centred_sums(values: np.ndarray) -> _Sums:
-    present = ~np.isnan(values)
-    weights = present.astype(float)
-    origin = np.where(present, values, 0).sum(axis=0) / np.maximum(present.sum(axis=0), 1)
-    shifted = np.where(present, values - origin, 0)
-    rows = weights.T @ weights
-    offset = shifted.T @ weights / np.maximum(rows, 1)
-
-    def extremes(pick: np.ufunc) -> np.ndarray:
-        among = partial(pick.reduce, initial=np.nan)
-        overall = among(values)
-        return np.column_stack([overall if has.all() else among(values[has]) for has in present.T])
-
-    return {
-        "rows": rows,
-        "mean": origin[:, None] + offset,
-        "squares": np.maximum((shifted**2).T @ weights - rows * offset**2, 0),
-        "products": shifted.T @ shifted - rows * (offset * offset.T),
-        "low": extremes(np.fmin),
-        "high": extremes(np.fmax),
-    }
-
-
-def _pooled(first: _Sums, second: _Sums) -> _Sums:
-    """Combine centred sums (Chan, Golub and LeVeque, 1979)."""
-    rows = first["rows"] + second["rows"]
-    step = second["mean"] - first["mean"]
-    share = second["rows"] / np.maximum(rows, 1)
-    pull = first["rows"] * share
-    return {
-        "rows": rows,
-        "mean": first["mean"] + step * share,
-        "squares": first["squares"] + second["squares"] + pull * step**2,
-        "products": first["products"] + second["products"] + pull * (step * step.T),
-        "low": np.fmin(first["low"], second["low"]),
-        "high": np.fmax(first["high"], second["high"]),
-    }

@@ -149,7 +149,8 @@ class SegmentStore:
 
 
 def _totals(stored_lines: DataFrame) -> DataFrame:
-    return materialize(features.customer_totals(features.activity_among(stored_lines)), "totals")
+    activity = features.activity_among(stored_lines)
+    return materialize(per_customer(activity, features.customer_totals), "totals")
 
 
 def _upserted(stored: DataFrame, scored: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ class Run:
 
     def __init__(self, spark: SparkSession, output: str, settings: Mapping) -> None:
         self.folder = Location(spark, output)
+        self._finished: list[str] = []
         recorded = self.folder / _SETTINGS_FILE
         recorded.publish(lambda draft: draft.write_json(settings))
         if recorded.read_json() != json.loads(json.dumps(settings)):
@@ -42,6 +43,7 @@ class Run:
 
         if not (self.folder / name).publish(write):
             logger.info("%s is finished already", name)
+        self._finished.append(name)
 
     def path(self, stage: str, output: str) -> str:
         """Where an output of a finished stage lies."""
@@ -52,9 +54,8 @@ class Run:
         return self.folder.spark.read.parquet(self.path(stage, output))
 
     def reports(self) -> dict[str, dict]:
-        """The figures that each finished stage reported."""
-        files = {name: self.folder / name / REPORT_FILE for name in self.folder.names()}
-        return {stage: file.read_json() for stage, file in files.items() if file.exists()}
+        """The figures that each stage reported, in the order in which the stages finished."""
+        return {stage: (self.folder / stage / REPORT_FILE).read_json() for stage in self._finished}
 
 
 def reported(job: str, figures: dict) -> dict:

@@ -14,6 +14,7 @@ from buyerlens.errors import DataQualityError, ModelPackageError
 from buyerlens.functions import lines as rules
 from buyerlens.model import STANDARD_TRAINING, SegmentModel, TrainingSettings
 from buyerlens.operators import cleaning, features, ingestion, preprocessing, scoring
+from buyerlens.operators.accounts import per_customer
 from buyerlens.plans.runs import reported
 from buyerlens.schema import CUSTOMER, LINE_COLUMNS, MODEL_FEATURES
 from buyerlens.session import cached, run_together
@@ -126,7 +127,7 @@ def build_features(
 ) -> dict:
     """Write one feature row per customer, and count the customers who get none."""
     activity = features.activity_of(read_table(spark, paid), read_table(spark, returns))
-    return write_features(features.customer_totals(activity), output, as_of)
+    return write_features(per_customer(activity, features.customer_totals), output, as_of)
 
 
 def write_features(totals: DataFrame, output: str, as_of: datetime | None = None) -> dict:

@@ -14,6 +14,7 @@ from buyerlens.operators.preprocessing import apply_scaler, fit_scaler, scaled
 from buyerlens.operators.scoring import segment_name, with_nearest, with_segment
 from buyerlens.operators.segments import cluster_profiles
 from buyerlens.schema import MATRIX_COLUMNS, MODEL_FEATURES, SEGMENT_COLUMNS
+from buyerlens.sources.scratch import materialize
 from buyerlens.sources.tables import small_table
 from buyerlens.validation import (
     collect_bounded,
@@ -84,7 +85,8 @@ def name_from_profiles(
     scaler = fit_scaler(features)
     with PointSet(apply_scaler(features, scaler)) as points:
         model = _fit_and_name(points, scaler, settings)
-    profiles = cluster_profiles(with_segment(features, model), ["cluster_no"])
+    members = with_segment(features, model).select("cluster_no", *model.features)
+    profiles = cluster_profiles(materialize(members, "members"), ["cluster_no"])
     medians = profiles.withColumns({name: F.col(f"median_{name}") for name in model.features})
     standardised = medians.select(*profiles.columns, F.array(*scaled(scaler).values()))
     clusters = sorted(collect_bounded(standardised, settings.clusters, "clusters"))

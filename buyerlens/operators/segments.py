@@ -57,8 +57,9 @@ def cluster_profiles(
 ) -> DataFrame:
     """Per cluster: size, share, each measure's exact median and the percent with each flag set.
 
-    ``members`` has the cluster's ``keys`` and the customer's untransformed features. Medians are
-    used because a few very large customers would dominate a mean.
+    ``members`` has the cluster's ``keys`` and the customer's untransformed features. It is read
+    three times, so materialize it. Medians are used because a few very large customers would
+    dominate a mean.
     """
     cluster = [*within, *keys]
     rates = {f"{name}_rate": F.avg(name) * 100 for name in flags}

@@ -8,7 +8,7 @@ from buyerlens.operators.features import features_from_lines
 from buyerlens.plans import stages
 from buyerlens.schema import SEGMENT_TYPES
 from buyerlens.sources.packages import registered_model, validate_packages
-from buyerlens.sources.scratch import new_path
+from buyerlens.sources.scratch import materialize, new_path
 from buyerlens.sources.tables import DataFolder, read_known
 
 MODEL_IN_USE = "3"
@@ -39,7 +39,8 @@ def scored_segment_profiles(
     """Today's size and behaviour of the stored model's segments, to see if their names hold."""
     data = DataFolder(spark, data_dir)
     model = registered_model(data.model_packages(), version)
-    return segments.business_profiles(scoring.with_segment(data.customer_profiles(), model))
+    members = scoring.with_segment(data.customer_profiles(), model)
+    return segments.business_profiles(materialize(members, "members"))
 
 
 def model_package_validation(spark: SparkSession, data_dir: str) -> DataFrame:

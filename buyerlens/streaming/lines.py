@@ -48,8 +48,16 @@ class CleaningStream(StreamJob):
         self._lines = NumberedParts(self.folder / "lines", types, partition_by=["dataset"])
 
     def transform(self, source: DataFrame) -> DataFrame:
-        """Identified lines that have not been seen before, sorted into their datasets."""
-        return cleaning.with_dataset(first_arrivals(cleaning.identified_lines(source)))
+        """Identified lines that have not been seen before, sorted into their datasets.
+
+        Each batch's progress report counts them and their sign mismatches, under ``cleaning``.
+        """
+        counted = first_arrivals(cleaning.identified_lines(source)).observe(
+            "cleaning",
+            F.count("*").alias("clean_rows"),
+            F.count_if(rules.has_sign_mismatch()).alias("mismatched_rows"),
+        )
+        return cleaning.with_dataset(counted)
 
     def store(self, batch: DataFrame, number: int) -> bool:
         """Append each line to its dataset."""

@@ -15,7 +15,7 @@ from buyerlens.sources.packages import registered_model
 from buyerlens.sources.parts import NumberedParts
 from buyerlens.sources.tables import DataFolder
 from buyerlens.streaming.extracts import ExtractStream
-from buyerlens.streaming.feeds import watch_folder
+from buyerlens.streaming.feeds import backfill, watch_folder
 from buyerlens.streaming.lines import CleaningStream, CustomerTotalsStream, DailyQualityStream
 from buyerlens.streaming.requests import ScoringStream
 from tests.awkward_data import accepted_extracts, awkward_files, table_of
@@ -61,6 +61,17 @@ def test_cleaning(run_unevenly, awkward_dir):
     assert job.mismatch_count() == run_sql(CANCELLATION_MISMATCH_LINES, awkward_dir).num_rows
 
 
+def test_one_file_is_backfilled_in_batches_that_report_mismatches(spark, tmp_path, awkward_dir):
+    table = tmp_path / "lines.parquet"
+    pq.write_table(pq.read_table(f"{awkward_dir}/invoice_lines.parquet"), table)
+    job = CleaningStream(spark, str(tmp_path / "job"))
+    query = job.start(backfill(spark, str(table), LINE_TYPES))
+    query.awaitTermination()
+    counts = [batch.observedMetrics["cleaning"].mismatched_rows for batch in query.recentProgress]
+    assert len(counts) == 3
+    assert sum(counts) == run_sql(CANCELLATION_MISMATCH_LINES, awkward_dir).num_rows
+
+
 def test_customer_totals(run_unevenly, awkward_dir):
     job = run_unevenly(CustomerTotalsStream, "invoice_lines", LINE_TYPES)
     assert_same_rows(job.read(), run_sql(streams_sql.STREAM_CUSTOMER_RFM, awkward_dir))

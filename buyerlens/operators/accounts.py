@@ -29,8 +29,8 @@ _MAX_LARGE_ACCOUNTS = 10_000
 def per_customer(lines: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows of ``work(lines)`` for the identified lines, where ``work`` never mixes customers.
 
-    Finding the large accounts reads the customer column at once. The result keeps each ordinary
-    customer's rows together, so it compresses well and later aggregations reduce it in place.
+    The call itself runs a job over the customer column. The result keeps each ordinary customer's
+    rows together, so it compresses well and later aggregations reduce it in place.
     """
     identified = lines.where(F.isnotnull(CUSTOMER))
     large = large_accounts(identified)

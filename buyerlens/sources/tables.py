@@ -73,9 +73,9 @@ def small_copy(summary: DataFrame, limit: int, subject: str) -> DataFrame:
 
 def spread_scan(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small input whose rows are costly. Large inputs pass as is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
     # A file can give a split to every core and yet hold all its rows in one row group.
-    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    is_small = splits < cores or (splits == cores and 0 < len(scan.inputFiles()) < cores)
     return scan.repartition(cores) if is_small else scan
 
 

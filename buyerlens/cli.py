@@ -20,6 +20,14 @@ from buyerlens.queries import all_queries
 from buyerlens.session import build_session
 from buyerlens.sources.splitting import CSV, WORKBOOK
 
+
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not key=value")
+    return key, value
+
+
 # A command has one option for each parameter of its job. This is what the parameters mean.
 _MEANINGS = {
     "algorithms": "algorithms to compare",
@@ -28,11 +36,12 @@ _MEANINGS = {
     "catalog": "folder of named, versioned datasets",
     "cluster_counts": "numbers of clusters to try",
     "customer_features": "customer feature table",
-    "data": "folder of the standard tables",
+    "data": "folder of the standard tables, or the output of a run",
     "delivery": "newly delivered transaction lines",
     "description": "note to keep with the version",
+    "detailed": "also report alerts, frequent values and histograms",
     "file_format": "format that the files' names announce",
-    "files": "folder of raw CSV and workbook extracts",
+    "files": "folder of raw CSV and workbook extracts, or a .parquet table of them",
     "interval": "keep running and look for new files this often, such as '5 minutes'",
     "lines": "typed transaction lines",
     "matrix": "clustering matrix",
@@ -45,6 +54,7 @@ _MEANINGS = {
     "output": "where to write the result",
     "paid": "paid purchases",
     "paid_output": "where to write paid purchases",
+    "parameters": "the query's optional parameters, such as version=2",
     "registry": "folder of registered models",
     "rejected_output": "where to list rejected files; by default beside the output",
     "requests": "feature rows sent in for scoring",
@@ -66,8 +76,10 @@ _FORMS = {
     "algorithms": {"nargs": "+", "choices": list(ALGORITHMS)},
     "as_of": {"type": datetime.fromisoformat},
     "cluster_counts": {"nargs": "+", "type": int},
+    "detailed": {"action": "store_true"},
     "file_format": {"choices": [CSV, WORKBOOK]},
     "order_by": {"nargs": "+"},
+    "parameters": {"nargs": "+", "type": _key_and_value},
     "rows": {"type": int},
     "strict": {"action": argparse.BooleanOptionalAction},
 }
@@ -108,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="buyerlens", description=__doc__)
     parser.add_argument("--master", help="where Spark runs, such as 'local[*]'")
     parser.add_argument(
-        "--conf", action="append", default=[], type=_setting, help="a Spark setting, as key=value"
+        "--conf", action="append", default=[], type=_key_and_value, help="Spark setting: key=value"
     )
     commands = parser.add_subparsers(required=True, dest="command", metavar="command")
     for name, job in COMMANDS.items():
@@ -140,12 +152,5 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def _setting(text: str) -> tuple[str, str]:
-    key, equals, value = text.partition("=")
-    if not equals:
-        raise argparse.ArgumentTypeError(f"{text!r} is not key=value")
-    return key, value
-
-
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

@@ -3,6 +3,7 @@
 Each returns its report: figures that can be printed as JSON, or the run that holds them.
 """
 
+import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,17 +26,27 @@ from buyerlens.streaming.job import StreamJob
 from buyerlens.streaming.lines import CleaningStream, CustomerTotalsStream, DailyQualityStream
 from buyerlens.streaming.requests import ScoringStream
 
+# A query's optional parameters, as pairs of name and value.
+_Parameters = Sequence[tuple[str, str]]
 
-def run_query(spark: SparkSession, name: str, data: str, output: str) -> dict:
+
+def run_query(
+    spark: SparkSession, name: str, data: str, output: str, parameters: _Parameters = ()
+) -> dict:
     """Run a ready-made query over a data folder and write its result."""
-    return write_table(_result_of(spark, name, data), output)
+    return write_table(_result_of(spark, name, data, parameters), output)
 
 
 def preview(
-    spark: SparkSession, name: str, data: str, order_by: Sequence[str] = (), rows: int = 20
+    spark: SparkSession,
+    name: str,
+    data: str,
+    parameters: _Parameters = (),
+    order_by: Sequence[str] = (),
+    rows: int = 20,
 ) -> dict:
     """Run a ready-made query and show its first rows in the given order."""
-    result = _result_of(spark, name, data)
+    result = _result_of(spark, name, data, parameters)
     if order_by:
         result = result.orderBy(*map(_sort_key, order_by))
     return {"columns": dict(result.dtypes), "rows": [row.asDict() for row in result.take(rows)]}
@@ -75,9 +86,12 @@ def list_models(
     return {"versions": [row.asDict() for row in packages.validate_packages(versions).collect()]}
 
 
-def understand(spark: SparkSession, catalog: str, name: str, version: str, output: str) -> dict:
+def understand(
+    spark: SparkSession, catalog: str, name: str, version: str, output: str, detailed: bool = False
+) -> dict:
     """Profile published, uncleaned transactions and report their data-quality findings."""
-    findings = reports.understand_transactions(Catalog(spark, catalog), name, version, output)
+    datasets = Catalog(spark, catalog)
+    findings = reports.understand_transactions(datasets, name, version, output, detailed)
     return {finding.issue: finding.observation for finding in findings.collect()}
 
 
@@ -142,11 +156,14 @@ def stream_score(
     return _run(job, watch_folder(spark, requests, REQUEST_TYPES), interval)
 
 
-def _result_of(spark: SparkSession, name: str, data: str) -> DataFrame:
+def _result_of(spark: SparkSession, name: str, data: str, parameters: _Parameters) -> DataFrame:
     query = all_queries().get(name)
     if query is None:
         raise BuyerlensError(f"there is no query {name!r}")
-    return query(spark, data)
+    _, _, *accepted = inspect.signature(query).parameters
+    if not dict(parameters).keys() <= set(accepted):
+        raise BuyerlensError(f"the parameters of {name} are {accepted}")
+    return query(spark, data, **dict(parameters))
 
 
 def _sort_key(key: str) -> Column:

@@ -168,13 +168,18 @@ def zero_price_invoice_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def zero_only_invoices(lines: DataFrame) -> DataFrame:
-    """Invoices with free goods and nothing charged, per customer."""
+def zero_only_invoice_lines(lines: DataFrame) -> DataFrame:
+    """The clean lines of invoices with free goods and nothing charged."""
     candidates = _on_zero_price_invoices(lines)
     dearest = candidates.groupBy("invoice_no").agg(F.max("unit_price").alias("price"))
     uncharged = dearest.where(F.col("price") == 0).select("invoice_no")
+    return cleaning.clean_lines(keep_matching(lines, uncharged))
+
+
+def zero_only_invoices(lines: DataFrame) -> DataFrame:
+    """The size of each invoice with free goods and nothing charged, per customer."""
     return (
-        cleaning.clean_lines(keep_matching(lines, uncharged))
+        zero_only_invoice_lines(lines)
         .groupBy("invoice_no", CUSTOMER)
         .agg(
             F.count("*").alias("transaction_lines"),

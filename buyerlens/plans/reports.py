@@ -18,7 +18,10 @@ from buyerlens.sources.storage import Location
 from buyerlens.sources.tables import Source, read_table, small_table, write_table
 from buyerlens.validation import conform, conform_lines, require_named_segments
 
+# How the line columns are profiled: by statistics, by most common values and by histogram.
 LINE_MEASURES = ("quantity", "unit_price")
+DISCRETE_COLUMNS = ("invoice_no", "stock_code", "description", "quantity", "customer_id", "country")
+CONTINUOUS_COLUMNS = (*LINE_MEASURES, "invoice_date")
 
 _PUBLICATION_TYPES = {
     "dataset_name": "string",
@@ -30,11 +33,14 @@ _PUBLICATION_TYPES = {
 }
 
 
-def understand_transactions(catalog: Catalog, name: str, version: str, output: str) -> DataFrame:
+def understand_transactions(
+    catalog: Catalog, name: str, version: str, output: str, detailed: bool = False
+) -> DataFrame:
     """Assess a registered set of uncleaned transactions, and return its data-quality findings.
 
     The report folder gets the tables ``findings``, ``columns`` (shape, types and missing values),
-    ``coverage`` and ``profile``.
+    ``coverage`` and ``profile``. A detailed report adds ``alerts``, ``frequent_values`` and
+    ``histograms``, at the price of further passes.
     """
     spark, folder = catalog.spark, Location(catalog.spark, output)
     lines = conform_lines(catalog.load(name, version), name)
@@ -44,6 +50,10 @@ def understand_transactions(catalog: Catalog, name: str, version: str, output: s
         "coverage": findings.coverage,
         "profile": partial(profiling.column_profile, measures=LINE_MEASURES),
     }
+    if detailed:
+        sections["alerts"] = partial(profiling.column_alerts, measures=LINE_MEASURES)
+        sections["frequent_values"] = partial(profiling.frequent_values, columns=DISCRETE_COLUMNS)
+        sections["histograms"] = partial(profiling.histograms, columns=CONTINUOUS_COLUMNS)
 
     def write(section: str) -> None:
         write_table(sections[section](lines), (folder / section).path)

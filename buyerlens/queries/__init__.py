@@ -1,7 +1,7 @@
 """Ready-made queries over a data folder.
 
 Each takes ``(spark, data_dir)``, where ``data_dir`` holds the tables described by
-:class:`buyerlens.sources.tables.DataFolder`, and returns a DataFrame. Queries that run a job keep
+:class:`buyerlens.sources.folder.DataFolder`, and returns a DataFrame. Queries that run a job keep
 its outputs in the application's scratch folder; call :mod:`buyerlens.plans` or
 :mod:`buyerlens.streaming` directly to choose the paths.
 

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerlens.operators import audits, cleaning
 from buyerlens.plans import stages
 from buyerlens.schema import LINE_TYPES, PURCHASE_TYPES
+from buyerlens.sources.folder import DataFolder
 from buyerlens.sources.scratch import new_paths
-from buyerlens.sources.tables import DataFolder, read_known
+from buyerlens.sources.tables import read_known
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +92,11 @@ def zero_only_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.zero_only_invoices(DataFolder(spark, data_dir).invoice_lines())
 
 
+def zero_only_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was given away on wholly free invoices, line by line."""
+    return audits.zero_only_invoice_lines(DataFolder(spark, data_dir).invoice_lines())
+
+
 def non_standard_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid lines whose stock code has no digit, to spot charges that are not merchandise."""
     return audits.non_standard_code_summary(DataFolder(spark, data_dir).invoice_lines())

@@ -117,6 +117,10 @@ SELECT invoice_no, customer_id, count(*) AS transaction_lines,
 FROM purchases ANTI JOIN (FROM purchases WHERE unit_price > 0) USING (invoice_no)
 WHERE {_WITH_FREE_GOODS} GROUP BY invoice_no, customer_id"""
 
+ZERO_ONLY_INVOICE_LINES = f"""{_WITH}
+SELECT {LINE} FROM purchases ANTI JOIN (FROM purchases WHERE unit_price > 0) USING (invoice_no)
+WHERE {_WITH_FREE_GOODS}"""
+
 NON_STANDARD_CODE_SUMMARY = f"""{_WITH}
 SELECT stock_code, description, count(*) AS row_count,
     count(DISTINCT invoice_no) AS unique_invoices, count(DISTINCT customer_id) AS unique_customers,

@@ -6,8 +6,9 @@ from buyerlens.operators import behaviour, diagnostics
 from buyerlens.operators.features import features_from_lines, totals_from_lines
 from buyerlens.plans import stages
 from buyerlens.schema import FEATURE_TYPES
+from buyerlens.sources.folder import DataFolder
 from buyerlens.sources.scratch import new_path
-from buyerlens.sources.tables import DataFolder, read_known
+from buyerlens.sources.tables import read_known
 
 
 def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:

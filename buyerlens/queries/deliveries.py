@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerlens.operators.segments import latest_run
 from buyerlens.plans.deliveries import FeatureStore, LineStore, SegmentStore
 from buyerlens.queries.scoring import MODEL_IN_USE
+from buyerlens.sources.folder import DataFolder
 from buyerlens.sources.packages import registered_model
 from buyerlens.sources.scratch import new_path
-from buyerlens.sources.tables import DataFolder
 
 
 def merge_next_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

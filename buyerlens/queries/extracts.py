@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerlens.operators import ingestion
 from buyerlens.plans import stages
 from buyerlens.sources.extracts import land
+from buyerlens.sources.folder import DataFolder
 from buyerlens.sources.scratch import new_paths
 from buyerlens.sources.splitting import CSV, WORKBOOK
-from buyerlens.sources.tables import DataFolder, read_known
+from buyerlens.sources.tables import read_known
 
 
 def ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.operators import correlation, diagnostics, preprocessing, sketches
 from buyerlens.plans import stages
+from buyerlens.sources.folder import DataFolder
 from buyerlens.sources.packages import load_scaler, save_scaler
 from buyerlens.sources.scratch import new_path, new_paths
-from buyerlens.sources.tables import DataFolder
 
 
 def prepare_clustering_input(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ from buyerlens.plans import selection, stages
 from buyerlens.plans.runs import Run
 from buyerlens.queries.scoring import MODEL_IN_USE
 from buyerlens.schema import SEGMENT_TYPES
+from buyerlens.sources.folder import DataFolder
 from buyerlens.sources.packages import load_model, registered_model
 from buyerlens.sources.scratch import new_path, new_paths
-from buyerlens.sources.tables import DataFolder, read_known
+from buyerlens.sources.tables import read_known
 
 
 def train_segmentation_model(spark: SparkSession, data_dir: str) -> DataFrame:

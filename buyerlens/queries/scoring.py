@@ -7,9 +7,10 @@ from buyerlens.operators import behaviour, requests, scoring, segments
 from buyerlens.operators.features import features_from_lines
 from buyerlens.plans import stages
 from buyerlens.schema import SEGMENT_TYPES
+from buyerlens.sources.folder import DataFolder
 from buyerlens.sources.packages import registered_model, validate_packages
 from buyerlens.sources.scratch import materialize, new_path
-from buyerlens.sources.tables import DataFolder, read_known
+from buyerlens.sources.tables import read_known
 
 MODEL_IN_USE = "3"
 PREVIOUS_MODEL = "2"

@@ -7,8 +7,8 @@ from buyerlens.operators import agreement, segments, sketches
 from buyerlens.operators.preprocessing import clustering_matrix
 from buyerlens.plans.reports import profile_segments
 from buyerlens.schema import CUSTOMER, MODEL_FEATURES
+from buyerlens.sources.folder import DataFolder
 from buyerlens.sources.scratch import materialize
-from buyerlens.sources.tables import DataFolder
 
 
 def segment_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.queries.scoring import MODEL_IN_USE
 from buyerlens.schema import FILE_TYPES, LINE_TYPES, REQUEST_TYPES
+from buyerlens.sources.folder import DataFolder
 from buyerlens.sources.packages import registered_model
 from buyerlens.sources.scratch import new_path
-from buyerlens.sources.tables import DataFolder
 from buyerlens.streaming.extracts import ExtractStream
 from buyerlens.streaming.feeds import backfill
 from buyerlens.streaming.lines import CleaningStream, CustomerTotalsStream, DailyQualityStream

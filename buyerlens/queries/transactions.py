@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerlens.operators import cleaning, findings, profiling, sketches
 from buyerlens.operators.audits import PRODUCT
 from buyerlens.operators.shapes import stacked
-from buyerlens.plans.reports import LINE_MEASURES, understand_transactions
+from buyerlens.plans.reports import (
+    CONTINUOUS_COLUMNS,
+    DISCRETE_COLUMNS,
+    LINE_MEASURES,
+    understand_transactions,
+)
 from buyerlens.sources.catalog import Catalog
+from buyerlens.sources.folder import DataFolder
 from buyerlens.sources.scratch import new_paths
-from buyerlens.sources.tables import DataFolder
-
-_DISCRETE_COLUMNS = ("invoice_no", *PRODUCT, "quantity", "customer_id", "country")
 
 
 def data_understanding_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +43,12 @@ def transaction_column_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most common values of each discrete column."""
-    return profiling.frequent_values(DataFolder(spark, data_dir).invoice_lines(), _DISCRETE_COLUMNS)
+    return profiling.frequent_values(DataFolder(spark, data_dir).invoice_lines(), DISCRETE_COLUMNS)
 
 
 def transaction_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty-bin histograms of quantity, price and booking time."""
-    lines = DataFolder(spark, data_dir).invoice_lines()
-    return profiling.histograms(lines, [*LINE_MEASURES, "invoice_date"])
+    return profiling.histograms(DataFolder(spark, data_dir).invoice_lines(), CONTINUOUS_COLUMNS)
 
 
 def missing_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:

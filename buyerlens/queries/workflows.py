@@ -10,8 +10,8 @@ from buyerlens.plans.reports import publish_datasets
 from buyerlens.queries.scoring import MODEL_IN_USE
 from buyerlens.schema import CUSTOMER, MATRIX_COLUMNS
 from buyerlens.sources.catalog import Catalog
+from buyerlens.sources.folder import DataFolder
 from buyerlens.sources.scratch import materialize, new_path
-from buyerlens.sources.tables import DataFolder
 
 
 def training_workflow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from buyerlens.schema import EXTRACT_HEADERS, FILE_TYPES, LINE_COLUMNS
 from buyerlens.sources.scratch import materialize
 from buyerlens.sources.splitting import CHUNK_SCHEMA, CSV, WORKBOOK, split_files
-from buyerlens.sources.tables import Source, small_table, spread_scan
+from buyerlens.sources.tables import Source, read_table, small_table, spread_scan
 from buyerlens.validation import conform
 
 # What every landed row says about its file.
@@ -25,9 +25,12 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 
 def read_files(spark: SparkSession, source: Source) -> DataFrame:
-    """The files in and below a folder, or those of a table: ``file_id``, name and bytes."""
-    if isinstance(source, DataFrame):
-        return conform(source, FILE_TYPES, "extract files")
+    """The files in and below a folder, as ``file_id``, ``file_name`` and ``file_bytes``.
+
+    A DataFrame, or a path that ends in ``.parquet``, is a table that has these columns already.
+    """
+    if isinstance(source, DataFrame) or str(source).endswith(".parquet"):
+        return conform(read_table(spark, source), FILE_TYPES, "extract files")
     return _identified(_binary_files(spark, source)).union(empty_files(spark, source))
 
 

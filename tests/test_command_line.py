@@ -16,8 +16,8 @@ from buyerlens.queries import (
     streams_sql,
     transactions_sql,
 )
+from buyerlens.sources.folder import DataFolder
 from buyerlens.sources.packages import registered_model, save_model
-from buyerlens.sources.tables import DataFolder
 from tests.awkward_data import accepted_extracts, awkward_files
 from tests.extract_files import write_files
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -72,6 +72,18 @@ def test_queries_are_listed_and_run_by_name(spark, run, capsys, tmp_path, awkwar
     assert "no query 'top'" in run("query --name top --data @ --output ~/none", status=1)
 
 
+def test_queries_take_their_parameters(run):
+    preview = "preview --name stock_code_audit --data @ --parameters"
+    assert {row["stock_code"] for row in run(f"{preview} stock_code=DOT")["rows"]} == {"DOT"}
+    assert "are ['stock_code']" in run(f"{preview} code=DOT", status=1)
+
+
+def test_a_table_of_files_is_landed_like_a_folder(run):
+    outputs = "--output ~/records --unreadable-output ~/unreadable"
+    report = run(f"land --files @/extract_files.parquet --file-format workbook {outputs}")
+    assert report["unreadable_files"] == 2
+
+
 def test_a_preview_is_sorted_with_nulls_last(run, awkward_dir):
     order = "ORDER BY row_count DESC, stock_code NULLS LAST, description DESC NULLS LAST LIMIT 25"
     expected = run_sql(f"FROM ({cleaning_sql.ZERO_PRICE_PRODUCTS}) {order}", awkward_dir)
@@ -88,6 +100,10 @@ def test_training_registers_a_model_that_scoring_uses(run):
     assert len(scoring["customers_by_segment"]) == 3
     assert scoring.items() <= training.items()
 
+    audit = run("preview --name feature_table_audit --data ~/a --order-by customer_count:desc")
+    assert audit["rows"][0]["customer_count"] == training["customers"]
+    assert run("query --name top_countries --data ~/b --output ~/top") == {"rows": 10}
+
     assert "has no" in run(f"run-scoring {shared} 6 --output ~/c", status=1)
     assert "cannot train" in run(f"run-training {shared} 6 --output ~/d --starts 0", status=1)
 
@@ -109,6 +125,12 @@ def test_stages_feed_each_other(run):
     profile = "profile-segments --segments ~/s --customer-features ~/features --output ~/profiles"
     assert run(profile) == {"rows": 6}
 
+    select = "select-model --matrix ~/matrix --output ~/study"
+    study = run(f"{select} --algorithms ward --cluster-counts 2 5")
+    assert [scores["k"] for scores in study["ward"]["scores"]] == [2, 5]
+    parity = run("check-parity --customer-features ~/features --output ~/parity --starts 2")
+    assert parity["parity"]["adjusted_rand_index"] == 1
+
 
 @pytest.mark.usefixtures("saved_model")
 def test_a_registered_version_never_changes(spark, run, tmp_path, awkward_dir):
@@ -123,13 +145,15 @@ def test_a_registered_version_never_changes(spark, run, tmp_path, awkward_dir):
     assert (listed["model_version"], listed["consistent"]) == ("1", True)
 
 
-def test_published_transactions_are_assessed(run):
+def test_published_transactions_are_assessed(run, tmp_path):
     entry = "--catalog ~/catalog --name lines --version 1"
     assert run(f"publish --table @/invoice_lines.parquet {entry}")["is_new"]
     assert not run(f"publish --table @/invoice_lines.parquet {entry}")["is_new"]
     (listed,) = run("list-datasets --catalog ~/catalog")["datasets"]
     assert (listed["dataset_name"], listed["dataset_version"]) == ("lines", "1")
-    assert "name no customer" in run(f"understand {entry} --output ~/report")["Missing CustomerID"]
+    findings = run(f"understand {entry} --output ~/report --detailed")
+    assert "name no customer" in findings["Missing CustomerID"]
+    assert {"alerts", "histograms"} < {path.name for path in tmp_path.glob("report/*")}
 
 
 @pytest.mark.parametrize("command", ["merge-delivery", "refresh-features"])

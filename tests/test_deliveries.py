@@ -10,8 +10,9 @@ from buyerlens.plans.deliveries import FeatureStore, LineStore, SegmentStore
 from buyerlens.queries import deliveries_sql
 from buyerlens.queries.scoring_sql import SCORING_REQUEST_VALIDATION
 from buyerlens.schema import SEGMENT_COLUMNS, SEGMENT_TYPES
+from buyerlens.sources.folder import DataFolder
 from buyerlens.sources.packages import registered_model
-from buyerlens.sources.tables import DataFolder, small_table
+from buyerlens.sources.tables import small_table
 from tests.support import Stopped, assert_same_rows, frame_of, line, run_sql, stop
 
 

@@ -48,6 +48,7 @@ STATED = {
     cleaning.zero_price_invoice_composition: cleaning_sql.ZERO_PRICE_INVOICE_COMPOSITION,
     cleaning.zero_price_invoice_types: cleaning_sql.ZERO_PRICE_INVOICE_TYPES,
     cleaning.zero_only_invoices: cleaning_sql.ZERO_ONLY_INVOICES,
+    cleaning.zero_only_invoice_lines: cleaning_sql.ZERO_ONLY_INVOICE_LINES,
     cleaning.non_standard_code_summary: cleaning_sql.NON_STANDARD_CODE_SUMMARY,
     cleaning.stock_code_audit: cleaning_sql.STOCK_CODE_AUDIT,
     cleaning.non_merchandise_lines: cleaning_sql.NON_MERCHANDISE_LINES,

@@ -19,8 +19,8 @@ from buyerlens.plans import stages
 from buyerlens.queries import customers_sql
 from buyerlens.schema import LINE_TYPES
 from buyerlens.sources.extracts import land
+from buyerlens.sources.folder import DataFolder
 from buyerlens.sources.packages import registered_model
-from buyerlens.sources.tables import DataFolder
 from tests.awkward_data import table_of
 from tests.support import assert_same_rows, frame_of, line, run_sql, session_settings
 

@@ -11,9 +11,9 @@ from buyerlens.queries.cleaning_sql import CANCELLATION_MISMATCH_LINES
 from buyerlens.queries.scoring_sql import SCORING_REQUEST_VALIDATION
 from buyerlens.schema import LINE_TYPES, REQUEST_TYPES
 from buyerlens.sources.extracts import watch_files
+from buyerlens.sources.folder import DataFolder
 from buyerlens.sources.packages import registered_model
 from buyerlens.sources.parts import NumberedParts
-from buyerlens.sources.tables import DataFolder
 from buyerlens.streaming.extracts import ExtractStream
 from buyerlens.streaming.feeds import backfill, watch_folder
 from buyerlens.streaming.lines import CleaningStream, CustomerTotalsStream, DailyQualityStream

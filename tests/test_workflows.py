@@ -13,7 +13,8 @@ from buyerlens.queries.extracts import ingest_extracts
 from buyerlens.queries.scoring_sql import SCORE_TRANSACTIONS
 from buyerlens.schema import FILE_TYPES, MATRIX_COLUMNS, SEGMENT_COLUMNS, SEGMENT_TYPES
 from buyerlens.sources import packages
-from buyerlens.sources.tables import DataFolder, small_table
+from buyerlens.sources.folder import DataFolder
+from buyerlens.sources.tables import small_table
 from tests.awkward_data import awkward_files
 from tests.support import Stopped, assert_same_rows, assert_well_trained, frame_of, run_sql, stop
 

@@ -56,9 +56,14 @@ class KMeansFit(NearestCentroid):
         return float(self.cluster_inertias.sum())
 
 
-def fit_kmeans(points: PointSet, requests: Sequence[TrainingSettings]) -> list[KMeansFit]:
-    """For each request, the fit with the lowest inertia among its starts."""
-    starts_of = [seed_centroids(points, request) for request in requests]
+def fit_kmeans(
+    points: PointSet, requests: Sequence[TrainingSettings], finalists: int | None = None
+) -> list[KMeansFit]:
+    """For each request, the fit with the lowest inertia among its starts.
+
+    With ``finalists``, only that many of the most promising starts are iterated over all points.
+    """
+    starts_of = [seed_centroids(points, request)[:finalists] for request in requests]
     # Starts that are seeded alike would stay alike, so each distinct one is iterated only once.
     distinct = {_signature(start): start for starts in starts_of for start in starts}
     fitted = _lloyd(list(distinct.values()), _over_all(points), spares=points.cells.anchors)
@@ -78,10 +83,12 @@ def refit_kmeans(
 
 
 def seed_centroids(points: PointSet, request: TrainingSettings) -> list[np.ndarray]:
-    """The request's starts, settled on the cell summary so that few full passes remain."""
+    """The request's starts, best first, settled on the cell summary to save full passes."""
     cells = points.cells
     over_cells = partial(_member_sums, cells.means, cells.moments)
     settled = _lloyd(draw_starts(cells, request), over_cells, spares=cells.means)
+    # Single precision keeps equally good starts in the order drawn, whatever the rounding errors.
+    settled.sort(key=lambda fit: np.float32(fit.inertia))
     return [fit.centroids for fit in settled]
 
 

@@ -21,12 +21,15 @@ from buyerlens.sources.tables import small_table
 CLUSTER_COUNTS = tuple(range(2, 11))
 SEED = STANDARD_TRAINING.seed
 
+# One blind start can be far off the best, which would put a false bend in the curve of inertias.
+_EXPLORATORY_STARTS = 10
 _POINTS = "array<array<double>>"
 
 
 def kmeans_for(points: PointSet, cluster_counts: Sequence[int]) -> list[KMeansFit]:
-    """An exploratory k-means fit, from a single start, for each number of clusters."""
-    return fit_kmeans(points, [TrainingSettings(k, SEED, starts=1) for k in cluster_counts])
+    """An exploratory k-means fit for each number of clusters, at the cost of a single start."""
+    requests = [TrainingSettings(k, SEED, _EXPLORATORY_STARTS) for k in cluster_counts]
+    return fit_kmeans(points, requests, finalists=1)
 
 
 def mixtures_for(points: PointSet, cluster_counts: Sequence[int]) -> list[mixture.Mixture]:

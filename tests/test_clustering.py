@@ -83,7 +83,7 @@ def test_kmeans_sweep(spark, data_dir, points):
         assert row["cluster_sizes"] == np.bincount(labels, minlength=k).tolist()
         own = brute_force.squared_distances(points, row["centroids"]).min(axis=1)
         assert row["inertia"] == pytest.approx(own.sum())
-        assert row["inertia"] <= 1.6 * brute_force.best_kmeans_inertia(points, k)
+        assert row["inertia"] <= 1.1 * brute_force.best_kmeans_inertia(points, k)
         assert_scores(row, points, labels)
 
 

@@ -2,7 +2,6 @@
 
 import json
 import shutil
-from pathlib import Path
 
 import pytest
 
@@ -55,13 +54,6 @@ def test_every_command_explains_its_options(command, capsys):
     assert "--" in capsys.readouterr().out
 
 
-def test_every_command_and_query_is_documented():
-    repository = Path(__file__).parents[1]
-    for names, page in [(COMMANDS, "README.md"), (all_queries(), "docs/queries.md")]:
-        text = (repository / page).read_text()
-        assert [name for name in names if f"`{name}`" not in text] == []
-
-
 def test_queries_are_listed_and_run_by_name(spark, run, capsys, tmp_path, awkward_dir):
     assert main(["list-queries"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

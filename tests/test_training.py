@@ -9,6 +9,7 @@ from buyerlens.errors import DataQualityError, SchemaError
 from buyerlens.model import TrainingSettings
 from buyerlens.plans import stages
 from buyerlens.queries import modelling
+from buyerlens.schema import MODEL_FEATURES
 from buyerlens.sources.packages import load_model
 from tests import brute_force
 from tests.support import assert_well_trained, keyed
@@ -93,6 +94,20 @@ def test_names_are_true_of_their_clusters(spark, sample_dir):
     assert "High-Return" in holder_of(max, "observed_merchandise_return_value_rate")
 
 
+def test_named_profiles_describe_the_trained_clusters(spark, awkward_dir):
+    named = keyed(modelling.name_segments_from_profiles(spark, awkward_dir), "cluster_no")
+    trained = modelling.train_segmentation_model(spark, awkward_dir).toArrow().to_pandas()
+    members = brute_force.read_table(awkward_dir, "customer_profiles").merge(trained)
+    assert len({row["segment_name"] for row in named.values()}) == 6
+    for number, own in members.groupby("cluster_no"):
+        row = named[number]
+        assert row["customer_count"] == len(own)
+        for feature in MODEL_FEATURES:
+            assert row[f"median_{feature}"] == pytest.approx(own[feature].median())
+        # Everyone here has the same postage share, so no name may single it out.
+        assert "Postage" not in row["segment_name"] + row["traits"]
+
+
 def test_unusual_profiles_get_their_own_distinct_names():
     profiles = np.zeros((4, 8))
     profiles[0, 7] = 4

@@ -83,7 +83,8 @@ def cluster_profiles(
 def business_profiles(members: DataFrame) -> DataFrame:
     """Per named segment: :func:`cluster_profiles` with all context measures and behaviour rates."""
     measures = MODEL_FEATURES + CONTEXT_MEASURES
-    return cluster_profiles(members, SEGMENT, measures=measures, flags=BEHAVIOUR_FLAGS)
+    stored = materialize(members.select(*SEGMENT, *measures, *BEHAVIOUR_FLAGS), "members")
+    return cluster_profiles(stored, SEGMENT, measures=measures, flags=BEHAVIOUR_FLAGS)
 
 
 def monthly_value(lines: DataFrame, model: SegmentModel) -> DataFrame:

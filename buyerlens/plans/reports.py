@@ -13,9 +13,8 @@ from buyerlens.plans.runs import reported
 from buyerlens.schema import CUSTOMER, FEATURE_TYPES, SEGMENT_TYPES
 from buyerlens.session import run_together
 from buyerlens.sources.catalog import Catalog
-from buyerlens.sources.scratch import materialize_measured
 from buyerlens.sources.storage import Location
-from buyerlens.sources.tables import Source, read_table, small_table, write_table
+from buyerlens.sources.tables import Source, read_table, small_copy, small_table, write_table
 from buyerlens.validation import conform, conform_lines, require_named_segments
 
 # How the line columns are profiled: by statistics, by most common values and by histogram.
@@ -23,6 +22,7 @@ LINE_MEASURES = ("quantity", "unit_price")
 DISCRETE_COLUMNS = ("invoice_no", "stock_code", "description", "quantity", "customer_id", "country")
 CONTINUOUS_COLUMNS = (*LINE_MEASURES, "invoice_date")
 
+_MAX_SEGMENTS = 100_000
 _PUBLICATION_TYPES = {
     "dataset_name": "string",
     "dataset_version": "string",
@@ -77,11 +77,11 @@ def profile_segments(
     assignments = conform(read_table(spark, assignments), SEGMENT_TYPES, "segments")
     customers = conform(read_table(spark, customer_features), FEATURE_TYPES, "customer features")
     require_named_segments(assignments)
-    members, counts = materialize_measured(
-        assignments.join(customers, CUSTOMER), "members", customers=F.count("*")
-    )
-    reported("matching segments with features", counts)
-    return segments.business_profiles(members)
+    described = segments.business_profiles(assignments.join(customers, CUSTOMER))
+    profiles = small_copy(described, _MAX_SEGMENTS, "segments")
+    sizes = [profile.customer_count for profile in profiles.collect()]
+    reported("segment profiling", {"segments": len(sizes), "customers": sum(sizes)})
+    return profiles
 
 
 def _measure(catalog: Catalog, name: str, version: str) -> tuple:

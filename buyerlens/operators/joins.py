@@ -5,10 +5,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from buyerlens.functions.numeric import or_zero
-from buyerlens.sources.scratch import materialize_measured
+from buyerlens.sources.scratch import materialize, materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.buyerlens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -49,7 +49,7 @@ class Lookup:
         """
         if self._is_small():
             return join_null_safe(facts, F.broadcast(self.rows), keys, how)
-        return _salted_join(facts, self.rows, keys, how)
+        return salted_join(facts, self.rows, hot_keys(facts.groupBy(*keys).count()), how)
 
     def narrow(self, facts: DataFrame) -> DataFrame:
         """At least the facts whose values occur in the lookup, to save work in a later shuffle.
@@ -66,13 +66,8 @@ class Lookup:
 
 def size_in_memory(frame: DataFrame) -> Column:
     """Aggregate: about how many bytes the frame's rows take in a hash table."""
-    size = F.lit(_fixed_row_bytes(frame))
-    for field in frame.schema:
-        if isinstance(field.dataType, StringType):
-            size += or_zero(F.octet_length(field.name))
-        elif isinstance(field.dataType, ArrayType):
-            size += 8 * or_zero(F.array_size(field.name))
-    return or_zero(F.sum(size))
+    sizes = [_variable_bytes(F.col(field.name), field.dataType) for field in frame.schema]
+    return or_zero(F.sum(sum(sizes, F.lit(_fixed_row_bytes(frame)))))
 
 
 def join_null_safe(
@@ -89,23 +84,48 @@ def keep_matching(facts: DataFrame, wanted: DataFrame) -> DataFrame:
     return Lookup.of(wanted.distinct()).join(facts, wanted.columns, "left_semi")
 
 
-def _fixed_row_bytes(frame: DataFrame) -> int:
-    return _ROW_OVERHEAD_BYTES + 8 * len(frame.columns)
+def hot_keys(sizes: DataFrame, min_piece: int = 1) -> DataFrame:
+    """From keys and their ``count`` of rows: the hot ones, and the ``_pieces`` to cut each into.
+
+    There are fewer than 10,000 whatever the data, so they are always safe to broadcast.
+    """
+    share = sizes.agg(F.sum("count")).scalar() / _SHARES
+    pieces = F.ceil(F.col("count") / F.greatest(share, F.lit(min_piece)))
+    hot = sizes.withColumn("_pieces", pieces).where(F.col("_pieces") > 1)
+    return materialize(hot.drop("count"), "hot-keys")
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    sizes = facts.groupBy(*keys).count()
-    pieces = F.ceil(F.col("count") / sizes.agg(F.sum("count")).scalar() * _SHARES)
-    hot = Lookup.of(sizes.select(*keys, pieces.alias("_pieces")).where(F.col("_pieces") > 1)).rows
+def with_pieces(frame: DataFrame, hot: DataFrame) -> DataFrame:
+    """Add ``_pieces`` from :func:`hot_keys`, which is 1 for all other keys."""
+    return join_null_safe(frame, F.broadcast(hot), hot.columns[:-1], "left").fillna({"_pieces": 1})
 
-    def with_pieces(frame: DataFrame) -> DataFrame:
-        return join_null_safe(frame, F.broadcast(hot), keys, "left").fillna({"_pieces": 1})
 
+def salted_join(facts: DataFrame, lookup: DataFrame, hot: DataFrame, how: str) -> DataFrame:
+    """Join by shuffle on the keys of :func:`hot_keys`, each piece of a hot key in its own task."""
     # The salt follows the row's content and input partition. So even equal rows are spread, and a
     # task that is run again sends each row to the same place.
-    salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), "_pieces")
-    salted = with_pieces(facts).withColumn("_salt", salt)
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), "_pieces")
+    salted = with_pieces(facts, hot).withColumn("_salt", salt)
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-    copies = with_pieces(lookup).withColumn("_salt", every_salt)
-    joined = join_null_safe(salted.drop("_pieces"), copies.drop("_pieces"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    copies = with_pieces(lookup, hot).withColumn("_salt", every_salt)
+    keys = [*hot.columns[:-1], "_salt"]
+    return join_null_safe(salted.drop("_pieces"), copies.drop("_pieces"), keys, how).drop("_salt")
+
+
+def _fixed_row_bytes(frame: DataFrame) -> int:
+    return _ROW_OVERHEAD_BYTES + 8 * len(frame.columns)
+
+
+def _variable_bytes(value: Column, kind: DataType) -> Column:
+    """The bytes that a value takes beyond the eight that every field has."""
+    size = nothing = F.lit(0).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        size = F.octet_length(value).cast("bigint")
+    elif isinstance(kind, ArrayType):
+        size = F.aggregate(
+            value, nothing, lambda total, item: total + 8 + _variable_bytes(item, kind.elementType)
+        )
+    elif isinstance(kind, StructType):
+        size = sum((8 + _variable_bytes(value[f.name], f.dataType) for f in kind), nothing)
+    return or_zero(size)

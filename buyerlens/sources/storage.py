@@ -27,6 +27,10 @@ class Location:
             raise StorageError(f"{name!r} cannot name an entry of {self.path}")
         return Location(self.spark, posixpath.join(self.path, name))
 
+    def qualified(self) -> "Location":
+        """The same location with its scheme and whole path, as any machine can find it."""
+        return Location(self.spark, self._fs.makeQualified(self._path).toString())
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._fs.exists(self._path)
@@ -38,14 +42,18 @@ class Location:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def read_text(self) -> str:
-        """The content of a small UTF-8 file."""
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        return self.read_bytes().decode()
+
     def read_json(self) -> Any:
         """The content of a small JSON file."""
         try:
@@ -53,15 +61,19 @@ class Location:
         except ValueError as error:
             raise StorageError(f"{self.path} is not valid JSON: {error}") from None
 
-    def write_json(self, content: Any) -> None:
-        """Write a small JSON file."""
-        encoded = json.dumps(content, indent=2, ensure_ascii=False, allow_nan=False).encode()
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file."""
         stream = self._fs.create(self._path, True)
         try:
-            stream.write(encoded)
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, content: Any) -> None:
+        """Write a small JSON file."""
+        text = json.dumps(content, indent=2, ensure_ascii=False, allow_nan=False)
+        self.write_bytes(text.encode())
+
     def make_temporary_folder(self, prefix: str) -> "Location":
         """Create a uniquely named subfolder that goes away when the application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"

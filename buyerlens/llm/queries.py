@@ -4,14 +4,35 @@ The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embed
 ``<name>.parquet``. Tokenizer files come from the folder that ``TOKENIZER_DIR`` names.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerlens.llm import packing, search, token_store, warc
+from buyerlens.llm import (
+    decontamination,
+    extraction,
+    packing,
+    quality,
+    reputation,
+    search,
+    simhash,
+    substrings,
+    token_store,
+    warc,
+)
 from buyerlens.llm.tokenizing import Vocabulary
+from buyerlens.llm.urls import ALLOW, BLOCK, Rule, path_of
+from buyerlens.operators.joins import Lookup
 from buyerlens.sources.folder import DataFolder
 from buyerlens.sources.scratch import materialize, new_path
 
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the data folder."""
@@ -23,6 +44,12 @@ def packing_vocabulary(spark: SparkSession) -> Vocabulary:
     return Vocabulary.load(spark, "byte_bpe_50k.json", end_id=0)
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The classifier that the folder's labels give, apart from the held-out fifth."""
+    labels = table(spark, data_dir, "labels").where(~_is_held_out())
+    return quality.train_quality_model(table(spark, data_dir, "documents"), labels)
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, and describe each as it is read back."""
     path = new_path(spark, "tokens")
@@ -33,6 +60,26 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", checksum, "byte_size")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles, and its group at up to three bits."""
+    return simhash.near_duplicate_groups(table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the rules or else by its host's reputation.
+
+    Labels are kept per document. A page whose path ends in a labelled document's id takes that label,
+    and is bad if it is toxic or of low quality. All other pages are unlabelled.
+    """
+    pages = table(spark, data_dir, "pages")
+    is_bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
+    labels = table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max(is_bad).alias("is_bad"))
+    shown = F.regexp_extract(path_of(F.col("url")), r"/([0-9]+)(\.\w+)?/?$", 1).try_cast("bigint")
+    showing = pages.select("url", shown.alias("doc_id"))
+    outcomes = Lookup.of(labels.dropna()).join(showing, ["doc_id"])
+    return reputation.judge_urls(pages, reputation.fit_reputation(outcomes), URL_RULES)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives, and describe each as it is read back."""
     path = new_path(spark, "archives")
@@ -46,6 +93,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select("page_id", *digests, "record_type", "refers_to")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other numbers and names."""
+    documents, benchmark = (table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(documents, benchmark)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2,048 tokens."""
     packed = packing.pack_documents(table(spark, data_dir, "documents"), packing_vocabulary(spark))
@@ -53,7 +106,28 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without its site's template."""
+    return extraction.extract_main_text(table(spark, data_dir, "pages"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, and whether its label was held out from training."""
+    model = quality_model(spark, data_dir)
+    scored = quality.score_documents(table(spark, data_dir, "documents"), model)
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest integer inner product."""
     vectors = search.quantize(table(spark, data_dir, "embeddings"), scale=64)
     return search.top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier document has."""
+    return substrings.cut_repeated_passages(table(spark, data_dir, "documents"))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -31,3 +31,21 @@ FROM scores
 WINDOW best AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
 QUALIFY rank <= 20
 """
+
+# Of url_verdicts, the part that the rules decide.
+URL_RULE_VERDICTS = """
+WITH parts AS (
+    SELECT page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+), rules(verdict, name, prefix) AS (
+    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'),
+        ('block', 'example.org', '/en/1'), ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
+)
+SELECT page_id, host, path, arg_max(name || prefix, length(name || prefix)) AS rule,
+    arg_max(verdict, length(name || prefix)) AS verdict
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || name) AND starts_with(path, prefix)
+GROUP BY page_id, host, path
+"""

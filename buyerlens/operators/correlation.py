@@ -1,79 +1,115 @@
 """Pearson correlations of many measures in one pass, each pair over the rows that have both.
 
 MLlib's correlation cannot skip nulls pair by pair, and hundreds of ``corr`` aggregates side by side
-are too wide for generated code. Instead each row is unfolded by pair of measures and aggregated at
-once, so a task sends on only one row for each such pair.
+are too wide for generated code. Instead each batch of rows is reduced to the centred moments of all
+pairs by a few matrix products, and Spark merges those.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerlens.functions.numeric import is_constant, or_zero
+from buyerlens.arrays import as_points
+from buyerlens.functions.numeric import or_zero
 from buyerlens.operators.preprocessing import transformed
-from buyerlens.operators.shapes import stacked
 from buyerlens.schema import CANDIDATE_FEATURES, MEASURES
-from buyerlens.sources.tables import small_table, spread_scan
+from buyerlens.sources.tables import small_table
 
 REDUNDANCY_THRESHOLD = 0.8
 
 _GRID_TYPES = {
-    "pair": "int",
+    "pair": "bigint",
+    "feature_space": "string",
     "feature_1": "string",
     "feature_2": "string",
     "in_column_order": "boolean",
 }
+# What a batch tells about a pair, with one figure for either of its measures where two are listed.
+_MOMENTS = (
+    *["rows", "products", "mean_x", "mean_y", "squares_x", "squares_y"],
+    *["least_x", "least_y", "most_x", "most_y"],
+)
 
 
 def correlation_matrix(features: DataFrame) -> DataFrame:
     """The correlation of every ordered pair of the customer measures, as stored."""
-    measures = {name: F.col(name) for name in MEASURES}
-    return correlations(features, measures).drop("in_column_order")
+    spaces = {"raw": {name: F.col(name) for name in MEASURES}}
+    return correlations(features, spaces).drop("feature_space", "in_column_order")
 
 
 def redundant_pairs(features: DataFrame, threshold: float = REDUNDANCY_THRESHOLD) -> DataFrame:
     """Strongly correlated pairs among the stored measures and the transformed candidates."""
     spaces = {
-        "raw": correlations(features, {name: F.col(name) for name in MEASURES}),
-        "transformed": correlations(features, transformed(CANDIDATE_FEATURES)),
+        "raw": {name: F.col(name) for name in MEASURES},
+        "transformed": transformed(CANDIDATE_FEATURES),
     }
     return (
-        stacked("feature_space", spaces)
+        correlations(features, spaces)
         .withColumn("absolute_correlation", F.abs("correlation"))
         .where(F.col("in_column_order") & (F.col("absolute_correlation") >= threshold))
         .drop("in_column_order", "pair_count")
     )
 
 
-def correlations(frame: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-    """One row per ordered pair of measures. The correlation is null if either is constant."""
-    width = len(measures)
+def correlations(frame: DataFrame, spaces: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+    """One row per ordered pair of a space's measures; no correlation if either is constant."""
+    names = [(space, name) for space, measures in spaces.items() for name in measures]
     # Both orders of a pair share the number of its cell in the matrix's upper triangle.
     grid = [
-        (min(row, column) * width + max(row, column), first, second, row < column)
-        for (row, first), (column, second) in product(enumerate(measures), repeat=2)
+        (min(i, j) * len(names) + max(i, j), space, first, second, i < j)
+        for (i, (space, first)), (j, (other, second)) in product(enumerate(names), repeat=2)
+        if space == other
     ]
-    numbers = sorted({number for number, *_ in grid})
-    values = F.array(*[value.cast("double") for value in measures.values()])
-    pair, x, y = F.col("pair"), F.col("x"), F.col("y")
+    values = [spaces[space][name].cast("double").alias(f"{space}_{name}") for space, name in names]
+    schema = ", ".join(["pair bigint", *(f"{name} double" for name in _MOMENTS)])
+    batches = frame.select(values).mapInArrow(_pair_moments, schema)
 
-    coefficient = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    rows, same_pair = F.col("rows"), Window.partitionBy("pair")
+    means = {axis: F.col(f"mean_{axis}") for axis in "xy"}
+    offsets = {
+        axis: mean - F.sum(rows * mean).over(same_pair) / F.sum(rows).over(same_pair)
+        for axis, mean in means.items()
+    }
+    x, y = (F.sqrt(F.sum(F.col(f"squares_{axis}") + rows * F.col(axis) ** 2)) for axis in "xy")
+    coefficient = F.try_divide(F.sum(F.col("products") + rows * F.col("x") * F.col("y")), x * y)
     bounded = F.signum(coefficient) * F.least(F.abs(coefficient), F.lit(1.0))
-    correlation = F.when(~is_constant(x) & ~is_constant(y), bounded)
+    both_vary = (F.min("least_x") < F.max("most_x")) & (F.min("least_y") < F.max("most_y"))
     measured = (
-        spread_scan(frame.select(values.alias("values")))
-        .withColumn("pair", F.explode(F.lit(numbers)))
-        .withColumn("x", F.get("values", (pair / width).cast("int")))
-        .withColumn("y", F.get("values", pair % width))
-        .dropna(subset=["x", "y"])
-        .groupBy(pair)
-        .agg(F.count("*").alias("rows"), correlation.alias("correlation"))
-    )
-    return (
-        small_table(frame.sparkSession, grid, _GRID_TYPES)
-        .join(measured, "pair", "left")
-        .withColumn("pair_count", or_zero("rows"))
-        .select("feature_1", "feature_2", "in_column_order", "pair_count", "correlation")
+        batches.withColumns(offsets)
+        .groupBy("pair")
+        .agg(F.sum(rows).alias("count"), F.when(both_vary, bounded).alias("correlation"))
     )
+    pairs = small_table(frame.sparkSession, grid, _GRID_TYPES).join(measured, "pair", "left")
+    pair_count = or_zero(F.col("count").cast("bigint")).alias("pair_count")
+    return pairs.select(*list(_GRID_TYPES)[1:], pair_count, "correlation")
+
+
+def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Entry (i, j) of each matrix describes measure i over the rows that have measure j too."""
+    for batch in filter(len, batches):
+        is_filled = as_points([column.is_valid() for column in batch.columns])
+        values, filled = np.where(is_filled, as_points(batch.columns), 0), is_filled.astype(float)
+        # Taking out the batch's means first keeps the sums of squares from cancelling.
+        shift = values.sum(axis=0) / np.maximum(filled.sum(axis=0), 1)
+        centred, rows = (values - shift) * filled, filled.T @ filled
+        means = centred.T @ filled / np.maximum(rows, 1)
+        squares = np.maximum((centred**2).T @ filled - rows * means**2, 0)
+        products = centred.T @ centred - rows * means * means.T
+        extremes = _least(values, is_filled), -_least(-values, is_filled)
+        sided = [means + shift[:, None], squares, *extremes]
+        matrices = [rows, products, *(side for matrix in sided for side in (matrix, matrix.T))]
+        pairs = np.flatnonzero(np.triu(rows))
+        moments = [matrix.take(pairs) for matrix in matrices]
+        yield pa.record_batch([pairs, *moments], ["pair", *_MOMENTS])
+
+
+def _least(values: np.ndarray, is_filled: np.ndarray) -> np.ndarray:
+    known = np.where(is_filled, values, np.inf)
+    least = np.tile(known.min(axis=0)[:, None], values.shape[1])
+    for j in np.flatnonzero(~is_filled.all(axis=0)):
+        least[:, j] = known[is_filled[:, j]].min(axis=0, initial=np.inf)
+    return least

@@ -1,6 +1,7 @@
 """One-pass estimates with stated error, for a quick look at very large tables.
 
-Each task reduces its rows to a summary of bounded size, and only the summaries are shuffled.
+Each task reduces its rows to a summary of bounded size, and only the summaries are shuffled. They
+are merged in two steps, so that no task receives one from every other task.
 """
 
 import math
@@ -10,15 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions.elapsed import month_of
-from buyerlens.operators.shapes import labelled_aggregates
+from buyerlens.operators.shapes import one_row_each
 from buyerlens.schema import CUSTOMER, MEASURES, MODEL_FEATURES
 
 PER_MILLES = (250, 500, 750, 950, 990, 995)
 
 # Exact up to 2 to this power distinct values, with a standard error of 0.8% beyond.
 _THETA_BITS = 14
-# A quantile's rank is off by at most one in this many rows.
-_QUANTILE_ACCURACY = 4_000
+# The size of a quantile sketch. It is exact up to so many values, and within 0.03% of rank beyond.
+_KLL_SIZE = 12_000
+# A median's rank is off by at most one in this many rows.
 _MEDIAN_ACCURACY = 1_000
 # The frequent-items sketch gets this many counters for each item that can be frequent.
 _COUNTERS_PER_ITEM = 20
@@ -27,26 +29,45 @@ _MERGE_GROUPS = 512
 
 def monthly_coverage(lines: DataFrame) -> DataFrame:
     """Per month and country: the exact rows and about how many customers, invoices and products."""
-    return lines.groupBy(month_of(F.col("invoice_date")).alias("invoice_month"), "country").agg(
-        F.count("*").alias("row_count"),
-        _distinct_estimate(CUSTOMER).alias("customers"),
-        _distinct_estimate("invoice_no").alias("invoices"),
-        _distinct_estimate("stock_code").alias("products"),
+    counted = {"customers": CUSTOMER, "invoices": "invoice_no", "products": "stock_code"}
+    month = month_of(F.col("invoice_date")).alias("invoice_month")
+    return (
+        _with_merge_group(lines)
+        .groupBy(month, "country", "group")
+        .agg(F.count("*").alias("rows"), *[_theta_sketch(c).alias(n) for n, c in counted.items()])
+        .groupBy("invoice_month", "country")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            *[F.theta_sketch_estimate(F.theta_union_agg(n, _THETA_BITS)).alias(n) for n in counted],
+        )
     )
 
 
 def feature_quantiles(features: DataFrame, per_milles: Sequence[int] = PER_MILLES) -> DataFrame:
-    """Quantiles of every customer measure, with a rank error of at most 0.025%."""
-    fractions = [per_mille / 1000 for per_mille in per_milles]
-    rows = {
-        name: {
-            "value_count": F.count(name),
-            "found": F.percentile_approx(F.col(name).cast("double"), fractions, _QUANTILE_ACCURACY),
-        }
+    """Quantiles of every customer measure; in 99 runs of 100 their rank is off by under 0.03%."""
+    summaries = [
+        F.struct(
+            F.count(name).alias("values"),
+            F.kll_sketch_agg_double(F.col(name).cast("double"), _KLL_SIZE).alias("sketch"),
+        ).alias(name)
         for name in MEASURES
-    }
+    ]
+    merged = (
+        _with_merge_group(features)
+        .groupBy("group")
+        .agg(*summaries)
+        .unpivot([], list(MEASURES), "feature", "part")
+        .where(F.col("part.values") > 0)
+        .groupBy("feature")
+        .agg(
+            F.sum("part.values").alias("value_count"),
+            F.kll_merge_agg_double("part.sketch", _KLL_SIZE).alias("sketch"),
+        )
+    )
+    fractions = F.lit([per_mille / 1000 for per_mille in per_milles])
+    found = merged.withColumn("found", F.kll_sketch_get_quantile_double("sketch", fractions))
     return (
-        labelled_aggregates(features, "feature", rows)
+        one_row_each(found, "feature", MEASURES)
         .select("*", F.posexplode(F.lit(list(per_milles))).alias("position", "per_mille"))
         .select("feature", "per_mille", "value_count", F.get("found", "position").alias("estimate"))
     )
@@ -76,10 +97,8 @@ def frequent_items(frame: DataFrame, keys: Sequence[str], share: float = 0.002)
     """
     tracked, listed = math.ceil(_COUNTERS_PER_ITEM / share), math.ceil(2 / share)
     items = frame.select(*keys).dropna()
-    # Sketches are merged in two steps, so that no task receives one from every other task.
     merged = (
-        items.select(F.to_json(F.struct(*keys)).alias("item"))
-        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        _with_merge_group(items.select(F.to_json(F.struct(*keys)).alias("item")))
         .groupBy("group")
         .agg(
             F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"),
@@ -99,8 +118,12 @@ def frequent_items(frame: DataFrame, keys: Sequence[str], share: float = 0.002)
     )
 
 
-def _distinct_estimate(column: str) -> Column:
+def _with_merge_group(frame: DataFrame) -> DataFrame:
+    return frame.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+
+
+def _theta_sketch(column: str) -> Column:
     # A theta sketch depends only on the set of values, so order and repeats can't move it.
     # Hashing first makes empty text count as a value.
     hashed = F.when(F.isnotnull(column), F.xxhash64(column))
-    return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, _THETA_BITS))
+    return F.theta_sketch_agg(hashed, _THETA_BITS)

@@ -65,7 +65,7 @@ def test_correlations_skip_nulls_pairwise_and_survive_large_offsets(spark):
     )
     frame = spark.createDataFrame(pa.Table.from_pandas(table)).repartition(7)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "13"}):
-        result = correlations(frame, {name: F.col(name) for name in table})
+        result = correlations(frame, {"raw": {name: F.col(name) for name in table}})
         found = keyed(result, "feature_1", "feature_2")
     assert len(found) == 36
     expected = (table - table.min()).corr()

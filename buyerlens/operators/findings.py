@@ -1,10 +1,11 @@
 """What the uncleaned transactions cover, and what is wrong with them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions import lines as rules
 from buyerlens.functions.numeric import or_zero, percent
+from buyerlens.operators.profiling import COLUMN, ValueCounts
 from buyerlens.operators.shapes import labelled_aggregates
 from buyerlens.schema import CUSTOMER, LINE_COLUMNS
 
@@ -20,6 +21,21 @@ def coverage(lines: DataFrame) -> DataFrame:
     )
 
 
+def coverage_of(counts: ValueCounts) -> DataFrame:
+    """The same from the lines' value counts, where those are at hand."""
+
+    def figure(column: str, name: str) -> Column:
+        return F.max(F.when(F.col(COLUMN) == column, F.col(name)))
+
+    return counts.figures.agg(
+        counts.rows.alias("row_count"),
+        figure(CUSTOMER, "distinct_count").alias("customers"),
+        figure("country", "distinct_count").alias("countries"),
+        figure("invoice_date", "earliest").alias("first_invoice_date"),
+        figure("invoice_date", "latest").alias("last_invoice_date"),
+    )
+
+
 def quality_findings(lines: DataFrame) -> DataFrame:
     """The five main data-quality issues, with their size, meaning and treatment."""
     copies = F.col("copies")

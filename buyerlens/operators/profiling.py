@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions.elapsed import epoch_seconds
-from buyerlens.functions.numeric import is_finite, or_zero, percent, sample_skewness, weighted_mean
+from buyerlens.functions.numeric import is_finite, or_zero, percent, weighted_mean
 from buyerlens.operators.quantiles import QUARTILES, exact_quantiles
 from buyerlens.operators.shapes import labelled_aggregates, long_form, top_ranked
-from buyerlens.sources.scratch import materialize
+from buyerlens.sources.scratch import materialize, materialize_measured
 from buyerlens.sources.tables import small_copy, small_table
 
 COLUMN = "column_name"
@@ -36,88 +36,68 @@ def missing_values(frame: DataFrame) -> DataFrame:
     return overview(frame).select(COLUMN, "missing_count", "missing_percent")
 
 
-def column_profile(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Per column: exact cardinality, statistics of the ``measures`` and lengths of the texts.
+class ValueCounts:
+    """How often each value of each column occurs. One pass finds that, and all else follows.
 
-    The table is read once, to count each column's values. All figures follow from those counts.
+    Only the ``measures`` keep their values. Texts are kept by length, and other columns in one row.
     """
-    counts = materialize(_value_counts(frame, measures), "value-counts")
-    value, length, copies = F.col("value"), F.col("length"), F.col("copies")
-    one_mean_per_column = counts.groupBy(COLUMN).agg(weighted_mean(value, copies).alias("mean"))
 
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, copies))
-
-    squares = F.sum(copies * F.pow(value - F.col("mean"), 2))
-    figures = (
-        counts.join(F.broadcast(one_mean_per_column), COLUMN)
-        .groupBy(COLUMN)
-        .agg(
-            F.sum(copies).alias("filled"),
-            F.count("*").alias("distinct"),
-            rows_where(value == 0).alias("zeros"),
-            rows_where(value < 0).alias("negatives"),
-            F.max("mean").alias("mean_value"),
-            F.sqrt(F.try_divide(squares, rows_where(value.isNotNull()) - 1)).alias("std_value"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.min(length).alias("min_length"),
-            weighted_mean(length, copies).alias("mean_length"),
-            F.max(length).alias("max_length"),
+    def __init__(self, frame: DataFrame, measures: Sequence[str]) -> None:
+        counts, found = materialize_measured(
+            _value_counts(frame, measures), "value-counts", cells=or_zero(F.sum("copies"))
         )
-    )
-    quartiles = exact_quantiles(counts, [COLUMN], QUARTILES, copies="copies")
-    names = small_table(frame.sparkSession, zip(frame.columns), {COLUMN: "string"})
-    is_measure = F.col(COLUMN).isin(*measures)
-    return (
-        names.join(figures, COLUMN, "left")
-        .join(quartiles, COLUMN, "left")
-        .select(
-            COLUMN,
-            or_zero("filled").alias("filled_count"),
-            or_zero("distinct").alias("distinct_count"),
-            F.when(is_measure, or_zero("zeros")).alias("zero_count"),
-            F.when(is_measure, or_zero("negatives")).alias("negative_count"),
+        self.rows = F.lit(found["cells"] // len(frame.columns)).cast("bigint")
+        self._counts = counts.where(F.isnotnull(COLUMN))
+        self._measures = measures
+        columns = small_table(
+            frame.sparkSession,
+            [(name, position, kind) for position, (name, kind) in enumerate(frame.dtypes)],
+            {COLUMN: "string", "column_no": "int", "data_type": "string"},
+        )
+        figures = columns.join(_figures(self._counts), COLUMN, "left")
+        counted = ["filled_count", "distinct_count", "zero_count", "negative_count"]
+        self.figures = materialize(figures.fillna(0, counted).coalesce(1), "figures")
+
+    def overview(self) -> DataFrame:
+        """The same as :func:`overview` of the table."""
+        missing = self.rows - F.col("filled_count")
+        return self.figures.select(
+            *[COLUMN, "column_no", "data_type", self.rows.alias("row_count"), "filled_count"],
+            missing.alias("missing_count"),
+            percent(missing, self.rows).alias("missing_percent"),
+        )
+
+    def profile(self) -> DataFrame:
+        """Per column: exact cardinality, statistics of the measures and lengths of the texts."""
+        quartiles = exact_quantiles(self._counts, [COLUMN], QUARTILES, copies="copies")
+        is_measure = F.col(COLUMN).isin(*self._measures)
+        signs = [F.when(is_measure, F.col(n)).alias(n) for n in ("zero_count", "negative_count")]
+        return self.figures.join(quartiles, COLUMN, "left").select(
+            *[COLUMN, "filled_count", "distinct_count", *signs],
             *["mean_value", "std_value", "min_value", *QUARTILES, "max_value"],
             *["min_length", "mean_length", "max_length"],
         )
-    )
-
 
-def column_alerts(
-    frame: DataFrame,
-    measures: Sequence[str],
-    *,
-    max_percent: float = 1.0,
-    max_categories: int = 50,
-    max_skewness: float = 20.0,
-) -> DataFrame:
-    """Columns that deserve a look, one row per ``alert`` with the figure that raised it.
-
-    The alerts are ``missing`` and ``zeros`` (percent of rows), ``constant``, ``unique`` and
-    ``high_cardinality`` (distinct values), and ``skewed`` (skewness).
-    """
-    facts = {}
-    for name, kind in frame.dtypes:
-        number = _finite(F.col(name)) if name in measures else F.lit(None).cast("double")
-        facts[name] = {
-            "is_text": F.lit(kind == "string"),
-            "rows": F.count("*"),
-            "missing": percent(F.count("*") - F.count(name), F.count("*")),
-            "zeros": percent(F.count_if(number == 0), F.count("*")),
-            "skewness": sample_skewness(number),
+    def alerts(
+        self, max_percent: float = 1.0, max_categories: int = 50, max_skewness: float = 20.0
+    ) -> DataFrame:
+        """Columns that deserve a look, one row per ``alert`` with the figure that raised it.
+
+        The alerts are ``missing`` and ``zeros`` (percent of rows), ``constant``, ``unique`` and
+        ``high_cardinality`` (distinct values), and ``skewed`` (skewness).
+        """
+        missing = percent(self.rows - F.col("filled_count"), self.rows)
+        zeros, distinct = percent(F.col("zero_count"), self.rows), F.col("distinct_count")
+        is_text = F.col("data_type") == "string"
+        alerts = {
+            "missing": F.when(missing > max_percent, missing),
+            "zeros": F.when(zeros > max_percent, zeros),
+            "constant": F.when(distinct == 1, distinct),
+            "unique": F.when((distinct > 1) & (distinct == self.rows), distinct),
+            "high_cardinality": F.when(is_text & (distinct > max_categories), distinct),
+            "skewed": F.when(F.abs("skewness") > max_skewness, F.col("skewness")),
         }
-    distinct = F.col("distinct_count")
-    alerts = {
-        "missing": F.when(F.col("missing") > max_percent, F.col("missing")),
-        "zeros": F.when(F.col("zeros") > max_percent, F.col("zeros")),
-        "constant": F.when(distinct == 1, distinct),
-        "unique": F.when((distinct > 1) & (distinct == F.col("rows")), distinct),
-        "high_cardinality": F.when(F.col("is_text") & (distinct > max_categories), distinct),
-        "skewed": F.when(F.abs("skewness") > max_skewness, F.col("skewness")),
-    }
-    measured = labelled_aggregates(frame, COLUMN, facts).join(_cardinalities(frame), COLUMN)
-    return long_form(measured, alerts, [COLUMN], "alert").where(F.col("value").isNotNull())
+        return long_form(self.figures, alerts, [COLUMN], "alert").where(F.isnotnull("value"))
 
 
 def frequent_values(frame: DataFrame, columns: Sequence[str], limit: int = 10) -> DataFrame:
@@ -178,7 +158,10 @@ def _finite(value: Column) -> Column:
 
 
 def _value_counts(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Per column and non-null value: its ``copies``, a text's ``length``, a measure's ``value``."""
+    """Per column, text ``length`` and measure's ``value``: ``distinct`` values and ``copies``.
+
+    Nulls are counted under a null column name.
+    """
 
     def whichever_is_grouped(values: dict[str, Column], kind: str) -> Column:
         own = [F.when(F.isnotnull(name), value.cast(kind)) for name, value in values.items()]
@@ -187,19 +170,53 @@ def _value_counts(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
     names = {name: F.lit(name) for name in frame.columns}
     lengths = {name: F.length(name) for name, kind in frame.dtypes if kind == "string"}
     numbers = {name: _finite(F.col(name)) for name in measures}
+    times = {name: F.col(name) for name, kind in frame.dtypes if kind == "timestamp_ntz"}
+    time = whichever_is_grouped(times, "timestamp_ntz")
     return (
         frame.groupingSets([[name] for name in frame.columns], *frame.columns)
-        .agg(F.count("*").alias("copies"))
-        .select(
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(
             whichever_is_grouped(names, "string").alias(COLUMN),
             whichever_is_grouped(lengths, "int").alias("length"),
             whichever_is_grouped(numbers, "double").alias("value"),
-            "copies",
         )
-        .where(F.isnotnull(COLUMN))
+        .agg(
+            F.sum("_copies").alias("copies"),
+            F.count("*").alias("distinct"),
+            F.min(time).alias("earliest"),
+            F.max(time).alias("latest"),
+        )
     )
 
 
-def _cardinalities(frame: DataFrame) -> DataFrame:
-    rows = {name: {"distinct_count": F.count_distinct(name)} for name in frame.columns}
-    return labelled_aggregates(frame, COLUMN, rows)
+def _figures(counts: DataFrame) -> DataFrame:
+    """One row of statistics for each column that has any value."""
+    value, length, copies = F.col("value"), F.col("length"), F.col("copies")
+    one_mean_per_column = counts.groupBy(COLUMN).agg(weighted_mean(value, copies).alias("mean"))
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, copies))
+
+    n = rows_where(value.isNotNull()).cast("double")
+    squares, cubes = (F.sum(copies * F.pow(value - F.col("mean"), power)) for power in (2, 3))
+    deviation = F.sqrt(F.try_divide(squares, n - 1))
+    return (
+        counts.join(F.broadcast(one_mean_per_column), COLUMN)
+        .groupBy(COLUMN)
+        .agg(
+            F.sum(copies).alias("filled_count"),
+            F.sum("distinct").alias("distinct_count"),
+            rows_where(value == 0).alias("zero_count"),
+            rows_where(value < 0).alias("negative_count"),
+            F.max("mean").alias("mean_value"),
+            deviation.alias("std_value"),
+            F.try_divide(n * cubes, (n - 1) * (n - 2) * deviation**3).alias("skewness"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.min(length).alias("min_length"),
+            weighted_mean(length, copies).alias("mean_length"),
+            F.max(length).alias("max_length"),
+            F.min("earliest").alias("earliest"),
+            F.max("latest").alias("latest"),
+        )
+    )

@@ -1,6 +1,6 @@
 """Reporting jobs: understanding the raw data, publishing datasets and profiling segments."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from buyerlens.errors import StorageError
 from buyerlens.functions.numeric import flag, or_zero
 from buyerlens.operators import findings, profiling, segments
+from buyerlens.operators.profiling import ValueCounts
 from buyerlens.plans.runs import reported
 from buyerlens.schema import CUSTOMER, FEATURE_TYPES, SEGMENT_TYPES
 from buyerlens.session import run_together
@@ -39,26 +40,31 @@ def understand_transactions(
     """Assess a registered set of uncleaned transactions, and return its data-quality findings.
 
     The report folder gets the tables ``findings``, ``columns`` (shape, types and missing values),
-    ``coverage`` and ``profile``. A detailed report adds ``alerts``, ``frequent_values`` and
-    ``histograms``, at the price of further passes.
+    ``coverage`` and ``profile``, from two passes over the lines. A detailed report adds ``alerts``
+    and, at the price of further passes, ``frequent_values`` and ``histograms``.
     """
     spark, folder = catalog.spark, Location(catalog.spark, output)
     lines = conform_lines(catalog.load(name, version), name)
-    sections = {
-        "findings": findings.quality_findings,
-        "columns": profiling.overview,
-        "coverage": findings.coverage,
-        "profile": partial(profiling.column_profile, measures=LINE_MEASURES),
+    of_lines = {"findings": findings.quality_findings}
+    of_counts = {
+        "columns": ValueCounts.overview,
+        "coverage": findings.coverage_of,
+        "profile": ValueCounts.profile,
     }
     if detailed:
-        sections["alerts"] = partial(profiling.column_alerts, measures=LINE_MEASURES)
-        sections["frequent_values"] = partial(profiling.frequent_values, columns=DISCRETE_COLUMNS)
-        sections["histograms"] = partial(profiling.histograms, columns=CONTINUOUS_COLUMNS)
+        of_counts["alerts"] = ValueCounts.alerts
+        of_lines["frequent_values"] = partial(profiling.frequent_values, columns=DISCRETE_COLUMNS)
+        of_lines["histograms"] = partial(profiling.histograms, columns=CONTINUOUS_COLUMNS)
 
-    def write(section: str) -> None:
-        write_table(sections[section](lines), (folder / section).path)
+    def write(source: DataFrame | ValueCounts, section: str, build: Callable) -> None:
+        write_table(build(source), (folder / section).path)
 
-    run_together(spark, [partial(write, section) for section in sections])
+    def write_from_counts() -> None:
+        counts = ValueCounts(lines, LINE_MEASURES)
+        run_together(spark, [partial(write, counts, *section) for section in of_counts.items()])
+
+    from_lines = [partial(write, lines, *section) for section in of_lines.items()]
+    run_together(spark, [write_from_counts, *from_lines])
     return read_table(spark, (folder / "findings").path)
 
 

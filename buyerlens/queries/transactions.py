@@ -33,12 +33,14 @@ def transaction_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness, cardinality, descriptive statistics and text lengths of every column."""
-    return profiling.column_profile(DataFolder(spark, data_dir).invoice_lines(), LINE_MEASURES)
+    lines = DataFolder(spark, data_dir).invoice_lines()
+    return profiling.ValueCounts(lines, LINE_MEASURES).profile()
 
 
 def transaction_column_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns that are often missing or zero, constant, unique, very varied or very skewed."""
-    return profiling.column_alerts(DataFolder(spark, data_dir).invoice_lines(), LINE_MEASURES)
+    lines = DataFolder(spark, data_dir).invoice_lines()
+    return profiling.ValueCounts(lines, LINE_MEASURES).alerts()
 
 
 def transaction_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:

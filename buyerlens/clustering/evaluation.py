@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 
 from buyerlens.clustering.cells import cell_of, draw_anchors
 from buyerlens.clustering.points import PointSet, Segmentation, one_row_per_label
-from buyerlens.clustering.quality import quality_indices
-from buyerlens.clustering.silhouette import euclidean_silhouette
+from buyerlens.clustering.quality import indices_of, quality_indices
+from buyerlens.clustering.silhouette import cluster_measures, euclidean_silhouette, mean_silhouette
 from buyerlens.schema import CUSTOMER, MODEL_FEATURES
-from buyerlens.session import run_together
 from buyerlens.sources.scratch import materialize
 
 SCORES = ("silhouette", "calinski_harabasz", "davies_bouldin")
@@ -22,15 +21,8 @@ def evaluate(points: PointSet, segmentations: Sequence[Segmentation]) -> DataFra
 
 def evaluate_labelled(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     """Sizes, means, inertia and the three scores for a stored result of :meth:`PointSet.label`."""
-    rows = one_row_per_label(labelled)
-    indices, silhouettes = run_together(
-        labelled.sparkSession,
-        [
-            lambda: quality_indices(rows, "model_no", features),
-            lambda: euclidean_silhouette(rows, "model_no", features),
-        ],
-    )
-    return indices.join(silhouettes.select("model_no", "silhouette"), "model_no")
+    clusters = cluster_measures(one_row_per_label(labelled), "model_no", features)
+    return indices_of(clusters, "model_no", len(features), silhouette=mean_silhouette())
 
 
 def run_indices(matrix: DataFrame, history: DataFrame) -> DataFrame:

@@ -20,21 +20,19 @@ def quality_indices(labelled: DataFrame, key: str, features: Sequence[str]) -> D
     Clusters are listed largest first. The indices are null unless there are several clusters and
     more customers than clusters.
     """
-    per_segmentation = (
-        _clusters(labelled, key, features)
-        .groupBy(key)
-        .agg(
-            F.sum("size").alias("customers"),
-            F.count("*").cast("int").alias("clusters"),
-            F.sum("inertia").alias("inertia"),
-            F.sort_array(F.collect_list(F.struct("size", "centre", "radius")), False).alias("each"),
-            F.array(
-                *[
-                    F.sum(F.col("size") * F.col("centre")[axis]) / F.sum("size")
-                    for axis in range(len(features))
-                ]
-            ).alias("middle"),
-        )
+    return indices_of(_clusters(labelled, key, features), key, len(features))
+
+
+def indices_of(clusters: DataFrame, key: str, width: int, **extras: Column) -> DataFrame:
+    """:func:`quality_indices` from measured clusters, with further named aggregates of them."""
+    axes = [F.sum(F.col("size") * F.col("centre")[axis]) / F.sum("size") for axis in range(width)]
+    per_segmentation = clusters.groupBy(key).agg(
+        F.sum("size").alias("customers"),
+        F.count("*").cast("int").alias("clusters"),
+        F.sum("inertia").alias("inertia"),
+        F.sort_array(F.collect_list(F.struct("size", "centre", "radius")), False).alias("each"),
+        F.array(*axes).alias("middle"),
+        *[extra.alias(name) for name, extra in extras.items()],
     )
     n, k, within, middle = map(F.col, ["customers", "clusters", "inertia", "middle"])
     between = _summed("each", lambda own: own["size"] * _squared_gap(own["centre"], middle))
@@ -57,6 +55,7 @@ def quality_indices(labelled: DataFrame, key: str, features: Sequence[str]) -> D
         F.when(defined, _summed("each", worst_overlap) / k).alias("davies_bouldin"),
         F.col("each.size").alias("cluster_sizes"),
         F.col("each.centre").alias("cluster_means"),
+        *extras,
     )
 
 

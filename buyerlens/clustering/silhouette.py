@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from buyerlens.arrays import as_points, moments, row_slices, squared_lengths
 from buyerlens.errors import DataQualityError
@@ -33,16 +34,38 @@ _NOISE = 1e-12
 # Further decimals of the estimate would vary with the order in which tasks finish.
 _DECIMALS = 9
 
+_SUM_TYPES = {
+    "cluster": pa.int32(),
+    "centre": pa.list_(pa.float64()),
+    "size": pa.int64(),
+    **dict.fromkeys(["inertia", "distances", "scores"], pa.float64()),
+}
+
 
 def euclidean_silhouette(
     labelled: DataFrame, key: str, features: Sequence[str], max_groups: int = MAX_GROUPS
 ) -> DataFrame:
-    """Per segmentation: its customers, its clusters and its mean Euclidean silhouette.
+    """Per segmentation of :func:`cluster_measures`: customers, clusters and mean silhouette."""
+    clusters = cluster_measures(labelled, key, features, max_groups)
+    sizes = F.sum("size").alias("customers"), F.count("*").cast("int").alias("clusters")
+    return clusters.groupBy(key).agg(*sizes, mean_silhouette().alias("silhouette"))
+
+
+def mean_silhouette() -> Column:
+    """Aggregate of clusters; null unless there are several, and more customers than clusters."""
+    n, k = F.sum("size"), F.count("*")
+    return F.when((k > 1) & (k < n), F.round(F.sum("scores") / n, _DECIMALS))
+
+
+def cluster_measures(
+    labelled: DataFrame, key: str, features: Sequence[str], max_groups: int = MAX_GROUPS
+) -> DataFrame:
+    """Per cluster: ``size``, ``centre``, ``inertia``, ``radius`` and summed silhouette ``scores``.
 
     ``labelled`` is a stored table with the ``key`` of the segmentation, ``cluster_no``, ``cell``
-    and the features. The score is null unless there are several clusters and more customers than
-    clusters. Tasks receive at most ``max_groups`` group summaries; further segmentations get
-    passes of their own.
+    and the features. One pass sums the groups, which also gives the centres, and a second measures
+    every customer against them. Tasks receive at most ``max_groups`` group summaries; further
+    segmentations get passes of their own.
     """
     code = F.shiftleft(F.col("cluster_no").cast("bigint"), _CELL_BITS) + F.col("cell")
     members = labelled.select(key, code.alias("code"), *features)
@@ -54,20 +77,18 @@ def euclidean_silhouette(
     fetched = summary.limit(max_groups + 1).toArrow()
     if fetched.num_rows > max_groups:
         first, second = (
-            euclidean_silhouette(half, key, features, max_groups) for half in _halves(labelled, key)
+            cluster_measures(half, key, features, max_groups) for half in _halves(labelled, key)
         )
         return first.unionByName(second)
 
     groups = {value: _Groups(rows, features) for value, rows in _by_key(fetched, key)}
+    schema = pa.schema({key: fetched[key].type, **_SUM_TYPES})
     sums = spread_scan(members).mapInArrow(
-        partial(_sum_scores, groups=groups, key=key, features=features),
-        f"{key} {dict(labelled.dtypes)[key]}, clusters int, customers bigint, total double",
+        partial(_sum_measures, groups, features, schema), from_arrow_schema(schema)
     )
-    n, k = F.sum("customers"), F.max("clusters")
-    return sums.groupBy(key).agg(
-        n.alias("customers"),
-        k.alias("clusters"),
-        F.when((k > 1) & (k < n), F.round(F.sum("total") / n, _DECIMALS)).alias("silhouette"),
+    return sums.groupBy(key, "cluster", "centre").agg(
+        *[F.sum(name).alias(name) for name in ("size", "inertia", "scores")],
+        (F.sum("distances") / F.sum("size")).alias("radius"),
     )
 
 
@@ -120,15 +141,24 @@ class _Groups:
         self.cluster_sizes = np.add.reduceat(self._sizes, self._first_groups)
 
         means = as_points(summary.select(features).columns)
+        shares = self._sizes / self.cluster_sizes[self._cluster_of]
+        self.centres = np.add.reduceat(means * shares[:, None], self._first_groups)
         # Spread along the line of sight lengthens as many distances as it shortens.
         sideways = summary["spread"].to_numpy() * (1 - 1 / len(features))
         offsets = squared_lengths(means) + sideways - _NOISE
         # A point's moments times these give the square of its summed distance to each group.
         self._planes = np.vstack([offsets, -2 * means.T, np.ones(len(means))]) * self._sizes**2
 
-    def score(self, points: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """The silhouette of each point, given the code of the group that it belongs to."""
+    def sums(self, points: np.ndarray, codes: np.ndarray) -> list[np.ndarray]:
+        """Per cluster: these points' number, squared and plain distances to it, and silhouettes."""
         group = np.searchsorted(self._codes, codes)
+        cluster = self._cluster_of[group]
+        squared = squared_lengths(points - self.centres[cluster])
+        squared[squared < _NOISE**2] = 0
+        summands = [None, squared, np.sqrt(squared), self._silhouettes(points, group)]
+        return [np.bincount(cluster, each, len(self.centres)) for each in summands]
+
+    def _silhouettes(self, points: np.ndarray, group: np.ndarray) -> np.ndarray:
         own = np.arange(len(points)), self._cluster_of[group]
         totals = self._distances_by_cluster(points, group)
         companions = self.cluster_sizes[self._cluster_of[group]] - 1
@@ -153,17 +183,16 @@ class _Groups:
         return totals
 
 
-def _sum_scores(
-    batches: Iterator[pa.RecordBatch], groups: Mapping, key: str, features: Sequence[str]
+def _sum_measures(
+    groups: Mapping, features: Sequence[str], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sums = []
-        for value, rows in _by_key(batch, key):
-            points = as_points(rows.select(features).columns)
-            scores = groups[value].score(points, rows["code"].to_numpy())
-            sums.append((value, len(groups[value].cluster_sizes), len(scores), scores.sum()))
-        types = {"clusters": pa.int32(), "customers": pa.int64(), "total": pa.float64()}
-        yield pa.record_batch(list(zip(*sums)), schema=pa.schema({key: batch[key].type} | types))
+        for value, rows in _by_key(batch, schema.names[0]):
+            own = groups[value]
+            sums = own.sums(as_points(rows.select(features).columns), rows["code"].to_numpy())
+            numbers = list(range(len(own.centres)))
+            columns = [[value] * len(numbers), numbers, own.centres.tolist(), *sums]
+            yield pa.record_batch(columns, schema=schema)
 
 
 def _by_key(rows: pa.Table | pa.RecordBatch, key: str) -> Iterator[tuple]:

@@ -27,9 +27,9 @@ _POINTS = "array<array<double>>"
 
 
 def kmeans_for(points: PointSet, cluster_counts: Sequence[int]) -> list[KMeansFit]:
-    """An exploratory k-means fit for each number of clusters, at the cost of a single start."""
+    """An exploratory k-means fit for each number of clusters: the best of ten starts."""
     requests = [TrainingSettings(k, SEED, _EXPLORATORY_STARTS) for k in cluster_counts]
-    return fit_kmeans(points, requests, finalists=1)
+    return fit_kmeans(points, requests)
 
 
 def mixtures_for(points: PointSet, cluster_counts: Sequence[int]) -> list[mixture.Mixture]:

@@ -23,7 +23,8 @@ class Run:
     """One folder per stage, which appears only when the stage has finished.
 
     Running again with the same output skips the stages whose folders exist. The settings are
-    recorded at the start, so that stages of different inputs or models are never mixed.
+    recorded at the start, with a :func:`fingerprint` of the input's content, so that stages of
+    different inputs or models are never mixed.
     """
 
     def __init__(self, spark: SparkSession, output: str, settings: Mapping) -> None:
@@ -65,6 +66,8 @@ def reported(job: str, figures: dict) -> dict:
 
 
 def fingerprint(rows: DataFrame) -> str:
-    """A short text that changes with the rows, but not with their order."""
-    count, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()
+    """A short text that changes with any value or copy of a row, but not with the rows' order."""
+    # The hash passes over nulls, so where they stand is hashed too.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    count, digest = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first()
     return f"{count} rows, hash {digest}"

@@ -1,24 +1,33 @@
 """Jobs that lay out the evidence for choosing a model. The choice itself is the analyst's."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import fields
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.clustering import studies
 from buyerlens.clustering.evaluation import SCORES, evaluate_labelled
+from buyerlens.clustering.kmeans import NearestCentroid
+from buyerlens.clustering.mixture import Mixture
 from buyerlens.clustering.points import PointSet
 from buyerlens.clustering.training import require_sound_matrix
+from buyerlens.clustering.ward import WardLevel
 from buyerlens.operators.preprocessing import clustering_matrix
 from buyerlens.operators.shapes import stacked
 from buyerlens.plans.runs import OutputPath, Run, fingerprint, reported
 from buyerlens.schema import CUSTOMER
-from buyerlens.session import run_together
+from buyerlens.session import cached, run_together
 from buyerlens.sources.scratch import materialize
+from buyerlens.sources.storage import Location
 from buyerlens.sources.tables import Source, read_table, small_copy, write_table
 
 _COMPARED = ("cluster_sizes", "cluster_means", "inertia", *SCORES)
+# What has to be kept of each algorithm's fits to label customers with them.
+_LABELLERS = {"kmeans": NearestCentroid, "gaussian_mixture": Mixture, "ward": WardLevel}
+_FITS_FILE = "parameters.json"
 
 
 def run_model_selection(
@@ -37,7 +46,7 @@ def run_model_selection(
     matrix = read_table(spark, matrix)
     require_sound_matrix(matrix)
     settings = {"cluster_counts": list(cluster_counts), "algorithms": list(algorithms)}
-    run = Run(spark, output, {"customers": fingerprint(matrix.select(CUSTOMER)), **settings})
+    run = Run(spark, output, {"customers": fingerprint(matrix), **settings})
     with PointSet(matrix) as points:
         study = partial(_study, run, points, cluster_counts)
         run_together(spark, [partial(study, algorithm) for algorithm in algorithms])
@@ -78,9 +87,14 @@ def compare_candidates(
 
 
 def _study(run: Run, points: PointSet, cluster_counts: Sequence[int], algorithm: str) -> None:
+    labeller = _LABELLERS[algorithm]
+
     def fit(out: OutputPath) -> dict:
+        names = [field.name for field in fields(labeller)]
         fits = studies.ALGORITHMS[algorithm](points, cluster_counts)
-        return write_table(points.label(fits), out("points"))
+        parameters = [{name: np.array(vars(fit)[name]).tolist() for name in names} for fit in fits]
+        Location(points.spark, out(_FITS_FILE)).write_json(parameters)
+        return {"fits": len(fits)}
 
     def write_labels(labelled: DataFrame, path: str) -> None:
         labels = studies.labels_by(labelled, "k", cluster_counts)
@@ -94,12 +108,14 @@ def _study(run: Run, points: PointSet, cluster_counts: Sequence[int], algorithm:
         return [row.asDict() for row in sorted(scores.select("k", *SCORES).collect())]
 
     def evaluate(out: OutputPath) -> dict:
-        labelled = run.read(f"{algorithm}-fits", "points")
-        writes = [
-            partial(write_labels, labelled, out("labels")),
-            partial(write_scores, labelled, out("scores")),
-        ]
-        _, scores = run_together(points.spark, writes)
+        parameters = Location(points.spark, run.path(f"{algorithm}-fits", _FITS_FILE)).read_json()
+        fits = [labeller(*map(np.array, own.values())) for own in parameters]
+        with cached(points.label(fits)) as labelled:
+            writes = [
+                partial(write_labels, labelled, out("labels")),
+                partial(write_scores, labelled, out("scores")),
+            ]
+            _, scores = run_together(points.spark, writes)
         return reported(algorithm, {"customers": points.size, "scores": scores})
 
     run.stage(f"{algorithm}-fits", fit)

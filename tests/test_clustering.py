@@ -7,12 +7,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from buyerlens.clustering import studies
+from buyerlens.clustering import kmeans, studies
 from buyerlens.clustering.kmeans import fit_kmeans
 from buyerlens.clustering.points import PointSet
 from buyerlens.model import TrainingSettings
+from buyerlens.operators.preprocessing import clustering_matrix
+from buyerlens.plans.selection import run_model_selection
 from buyerlens.queries import modelling
 from buyerlens.schema import MODEL_FEATURES
+from buyerlens.sources.folder import DataFolder
 from tests import brute_force
 from tests.support import keyed, rows_of
 
@@ -167,6 +170,10 @@ def test_candidates(spark, data_dir, profiles, points):
     clusters = {name: len(set(own)) for name, own in labels.items()}
     assert clusters == {"KMeans_2": 2, "GMM_2": 2, "Agglomerative_4": 4}
     assert brute_force.share_nearest_own_mean(points, labels["KMeans_2"]) >= 0.99
+    exact_ward = brute_force.ward_inertias(points)[4]
+    assert brute_force.inertia(points, labels["Agglomerative_4"]) <= 1.2 * exact_ward
+    memberships = modelling.gaussian_mixture_memberships(spark, data_dir).orderBy("customer_id")
+    assert labels["GMM_2"].tolist() == [row.cluster_no for row in memberships.collect()]
 
     sizes = keyed(result.drop("customer_id").distinct(), "model_name", "cluster_no")
     described = rows_of(modelling.candidate_cluster_profiles(spark, data_dir))
@@ -189,6 +196,21 @@ def test_selection_accounts_for_all_variance(spark, data_dir, points):
     assert (np.diff([found["ward", k]["inertia"] for k in range(2, 11)]) <= 0).all()
 
 
+def test_the_scores_of_a_study_are_those_of_its_written_labels(spark, data_dir, points, tmp_path):
+    matrix = clustering_matrix(DataFolder(spark, data_dir).customer_profiles())
+    run = run_model_selection(spark, matrix, str(tmp_path), cluster_counts=[2, 7])
+    for row in rows_of(run.read("comparison", "table")):
+        assert_scores(row, points, labels_per(run.read(row["algorithm"], "labels"), "k")[row["k"]])
+
+
+def test_every_distinct_start_of_a_sweep_is_iterated_over_all_points(spark, monkeypatch):
+    corners = np.array([[0, 0], [0, 1], [9, 0], [9, 1]], dtype=float)
+    stuck, best = np.array([[4.5, 0], [4.5, 1]]), np.array([[0, 0.5], [9, 0.5]])
+    monkeypatch.setattr(kmeans, "seed_centroids", lambda *_: [stuck, best])
+    with PointSet(matrix_of(spark, corners)) as point_set:
+        assert studies.kmeans_for(point_set, [2])[0].inertia == 1
+
+
 def matrix_of(spark, points: np.ndarray):
     table = pd.DataFrame(points).add_prefix("x").assign(customer_id=range(len(points)))
     return spark.createDataFrame(table)

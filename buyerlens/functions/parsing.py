@@ -5,6 +5,7 @@ own casts are too lenient for this: they accept ``NaN``, ``1d`` and partial date
 """
 
 import math
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -20,6 +21,7 @@ _ISO_TIME = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9
 # Groups: month, day, year, hour and minute.
 _MONTH_FIRST_TIME = r"\A *([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ([0-9]{1,2}:[0-9]{2}) *\z"
 
+_UNIX_EPOCH = datetime(1970, 1, 1)
 # Day 0 of the serial numbers in which workbooks store dates.
 _SERIAL_EPOCH = datetime(1899, 12, 30)
 _SERIAL_SECONDS = tuple(
@@ -41,14 +43,27 @@ def parse_whole_number(text: Column) -> Column:
     ).when(text.rlike(_NUMBER), _if_whole(text))
 
 
-def parse_time(text: Column, serials_allowed: Column) -> Column:
-    """A zone-less time, from ``yyyy-MM-dd HH:mm:ss``, ``M/d/yyyy H:mm`` or a workbook serial."""
+def parse_time(text: Column, serials_allowed: Column, declared: Sequence[str] = ()) -> Column:
+    """A zone-less time, from ``yyyy-MM-dd HH:mm:ss``, ``M/d/yyyy H:mm`` or a workbook serial.
+
+    ``declared`` are further forms, as Spark's datetime patterns without a zone. They are tried
+    first, so that a sender's ``d/M/yyyy H:mm`` is never read month first. Parts that a form lacks
+    are 0.
+    """
     reordered = F.regexp_replace(text, _MONTH_FIRST_TIME, "$3-$1-$2 $4:00")
-    return (
+    standard = (
         F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
         .when(text.rlike(_MONTH_FIRST_TIME), reordered.try_cast("timestamp_ntz"))
         .when(serials_allowed & text.rlike(_NUMBER), _from_serial(text.try_cast("double")))
     )
+    return F.coalesce(*[_in_form(text, form) for form in declared], standard)
+
+
+def _in_form(text: Column, form: str) -> Column:
+    """Spark tries patterns only on zoned times, so the text is read as UTC, which skips no hour."""
+    instant = F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{form} X"))
+    moment = timestamp(_UNIX_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+    return F.when(moment.between(timestamp(datetime.min), timestamp(datetime.max)), moment)
 
 
 def _if_whole(number: Column) -> Column:

@@ -1,5 +1,7 @@
 """Typing landed extracts, and deciding which files are accepted."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +27,9 @@ VERDICT_TYPES = {
 }
 
 
-def type_cells(landed: DataFrame) -> DataFrame:
+def type_cells(landed: DataFrame, date_forms: Sequence[str] = ()) -> DataFrame:
     """Landed rows with numbers and times in their types, and each row's number of ``bad_cells``."""
-    parsed = _parsed()
+    parsed = _parsed(date_forms)
     bad_count = sum(flag(_is_bad(name)) for name in parsed)
     return (
         _beside_text(landed, parsed)
@@ -89,10 +91,11 @@ def accepted_lines(typed: DataFrame, rejected: DataFrame, rejected_count: int) -
     return turned_away.join(records(typed).select(*VALIDATED_TYPES), ["file_id"], "left_anti")
 
 
-def _parsed() -> dict[str, Column]:
+def _parsed(date_forms: Sequence[str] = ()) -> dict[str, Column]:
+    is_workbook = F.col("file_format") == WORKBOOK
     return {
         "quantity": parse_whole_number(F.col("quantity")),
-        "invoice_date": parse_time(F.col("invoice_date"), F.col("file_format") == WORKBOOK),
+        "invoice_date": parse_time(F.col("invoice_date"), is_workbook, date_forms),
         "unit_price": parse_number(F.col("unit_price")),
         "customer_id": parse_whole_number(F.col("customer_id")),
     }

@@ -6,16 +6,15 @@ are spread over the cluster as binary rows and split into cells there. Typing an
 the values is left to :mod:`buyerlens.operators.ingestion`.
 """
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from buyerlens.schema import EXTRACT_HEADERS, FILE_TYPES, LINE_COLUMNS
-from buyerlens.sources.scratch import materialize
+from buyerlens.sources.scratch import materialize, new_path
 from buyerlens.sources.splitting import CHUNK_SCHEMA, CSV, WORKBOOK, split_files
-from buyerlens.sources.tables import Source, read_table, small_table, spread_scan
+from buyerlens.sources.storage import Location
+from buyerlens.sources.tables import Source, read_table, spread_scan
 from buyerlens.validation import conform
 
 # What every landed row says about its file.
@@ -25,22 +24,29 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 
 def read_files(spark: SparkSession, source: Source) -> DataFrame:
-    """The files in and below a folder, as ``file_id``, ``file_name`` and ``file_bytes``.
+    """Every file in and below a folder, as ``file_id``, ``file_name`` and ``file_bytes``.
 
     A DataFrame, or a path that ends in ``.parquet``, is a table that has these columns already.
     """
     if isinstance(source, DataFrame) or str(source).endswith(".parquet"):
         return conform(read_table(spark, source), FILE_TYPES, "extract files")
-    return _identified(_binary_files(spark, source)).union(empty_files(spark, source))
+    return _identified(_binary_files(spark, source)).union(skipped_files(spark, source))
+
 
+def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's files that Spark gives no row for, so that they can be rejected and not lost.
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's files of zero bytes, which Spark lists but gives no row for."""
-    scan = _binary_files(spark, folder)
-    listing = [(uri, unquote(uri)) for uri in scan.inputFiles()]
-    listed = small_table(spark, listing, {"uri": "string", "path": "string"})
-    skipped = listed.join(scan.select(F.input_file_name().alias("uri")), "uri", "left_anti")
-    return materialize(_identified(skipped.withColumn("content", F.lit(b""))), "empty-files")
+    These are empty files, and those whose name, or whose folder's, marks them as hidden. Spark
+    cannot read the latter, and their bytes are null.
+    """
+    scan, listing = _binary_files(spark, folder), Location(spark, new_path(spark, "listing"))
+    listing.write_file_list(Location(spark, folder), scan)
+    listed = spark.read.csv(listing.path, "uri string, is_hidden boolean", sep="\t")
+    escaped = F.replace(F.regexp_replace("uri", r"^(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B"))
+    content = F.when(F.count("is_hidden") == 0, F.lit(b"")).alias("content")
+    files = listed.groupBy(F.url_decode(escaped).alias("path")).agg(content)
+    skipped = files.join(scan.select("path"), "path", "left_anti")
+    return materialize(_identified(skipped), "skipped-files")
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:

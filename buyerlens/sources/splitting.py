@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import chain, islice
@@ -30,6 +31,12 @@ CHUNK_SCHEMA = pa.schema(
 
 _RECORDS_PER_CHUNK = 2_000
 _READ_ERRORS = (csv.Error, UnicodeDecodeError, *WORKBOOK_ERRORS)
+_HIDDEN = "the name of the file or its folder marks it as hidden; rename it to have it read"
+
+# The csv module ends a record at any carriage return. While it reads, those that end no line are
+# swapped for a surrogate, which no valid UTF-8 text holds.
+_LONE_RETURN = r"\r(?!\n)"
+_STAND_IN = "\ud800"
 
 
 @dataclass(frozen=True)
@@ -65,9 +72,11 @@ def split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _as_batch(pending)
 
 
-def _split(file_id: int, name: str, content: bytes, announced: str | None) -> list[_Chunk]:
+def _split(file_id: int, name: str, content: bytes | None, announced: str | None) -> list[_Chunk]:
     """All chunks of one file. They are held back until its end has shown it to be readable."""
     file = _Chunk(file_id, name, announced or WORKBOOK)
+    if content is None:
+        return _chunks(replace(file, file_format=announced or CSV, problem=_HIDDEN), iter(()))
     try:
         if announced == CSV:
             sheet_name, records = None, _csv_records(content)
@@ -85,14 +94,16 @@ def _split(file_id: int, name: str, content: bytes, announced: str | None) -> li
 
 
 def _csv_records(content: bytes) -> Iterator[list[str]]:
-    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-    reader = csv.reader(text, strict=True)
+    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="\n")
+    swaps = re.search(_LONE_RETURN.encode(), content)
+    lines = (re.sub(_LONE_RETURN, _STAND_IN, line) for line in text) if swaps else text
+    reader = csv.reader(lines, strict=True)
     width = 0
     for record in filter(None, reader):
         width = width or len(record)
         if len(record) > width:
             raise csv.Error(f"line {reader.line_num} has more cells than the header")
-        yield record
+        yield [cell.replace(_STAND_IN, "\r") for cell in record] if swaps else record
 
 
 def _chunks(file: _Chunk, records: Iterator[list[str]]) -> list[_Chunk]:

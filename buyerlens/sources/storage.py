@@ -3,14 +3,16 @@
 import json
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.errors import StorageError
 
 _DRAFTS = "_drafts"
+# The names that Spark's readers pass over, as a glob.
+_HIDDEN = "{[_.]*,*._COPYING_}"
 
 
 class Location:
@@ -74,6 +76,22 @@ class Location:
         text = json.dumps(content, indent=2, ensure_ascii=False, allow_nan=False)
         self.write_bytes(text.encode())
 
+    def write_file_list(self, folder: "Location", scan: DataFrame) -> None:
+        """Write a line with the URI of each file below a folder, given a recursive scan of it.
+
+        The scan's own list is written from the JVM. Files that it passes over as hidden follow,
+        with a tab and ``true`` after their URI.
+        """
+        commons, stream = self.spark._jvm.org.apache.commons, self._fs.create(self._path, True)
+        try:
+            iterators = commons.collections4.IteratorUtils
+            listed = iterators.toList(iterators.getIterator(scan._jdf.inputFiles()))
+            commons.io.IOUtils.writeLines(listed, "\n", stream, "UTF-8")
+            for uri in folder._hidden_files():
+                stream.write(f"{uri}\ttrue\n".encode())
+        finally:
+            stream.close()
+
     def make_temporary_folder(self, prefix: str) -> "Location":
         """Create a uniquely named subfolder that goes away when the application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
@@ -99,3 +117,12 @@ class Location:
             self._fs.delete(draft._path, True)
             raise
         return True
+
+    def _hidden_files(self) -> Iterator[str]:
+        level = self
+        while self._fs.globStatus((level / "*")._path):
+            for entry in self._fs.globStatus((level / _HIDDEN)._path):
+                files = self._fs.listFiles(entry.getPath(), True)
+                while files.hasNext():
+                    yield files.next().getPath().toUri().toString()
+            level /= "*"

@@ -1,31 +1,53 @@
 """Ingesting extract files as they arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from buyerlens.operators import ingestion
 from buyerlens.schema import FILE_TYPES
 from buyerlens.session import cached
-from buyerlens.sources.extracts import empty_files, land
+from buyerlens.sources.extracts import land, skipped_files
 from buyerlens.sources.parts import NumberedParts
 from buyerlens.streaming.job import StreamJob
 from buyerlens.validation import conform
 
 
 class ExtractStream(StreamJob):
-    """Adds the lines of each accepted file to the validated dataset, and keeps every verdict."""
+    """Adds the lines of each accepted file to the validated dataset, and keeps every verdict.
+
+    A folder's stream never delivers empty or hidden files. Name the ``watched_folder``, and they
+    get their verdicts whenever the job starts or takes a batch.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        watched_folder: str | None = None,
+        date_forms: Sequence[str] = (),
+    ) -> None:
         super().__init__(spark, root)
+        self._watched_folder = watched_folder
+        self._date_forms = date_forms
         self._lines = NumberedParts(self.folder / "lines", ingestion.VALIDATED_TYPES)
         self._verdicts = NumberedParts(self.folder / "verdicts", ingestion.VERDICT_TYPES)
+        self._skipped = NumberedParts(self.folder / "skipped", ingestion.VERDICT_TYPES)
+
+    def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Judge the files that will never be delivered, and start on the others."""
+        self._judge_skipped_files()
+        return super().start(source, interval)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        """Each file once. The state holds only the ids."""
-        return conform(source, FILE_TYPES, "extract files").dropDuplicates(["file_id"])
+        """The files as they are. The source's checkpoint delivers each once, with no shuffle."""
+        return conform(source, FILE_TYPES, "extract files")
 
     def store(self, batch: DataFrame, number: int) -> bool:
         """Validate the batch's files by the rules of batch ingestion."""
-        with cached(ingestion.type_cells(land(batch))) as typed:
+        self._judge_skipped_files()
+        with cached(ingestion.type_cells(land(batch), self._date_forms)) as typed:
             self._verdicts.add(number, ingestion.file_verdicts(typed))
             rejected = self._verdicts.read([number]).where(ingestion.is_rejected())
             accepted = ingestion.accepted_lines(typed, rejected, rejected.count())
@@ -36,16 +58,24 @@ class ExtractStream(StreamJob):
         return self._lines.read()
 
     def report(self) -> dict:
-        """The validated lines and the rejected files so far."""
-        return super().report() | {"rejected_files": self.rejected_files().count()}
-
-    def rejected_files(self, watched_folder: str | None = None) -> DataFrame:
-        """The files that were turned away, with their reasons.
-
-        A folder's stream never delivers files of zero bytes. Name the folder to list those too.
-        """
-        verdicts = self._verdicts.read()
-        if watched_folder:
-            undelivered = ingestion.type_cells(land(empty_files(self.spark, watched_folder)))
-            verdicts = verdicts.union(ingestion.file_verdicts(undelivered))
-        return verdicts.where(ingestion.is_rejected())
+        """The validated lines, and all files and the rejected ones so far."""
+        counts = {"files": self.verdicts().count(), "rejected_files": self.rejected_files().count()}
+        return super().report() | counts
+
+    def verdicts(self) -> DataFrame:
+        """One verdict per file. That on an empty file gives way if the file is filled later."""
+        delivered = self._verdicts.read()
+        return delivered.unionByName(self._skipped.read().join(delivered, "file_id", "left_anti"))
+
+    def rejected_files(self) -> DataFrame:
+        """The files that were turned away, with their reasons."""
+        return self.verdicts().where(ingestion.is_rejected())
+
+    def _judge_skipped_files(self) -> None:
+        if not self._watched_folder:
+            return
+        skipped = skipped_files(self.spark, self._watched_folder)
+        unjudged = skipped.join(self._skipped.read().select("file_id"), "file_id", "left_anti")
+        if not unjudged.isEmpty():
+            verdicts = ingestion.file_verdicts(ingestion.type_cells(land(unjudged)))
+            self._skipped.add(self._skipped.last_number() + 1, verdicts)

@@ -1,6 +1,7 @@
 """Textbook, single-machine versions of the clustering methods and measures."""
 
 import math
+import re
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,22 @@ def read_table(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(Path(data_dir) / f"{name}.parquet")
 
 
+def csv_records(text: str) -> list[list[str]]:
+    """The records of a CSV text without its blank lines, read by the format's grammar."""
+    cell = re.compile(r'(?:"((?:[^"]|"")*+)"|(?!")([^,\n]*?))(,|\r?\n|\Z)')
+    records, record, position = [], [], 0
+    while position < len(text) or record:
+        if not (found := cell.match(text, position)):
+            raise ValueError("broken quoting")
+        quoted, plain, end = found.groups()
+        record.append(plain if quoted is None else quoted.replace('""', '"'))
+        if end != ",":
+            records += [record] * (record != [""] or plain is None)
+            record = []
+        position = found.end()
+    return records
+
+
 def logged(features: pd.DataFrame, order=MODEL_FEATURES) -> pd.DataFrame:
     """The model features after the logarithm, indexed by customer."""
     values = features.set_index("customer_id")[list(order)].astype(float)

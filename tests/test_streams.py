@@ -94,14 +94,15 @@ def test_scoring(spark, run_unevenly, awkward_dir):
 def test_files_are_ingested_once_as_they_land(spark, tmp_path, monkeypatch):
     files = awkward_files()
     source = watch_files(spark, write_files(tmp_path / "raw", files[::2]))
-    job = ExtractStream(spark, str(tmp_path / "job"))
+    job = ExtractStream(spark, str(tmp_path / "job"), str(tmp_path / "raw"))
     job.catch_up(source)
     write_files(tmp_path / "raw", files[1::2])
     crash_after_first_write(job, source, monkeypatch)
 
     lines = [values for held in accepted_extracts().values() for values in held]
     assert_same_rows(job.catch_up(source).drop("file_id", "row_no"), lines)
-    assert job.rejected_files(str(tmp_path / "raw")).count() == 11
+    assert job.report() == {"rows": len(lines), "files": len(files), "rejected_files": 11}
+    assert ExtractStream(spark, str(tmp_path / "job")).rejected_files().count() == 11
 
 
 def test_a_running_stream_takes_both_zeros_for_the_same_price(spark, tmp_path):

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+MONTHS_IN_THE_CALENDAR = 12 * 10_000
 
 
 def timestamp(moment: datetime) -> Column:

@@ -11,19 +11,44 @@ would put a large account in one task. So the lines take two routes through the
 The route affects only speed. Both give the same rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from buyerlens.functions.numeric import or_zero
+from buyerlens.operators.joins import Lookup
 from buyerlens.schema import CUSTOMER
+from buyerlens.session import cached
 
 # An account is large above this share of all lines, kept between the two numbers of lines below.
 _LARGE_SHARE = 0.01
 _NEVER_LARGE = 250
 _ALWAYS_LARGE = 1_000_000
-# Any further account has less than one in this many lines, and does no harm on the ordinary route.
-_MAX_LARGE_ACCOUNTS = 10_000
+
+
+@dataclass(frozen=True)
+class Accounts:
+    """All customers whose lines should not meet in one task, and how many lines there are."""
+
+    large: Lookup
+    all_lines: int
+    identified_lines: int
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> "Accounts":
+        """Count in one job over the customer column."""
+        sizes, counted = lines.groupBy(CUSTOMER).count(), Observation()
+        size, is_identified = F.col("count"), F.isnotnull(CUSTOMER)
+        identified = or_zero(F.sum(F.when(is_identified, size)))
+        share = sizes.agg(identified).scalar() * _LARGE_SHARE
+        limit = F.least(F.greatest(share, F.lit(_NEVER_LARGE)), F.lit(_ALWAYS_LARGE))
+        totals = or_zero(F.sum(size)).alias("all_lines"), identified.alias("identified_lines")
+        large = sizes.observe(counted, *totals).where(is_identified & (size > limit))
+        stored = Lookup.of(large.select(CUSTOMER, F.col(CUSTOMER).alias("_account")))
+        return cls(stored, **counted.get)
 
 
 def per_customer(lines: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -33,18 +58,25 @@ def per_customer(lines: DataFrame, work: Callable[[DataFrame], DataFrame]) -> Da
     rows together, so it compresses well and later aggregations reduce it in place.
     """
     identified = lines.where(F.isnotnull(CUSTOMER))
-    large = large_accounts(identified)
-    if not large:
+    large = Accounts.of(identified).large
+    if not large.size_in_bytes:
         return work(identified.repartition(CUSTOMER))
-    is_large = F.col(CUSTOMER).isin(large)
-    ordinary = identified.where(~is_large).repartition(CUSTOMER)
-    return work(ordinary).unionByName(work(identified.where(is_large)))
-
-
-def large_accounts(identified: DataFrame) -> list[int]:
-    """The customers whose lines should not meet in one task, largest first."""
-    sizes = identified.groupBy(CUSTOMER).count()
-    share = sizes.agg(F.sum("count")).scalar() * _LARGE_SHARE
-    limit = F.least(F.greatest(share, F.lit(_NEVER_LARGE)), F.lit(_ALWAYS_LARGE))
-    large = sizes.where(F.col("count") > limit).orderBy(F.desc("count"))
-    return [account[CUSTOMER] for account in large.take(_MAX_LARGE_ACCOUNTS)]
+    ordinary = large.join(identified, [CUSTOMER], "left_anti").repartition(CUSTOMER)
+    return work(ordinary).unionByName(work(large.join(identified, [CUSTOMER], "left_semi")))
+
+
+@contextmanager
+def distinct_routes(lines: DataFrame, accounts: Accounts) -> Iterator[list[DataFrame]]:
+    """The distinct identified lines of both routes, for several actions that share a single scan.
+
+    A large account's lines travel under many made-up customer numbers, so they too are spread. That
+    leaves a copy of a line for each input partition at most, which their route then removes.
+    """
+    account = F.col("_account")
+    marked = accounts.large.join(lines.where(F.isnotnull(CUSTOMER)), [CUSTOMER], "left")
+    alias = F.xxhash64(*lines.columns, F.spark_partition_id())
+    routed = marked.withColumn(CUSTOMER, F.when(account.isNull(), F.col(CUSTOMER)).otherwise(alias))
+    with cached(routed.repartition(CUSTOMER).distinct()) as shared:
+        ordinary = shared.where(account.isNull())
+        large = shared.where(account.isNotNull()).withColumn(CUSTOMER, account)
+        yield [ordinary.drop("_account"), large.drop("_account").distinct()]

@@ -13,7 +13,7 @@ from buyerlens.errors import DataQualityError
 from buyerlens.functions import lines as rules
 from buyerlens.functions.numeric import or_zero
 from buyerlens.operators.accounts import per_customer
-from buyerlens.operators.joins import Lookup
+from buyerlens.operators.joins import keep_matching
 from buyerlens.operators.shapes import labelled_aggregates, stacked
 from buyerlens.schema import CUSTOMER, LINE_COLUMNS
 from buyerlens.validation import conform_lines
@@ -33,14 +33,10 @@ def unseen_lines(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     """The clean lines of a delivery that are not among the stored clean lines."""
     delivered = identified_lines(delivery)
     # Only stored lines of the delivery's own invoices can be repeats.
-    known = Lookup.of(delivered.select(CUSTOMER, "invoice_no").distinct()).narrow(stored)
-
-    def never_stored(own: DataFrame) -> DataFrame:
-        is_stored = F.bool_or(F.col("origin") == "store").alias("is_stored")
-        once = own.groupBy(*LINE_COLUMNS).agg(is_stored)
-        return once.where(~F.col("is_stored")).select(*LINE_COLUMNS)
-
-    return per_customer(stacked("origin", {"store": known, "delivery": delivered}), never_stored)
+    known = keep_matching(stored, delivered.select(CUSTOMER, "invoice_no"))
+    both = stacked("origin", {"store": known, "delivery": delivered})
+    once = both.groupBy(*LINE_COLUMNS).agg(F.bool_or(F.col("origin") == "store").alias("is_stored"))
+    return once.where(~F.col("is_stored")).select(*LINE_COLUMNS)
 
 
 def purchases(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ are then a projection of the totals.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions import lines as rules
@@ -30,6 +30,9 @@ from buyerlens.validation import conform, null_faults, require_sound_customers
 
 EXCLUSION_REASONS = ("no_merchandise", "no_date", "no_invoice_number")
 
+# What tells a customer's items apart: invoices of purchases, invoices of returns, and products.
+_ITEM = ("is_invoice", "item", "is_return")
+
 
 def activity_of(paid: DataFrame, returns: DataFrame) -> DataFrame:
     """The activity in the paid-purchase and returns datasets that cleaning wrote."""
@@ -62,50 +65,94 @@ def totals_from_lines(lines: DataFrame) -> DataFrame:
 
 def customer_totals(activity: DataFrame, keys: Sequence[str] = (CUSTOMER,)) -> DataFrame:
     """The dates, counts and sums that features derive from, for everyone with any activity."""
-    is_goods = is_purchase_of(rules.MERCHANDISE)
-    goods_date = F.when(is_goods, F.col("invoice_date"))
-    # Each line counts under two items: its invoice and its product. Grouping sets or several
-    # count_distinct would do the same, but make Spark forget how the lines are partitioned.
-    items = F.posexplode(F.array("invoice_no", F.when(is_goods, F.col("stock_code"))))
-    per_item = (
-        activity.select("*", items.alias("position", "item"))
-        .groupBy(*keys, (F.col("position") == 0).alias("is_invoice"), "item", "is_return")
-        .agg(
-            F.min(goods_date).alias("opened"),
-            F.max(goods_date).alias("closed"),
-            F.bool_or(is_goods).alias("has_goods"),
-            F.bool_or(is_purchase_of(rules.POSTAGE)).alias("has_postage"),
-            *amounts(),
-        )
+    return roll_up(_item_totals(_under_both_items(activity), keys), keys)
+
+
+def invoice_totals(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The activity reduced per invoice alone. Rolled up, it gives all but ``unique_products``."""
+    invoices = activity.withColumns({"is_invoice": F.lit(True), "item": F.col("invoice_no")})
+    return _item_totals(invoices, keys)
+
+
+def merge_items(items: DataFrame, keys: Sequence[str] = (CUSTOMER,)) -> DataFrame:
+    """The same items under fewer keys, such as whole invoices from their parts in each month."""
+    return items.groupBy(*keys, *_ITEM).agg(
+        F.min("opened").alias("opened"),
+        F.max("closed").alias("closed"),
+        *[F.bool_or(name).alias(name) for name in ("has_goods", "has_postage")],
+        *[F.sum(name).alias(name) for name in _summands()],
     )
-    is_invoice, is_return = F.col("is_invoice"), F.col("is_return")
-    is_numbered = is_invoice & F.isnotnull("item")
-    ordered_at = F.when(is_numbered, F.col("opened"))
+
+
+def roll_up(items: DataFrame, keys: Sequence[str] = (CUSTOMER,)) -> DataFrame:
+    """From one row per invoice and product to the :func:`customer_totals`."""
+    ordered_at = F.when(_counted()["frequency"], F.col("opened"))
     # Successive gaps add up to the whole span, so their mean needs no sort of the invoices.
     span = days_between(F.min(ordered_at), F.max(ordered_at))
-    return per_item.groupBy(*keys).agg(
-        F.bool_or("has_goods").alias("bought_goods"),
-        F.min("opened").alias("first_purchase_date"),
-        F.max("closed").alias("last_purchase_date"),
-        F.count_if(is_numbered & F.col("has_goods")).alias("frequency"),
+    return items.groupBy(*keys).agg(
+        *_dates_and_sums(),
+        *[F.count_if(counts).alias(name) for name, counts in _counted().items()],
         F.try_divide(span, F.count(ordered_at) - 1).alias(PURCHASE_INTERVAL),
-        F.count_if(is_numbered & F.col("has_postage")).alias("postage_invoices"),
-        F.count_if(is_numbered & ~is_return).alias("paid_invoices"),
-        F.count_if(is_numbered & is_return).alias("return_invoices"),
-        F.count_if(~is_invoice & F.isnotnull("item")).alias("unique_products"),
-        *[F.sum(F.when(is_invoice, F.col(name))).alias(name) for name in _summands()],
     )
 
 
-def feature_table(totals: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def running_totals(activity: DataFrame, moments: Sequence[datetime]) -> DataFrame:
+    """The :func:`customer_totals` ``as_of`` each moment, from the activity dated before it.
+
+    A line belongs to the period up to the next moment, and an invoice or product counts in the
+    first period that has it. The periods then only need adding up, so no line is handled twice.
+    """
+    calendar = F.array(*map(timestamp, sorted(set(moments)))).cast("array<timestamp_ntz>")
+    period = F.size(F.filter(calendar, lambda moment: moment <= F.col("invoice_date")))
+    seen = activity.where(F.col("invoice_date") < F.array_max(calendar))
+    items = _item_totals(_under_both_items(seen.withColumn("period", period)), [CUSTOMER, "period"])
+
+    period, same_item = F.col("period"), Window.partitionBy(CUSTOMER, *_ITEM)
+    debuts = {
+        name: period == F.min(F.when(counts, period)).over(same_item)
+        for name, counts in _counted().items()
+    }
+    ordered_at = F.when(F.col("frequency"), F.col("opened"))
+    periods = (
+        items.withColumns(debuts)
+        .groupBy(CUSTOMER, period)
+        .agg(
+            *_dates_and_sums(),
+            F.min(ordered_at).alias("first_order"),
+            F.max(ordered_at).alias("last_order"),
+            *[F.count_if(name).alias(name) for name in debuts],
+        )
+    )
+    history = Window.partitionBy(CUSTOMER).orderBy(period)
+    folds = {
+        F.min: ["first_purchase_date", "first_order"],
+        F.max: ["last_purchase_date", "last_order", "bought_goods"],
+        F.sum: [*debuts, *_summands()],
+    }
+    so_far = {name: fold(name).over(history) for fold, names in folds.items() for name in names}
+    lasts = F.coalesce(F.lead(period).over(history), F.size(calendar)) - period
+    span = days_between(F.col("first_order"), F.col("last_order"))
+    return (
+        periods.withColumns({**so_far, "lasts": lasts})
+        .withColumn(PURCHASE_INTERVAL, F.try_divide(span, F.col("frequency") - 1))
+        .withColumn("as_of", F.explode(F.slice(calendar, period + 1, F.col("lasts"))))
+        .drop("period", "lasts", "first_order", "last_order")
+    )
+
+
+def feature_table(
+    totals: DataFrame, as_of: datetime | Column | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """The features of all customers whose merchandise lines have a date and an invoice number.
 
     Recency counts up to ``as_of``, by default one day after anyone's latest merchandise purchase.
-    Finding that reads ``totals`` a second time, so materialize them.
+    Finding that reads ``totals`` a second time, so materialize them. ``keep`` adds columns of them.
     """
     first, last = F.col("first_purchase_date"), F.col("last_purchase_date")
+    if not isinstance(as_of, Column):
+        as_of = timestamp(as_of) if as_of else default_as_of(totals)
     derived = {
-        "recency": recency(timestamp(as_of) if as_of else default_as_of(totals)),
+        "recency": recency(as_of),
         "average_order_value": F.try_divide("monetary_value", "frequency"),
         "customer_tenure_days": whole_days_between(first, last),
         "average_quantity_per_order": F.try_divide("total_quantity", "frequency"),
@@ -116,7 +163,7 @@ def feature_table(totals: DataFrame, as_of: datetime | None = None) -> DataFrame
         "has_merchandise_return": flag(F.col("merchandise_return_value") > 0),
     }
     eligible = totals.where(exclusion_reason().isNull())
-    return eligible.withColumns(derived).select(*FEATURE_COLUMNS)
+    return eligible.withColumns(derived).select(*keep, *FEATURE_COLUMNS)
 
 
 def amounts() -> list[Column]:
@@ -164,6 +211,51 @@ def require_complete_features(features: DataFrame) -> None:
     require_sound_customers(features, faults, "customer features")
 
 
+def _under_both_items(activity: DataFrame) -> DataFrame:
+    """Each line twice: under its invoice and under its product.
+
+    Grouping sets or several ``count_distinct`` would do the same, but make Spark forget how the
+    lines are partitioned.
+    """
+    product = F.when(is_purchase_of(rules.MERCHANDISE), F.col("stock_code"))
+    items = F.posexplode(F.array("invoice_no", product)).alias("position", "item")
+    return activity.select("*", items).withColumn("is_invoice", F.col("position") == 0)
+
+
+def _item_totals(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
+    is_goods = is_purchase_of(rules.MERCHANDISE)
+    goods_date = F.when(is_goods, F.col("invoice_date"))
+    return activity.groupBy(*keys, *_ITEM).agg(
+        F.min(goods_date).alias("opened"),
+        F.max(goods_date).alias("closed"),
+        F.bool_or(is_goods).alias("has_goods"),
+        F.bool_or(is_purchase_of(rules.POSTAGE)).alias("has_postage"),
+        *amounts(),
+    )
+
+
+def _counted() -> dict[str, Column]:
+    """For each count among the totals, the items that it counts."""
+    is_invoice, is_return = F.col("is_invoice"), F.col("is_return")
+    is_numbered = is_invoice & F.isnotnull("item")
+    return {
+        "frequency": is_numbered & F.col("has_goods"),
+        "postage_invoices": is_numbered & F.col("has_postage"),
+        "paid_invoices": is_numbered & ~is_return,
+        "return_invoices": is_numbered & is_return,
+        "unique_products": ~is_invoice & F.isnotnull("item"),
+    }
+
+
+def _dates_and_sums() -> list[Column]:
+    return [
+        F.bool_or("has_goods").alias("bought_goods"),
+        F.min("opened").alias("first_purchase_date"),
+        F.max("closed").alias("last_purchase_date"),
+        *[F.sum(F.when(F.col("is_invoice"), F.col(name))).alias(name) for name in _summands()],
+    ]
+
+
 def _summands() -> dict[str, Column]:
     is_goods, is_return = is_purchase_of(rules.MERCHANDISE), F.col("is_return")
     returns_goods = is_return & (rules.return_category() == rules.MERCHANDISE)

@@ -51,14 +51,6 @@ class Lookup:
             return join_null_safe(facts, F.broadcast(self.rows), keys, how)
         return salted_join(facts, self.rows, hot_keys(facts.groupBy(*keys).count()), how)
 
-    def narrow(self, facts: DataFrame) -> DataFrame:
-        """At least the facts whose values occur in the lookup, to save work in a later shuffle.
-
-        The others are dropped only if the lookup can be broadcast. Shuffling all facts for the
-        sake of it would cost more than it saves.
-        """
-        return self.join(facts, self.rows.columns, "left_semi") if self._is_small() else facts
-
     def _is_small(self) -> bool:
         limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
         return self.size_in_bytes <= int(limit or DEFAULT_BROADCAST_LIMIT)
@@ -106,7 +98,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, hot: DataFrame, how: str) -
     # task that is run again sends each row to the same place.
     hashable = [name for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
     salt = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), "_pieces")
-    salted = with_pieces(facts, hot).withColumn("_salt", salt)
+    is_hot = F.col("_pieces") > 1
+    salted = with_pieces(facts, hot).withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     copies = with_pieces(lookup, hot).withColumn("_salt", every_salt)
     keys = [*hot.columns[:-1], "_salt"]

@@ -13,10 +13,13 @@ from buyerlens.schema import CUSTOMER
 from buyerlens.validation import conform, non_finite_faults, require_sound_customers
 
 
-def candidates_of(features: DataFrame, spec: FeatureSpec = STANDARD_FEATURES) -> DataFrame:
+def candidates_of(
+    features: DataFrame, spec: FeatureSpec = STANDARD_FEATURES, keep: Sequence[str] = ()
+) -> DataFrame:
     """The customer and the candidate measures as doubles; fails if any column is missing."""
     types = {CUSTOMER: "bigint", **dict.fromkeys([*spec.candidates, *spec.features], "double")}
-    return conform(features, types, "customer features")
+    kept = {name: kind for name, kind in features.dtypes if name in keep}
+    return conform(features, kept | types, "customer features")
 
 
 def transformed(names: Sequence[str], spec: FeatureSpec = STANDARD_FEATURES) -> dict[str, Column]:

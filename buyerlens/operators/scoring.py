@@ -15,13 +15,18 @@ from buyerlens.validation import non_finite_faults, require_sound_customers
 _SQUARED = "_squared_distances"
 
 
-def require_scorable(features: DataFrame, model: SegmentModel) -> None:
+def require_scorable(features: DataFrame, model: SegmentModel, within: Sequence[str] = ()) -> None:
     """Fail unless each customer occurs once, with candidates that stay finite all the way."""
     spec = model.scaler.spec
     values = {**transformed(spec.candidates, spec), **scaled(model.scaler)}
-    require_sound_customers(
-        candidates_of(features, spec), non_finite_faults(values), "customer features"
-    )
+    candidates = candidates_of(features, spec, keep=within)
+    require_sound_customers(candidates, non_finite_faults(values), "customer features", within)
+
+
+def scored(features: DataFrame, model: SegmentModel) -> DataFrame:
+    """The rows with their segments, once :func:`require_scorable` has passed them."""
+    require_scorable(features, model)
+    return with_segment(features, model)
 
 
 def assign_segments(features: DataFrame, model: SegmentModel) -> DataFrame:
@@ -52,6 +57,7 @@ def segment_name(names: Sequence[str], cluster: str = "cluster_no") -> Column:
 
 def two_nearest_centroids(features: DataFrame, model: SegmentModel) -> DataFrame:
     """Each customer's nearest and second-nearest centroid, with the Euclidean distances."""
+    require_scorable(features, model)
     coordinates = _coordinates(model)
     points = candidates_of(features, model.scaler.spec).withColumns(coordinates)
     numbers = F.lit(list(range(len(model.centroids))))

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buyerlens.functions import lines as rules
 from buyerlens.functions.elapsed import month_of
 from buyerlens.model import SegmentModel
-from buyerlens.operators import features
+from buyerlens.operators import cleaning, features
 from buyerlens.operators.accounts import per_customer
-from buyerlens.operators.cleaning import identified_lines
 from buyerlens.operators.quantiles import exact_quantiles
-from buyerlens.operators.scoring import assign_segments
+from buyerlens.operators.scoring import scored
 from buyerlens.operators.shapes import long_form, percent_within
 from buyerlens.schema import CUSTOMER, MODEL_FEATURES, SEGMENT_COLUMNS
 from buyerlens.sources.scratch import materialize
@@ -90,24 +90,26 @@ def business_profiles(members: DataFrame) -> DataFrame:
 def monthly_value(lines: DataFrame, model: SegmentModel) -> DataFrame:
     """Score customers by their lines; give each segment's monthly buyers, orders and values.
 
-    Each line counts towards its customer's whole history and towards their month. So both come
-    from one removal of repeats, and only monthly totals, never lines, are joined to a segment.
+    The lines are reduced per invoice and month, which is rolled up both by month and to the whole
+    history. Products matter only to the latter, and are counted apart on two columns.
     """
-
-    def totals_per_period(own: DataFrame) -> DataFrame:
-        month = F.when(F.col("is_monthly"), month_of(F.col("invoice_date")))
-        activity = (
-            features.activity_among(own.distinct())
-            .withColumn("is_monthly", F.explode(F.lit([False, True])))
-            .withColumn("invoice_month", month)
-        )
-        return features.customer_totals(activity, [CUSTOMER, "is_monthly", "invoice_month"])
-
-    totals = materialize(per_customer(identified_lines(lines), totals_per_period), "totals")
-    segments = assign_segments(features.feature_table(totals.where(~F.col("is_monthly"))), model)
+    identified, by_month = cleaning.identified_lines(lines), [CUSTOMER, "invoice_month"]
+
+    def monthly_invoices(own: DataFrame) -> DataFrame:
+        activity = features.activity_among(own.distinct())
+        dated = activity.withColumn("invoice_month", month_of(F.col("invoice_date")))
+        return features.invoice_totals(dated, by_month)
+
+    invoices = materialize(per_customer(identified, monthly_invoices), "invoices")
+    goods = cleaning.merchandise(cleaning.classified(identified.where(rules.is_paid())))
+    products = goods.groupBy(CUSTOMER).agg(F.count_distinct("stock_code").alias("unique_products"))
+    history = features.roll_up(features.merge_items(invoices)).drop("unique_products")
+    totals = materialize(history.join(products, CUSTOMER), "totals")
+    segments = scored(features.feature_table(totals), model).select(*SEGMENT_COLUMNS)
     is_active = F.col("bought_goods") | (F.col("return_invoices") > 0)
     return (
-        totals.where(F.isnotnull("invoice_month") & is_active)
+        features.roll_up(invoices, by_month)
+        .where(F.isnotnull("invoice_month") & is_active)
         .join(segments, CUSTOMER)
         .groupBy("invoice_month", *SEGMENT)
         .agg(

@@ -8,40 +8,46 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.functions import lines as rules
+from buyerlens.functions.elapsed import MONTHS_IN_THE_CALENDAR, month_of
 from buyerlens.model import SegmentModel
 from buyerlens.operators import cleaning, features, requests
 from buyerlens.operators.accounts import per_customer
-from buyerlens.operators.joins import Lookup
+from buyerlens.operators.joins import keep_matching
 from buyerlens.plans.runs import reported
 from buyerlens.schema import CUSTOMER, FEATURE_TYPES, LINE_TYPES, SEGMENT_COLUMNS, SEGMENT_TYPES
 from buyerlens.session import run_together
-from buyerlens.sources.parts import NumberedParts
+from buyerlens.sources.parts import NumberedParts, Versions
 from buyerlens.sources.scratch import materialize
 from buyerlens.sources.storage import Location
 from buyerlens.sources.tables import Source, read_table
-from buyerlens.validation import conform, conform_lines, require_named_segments
+from buyerlens.validation import collect_bounded, conform, conform_lines, require_named_segments
 
 _OUTCOMES = ("inserted", "changed", "confirmed", "kept")
+_MONTH = "invoice_month"
 
 
 class LineStore:
-    """All distinct identified lines received so far. Part 0 is the starting table."""
+    """All distinct identified lines received so far. Part 0 is the starting table.
+
+    Parts are partitioned by the lines' month, undated lines forming one. Equal lines have equal
+    dates, so a merge reads only the months that its delivery touches.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
-        self.parts = NumberedParts(Location(spark, root), LINE_TYPES)
+        self.parts = NumberedParts(Location(spark, root), LINE_TYPES | {_MONTH: "date"}, [_MONTH])
 
     def start(self, lines: Source) -> None:
         """Write the starting table, unless there is one."""
         if not self.parts.numbers():
             identified = cleaning.identified_lines(read_table(self._spark, lines))
-            self.parts.add(0, per_customer(identified, cleaning.clean_lines))
+            self.parts.add(0, _with_month(per_customer(identified, cleaning.clean_lines)))
 
     def merge(self, delivery: Source) -> dict:
         """Insert the delivery's identified lines that are not stored yet, and count its rows."""
         delivery = conform_lines(read_table(self._spark, delivery), "delivery")
         number = self.parts.last_number() + 1
-        self.parts.add(number, cleaning.unseen_lines(delivery, self.parts.read()))
+        self.parts.add(number, _with_month(cleaning.unseen_lines(delivery, self._near(delivery))))
 
         sizes = delivery.agg(F.count("*"), F.count_if(rules.is_identified()))
         (received, identified), inserted = run_together(
@@ -58,26 +64,34 @@ class LineStore:
         """The lines, with ``origin`` 'stored' for the starting table, otherwise 'inserted'."""
         numbers = self.parts.numbers()
         first = self.parts.read(numbers[:1]).withColumn("origin", F.lit("stored"))
-        return first.union(self.parts.read(numbers[1:]).withColumn("origin", F.lit("inserted")))
+        later = self.parts.read(numbers[1:]).withColumn("origin", F.lit("inserted"))
+        return first.union(later).drop(_MONTH)
+
+    def _near(self, delivery: DataFrame) -> DataFrame:
+        """The stored lines of the months in which the delivery has identified lines."""
+        touched = _with_month(cleaning.identified_lines(delivery)).select(_MONTH).distinct()
+        months = [month for (month,) in collect_bounded(touched, MONTHS_IN_THE_CALENDAR, "months")]
+        is_touched = F.col(_MONTH).isin(months) | (F.isnull(_MONTH) & F.lit(None in months))
+        return self.parts.read().where(is_touched).drop(_MONTH)
 
 
 class FeatureStore:
     """The customer feature table, kept equal to a rebuild from all lines received so far.
 
-    Feature part n reflects the line parts up to n. ``is_new`` marks customers who had no row in
-    the starting table. Each part also records ``as_of``, the time that its recency counts up to.
+    Feature version n reflects the line parts up to n. ``is_new`` marks customers who had no row in
+    the starting table. Each also records ``as_of``, the time that its recency counts up to.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         folder = Location(spark, root)
         self.lines = LineStore(spark, (folder / "lines").path)
         types = FEATURE_TYPES | {"is_new": "boolean", "as_of": "timestamp_ntz"}
-        self._tables = NumberedParts(folder / "features", types)
+        self.versions = Versions(folder / "features", types)
 
     def start(self, lines: Source) -> None:
         """Write the starting lines and their feature table, unless they are there."""
         self.lines.start(lines)
-        if not self._tables.numbers():
+        if not self.versions.numbers():
             totals = _totals(self.lines.parts.read([0]))
             table = features.feature_table(totals).withColumn("is_new", F.lit(False))
             self._publish(0, table, features.default_as_of(totals))
@@ -85,12 +99,12 @@ class FeatureStore:
     def refresh(self, delivery: Source) -> dict:
         """Merge a delivery, rebuild the customers it touches and update everyone's recency."""
         report = self.lines.merge(delivery)
-        parts, previous = self.lines.parts, self._tables.read_last()
+        parts, previous = self.lines.parts, self.versions.read_last()
         # This includes lines that an interrupted refresh merged but did not get to apply.
-        unapplied = parts.read(parts.numbers(after=self._tables.last_number()))
-        touched = Lookup.of(unapplied.select(CUSTOMER).distinct())
+        unapplied = parts.read(parts.numbers(after=self.versions.last_number()))
+        touched = materialize(keep_matching(parts.read(), unapplied.select(CUSTOMER)), "touched")
         # A table without customers has no row to record its time in.
-        totals = _totals(parts.read() if previous.isEmpty() else touched.narrow(parts.read()))
+        totals = _totals(parts.read() if previous.isEmpty() else touched)
 
         rebuilt = (
             features.feature_table(totals)
@@ -100,15 +114,15 @@ class FeatureStore:
         untouched = previous.drop("as_of").join(totals.select(CUSTOMER), CUSTOMER, "left_anti")
         as_of = F.greatest(previous.agg(F.max("as_of")).scalar(), features.default_as_of(totals))
         self._publish(parts.last_number(), untouched.unionByName(rebuilt), as_of)
-        return report
+        return report | {"rebuilt_customers": totals.count()}
 
     def read(self) -> DataFrame:
         """The current feature table."""
-        return self._tables.read_last().drop("as_of")
+        return self.versions.read_last().drop("as_of")
 
     def _publish(self, number: int, table: DataFrame, as_of: Column) -> None:
         dated = table.withColumns({"as_of": as_of, "recency": features.recency(as_of)})
-        self._tables.add(number, dated, check=features.require_complete_features)
+        self.versions.add(number, dated, check=features.require_complete_features)
 
 
 class SegmentStore:
@@ -118,16 +132,16 @@ class SegmentStore:
         self._spark = spark
         folder = Location(spark, root)
         types = SEGMENT_TYPES | {"previous_cluster_no": "int", "outcome": "string"}
-        self._tables = NumberedParts(folder / "segments", types)
+        self.versions = Versions(folder / "segments", types)
         self._quarantine = NumberedParts(folder / "quarantine", requests.QUARANTINE_TYPES)
 
     def start(self, assignments: Source) -> None:
         """Write the starting table, unless there is one."""
-        if self._tables.numbers():
+        if self.versions.numbers():
             return
         table = conform(read_table(self._spark, assignments), SEGMENT_TYPES, "segments")
         unchanged = {"previous_cluster_no": F.col("cluster_no"), "outcome": F.lit("kept")}
-        self._tables.add(0, table.withColumns(unchanged), check=require_named_segments)
+        self.versions.add(0, table.withColumns(unchanged), check=require_named_segments)
 
     def upsert(self, scoring_requests: Source, model: SegmentModel) -> dict:
         """Score each customer's last valid request into the table; set invalid requests aside."""
@@ -135,19 +149,23 @@ class SegmentStore:
         table = _upserted(self.read(), requests.score_latest(received, model))
         invalid = requests.invalid_requests(received)
         self._quarantine.add(self._quarantine.last_number() + 1, invalid)
-        self._tables.add(self._tables.last_number() + 1, table, check=require_named_segments)
+        self.versions.add(self.versions.last_number() + 1, table, check=require_named_segments)
         outcomes = [F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES]
         return reported("upsert", self.read().agg(*outcomes).first().asDict())
 
     def read(self) -> DataFrame:
         """The current segment table."""
-        return self._tables.read_last()
+        return self.versions.read_last()
 
     def quarantined(self) -> DataFrame:
         """All invalid requests so far, each once, with their faults."""
         return self._quarantine.read().distinct()
 
 
+def _with_month(lines: DataFrame) -> DataFrame:
+    return lines.withColumn(_MONTH, month_of(F.col("invoice_date")))
+
+
 def _totals(stored_lines: DataFrame) -> DataFrame:
     activity = features.activity_among(stored_lines)
     return materialize(per_customer(activity, features.customer_totals), "totals")

@@ -4,19 +4,23 @@ Each takes its inputs as paths or DataFrames, validates before it writes, replac
 output, and returns the figures that it also logs.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.clustering.training import require_sound_matrix, segments_of_matrix, train_model
 from buyerlens.errors import DataQualityError, ModelPackageError
 from buyerlens.functions import lines as rules
+from buyerlens.functions.numeric import or_zero
 from buyerlens.model import STANDARD_TRAINING, SegmentModel, TrainingSettings
 from buyerlens.operators import cleaning, features, ingestion, preprocessing, scoring
-from buyerlens.operators.accounts import per_customer
+from buyerlens.operators.accounts import Accounts, distinct_routes, per_customer
+from buyerlens.operators.shapes import union_all
 from buyerlens.plans.runs import reported
-from buyerlens.schema import CUSTOMER, LINE_COLUMNS, MODEL_FEATURES
+from buyerlens.schema import LINE_COLUMNS, MODEL_FEATURES
 from buyerlens.session import cached, run_together
 from buyerlens.sources import extracts, packages
 from buyerlens.sources.scratch import materialize_measured
@@ -46,27 +50,26 @@ def ingest(
     output: str,
     rejected_output: str | None = None,
     strict: bool = False,
+    date_forms: Sequence[str] = (),
 ) -> dict:
     """Validate and type a folder of CSV and workbook extracts into one Parquet dataset.
 
     A file that is unreadable, lacks a column or has a bad cell is left out whole. Such files are
     listed with their reasons at ``rejected_output``, by default beside the output. In strict mode
-    any of them then fails the job before the dataset is written.
+    any of them then fails the job before the dataset is written. ``date_forms`` are accepted beside
+    the standard ones, such as ``yyyy-MM-dd``.
     """
     rejected_output = rejected_output or f"{str(output).rstrip('/')}_rejected"
-    typed, counts = materialize_measured(
-        ingestion.type_cells(extracts.land(extracts.read_files(spark, files))),
-        "typed-extracts",
-        files=F.count_if(F.col("row_no") == 0),
-        raw_rows=F.count_if(F.col("row_no") > 0),
-    )
-    verdicts = ingestion.file_verdicts(typed).where(ingestion.is_rejected())
-    rejected = write_table(verdicts, rejected_output)["rows"]
-    if strict and rejected:
-        raise DataQualityError(f"{rejected} file(s) were rejected; see {rejected_output}")
-    listed = read_known(spark, rejected_output, ingestion.VERDICT_TYPES)
-    written = write_table(ingestion.accepted_lines(typed, listed, rejected), output)
-    report = counts | {"rejected_files": rejected, "validated_rows": written["rows"]}
+    landed, counted = extracts.land(extracts.read_files(spark, files)), Observation()
+    counts = F.count("*").alias("files"), or_zero(F.sum("data_rows")).alias("raw_rows")
+    with cached(ingestion.type_cells(landed, date_forms)) as typed:
+        verdicts = ingestion.file_verdicts(typed).observe(counted, *counts)
+        rejected = write_table(verdicts.where(ingestion.is_rejected()), rejected_output)["rows"]
+        if strict and rejected:
+            raise DataQualityError(f"{rejected} file(s) were rejected; see {rejected_output}")
+        listed = read_known(spark, rejected_output, ingestion.VERDICT_TYPES)
+        written = write_table(ingestion.accepted_lines(typed, listed, rejected), output)
+    report = counted.get | {"rejected_files": rejected, "validated_rows": written["rows"]}
     return reported("ingestion", report)
 
 
@@ -77,45 +80,45 @@ def clean(
     returns_output: str,
     zero_price_output: str,
     strict: bool = True,
+    totals_output: str | None = None,
 ) -> dict:
     """Drop unidentified and repeated lines; write paid purchases, returns and zero-price lines.
 
     In strict mode, a line whose cancellation mark and quantity sign disagree fails the job before
-    anything is written. Paid lines, which are nearly all, go straight to their output. The few
-    others are set aside once and split from there, so every line is shuffled once.
+    anything is written. All outputs come from one scan and one removal of repeats. So do the
+    customer totals at ``totals_output``, from which :func:`write_features` needs no second shuffle.
     """
     lines = conform_lines(read_table(spark, lines))
-
-    def write_unpaid() -> dict:
-        unpaid, counts = materialize_measured(
-            cleaning.clean_lines(lines).where(~rules.is_paid()),
-            "unpaid-lines",
-            rows=F.count("*"),
-            mismatched_rows=F.count_if(rules.has_sign_mismatch()),
-            return_rows=F.count_if(rules.is_cancellation()),
-            zero_price_rows=F.count_if(rules.is_zero_price()),
-            unassigned_rows=F.count_if(rules.dataset() == rules.UNASSIGNED),
-        )
+    accounts = Accounts.of(lines)
+    kinds = {
+        "clean_rows": F.lit(True),
+        "mismatched_rows": rules.has_sign_mismatch(),
+        "return_rows": rules.is_cancellation(),
+        "zero_price_rows": rules.is_zero_price(),
+        "unassigned_rows": rules.dataset() == rules.UNASSIGNED,
+    }
+    per_category = {name: F.count_if(rules.in_category(name)) for name in _CATEGORIES}
+    with distinct_routes(lines, accounts) as routes:
+        distinct = union_all(routes)
+        sizes = [F.count_if(kind).alias(name) for name, kind in kinds.items()]
+        counts = distinct.agg(*sizes).first()
         if strict:
             cleaning.reject_mismatches(counts["mismatched_rows"])
-        write_table(unpaid.where(rules.is_cancellation()), returns_output)
-        write_table(cleaning.classified(unpaid.where(rules.is_zero_price())), zero_price_output)
-        return counts
-
-    def write_paid() -> dict:
-        per_category = {name: F.count_if(rules.in_category(name)) for name in _CATEGORIES}
-        return write_table(cleaning.paid_purchases_by_customer(lines), paid_output, **per_category)
-
-    steps = [write_unpaid, write_paid, lines.agg(F.count("*"), F.count(CUSTOMER)).first]
-    outcomes = [step() for step in steps] if strict else run_together(spark, steps)
-    unpaid, paid, (source, identified) = outcomes
-    distinct = paid["rows"] + unpaid.pop("rows")
+        purchases = cleaning.classified(distinct)
+        writes = [
+            partial(write_table, purchases.where(rules.is_paid()), paid_output, **per_category),
+            partial(write_table, distinct.where(rules.is_cancellation()), returns_output),
+            partial(write_table, purchases.where(rules.is_zero_price()), zero_price_output),
+        ]
+        if totals_output:
+            totals = (features.customer_totals(features.activity_among(own)) for own in routes)
+            writes.append(partial(write_table, union_all(totals), totals_output))
+        paid, *_ = run_together(spark, writes)
     report = {
-        "source_rows": source,
-        "unidentified_rows": source - identified,
-        "repeated_rows": identified - distinct,
-        "clean_rows": distinct,
-        **unpaid,
+        "source_rows": accounts.all_lines,
+        "unidentified_rows": accounts.all_lines - accounts.identified_lines,
+        "repeated_rows": accounts.identified_lines - counts["clean_rows"],
+        **counts.asDict(),
         "paid_rows": paid["rows"],
         "paid_rows_by_category": {name: paid[name] for name in _CATEGORIES},
     }
@@ -169,7 +172,7 @@ def train(
     segments = segments_of_matrix(matrix, model)
     require_named_segments(segments)
     packages.save_model(spark, model, model_output)
-    written = _write_segments(segments, model, segments_output)
+    written = write_segments(segments, model, segments_output)
     return reported("training", {**model.training, **written})
 
 
@@ -182,10 +185,11 @@ def score(
     table = read_table(spark, customer_features)
     scoring.require_scorable(table, model)
     segments = scoring.assign_segments(table, model)
-    return reported("scoring", _write_segments(segments, model, output))
+    return reported("scoring", write_segments(segments, model, output))
 
 
-def _write_segments(segments: DataFrame, model: SegmentModel, output: str) -> dict:
+def write_segments(segments: DataFrame, model: SegmentModel, output: str) -> dict:
+    """Write a table of segments, and count the customers of each."""
     names = model.segment_names
     sizes = F.array(*[F.count_if(F.col("segment_name") == name) for name in names])
     written = write_table(segments, output, sizes=sizes)

@@ -1,19 +1,20 @@
-"""The two end-to-end workflows, from raw extract files to named customer segments."""
+"""End-to-end workflows, from raw extract files to named customer segments."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from buyerlens.errors import DataQualityError
 from buyerlens.model import STANDARD_TRAINING, TrainingSettings
 from buyerlens.operators.agreement import compare_assignments
-from buyerlens.plans import stages
+from buyerlens.plans import reports, stages
 from buyerlens.plans.runs import OutputPath, Run, fingerprint, reported
-from buyerlens.schema import CUSTOMER
 from buyerlens.sources import packages
 from buyerlens.sources.extracts import read_files
-from buyerlens.sources.storage import Location
-from buyerlens.sources.tables import Source, read_table
+from buyerlens.sources.tables import Source, read_table, write_table
 
 DEFAULT_MODEL_NAME = "customer-segments"
 
@@ -28,17 +29,26 @@ def run_training(
     registry: str | None = None,
     settings: TrainingSettings = STANDARD_TRAINING,
     strict: bool = False,
+    date_forms: Sequence[str] = (),
+    as_of: datetime | None = None,
+    profile: bool = False,
 ) -> Run:
     """Ingest, clean, build features, preprocess and train, keeping every intermediate dataset.
 
     The package is registered as ``<registry>/<model_name>/<model_version>``, where the registry is
-    ``<output>/models`` by default. The segments are the run's ``training/segments``.
+    ``<output>/models`` by default. The segments are the run's ``training/segments``, and with
+    ``profile`` their business profile is ``profiling/segments``. Recency counts up to ``as_of``.
     """
-    files = read_files(spark, files)
-    run = Run(spark, output, {"files": _names_of(files), "strict": strict, **asdict(settings)})
-    _features_from_files(spark, run, files, strict)
-    _model_from_features(spark, run, run.path("features", "customers"), settings)
+    run = _features_from_files(spark, files, output, asdict(settings), strict, date_forms, as_of)
+    customers, segments = run.path("features", "customers"), run.path("training", "segments")
+    _model_from_features(spark, run, customers, settings)
+
+    def describe(out: OutputPath) -> dict:
+        profiles = reports.profile_segments(spark, segments, customers).coalesce(1)
+        return write_table(profiles, out("segments"), customers=F.sum("customer_count"))
 
+    if profile:
+        run.stage("profiling", describe)
     model = packages.load_model(spark, run.path("training", "model"))
     registry = registry or (run.folder / "models").path
     packages.register_model(spark, model, registry, model_name, model_version)
@@ -54,20 +64,17 @@ def run_scoring(
     *,
     model_name: str = DEFAULT_MODEL_NAME,
     strict: bool = False,
+    date_forms: Sequence[str] = (),
+    as_of: datetime | None = None,
 ) -> Run:
     """Build features from new files by the rules of training, and score them with a stored model.
 
     ``registry`` is a folder that training registered into, or a table of packages. The segments are
-    the run's ``scoring/segments``.
+    the run's ``scoring/segments``. Recency counts up to ``as_of``.
     """
-    if isinstance(registry, DataFrame):
-        model = packages.registered_model(registry, model_version)
-    else:
-        entry = Location(spark, registry) / model_name / model_version
-        model = packages.load_model(spark, entry.path)
-    files = read_files(spark, files)
-    run = Run(spark, output, {"files": _names_of(files), "strict": strict, "model": asdict(model)})
-    _features_from_files(spark, run, files, strict)
+    model = packages.find_model(spark, registry, model_name, model_version)
+    purpose = {"model": asdict(model)}
+    run = _features_from_files(spark, files, output, purpose, strict, date_forms, as_of)
     customers = run.path("features", "customers")
     run.stage("scoring", lambda out: stages.score(spark, customers, model, out("segments")))
     return run
@@ -81,8 +88,7 @@ def check_parity(
 ) -> Run:
     """Train, score the same customers with the reloaded package, and fail on any difference."""
     customers = read_table(spark, customer_features)
-    identity = {"customers": fingerprint(customers.select(CUSTOMER)), **asdict(settings)}
-    run = Run(spark, output, identity)
+    run = Run(spark, output, {"customers": fingerprint(customers), **asdict(settings)})
     _model_from_features(spark, run, customers, settings)
     package = run.path("training", "model")
     run.stage("scoring", lambda out: stages.score(spark, customers, package, out("segments")))
@@ -100,25 +106,34 @@ def require_same_segments(trained: DataFrame, scored: DataFrame) -> dict:
     return reported("parity check", report)
 
 
-def _names_of(files: DataFrame) -> str:
-    return fingerprint(files.select("file_id", "file_name"))
-
+def _features_from_files(
+    spark: SparkSession,
+    files: Source,
+    output: str,
+    purpose: Mapping,
+    strict: bool,
+    date_forms: Sequence[str],
+    as_of: datetime | None,
+) -> Run:
+    """Open the run, and take it as far as the feature table."""
+    files = read_files(spark, files)
+    rules = {"strict": strict, "date_forms": date_forms, "as_of": as_of and as_of.isoformat()}
+    run = Run(spark, output, {"files": fingerprint(files), **rules, **purpose})
 
-def _features_from_files(spark: SparkSession, run: Run, files: DataFrame, strict: bool) -> None:
     def ingest(out: OutputPath) -> dict:
-        return stages.ingest(spark, files, out("lines"), out("rejected_files"), strict)
+        return stages.ingest(spark, files, out("lines"), out("rejected_files"), strict, date_forms)
 
     def clean(out: OutputPath) -> dict:
-        lines = run.path("ingestion", "lines")
-        return stages.clean(spark, lines, out("paid"), out("returns"), out("zero_price"), strict)
+        datasets = map(out, ["paid", "returns", "zero_price"])
+        return stages.clean(spark, run.path("ingestion", "lines"), *datasets, strict, out("totals"))
 
     def build_features(out: OutputPath) -> dict:
-        paid, returns = run.path("cleaning", "paid"), run.path("cleaning", "returns")
-        return stages.build_features(spark, paid, returns, out("customers"))
+        return stages.write_features(run.read("cleaning", "totals"), out("customers"), as_of)
 
     run.stage("ingestion", ingest)
     run.stage("cleaning", clean)
     run.stage("features", build_features)
+    return run
 
 
 def _model_from_features(

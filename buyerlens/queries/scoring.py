@@ -1,5 +1,7 @@
 """Applying the registered models."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.clustering.matching import align_clusters
@@ -7,6 +9,7 @@ from buyerlens.operators import behaviour, requests, scoring, segments
 from buyerlens.operators.features import features_from_lines
 from buyerlens.plans import stages
 from buyerlens.schema import SEGMENT_TYPES
+from buyerlens.session import run_together
 from buyerlens.sources.folder import DataFolder
 from buyerlens.sources.packages import registered_model, validate_packages
 from buyerlens.sources.scratch import new_path
@@ -31,7 +34,7 @@ def score_transactions(
     """From uncleaned lines to each customer's features and named segment."""
     data = DataFolder(spark, data_dir)
     model = registered_model(data.model_packages(), version)
-    return scoring.with_segment(features_from_lines(data.invoice_lines()), model)
+    return scoring.scored(features_from_lines(data.invoice_lines()), model)
 
 
 def scored_segment_profiles(
@@ -40,7 +43,7 @@ def scored_segment_profiles(
     """Today's size and behaviour of the stored model's segments, to see if their names hold."""
     data = DataFolder(spark, data_dir)
     model = registered_model(data.model_packages(), version)
-    return segments.business_profiles(scoring.with_segment(data.customer_profiles(), model))
+    return segments.business_profiles(scoring.scored(data.customer_profiles(), model))
 
 
 def model_package_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +100,6 @@ def rescore_after_delivery(
     """Who changes segment once the next delivery is added to their history."""
     data = DataFolder(spark, data_dir)
     model = registered_model(data.model_packages(), version)
-    before, after = behaviour.features_around_delivery(data.invoice_lines(), data.next_delivery())
-    return scoring.segment_movements(
-        scoring.assign_segments(before, model), scoring.assign_segments(after, model)
-    )
+    sides = behaviour.features_around_delivery(data.invoice_lines(), data.next_delivery())
+    before, after = run_together(spark, [partial(scoring.scored, side, model) for side in sides])
+    return scoring.segment_movements(before, after)

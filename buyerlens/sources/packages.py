@@ -69,6 +69,15 @@ def load_model(spark: SparkSession, path: str) -> SegmentModel:
     return registered_model(small_table(spark, [row], PACKAGE_TYPES), str(path))
 
 
+def find_model(
+    spark: SparkSession, registry: str | DataFrame, name: str, version: str
+) -> SegmentModel:
+    """One validated version from a registry folder, or from a table of one model's packages."""
+    if isinstance(registry, DataFrame):
+        return registered_model(registry, version)
+    return load_model(spark, (Location(spark, registry) / name / version).path)
+
+
 def register_model(
     spark: SparkSession, model: SegmentModel, registry: str, name: str, version: str
 ) -> bool:
@@ -111,6 +120,12 @@ def registered_model(registry: DataFrame, version: str) -> SegmentModel:
     )
 
 
+def next_version(registry: DataFrame) -> str:
+    """The number after the highest that any version in the registry table has."""
+    (highest,) = registry.agg(F.max(F.col("model_version").try_cast("bigint"))).first()
+    return str((highest or 0) + 1)
+
+
 def validate_packages(registry: DataFrame) -> DataFrame:
     """Per registered package: its size, each consistency check, and whether all of them hold."""
     return registry.withColumns(_checks()).select(

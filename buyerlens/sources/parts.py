@@ -2,7 +2,6 @@
 
 A part appears whole or not at all and is never changed afterwards. Adding a number that is already
 there does nothing, which makes it safe to repeat an interrupted merge or a replayed stream batch.
-The folders are ordinary partitions, so any other job can read a table with ``spark.read.parquet``.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -13,11 +12,15 @@ from buyerlens.schema import ddl
 from buyerlens.sources.storage import Location
 from buyerlens.sources.tables import small_table
 
-_PREFIX = "part="
-
 
 class NumberedParts:
-    """An append-only table. Each part may be partitioned further by some of the columns."""
+    """An append-only table. Each part may be partitioned further by some of the columns.
+
+    The parts are ordinary partitions, so other jobs can read the folder with
+    ``spark.read.parquet``.
+    """
+
+    _PREFIX = "part="
 
     def __init__(
         self, folder: Location, types: Mapping[str, str], partition_by: Sequence[str] = ()
@@ -28,7 +31,7 @@ class NumberedParts:
 
     def numbers(self, after: int = -1) -> list[int]:
         """The numbers of the stored parts, ascending."""
-        stored = (int(name.removeprefix(_PREFIX)) for name in self._folder.names())
+        stored = (int(name.removeprefix(self._PREFIX)) for name in self._folder.names())
         return [number for number in stored if number > after]
 
     def last_number(self) -> int:
@@ -55,12 +58,8 @@ class NumberedParts:
         chosen = self.numbers() if numbers is None else numbers
         return self._scan(self._folder, [self._part(number) for number in chosen])
 
-    def read_last(self) -> DataFrame:
-        """The rows of the newest part, for tables in which each part supersedes the one before."""
-        return self.read(self.numbers()[-1:])
-
     def _part(self, number: int) -> Location:
-        return self._folder / f"{_PREFIX}{number:012d}"
+        return self._folder / f"{self._PREFIX}{number:012d}"
 
     def _scan(self, base: Location, parts: Sequence[Location]) -> DataFrame:
         if not parts:
@@ -69,11 +68,35 @@ class NumberedParts:
         return reader.parquet(*[part.path for part in parts]).select(*self._types)
 
 
+class Versions(NumberedParts):
+    """A table in which each part is the whole of it, and supersedes the part before.
+
+    Other jobs read :meth:`current_path`, the folder with the highest number. The folders are not
+    named as partitions, so Spark refuses to read them all as one table. Nothing here reads or
+    deletes a superseded version, so those can be removed as soon as no other job is reading them.
+    """
+
+    _PREFIX = "version-"
+
+    def read_last(self) -> DataFrame:
+        """The rows of the current version."""
+        return self.read(self.numbers()[-1:])
+
+    def current_path(self) -> str | None:
+        """The Parquet folder of the current version, if there is any."""
+        return next((self._part(number).path for number in self.numbers()[-1:]), None)
+
+    def superseded_paths(self) -> list[str]:
+        """The folders of all earlier versions."""
+        return [self._part(number).path for number in self.numbers()[:-1]]
+
+
 class RollingTable:
     """A keyed table that takes small updates without being rewritten for each.
 
     Updates are appended, and ``merge`` folds all rows of a key into one when the table is read.
-    Every ``snapshot_every`` updates the folded table is stored, so that reads stay short.
+    Every ``snapshot_every`` updates the folded table is stored, so that reads stay short. The
+    updates alone repeat keys, so other jobs read a :meth:`snapshot`.
     """
 
     def __init__(
@@ -84,7 +107,7 @@ class RollingTable:
         snapshot_every: int = 20,
     ) -> None:
         self._updates = NumberedParts(folder / "updates", types)
-        self._snapshots = NumberedParts(folder / "snapshots", types)
+        self._snapshots = Versions(folder / "snapshots", types)
         self._merge = merge
         self._snapshot_every = snapshot_every
 
@@ -95,6 +118,12 @@ class RollingTable:
             self._snapshots.add(number, self.read())
         return added
 
+    def snapshot(self) -> str | None:
+        """The Parquet folder with one row per key as of the last update, written if need be."""
+        if (number := self._updates.last_number()) >= 0:
+            self._snapshots.add(number, self.read())
+        return self._snapshots.current_path()
+
     def read(self) -> DataFrame:
         """The table as of the last update, one row per key."""
         base = self._snapshots.last_number()

@@ -122,6 +122,10 @@ class CustomerTotalsStream(StreamJob):
         days = recency(default_as_of(totals)).alias("recency")
         return totals.select(CUSTOMER, *_PERIOD_TYPES, days, *_TOTAL_TYPES)
 
+    def report(self) -> dict:
+        """The number of customers, and the ``table`` of their totals for other jobs to read."""
+        return {"table": self._customers.snapshot()} | super().report()
+
 
 class DailyQualityStream(StreamJob):
     """Keeps each booking day's data-quality counts current, revising days that get late rows."""
@@ -146,6 +150,10 @@ class DailyQualityStream(StreamJob):
         """One row per day."""
         return self._days.read()
 
+    def report(self) -> dict:
+        """The number of days, and the ``table`` of their counts for other jobs to read."""
+        return {"table": self._days.snapshot()} | super().report()
+
 
 def _only(*kept: str) -> Column:
     """The line as a struct in which all other columns are null."""

@@ -39,8 +39,9 @@ class ScoringStream(StreamJob):
         return self._segments.read()
 
     def report(self) -> dict:
-        """The scored customers and the quarantined requests so far."""
-        return super().report() | {"quarantined_requests": self.quarantined().count()}
+        """The scored customers, their ``table`` for other jobs, and the quarantined requests."""
+        table, quarantined = self._segments.snapshot(), self.quarantined().count()
+        return super().report() | {"table": table, "quarantined_requests": quarantined}
 
     def quarantined(self) -> DataFrame:
         """All invalid requests so far, each once, with their faults."""

@@ -67,18 +67,23 @@ def non_finite_faults(values: Mapping[str, Column]) -> dict[str, Column]:
 
 
 def require_sound_customers(
-    frame: DataFrame, faults: Mapping[str, Column], subject: str, **measures: Column
+    frame: DataFrame,
+    faults: Mapping[str, Column],
+    subject: str,
+    within: Sequence[str] = (),
+    **measures: Column,
 ) -> Row:
     """Fail unless there is exactly one row per customer and no row meets any of ``faults``.
 
-    Returns the number of ``customers`` and the named aggregates, taken in the same pass.
+    A customer may recur for other values of the columns ``within``. Returns the number of
+    ``customers`` and the named aggregates, taken in the same pass.
     """
     summary = frame.agg(
         F.count("*").alias("customers"),
         F.array(*map(F.count_if, faults.values())).alias("faults"),
         *[measure.alias(name) for name, measure in measures.items()],
     )
-    identifiers = frame.agg(F.count_distinct(CUSTOMER))
+    identifiers = frame.agg(F.count_distinct(CUSTOMER, *within))
     found, (distinct,) = run_together(frame.sparkSession, [summary.first, identifiers.first])
     counts = dict(zip(faults, found["faults"], strict=True))
     counts[f"{CUSTOMER} is repeated or null"] = found["customers"] - distinct
@@ -88,9 +93,10 @@ def require_sound_customers(
     return found
 
 
-def require_named_segments(segments: DataFrame) -> None:
+def require_named_segments(segments: DataFrame, within: Sequence[str] = ()) -> None:
     """Fail unless every customer has exactly one cluster and segment name."""
-    require_sound_customers(segments, null_faults(["cluster_no", "segment_name"]), "segments")
+    faults = null_faults(["cluster_no", "segment_name"])
+    require_sound_customers(segments, faults, "segments", within)
 
 
 def collect_bounded(frame: DataFrame, limit: int, subject: str) -> list[Row]:

@@ -4,11 +4,12 @@ import math
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from buyerlens.clustering.naming import SEGMENT_NAMES
 from buyerlens.schema import LINE_TYPES
@@ -99,6 +100,31 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans():
+    """Collect the plan of every table that the block writes, scratch tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
+def counting_reads(frame: DataFrame):
+    """The same rows, and an accumulator of how many of them tasks have read."""
+    read = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), read
+
+
 @contextmanager
 def session_settings(spark, settings: dict[str, str]):
     """Change settings for the length of a block."""

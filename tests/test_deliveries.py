@@ -1,5 +1,7 @@
 """Stored tables: repeating a delivery, and repeating a run that stopped midway."""
 
+from datetime import datetime
+
 import pytest
 
 from buyerlens.errors import DataQualityError, SchemaError
@@ -72,3 +74,21 @@ def test_a_starting_table_without_names_never_appears(spark, tmp_path):
     with pytest.raises(DataQualityError, match="segment_name is null"):
         store.start(small_table(spark, [(1, 0, None)], SEGMENT_TYPES))
     assert store.read().count() == 0
+
+
+def test_a_merge_reads_only_the_months_of_its_delivery(spark, tmp_path):
+    march, may, undated = line(invoice_date=datetime(2024, 3, 31)), line(), line(invoice_date=None)
+    store = LineStore(spark, str(tmp_path))
+    store.start(frame_of(spark, [march, may, undated]))
+    # Corrupted on purpose for this test: reading March would fail.
+    (file,) = tmp_path.glob("*/invoice_month=2024-03-01/*.parquet")
+    file.write_bytes(b"unreadable")
+    delivery = frame_of(spark, [may, undated, line(quantity=9)])
+    assert store.merge(delivery) == {"inserted": 1, "skipped": 2, "unidentified": 0}
+
+
+def test_a_refresh_rebuilds_only_touched_customers_at_any_size(spark, tmp_path, nothing_is_small):
+    store = FeatureStore(spark, str(tmp_path))
+    store.start(frame_of(spark, [line(customer_id=number) for number in range(5)]))
+    assert store.refresh(frame_of(spark, [line(quantity=9)]))["rebuilt_customers"] == 1
+    assert spark.read.parquet(store.versions.current_path()).count() == 5

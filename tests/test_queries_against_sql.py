@@ -22,7 +22,7 @@ from buyerlens.queries import (
     workflows,
     workflows_sql,
 )
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql, written_plans
 
 STATED = {
     transactions.transaction_overview: transactions_sql.TRANSACTION_OVERVIEW,
@@ -100,12 +100,13 @@ STATED = {
 
 @pytest.mark.parametrize("query", STATED)
 def test_result_equals_sql(spark, data_dir, query):
-    result = query(spark, data_dir)
+    with written_plans() as plans:
+        result = query(spark, data_dir)
     expected = run_sql(STATED[query], data_dir)
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in plan_of(result)
+        assert not any(unwanted in plan for plan in [*plans, plan_of(result)])
 
 
 @pytest.mark.usefixtures("nothing_is_small")

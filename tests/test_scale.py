@@ -12,8 +12,19 @@ from pyspark.sql import functions as F
 from buyerlens.clustering.kmeans import fit_kmeans
 from buyerlens.clustering.points import PointSet
 from buyerlens.model import SegmentModel, TrainingSettings
-from buyerlens.operators import audits, behaviour, cleaning, features, ingestion, requests, scoring
-from buyerlens.operators.accounts import large_accounts, per_customer
+from buyerlens.operators import (
+    accounts,
+    audits,
+    behaviour,
+    cleaning,
+    features,
+    findings,
+    ingestion,
+    profiling,
+    requests,
+    scoring,
+)
+from buyerlens.operators.accounts import Accounts, distinct_routes, per_customer
 from buyerlens.operators.preprocessing import clustering_matrix
 from buyerlens.plans import stages
 from buyerlens.queries import customers_sql
@@ -22,7 +33,15 @@ from buyerlens.sources.extracts import land
 from buyerlens.sources.folder import DataFolder
 from buyerlens.sources.packages import registered_model
 from tests.awkward_data import table_of
-from tests.support import assert_same_rows, frame_of, line, run_sql, session_settings
+from tests.support import (
+    assert_same_rows,
+    counting_reads,
+    frame_of,
+    line,
+    plan_of,
+    run_sql,
+    session_settings,
+)
 
 # The JVM runs a longer method in its interpreter, many times slower.
 LONGEST_COMPILED_METHOD = 8_000
@@ -64,8 +83,42 @@ def longest_method(frame: DataFrame, capsys) -> int:
 
 
 def test_only_accounts_with_a_real_share_count_as_large(lines):
-    assert sorted(large_accounts(lines)) == [1, 2]
-    assert large_accounts(lines.where("customer_id > 2")) == []
+    assert sorted(row.customer_id for row in Accounts.of(lines).large.rows.collect()) == [1, 2]
+    assert Accounts.of(lines.where("customer_id > 2")).large.rows.isEmpty()
+
+
+def test_there_is_no_limit_to_the_number_of_large_accounts(spark, monkeypatch):
+    monkeypatch.setattr(accounts, "_ALWAYS_LARGE", 1)
+    two_each = spark.range(30_000).select((F.col("id") % 15_000).alias("customer_id"))
+    assert Accounts.of(two_each).large.rows.count() == 15_000
+
+
+@pytest.mark.usefixtures("fixed_plans")
+def test_one_shuffle_removes_repeats_evenly_and_serves_the_totals(lines):
+    with distinct_routes(lines, Accounts.of(lines)) as (ordinary, large):
+        assert_same_rows(ordinary.union(large), lines.distinct())
+        assert largest_task_share(large) < 1.25 / 8
+        totals = plan_of(features.customer_totals(features.activity_among(ordinary)))
+        assert "Exchange" not in totals[: totals.index("InMemoryTableScan")]
+
+
+def test_cleaning_reads_the_lines_once_after_counting_them(spark, lines, lopsided, tmp_path):
+    source, read = counting_reads(lines)
+    outputs = [str(tmp_path / name) for name in ("paid", "returns", "zero")]
+    report = stages.clean(spark, source, *outputs, totals_output=str(tmp_path / "totals"))
+    assert (report["source_rows"], report["repeated_rows"]) == (len(lopsided), THIRD - 1)
+    assert read.value == 2 * len(lopsided)
+
+
+def test_one_pass_gives_profile_alerts_overview_and_coverage(spark, awkward_dir):
+    lines = DataFolder(spark, awkward_dir).invoice_lines()
+    source, read = counting_reads(lines)
+    counts = profiling.ValueCounts(source, ["quantity"])
+    assert_same_rows(counts.overview(), profiling.overview(lines))
+    assert_same_rows(findings.coverage_of(counts), findings.coverage(lines))
+    assert counts.profile().collect()
+    assert counts.alerts().collect()
+    assert read.value == lines.count()
 
 
 @pytest.mark.usefixtures("fixed_plans")

@@ -1,6 +1,9 @@
 """End-to-end workflows: their results, and resuming after a stop."""
 
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from buyerlens.clustering import studies
 from buyerlens.errors import DataQualityError, StorageError
@@ -16,7 +19,16 @@ from buyerlens.sources import packages
 from buyerlens.sources.folder import DataFolder
 from buyerlens.sources.tables import small_table
 from tests.awkward_data import awkward_files
-from tests.support import Stopped, assert_same_rows, assert_well_trained, frame_of, run_sql, stop
+from tests.extract_files import csv_bytes, records_of
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    assert_well_trained,
+    frame_of,
+    line,
+    run_sql,
+    stop,
+)
 
 
 def test_scoring_workflow_equals_sql_over_the_ingested_lines(spark, data_dir):
@@ -60,7 +72,7 @@ def test_a_stopped_run_resumes_to_the_result_of_an_unbroken_one(spark, tmp_path,
     assert visible == {"settings.json", "ingestion", "cleaning", "features"}
 
     with monkeypatch.context() as patch:
-        for finished in ("ingest", "clean", "build_features"):
+        for finished in ("ingest", "clean", "write_features"):
             patch.setattr(stages, finished, stop)
         resumed = workflows.run_training(spark, files, output)
     without_resent_file = files.where("file_id != 6")
@@ -88,3 +100,36 @@ def test_a_stopped_study_keeps_its_finished_fits(spark, tmp_path, monkeypatch, a
     for row in table:
         labels = run.read(row.algorithm, "labels").toArrow().to_pandas()
         assert row.cluster_sizes == labels[labels.k == row.k].cluster_no.value_counts().tolist()
+
+
+def test_a_file_repaired_under_its_old_name_never_gets_the_old_result(spark, tmp_path, awkward_dir):
+    (tmp_path / "raw").mkdir()
+    registry = DataFolder(spark, awkward_dir).model_packages()
+
+    def score(customer_id: int, as_of: datetime):
+        content = csv_bytes(records_of([line(customer_id=customer_id)]))
+        (tmp_path / "raw" / "a.csv").write_bytes(content)
+        files, output = str(tmp_path / "raw"), str(tmp_path / "run")
+        return workflows.run_scoring(spark, files, registry, "3", output, as_of=as_of)
+
+    assert score(1, datetime(2024, 6, 1)).read("features", "customers").first().recency == 30
+    for changed in [(2, datetime(2024, 6, 1)), (1, datetime(2024, 7, 1))]:
+        with pytest.raises(StorageError, match="other inputs or settings"):
+            score(*changed)
+
+
+def test_one_changed_feature_keeps_a_study_or_parity_check_from_resuming(
+    spark, tmp_path, monkeypatch, awkward_dir
+):
+    profiles = DataFolder(spark, awkward_dir).customer_profiles()
+    nudge = (F.col("customer_id") == profiles.first().customer_id).cast("int")
+    monkeypatch.setattr(selection, "PointSet", stop)
+    monkeypatch.setattr(stages, "preprocess", stop)
+    matrix = clustering_matrix(profiles)
+    jobs = {workflows.check_parity: profiles, selection.run_model_selection: matrix}
+    for job, table in jobs.items():
+        output = str(tmp_path / job.__name__)
+        with pytest.raises(Stopped):
+            job(spark, table, output)
+        with pytest.raises(StorageError, match="other inputs or settings"):
+            job(spark, table.withColumn("recency", F.col("recency") + nudge), output)

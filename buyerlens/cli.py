@@ -6,7 +6,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -28,6 +28,11 @@ def _key_and_value(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _number_and_name(text: str) -> tuple[int, str]:
+    number, name = _key_and_value(text)
+    return int(number), name
+
+
 # A command has one option for each parameter of its job. This is what the parameters mean.
 _MEANINGS = {
     "algorithms": "algorithms to compare",
@@ -37,6 +42,7 @@ _MEANINGS = {
     "cluster_counts": "numbers of clusters to try",
     "customer_features": "customer feature table",
     "data": "folder of the standard tables, or the output of a run",
+    "date_forms": "further forms of dates, as Spark patterns such as yyyy-MM-dd",
     "delivery": "newly delivered transaction lines",
     "description": "note to keep with the version",
     "detailed": "also report alerts, frequent values and histograms",
@@ -50,11 +56,15 @@ _MEANINGS = {
     "model_output": "where to save the model package",
     "model_version": "version of the model in the registry",
     "name": "name of the dataset or query",
+    "names": "each cluster's name, as number=name",
+    "new_version": "version to register the result under",
     "order_by": "columns to sort by, each optionally followed by :desc; nulls come last",
     "output": "where to write the result",
     "paid": "paid purchases",
     "paid_output": "where to write paid purchases",
     "parameters": "the query's optional parameters, such as version=2",
+    "profile": "also write the business profile of the new segments",
+    "reference_dates": "days to score as of; by default the first after each month with sales",
     "registry": "folder of registered models",
     "rejected_output": "where to list rejected files; by default beside the output",
     "requests": "feature rows sent in for scoring",
@@ -67,6 +77,7 @@ _MEANINGS = {
     "store": "folder that keeps the job's tables from run to run",
     "strict": "fail on rejected files or sign mismatches instead of reporting them",
     "table": "Parquet table",
+    "totals_output": "where to write each customer's totals, if wanted",
     "unreadable_output": "where to list unreadable files",
     "version": "version of the dataset",
     "zero_price_output": "where to write zero-price lines",
@@ -76,10 +87,14 @@ _FORMS = {
     "algorithms": {"nargs": "+", "choices": list(ALGORITHMS)},
     "as_of": {"type": datetime.fromisoformat},
     "cluster_counts": {"nargs": "+", "type": int},
+    "date_forms": {"nargs": "+"},
     "detailed": {"action": "store_true"},
     "file_format": {"choices": [CSV, WORKBOOK]},
+    "names": {"nargs": "+", "type": _number_and_name},
     "order_by": {"nargs": "+"},
     "parameters": {"nargs": "+", "type": _key_and_value},
+    "profile": {"action": "store_true"},
+    "reference_dates": {"nargs": "+", "type": date.fromisoformat},
     "rows": {"type": int},
     "strict": {"action": argparse.BooleanOptionalAction},
 }

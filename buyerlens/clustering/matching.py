@@ -1,13 +1,14 @@
 """Pairing the clusters of one model with those of another."""
 
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from buyerlens.errors import BuyerlensError
 from buyerlens.model import SegmentModel
-from buyerlens.operators.scoring import with_segment
+from buyerlens.operators.scoring import require_scorable, with_segment
+from buyerlens.session import run_together
 from buyerlens.sources.tables import small_table
 from buyerlens.validation import collect_bounded
 
@@ -16,11 +17,7 @@ MAX_CLUSTERS = 20
 
 def align_clusters(features: DataFrame, new: SegmentModel, old: SegmentModel) -> DataFrame:
     """Match a new model's clusters to an old one's so that most customers keep their segment."""
-    by_new = with_segment(features, new).withColumnRenamed("cluster_no", "new_cluster_no")
-    crosstab = with_segment(by_new, old).groupBy("new_cluster_no", "cluster_no").count()
-    shared = np.zeros((len(new.centroids), len(old.centroids)), dtype=np.int64)
-    for new_no, old_no, customers in collect_bounded(crosstab, shared.size, "pairs of clusters"):
-        shared[new_no, old_no] = customers
+    shared = shared_customers(features, new, old)
     names, new_sizes, old_sizes = old.segment_names, shared.sum(axis=1), shared.sum(axis=0)
     rows = [
         (own, match, names[match], new_sizes[own], old_sizes[match], shared[own, match])
@@ -37,6 +34,28 @@ def align_clusters(features: DataFrame, new: SegmentModel, old: SegmentModel) ->
     return small_table(features.sparkSession, rows, types)
 
 
+def shared_customers(features: DataFrame, new: SegmentModel, old: SegmentModel) -> np.ndarray:
+    """The number of customers in each cluster of the new model (rows) and of the old (columns)."""
+    checks = [partial(require_scorable, features, model) for model in (new, old)]
+    run_together(features.sparkSession, checks)
+    by_new = with_segment(features, new).withColumnRenamed("cluster_no", "new_cluster_no")
+    crosstab = with_segment(by_new, old).groupBy("new_cluster_no", "cluster_no").count()
+    shared = np.zeros((len(new.centroids), len(old.centroids)), dtype=np.int64)
+    for new_no, old_no, customers in collect_bounded(crosstab, shared.size, "pairs of clusters"):
+        shared[new_no, old_no] = customers
+    return shared
+
+
+def as_successor(features: DataFrame, new: SegmentModel, old: SegmentModel) -> SegmentModel:
+    """The new model under the old one's numbers and names, so that most customers keep theirs."""
+    shared = shared_customers(features, new, old)
+    order = np.argsort(best_matching(shared))
+    sizes = {str(number): int(size) for number, size in enumerate(shared[order].sum(axis=1))}
+    centroids = tuple(new.centroids[own] for own in order)
+    training = {**new.training, "cluster_sizes": sizes}
+    return SegmentModel(new.scaler, centroids, old.segment_names, training)
+
+
 def best_matching(gains: np.ndarray) -> tuple[int, ...]:
     """For each row of a square table its own column, so that the summed gain is greatest.
 

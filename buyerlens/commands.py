@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.errors import BuyerlensError
-from buyerlens.plans import reports, selection, stages, workflows
+from buyerlens.plans import history, reports, selection, stages, succession, workflows
 from buyerlens.plans.deliveries import FeatureStore, LineStore, SegmentStore
 from buyerlens.plans.runs import Run
 from buyerlens.queries import all_queries
@@ -18,6 +18,7 @@ from buyerlens.schema import LINE_TYPES, REQUEST_TYPES
 from buyerlens.sources import packages
 from buyerlens.sources.catalog import Catalog
 from buyerlens.sources.extracts import watch_files
+from buyerlens.sources.parts import Versions
 from buyerlens.sources.storage import Location
 from buyerlens.sources.tables import read_table, write_table
 from buyerlens.streaming.extracts import ExtractStream
@@ -113,7 +114,7 @@ def refresh_features(spark: SparkSession, store: str, start_from: str, delivery:
     """Bring the stored customer features up to date with a delivery of lines."""
     features = FeatureStore(spark, store)
     features.start(start_from)
-    return features.refresh(delivery)
+    return features.refresh(delivery) | _whereabouts(features.versions)
 
 
 def upsert_segments(
@@ -122,12 +123,18 @@ def upsert_segments(
     """Score requests into the stored segment table."""
     package, segments = packages.load_model(spark, model), SegmentStore(spark, store)
     segments.start(start_from)
-    return segments.upsert(requests, package)
+    return segments.upsert(requests, package) | _whereabouts(segments.versions)
 
 
-def stream_ingest(spark: SparkSession, files: str, store: str, interval: str | None = None) -> dict:
+def stream_ingest(
+    spark: SparkSession,
+    files: str,
+    store: str,
+    interval: str | None = None,
+    date_forms: Sequence[str] = (),
+) -> dict:
     """Ingest extract files as they arrive."""
-    return _run(ExtractStream(spark, store), watch_files(spark, files), interval)
+    return _run(ExtractStream(spark, store, files, date_forms), watch_files(spark, files), interval)
 
 
 def stream_clean(spark: SparkSession, lines: str, store: str, interval: str | None = None) -> dict:
@@ -171,6 +178,10 @@ def _sort_key(key: str) -> Column:
     return F.asc_nulls_last(column) if column == key else F.desc_nulls_last(column)
 
 
+def _whereabouts(versions: Versions) -> dict:
+    return {"table": versions.current_path(), "superseded": versions.superseded_paths()}
+
+
 def _run(job: StreamJob, source: DataFrame, interval: str | None) -> dict:
     job.start(source, interval).awaitTermination()
     return job.report()
@@ -179,6 +190,7 @@ def _run(job: StreamJob, source: DataFrame, interval: str | None) -> dict:
 COMMANDS: dict[str, Callable[..., dict | Run]] = {
     "run-training": workflows.run_training,
     "run-scoring": workflows.run_scoring,
+    "backfill-segments": history.backfill_segments,
     "land": stages.land_raw,
     "ingest": stages.ingest,
     "clean": stages.clean,
@@ -189,6 +201,8 @@ COMMANDS: dict[str, Callable[..., dict | Run]] = {
     "select-model": selection.run_model_selection,
     "check-parity": workflows.check_parity,
     "register-model": register_model,
+    "rename-segments": succession.rename_segments,
+    "retrain": succession.retrain_successor,
     "list-models": list_models,
     "publish": publish,
     "list-datasets": list_datasets,

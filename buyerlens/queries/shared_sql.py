@@ -55,7 +55,10 @@ FROM (SELECT customer_id, invoice_no, min(invoice_date) AS invoice_date FROM goo
     WHERE invoice_no IS NOT NULL AND invoice_date IS NOT NULL GROUP BY ALL)"""
 
 
-def features_of(source: str = "invoice_lines") -> str:
+def features_of(
+    source: str = "invoice_lines",
+    as_of: str = "(SELECT max(invoice_date) + INTERVAL 1 DAY FROM goods)",
+) -> str:
     """The customer feature table of a table of uncleaned lines."""
     return f"""
     WITH {clean_sets(source)},
@@ -77,7 +80,7 @@ def features_of(source: str = "invoice_lines") -> str:
             sum(abs(line_value)) FILTER (return_category = 'Merchandise') AS goods_refund
         FROM returned GROUP BY ALL)
     SELECT customer_id, last_at AS last_purchase_date,
-        date_sub('day', last_at, (SELECT max(invoice_date) + INTERVAL 1 DAY FROM goods)) AS recency,
+        date_sub('day', last_at, {as_of}) AS recency,
         n AS frequency, spend AS monetary_value, spend / n AS average_order_value,
         products AS unique_products, first_at AS first_purchase_date,
         date_sub('day', first_at, last_at) AS customer_tenure_days, units AS total_quantity,

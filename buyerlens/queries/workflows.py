@@ -1,17 +1,20 @@
 """End-to-end workflows, and publishing their datasets."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from buyerlens.clustering.naming import SEGMENT_NAMES
 from buyerlens.operators import cleaning, segments
 from buyerlens.operators.features import features_from_lines
 from buyerlens.operators.preprocessing import clustering_matrix
-from buyerlens.plans import workflows
+from buyerlens.plans import history, stages, succession, workflows
 from buyerlens.plans.reports import publish_datasets
 from buyerlens.queries.scoring import MODEL_IN_USE
 from buyerlens.schema import CUSTOMER, MATRIX_COLUMNS
 from buyerlens.sources.catalog import Catalog
 from buyerlens.sources.folder import DataFolder
-from buyerlens.sources.scratch import materialize, new_path
+from buyerlens.sources.packages import load_model, next_version, registered_model
+from buyerlens.sources.scratch import materialize, new_path, new_paths
 
 
 def training_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +25,16 @@ def training_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.join(run.read("training", "segments"), CUSTOMER)
 
 
+def trained_segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw files to each newly trained segment's centroid and full business profile."""
+    files = DataFolder(spark, data_dir).extract_files()
+    run = workflows.run_training(spark, files, new_path(spark, "training"), profile=True)
+    centroids = list(map(list, load_model(spark, run.path("training", "model")).centroids))
+    centroid = F.get(F.lit(centroids), "cluster_no").alias("centroid")
+    profiles = run.read("profiling", "segments")
+    return profiles.select(*segments.SEGMENT, centroid, *profiles.drop(*segments.SEGMENT).columns)
+
+
 def batch_scoring_workflow(
     spark: SparkSession, data_dir: str, version: str = MODEL_IN_USE
 ) -> DataFrame:
@@ -32,6 +45,36 @@ def batch_scoring_workflow(
     return run.read("scoring", "segments")
 
 
+def backfill_segment_history(
+    spark: SparkSession, data_dir: str, version: str = MODEL_IN_USE
+) -> DataFrame:
+    """From raw files to each customer's features and segment as they were after every month."""
+    data, output = DataFolder(spark, data_dir), new_path(spark, "backfill")
+    history.backfill_segments(spark, data.extract_files(), data.model_packages(), version, output)
+    return spark.read.parquet(f"{output}/history")
+
+
+def rename_segments(spark: SparkSession, data_dir: str, version: str = MODEL_IN_USE) -> DataFrame:
+    """The stored segments after a new version of the model has given them the standard names."""
+    data = DataFolder(spark, data_dir)
+    model = registered_model(data.model_packages(), version)
+    assignments, registry, output = new_paths(spark, "segments", "models", "renamed")
+    stages.score(spark, data.path("customer_profiles"), model, assignments)
+    names, new_version = dict(enumerate(SEGMENT_NAMES)), next_version(data.model_packages())
+    succession.rename_segments(spark, model, names, assignments, registry, new_version, output)
+    return spark.read.parquet(output)
+
+
+def retrain_successor_model(
+    spark: SparkSession, data_dir: str, version: str = MODEL_IN_USE
+) -> DataFrame:
+    """Each customer's segment under the model in use, and under one retrained after a delivery."""
+    data, output = DataFolder(spark, data_dir), new_path(spark, "successor")
+    lines, delivery = data.invoice_lines(), data.next_delivery()
+    succession.retrain_successor(spark, lines, delivery, data.model_packages(), version, output)
+    return spark.read.parquet(f"{output}/segments")
+
+
 def train_score_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's segment from training, and from scoring with the reloaded package."""
     features = features_from_lines(DataFolder(spark, data_dir).invoice_lines())

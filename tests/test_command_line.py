@@ -161,7 +161,11 @@ def test_an_upsert_counts_its_outcomes(spark, run, tmp_path, awkward_dir):
     latest_run(DataFolder(spark, awkward_dir).segment_history()).write.parquet(str(tmp_path / "s"))
     inputs = "--start-from ~/s --requests @/scoring_requests.parquet --model ~/model"
     expected = run_sql(deliveries_sql.UPSERT_SEGMENT_ASSIGNMENTS, awkward_dir).to_pandas()
-    assert run(f"upsert-segments --store ~/store {inputs}") == dict(expected.outcome.value_counts())
+    first, second = (run(f"upsert-segments --store ~/store {inputs}") for _ in range(2))
+    assert second["superseded"] == [first.pop("table")]
+    assert first == {"superseded": [], **expected.outcome.value_counts()}
+    current = spark.read.parquet(second["table"]).collect()
+    assert sorted(row.customer_id for row in current) == sorted(expected.customer_id)
 
 
 @pytest.mark.usefixtures("raw_files", "saved_model")

@@ -29,6 +29,7 @@ FIXED_ROWS = {
     "approx_frequent_products": 0,
     "segment_migration": 0,
     "batch_scoring_workflow": 0,
+    "backfill_segment_history": 0,
     "refresh_customer_features": 0,
     "stream_clean_transactions": 0,
 }

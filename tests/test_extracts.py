@@ -1,11 +1,11 @@
 """Raw files: an exact round trip for sound ones, and the right verdict for the others."""
 
-import csv
-import io
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
+from buyerlens import commands
 from buyerlens.errors import DataQualityError
 from buyerlens.plans import stages
 from buyerlens.queries import extracts as queries
@@ -13,7 +13,7 @@ from buyerlens.queries.streams import stream_ingest_extracts
 from buyerlens.schema import EXTRACT_HEADERS, FILE_TYPES
 from buyerlens.sources import extracts
 from tests.awkward_data import accepted_extracts, awkward_files
-from tests.brute_force import read_table
+from tests.brute_force import csv_records, read_table
 from tests.extract_files import csv_bytes, records_of, workbook_bytes, workbook_of_xml, write_files
 from tests.support import assert_same_rows, frame_of, keyed, line, rows_of
 
@@ -79,15 +79,15 @@ def test_csv_records_equal_a_plain_read_of_each_file(spark, data_dir):
     expected = []
     for file in read_table(data_dir, "extract_files").itertuples():
         try:
-            text = io.StringIO(file.file_bytes.decode("utf-8-sig"), newline="")
-            records = list(csv.DictReader(filter(str.strip, text), strict=True))
-        except (UnicodeDecodeError, csv.Error):
+            header, *records = csv_records(file.file_bytes.decode("utf-8-sig"))
+        except ValueError:
             continue
-        if file.file_name.lower().endswith(".csv") and not any(None in row for row in records):
+        if file.file_name.lower().endswith(".csv") and all(len(r) <= len(header) for r in records):
+            cells = [dict(reversed(list(zip(header, record)))) for record in records]
             expected += [
                 {"file_id": file.file_id, "row_no": number}
                 | {column: record.get(name) or None for name, column in EXTRACT_HEADERS.items()}
-                for number, record in enumerate(records, start=1)
+                for number, record in enumerate(cells, start=1)
             ]
     assert_same_rows(queries.read_csv_extracts(spark, data_dir), expected)
 
@@ -183,3 +183,44 @@ def test_strict_ingestion_writes_no_lines_if_a_file_is_rejected(spark, tmp_path)
     with pytest.raises(DataQualityError, match="11 file"):
         stages.ingest(spark, files, str(tmp_path / "lines"), strict=True)
     assert not (tmp_path / "lines").exists()
+
+
+def test_a_lone_carriage_return_is_text(spark):
+    rows = landed_records(spark, "a.csv", b'Description,Country\r\n"a\rb\r\n",X\rY\n\rc,\r\r\n')
+    found = [(row["description"], row["country"]) for row in rows]
+    assert found == [("a\rb\r\n", "X\rY"), ("\rc", "\r")]
+
+
+def test_every_file_on_disk_is_read_or_rejected(spark, tmp_path):
+    hidden = ["_b.csv", ".c.csv", "_late/d.csv", "x/y/.z/_e.csv", "f.csv._COPYING_"]
+    sound = csv_bytes(records_of([line()]))
+    contents = dict.fromkeys(["a+1 %.csv", "_day=1/g.csv", *hidden], sound)
+    for name, content in (contents | {"x/é + empty.csv": b""}).items():
+        (tmp_path / "raw" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "raw" / name).write_bytes(content)
+    folder, output = str(tmp_path / "raw"), str(tmp_path / "lines")
+
+    batch = stages.ingest(spark, folder, output)
+    stream = commands.stream_ingest(spark, folder, str(tmp_path / "stream"))
+    assert (batch["files"], batch["rejected_files"], batch["validated_rows"]) == (8, 6, 2)
+    assert stream == {"files": 8, "rejected_files": 6, "rows": 2}
+    reasons = dict(spark.read.parquet(f"{output}_rejected").select("file_name", "reason").collect())
+    assert reasons.pop(f"file:{folder}/x/é + empty.csv") == "there is no header"
+    assert all("hidden" in reasons[f"file:{folder}/{name}"] for name in hidden)
+
+
+def test_only_declared_date_forms_are_added_and_they_come_first(spark, tmp_path):
+    # The second time falls into the hour that the session's zone skips.
+    dates = {
+        " 2024-05-01": datetime(2024, 5, 1),
+        "2024-03-10T02:30:59": datetime(2024, 3, 10, 2, 30, 59),
+        "1/5/2024 9:00": datetime(2024, 5, 1, 9),
+        "2024-05-01 10:00:00": datetime(2024, 5, 1, 10),
+        **dict.fromkeys(["2024-02-30", "2024-05-01x", "0000-05-01", "01.05.2024"]),
+    }
+    contents = [csv_bytes(records_of([line(description=d, invoice_date=d)])) for d in dates]
+    files = [dict(zip(FILE_TYPES, (i, "a.csv", content))) for i, content in enumerate(contents)]
+    forms, output = ["yyyy-MM-dd", "yyyy-MM-dd'T'HH:mm:ss", "d/M/yyyy H:mm"], str(tmp_path / "out")
+    stages.ingest(spark, frame_of(spark, files, FILE_TYPES), output, date_forms=forms)
+    found = dict(spark.read.parquet(output).select("description", "invoice_date").collect())
+    assert found == {text: moment for text, moment in dates.items() if moment}

@@ -1,8 +1,9 @@
 """Reading the articles out of some pages of one site, through the wrapper that they induce.
 
-Constant texts are the template. The content is the slot that, over all pages, holds the most running
-text that varies. Variation cannot tell an article from fresh adverts or readers' comments, and a
-lone page has none to show, so what a page itself marks as furniture or as its article counts too.
+Constant texts are the template. The content is the slot that, over all pages, holds the most
+running text that varies. Variation cannot tell an article from fresh adverts or readers' comments,
+and a lone page has none to show, so what a page itself marks as furniture or as its article counts
+too.
 """
 
 from collections import Counter, defaultdict
@@ -39,7 +40,7 @@ def extract_articles(pages: Sequence[str]) -> list[str]:
         for element, weight in page.items():
             by_slot[slot_of[element]].append(weight)
     means = {slot: fmean(found) for slot, found in by_slot.items()}
-    cores = [max(page, key=lambda e: (means[slot_of[e]], page[e]), default=None) for page in weights]
+    cores = [max(own, key=lambda e: (means[slot_of[e]], own[e]), default=None) for own in weights]
     return ["\n".join(_lines(_article_around(core))) if core else "" for core in cores]
 
 

@@ -2,8 +2,8 @@
 
 With every word the hash is shifted left by eight bits and the word's own hash is added, so it
 depends on the last eight words only. A text is cut after the word with the smallest hash in every
-stretch of ``max_words`` words. Cuts therefore follow the content: an insertion moves only those next
-to it. And unlike cuts by a bit mask, they are sure to fall inside every long enough passage.
+stretch of ``max_words`` words. Cuts therefore follow the content: an insertion moves only those
+next to it. And unlike cuts by a bit mask, they are sure to fall inside every long enough passage.
 """
 
 from collections.abc import Sequence

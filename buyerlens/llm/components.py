@@ -18,10 +18,10 @@ _LINKS_PER_MERGE = 1 << 20
 def connected_components(links: DataFrame) -> DataFrame:
     """From links between ``node`` and a smaller ``root``: each node, and the least that it reaches.
 
-    Two steps alternate, after Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
-    Each task turns the links of its nodes into stars, and then every link moves on to its root's
-    root. Rounds grow with the logarithm of the longest chain, and each is stored, so that a lost
-    executor costs only its own tasks.
+    Two steps alternate, after Kiveris et al., "Connected Components in MapReduce and Beyond"
+    (2014). Each task turns the links of its nodes into stars, and then every link moves on to its
+    root's root. Rounds grow with the logarithm of the longest chain, and each is stored, so that a
+    lost executor costs only its own tasks.
     """
     while True:
         by_node = links.repartition("node").sortWithinPartitions("node")

@@ -1,9 +1,9 @@
 """Finding benchmark items in documents, also where their numbers, names or units were changed.
 
 Both sides become :mod:`buyerlens.llm.templates`, and windows of these are joined by their hash.
-Windows that agree on where the item would start form an alignment, which counts only if it fills the
-item's slots consistently. A bit filter of bounded size drops nearly all of a corpus's windows before
-the join, and never one that matches.
+Windows that agree on where the item would start form an alignment, which counts only if it fills
+the item's slots consistently. A bit filter of bounded size drops nearly all of a corpus's windows
+before the join, and never one that matches.
 """
 
 from collections.abc import Iterator, Sequence
@@ -43,11 +43,11 @@ def find_contamination(
     ``text``), or ``min_share`` of a shorter one. Consistent means that what is equal in the item is
     equal in the document, and that different names stay different. An unbroken quote of that length
     counts in any case. ``item_id`` is the item with the most ``matched_tokens``, the smallest on
-    ties, and ``changed_slots`` counts its values that the document replaces. A clean document has no
-    item and zeros.
+    ties, and ``changed_slots`` counts its values that the document replaces. A clean document has
+    no item and zeros.
 
-    Null and empty texts are clean, and every row gets a verdict, whatever its id. Items of fewer than
-    five tokens, null ones too, are too common to tell from chance and match nothing.
+    Null and empty texts are clean, and every row gets a verdict, whatever its id. Items of fewer
+    than five tokens, null ones too, are too common to tell from chance and match nothing.
     """
     keys = keyed_texts(documents).select(ROW_KEY)
     leaks = _leaks(documents, benchmark, min_tokens, min_share)
@@ -76,7 +76,8 @@ def _leaks(
     is_variant = (F.size("places") >= enough) & ~F.col("is_contradicted")
     evidence = F.struct((-F.size("places")).alias("lack"), "changed_slots", "item_id")
     convincing = _coverage(_matching_windows(documents, benchmark)).where(is_quoted | is_variant)
-    best = convincing.groupBy(*ROW_KEY).agg(F.min(evidence).alias("best")).select(*ROW_KEY, "best.*")
+    least = convincing.groupBy(*ROW_KEY).agg(F.min(evidence).alias("best"))
+    best = least.select(*ROW_KEY, "best.*")
     return materialize(best.withColumn("matched_tokens", -F.col("lack")), "leaks")
 
 

@@ -10,12 +10,14 @@ from typing import NamedTuple
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Block elements that make up running text, those that hold page furniture, and all others.
 PROSE = HEADINGS | frozenset(
-    "p ul ol li dl dt dd blockquote pre figure figcaption table caption thead tbody tfoot tr th td".split()
+    """
+    p ul ol li dl dt dd blockquote pre figure figcaption table caption thead tbody tfoot tr th td
+    """.split()
 )
 _FURNITURE = frozenset("nav menu header footer aside form dialog".split())
 _CONTAINERS = "div section article main center address details summary fieldset hgroup".split()
 _BLOCKS = PROSE | _FURNITURE | frozenset(_CONTAINERS)
-# Elements whose content is not markup, inline ones whose text is not prose, and those without content.
+# Elements whose content is not markup, inline ones whose text is not prose, and empty ones.
 _RAW = "script style title textarea noscript template iframe".split()
 _SILENT = frozenset("button select svg object video audio canvas".split())
 _VOID = frozenset("area base col embed img input link meta param source track wbr".split())

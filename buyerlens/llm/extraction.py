@@ -22,12 +22,12 @@ _COHORT_CHARS = 8 << 20
 def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
     """Per row of ``pages``: ``page_id``, ``url``, the article's ``text`` and its ``n_chars``.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are left
-    out. Character references are decoded, white space and ``<br>`` inside a block become one space,
-    and blocks are joined in page order by line feeds.
+    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are
+    left out. Character references are decoded, white space and ``<br>`` inside a block become one
+    space, and blocks are joined in page order by line feeds.
 
-    Pages are shuffled once, by host, and a hot host is spread over many tasks. Each host's pages are
-    taken in the order of a hash, in cohorts of ``cohort_pages`` to twice that, and each cohort
+    Pages are shuffled once, by host, and a hot host is spread over many tasks. Each host's pages
+    are taken in the order of a hash, in cohorts of ``cohort_pages`` to twice that, and each cohort
     induces the wrapper that it is read with. So every page is aligned, and memory is bounded.
 
     Null, empty or textless html gives the empty text. A host's only page, and any page without a

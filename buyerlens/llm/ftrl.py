@@ -32,7 +32,9 @@ class Ftrl:
         shrunk = gradients.clip(-self.l1, self.l1) - gradients
         return shrunk / ((self.damping + np.sqrt(squares)) / self.rate + self.l2)
 
-    def learn(self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int) -> None:
+    def learn(
+        self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
         """Update the state from one example, whose features must be distinct."""
         gradients, squares = own = state.take(features, axis=1)
         weights = self.weights(own)

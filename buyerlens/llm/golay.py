@@ -31,7 +31,7 @@ def _syndromes(words: np.ndarray) -> np.ndarray:
 
 
 def _errors_by_syndrome() -> np.ndarray:
-    """Per syndrome, the six errors of up to four bits, lightest first; or six times the only one."""
+    """Per syndrome, its six errors of up to four bits, lightest first; or six times its one."""
     chosen = (bits for weight in range(5) for bits in combinations(range(_WORD_BITS), weight))
     errors = [sum(1 << bit for bit in bits) for bits in chosen]
     found = [[] for _ in range(1 << _CHECK_BITS)]

@@ -38,7 +38,8 @@ class NgramRows:
         kinds = characters.mapped(_kind)
         tokens = characters.tokens(kinds, fold_case=True)
         shapes = _shapes(tokens, kinds, characters.mapped(str.isupper))
-        hashes = [*_ngrams(tokens, tokens.hashes, _WORD_ORDER), *_ngrams(tokens, shapes, _SHAPE_ORDER)]
+        words = _ngrams(tokens, tokens.hashes, _WORD_ORDER)
+        hashes = [*words, *_ngrams(tokens, shapes, _SHAPE_ORDER)]
         buckets = (np.stack(hashes) >> (64 - bits)).view(np.int64)
         return cls(buckets, np.bincount(tokens.rows, minlength=len(texts)))
 

@@ -32,7 +32,7 @@ class QualityModel:
     weights: np.ndarray
 
     def score(self, spark: SparkSession, text: str = "text") -> Column:
-        """The probability that the text in that column is good. An empty one gets the intercept's."""
+        """The probability that the column's text is good. An empty one gets the intercept's."""
         shared = spark.sparkContext.broadcast(self.weights)
         bits = (len(self.weights) - 1).bit_length() - 1
 
@@ -119,7 +119,8 @@ def drop_low_quality(
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     label = F.col("quality").cast("int")
-    known = labels.where(label.isin(0, 1)).select("doc_id", label.alias("label")).dropna().distinct()
+    usable = labels.where(label.isin(0, 1) & F.isnotnull("doc_id"))
+    known = usable.select("doc_id", label.alias("label")).distinct()
     sample = known.orderBy(F.hash("doc_id"), "doc_id", "label").limit(max_examples)
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     draw = F.xxhash64("doc_id", "text")

@@ -68,8 +68,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by the rules or else by its host's reputation.
 
-    Labels are kept per document. A page whose path ends in a labelled document's id takes that label,
-    and is bad if it is toxic or of low quality. All other pages are unlabelled.
+    Labels are kept per document. A page whose path ends in a labelled document's id takes that
+    label, and is bad if it is toxic or of low quality. All other pages are unlabelled.
     """
     pages = table(spark, data_dir, "pages")
     is_bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)

@@ -5,7 +5,8 @@ one around its suffix's, and the suffix's around the overall share. How tight ea
 follows from how much its members differ beyond chance. So two bad pages do not condemn a host in a
 good neighbourhood, and a host that nobody has labelled inherits its domain's standing.
 
-All of it is built-in aggregation and joins. Only a few numbers per level reach the submitting process.
+All of it is built-in aggregation and joins. Only a few numbers per level reach the submitting
+process.
 """
 
 from collections.abc import Collection, Sequence
@@ -103,7 +104,8 @@ def judge_urls(
     A null url, or one without ``://``, has the empty host and path, and is judged like any other.
     """
     url = F.col("url").cast("string")
-    parts = pages.select("page_id", urls.host_of(url).alias("host"), urls.path_of(url).alias("path"))
+    host, path = urls.host_of(url).alias("host"), urls.path_of(url).alias("path")
+    parts = pages.select("page_id", host, path)
     hosts = Lookup.of(reputation.of_hosts(parts.select("host").distinct(), confidence))
     rule = urls.longest_rule(F.col("host"), F.col("path"), rules)
     earned = F.when(F.col("bad_share_bound") > max_bad_share, urls.BLOCK).otherwise(urls.ALLOW)

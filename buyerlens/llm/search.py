@@ -53,9 +53,9 @@ def top_k(
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
-    Both tables have ``vec_id``, distinct integer ``terms`` and their integer ``weights``. A query is
-    never its own candidate, ties go to the smaller id, and zero or negative scores count like any
-    other. Absent terms weigh 0, so vectors may differ in length, and null arrays are empty.
+    Both tables have ``vec_id``, distinct integer ``terms`` and their integer ``weights``. A query
+    is never its own candidate, ties go to the smaller id, and zero or negative scores count like
+    any other. Absent terms weigh 0, so vectors may differ in length, and null arrays are empty.
 
     Rows without id take no part. A repeated candidate is listed as often as it occurs. A repeated
     query counts once, and different queries with one id share a ranking. Weights so large that a

@@ -100,7 +100,7 @@ def close_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     )
     is_crowded = F.col("count") > _LARGEST_BUCKET
     shared, found = materialize_measured(
-        keys.groupBy("key").count().where(F.col("count") > 1), "keys", crowded=F.count_if(is_crowded)
+        keys.groupBy("key").count().where("count > 1"), "keys", crowded=F.count_if(is_crowded)
     )
     members = salted_join(keys, shared, hot_keys(shared, _LARGEST_BUCKET), "inner")
     buckets = _buckets(members.where(~is_crowded), "key")
@@ -135,7 +135,9 @@ def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -
     )
 
 
-def _fingerprints(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fingerprints(
+    shingle_words: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch["text"].cast(pa.large_binary())
         found = [fingerprint(text.as_py(), shingle_words) for text in texts]
@@ -150,7 +152,8 @@ def _spread(stored: DataFrame, rows_per_task: int) -> DataFrame:
 
 def _file_under_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch([*fuzzy_keys(batch["fingerprint"].to_numpy())], ["key", "fingerprint"])
+        keys, fingerprints = fuzzy_keys(batch["fingerprint"].to_numpy())
+        yield pa.record_batch({"key": keys, "fingerprint": fingerprints})
 
 
 def _buckets(members: DataFrame, *keys: str) -> DataFrame:

@@ -34,9 +34,10 @@ _WORD = re.compile(r"\S+")
 def cut_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """Per document: ``doc_id``, the remaining ``text``, ``removed_chars`` and ``removed_spans``.
 
-    A stretch of at least ``min_words`` words goes if all of it also stands in documents with smaller
-    ids, so the first occurrence stays. Case and punctuation must agree, but not white space. A span
-    counts code points of the original text from 0, and includes the white space after its words.
+    A stretch of at least ``min_words`` words goes if all of it also stands in documents with
+    smaller ids, so the first occurrence stays. Case and punctuation must agree, but not white
+    space. A span counts code points of the original text from 0, and includes the white space after
+    its words.
 
     Every shared passage of that length is seen. Its ends are traced in one earlier document each,
     so some words stay if that one has only a part of it, and all of them if too few are left.
@@ -74,7 +75,8 @@ def _with_edits(documents: DataFrame, min_words: int) -> DataFrame:
         raise ValueError(f"min_words must be at least {_SHORTEST_PASSAGE}")
     chunker = Chunker(max_words=(min_words - 2) // 3)
     texts = keyed_texts(documents)
-    ends = materialize(_run_ends(_repeats(texts, chunker), min_words - sum(chunker.margins)), "runs")
+    sure_words = min_words - sum(chunker.margins)
+    ends = materialize(_run_ends(_repeats(texts, chunker), sure_words), "runs")
     flanked = _flanks(texts, ends, chunker).join(ends, ["digest", "is_last"])
     listed = F.collect_list(F.struct("first", "words", "is_last", "flank")).alias("ends")
     plans = materialize(flanked.groupBy(*ROW_KEY).agg(listed), "passages")

@@ -42,8 +42,8 @@ _UNITS_AFTER_NUMBERS = "m mi yd g t l cup cups s sec second min h hr hrs c f k w
 _SENTENCE_OPENERS = """
     a after all an and are as at because before but by calculate can compute did do does during each
     every find for from given how however if in is it last later next now of on or since so solve
-    some suppose that the then there these they this those to today was we were what when where which
-    while who why will with yesterday you
+    some suppose that the then there these they this those to today was we were what when where
+    which while who why will with yesterday you
 """
 
 _OTHER, _LETTER, _DIGIT = range(3)
@@ -69,8 +69,8 @@ _KNOWN, _LISTS = _lexicon(_NUMBER_WORDS, _UNIT_WORDS, _UNITS_AFTER_NUMBERS, _SEN
 class Template:
     """One view of some texts. Per token: its text's number, its type, and a hash of what it says.
 
-    Case and punctuation are ignored. Neighbours of one type, such as in "1,200.50", "twenty-five" or
-    "New York", fill a single slot.
+    Case and punctuation are ignored. Neighbours of one type, such as in "1,200.50", "twenty-five"
+    or "New York", fill a single slot.
     """
 
     view: int
@@ -79,7 +79,7 @@ class Template:
     values: np.ndarray
 
     def windows(self, widths: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
-        """For each width, the hash of the window from each token on. Some run into the next text."""
+        """Per width, the hash of the window from each token on. Some run into the next text."""
         symbols = np.where(self.types == LITERAL, self.values, self.types)
         hashes = np.full(len(symbols) + 1, self.view + 1, np.uint64) * MULTIPLIER
         for width in range(1, max(widths, default=0) + 1):
@@ -93,7 +93,8 @@ def templates(texts: Sequence[str]) -> Iterator[Template]:
     characters = Characters(texts)
     kinds = characters.mapped(_kind)
     tokens = characters.tokens(kinds, fold_case=True)
-    types = _types(tokens, kinds[tokens.starts], characters.mapped(str.isupper, bool)[tokens.starts])
+    is_capitalised = characters.mapped(str.isupper, bool)[tokens.starts]
+    types = _types(tokens, kinds[tokens.starts], is_capitalised)
     touches = tokens.starts - np.roll(tokens.ends, 1) <= 1
     continues = touches & (types == tokens.earlier(types, 1))
     weighted = tokens.hashes + tokens.earlier(tokens.hashes, 1) * continues * MULTIPLIER

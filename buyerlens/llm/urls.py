@@ -32,7 +32,7 @@ class Rule(NamedTuple):
 
 
 def host_of(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A to Z in lower case; or empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case."""
     host = F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1)
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 

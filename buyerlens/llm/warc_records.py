@@ -1,8 +1,8 @@
 """WARC 1.1 records as bytes: one gzip member each, framed by their length and digested."""
 
-import base64
 import hashlib
 import zlib
+from base64 import b32encode
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import BinaryIO
@@ -122,6 +122,6 @@ def _digest_fault(record: Record, block: bytes) -> str | None:
         if algorithm not in ("md5", "sha1", "sha256", "sha512"):
             return f"{name} uses an unknown algorithm"
         digest = hashlib.new(algorithm, content).digest()
-        if stated != digest.hex().upper() and stated != base64.b32encode(digest).decode().strip("="):
+        if stated != digest.hex().upper() and stated.encode() != b32encode(digest).rstrip(b"="):
             return f"{name} does not match"
     return None

@@ -1,8 +1,8 @@
 """Inducing a site's wrapper: one tree of slots, into which its pages' trees are aligned.
 
 Trees are aligned by simple tree matching (Yang, "Identifying Syntactic Differences Between Two
-Programs", 1991): the largest top-down matching of equal labels that keeps siblings in order. Parts of
-a page that match nothing are added to the wrapper, and so are there for later pages to match.
+Programs", 1991): the largest top-down matching of equal labels that keeps siblings in order. Parts
+of a page that match nothing are added to the wrapper, and so are there for later pages to match.
 """
 
 from collections import Counter, defaultdict

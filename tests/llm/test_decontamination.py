@@ -23,7 +23,7 @@ ITEMS += [(5, "sort 4 8 15 16 23 42 7 1 9 33 21 5 60 11"), (6, ORIGINAL), (6, OR
 CASES = {
     "verbatim": (ORIGINAL, 1),
     "other case and punctuation": (ORIGINAL.upper().replace(" ", " | "), 1),
-    "other values": (WALK.format("Mary Jo", "1,200.5 miles", "thirty-six", "Émile", "Mary Jo", "thirty-six"), 1),
+    "other values": (WALK.format("Jo Li", "1,200.5 miles", "sixty", "Émile", "Jo Li", "sixty"), 1),
     "other numbers in lower case": (WALK.format("Ada", "9m", "8", "Ben", "Ada", "8").lower(), 1),
     "an inserted word": (ORIGINAL.replace("eggs", "fresh eggs"), 1),
     "a part": (" ".join(ORIGINAL.split()[5:20]), 1),
@@ -78,7 +78,8 @@ def test_odd_rows_without_broadcasts(spark, nothing_is_small):
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
-    assert drop_contaminated(documents_of(spark, [(1, ORIGINAL)]), benchmark_of(spark, [])).count() == 1
+    documents = documents_of(spark, [(1, ORIGINAL)])
+    assert drop_contaminated(documents, benchmark_of(spark, [])).count() == 1
 
 
 def test_the_query_finds_just_the_documents_that_share_thirteen_words(spark, sample_dir):

@@ -21,7 +21,8 @@ LAYOUTS = {
     "unnamed containers": """<div>{motto}</div><div>{links}</div>
         <div><h1>{title}</h1>{body}<div>{plea}</div></div><div><p>{terms}</p></div>""",
     "meaningless classes": """<div class=a><h1>{motto}</h1></div><div class=b><div class=c>
-        <h1>{title}</h1><div class=d><div class=e>{stock}</div>{body}<p class=f>{plea}</p></div></div>
+        <h1>{title}</h1>
+        <div class=d><div class=e>{stock}</div>{body}<p class=f>{plea}</p></div></div>
         <div class=g>{remarks}</div><div class=h><h3>More</h3><ul>{items}</ul></div></div>
         <div class=i>{terms}</div>""",
     "flat": "<p>{motto}<h1>{title}</h1>{body}<p>{terms}",
@@ -37,8 +38,10 @@ MARKED_LAYOUTS = {
         <form><p>{fresh}</p></form><footer>{terms}</footer>""",
     "classes": """<div class="cookie-notice"><p>{terms}</p></div><form><div class="has-sidebar">
         <div id=content><h1>{title}</h1><div class="adSlot">{fresh}</div>{body}</div>
-        <div id="right-sidebar"><p>{fresh}</p></div></div></form><div id=comments>{remarks}</div>""",
+        <div id="right-sidebar"><p>{fresh}</p></div></div></form>
+        <div id=comments>{remarks}</div>""",
 }
+SOUP_TAGS = "div p h1 h2 td li nav article a".split()
 
 
 def page(layout: str, number: int) -> tuple[str, str]:
@@ -51,7 +54,7 @@ def page(layout: str, number: int) -> tuple[str, str]:
         body="".join(f"<p>{line}</p>" for line in lines),
         links=" | ".join(links),
         items="".join(f"<li>{link}" for link in links),
-        remarks="".join(f"<div class=r><div>{text[:8]}</div><p>{text}</p></div>" for text in remarks),
+        remarks="".join(f"<div class=r><div>{said[:8]}</div><p>{said}</div>" for said in remarks),
         banner="<div>Today only</div>" * (number % 2),
         stock=prose(12, ("stock", number % 3)),
         fresh=prose(12, ("fresh", number)),
@@ -68,7 +71,8 @@ def plain_matching(left: Slot, right: Slot) -> int:
     best = Counter()
     for i, a in enumerate(left.children):
         for j, b in enumerate(right.children):
-            best[i, j] = max(best[i - 1, j], best[i, j - 1], best[i - 1, j - 1] + plain_matching(a, b))
+            paired = best[i - 1, j - 1] + plain_matching(a, b)
+            best[i, j] = max(best[i - 1, j], best[i, j - 1], paired)
     return 1 + best[len(left.children) - 1, len(right.children) - 1]
 
 
@@ -102,11 +106,12 @@ def test_a_lone_article_is_read_by_its_markup(name, copies):
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
-        ("<p> a\n&amp;amp; &lt;b&gt;&nbsp;&#233;&#x4E2D; <b>c</b>d<br>e<p>f", "a &amp; <b> é中 cd e\nf"),
+        ("<p> a\n&amp;amp; &lt;b&gt;&nbsp;&#233;&#x4E2D; ", "a &amp; <b> é中"),
+        ("<p><b>c</b>d<br>e<p>f", "cd e\nf"),
         ("<p>a<script>'</p><p>'</script><!-- <p>x -->b<style>p{}</style>", "ab"),
         ("<P title='>' a=\"<\">1 < 2 <span hidden><span>x</span>y</span>z</div></P><p", "1 < 2 z"),
         ("<article><ul><li>a<li>b<ol><li>c</ol>d</ul>e<h2 id=related-work>f", "a\nb\nc\nd\ne\nf"),
-        ("<article><p>same<p>same<p>see <a href=x>this</a><button>Go</button>", "same\nsame\nsee this"),
+        ("<article><p>so<p>so<p>see <a href=x>this</a><button>Go</button>", "so\nso\nsee this"),
         ("just text", "just text"),
         ("<nav>menu</nav><script>never closed", ""),
     ],
@@ -116,7 +121,7 @@ def test_text_is_decoded_and_nothing_else_is_lost(markup, text):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from("div p h1 h2 td li nav article a".split())), min_size=1), st.randoms())
+@given(st.lists(st.lists(st.sampled_from(SOUP_TAGS)), min_size=1), st.randoms())
 def test_any_soup_of_tags_gives_a_text(soups, draw):
     forms = ["<{}>", "</{}>", "<{} class=ad href>", "<{}>x ", "<{}>Comments", "<{}"]
     pages = ["".join(draw.choice(forms).format(tag) for tag in soup) for soup in soups]
@@ -125,7 +130,7 @@ def test_any_soup_of_tags_gives_a_text(soups, draw):
 
 def test_odd_rows_and_a_hot_host(spark):
     long = [prose(5, line) for line in range(20_000)]
-    rows = [(1, None, None, ""), (2, "", "", ""), (None, "x", "<p>a", "a"), (None, "x", "<p>a", "a")]
+    rows = [(1, None, None, ""), (2, "", "", ""), *[(None, "x", "<p>a", "a")] * 2]
     rows += [(3, "http://deep.example/", "<div>" * 5000 + "down", "down")]
     rows += [(4, "http://long.example/", "<p>".join(long), "\n".join(long))]
     rows += [(i, "http://hot.example/", *page(LAYOUTS["flat"], i)) for i in range(10, 310)]

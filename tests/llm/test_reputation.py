@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, keyed, plan_of, run_sql
 
 def outcomes_of(spark, hosts: dict[str, tuple[int, int]]):
     """From each host's numbers of pages and of bad ones."""
-    rows = [(f"http://{host}/", i < bad) for host, (pages, bad) in hosts.items() for i in range(pages)]
+    rows = [(f"http://{host}/", i < bad) for host, (n, bad) in hosts.items() for i in range(n)]
     types = {"url": "string", "is_bad": "boolean"}
     return cluttered(small_table(spark, [*rows, (None, None), ("http://a.com/", None)], types))
 
@@ -77,7 +77,8 @@ def test_the_prior_that_made_the_hosts_is_recovered(spark, nothing_is_small):
     draw = np.random.default_rng(0)
     sizes = draw.integers(1, 60, 1500)
     bad = draw.binomial(sizes, draw.beta(4, 16, len(sizes)))
-    hosts = {f"h{i}.d{i % 20}.com": pair for i, pair in enumerate(zip(sizes.tolist(), bad.tolist()))}
+    counts = zip(sizes.tolist(), bad.tolist())
+    hosts = {f"h{i}.d{i % 20}.com": pair for i, pair in enumerate(counts)}
     reputation = fit_reputation(outcomes_of(spark, hosts))
     _, domains, sites = reputation.levels
     assert sites.strength == pytest.approx(20, rel=0.15)
@@ -89,7 +90,7 @@ def test_the_bound_is_close_to_the_beta_quantile(spark):
     table = small_table(spark, shapes, {"a": "double", "b": "double"})
     for a, b, bound in table.select("*", beta_lower_bound(F.col("a"), F.col("b"), 0.95)).collect():
         drawn = np.random.default_rng(0).beta(a, b, 200_000)
-        assert bound == pytest.approx(np.quantile(drawn, 0.05), abs=0.002 if min(a, b) >= 3 else 0.03)
+        assert abs(bound - np.quantile(drawn, 0.05)) < (0.002 if min(a, b) >= 3 else 0.03)
 
 
 def test_the_query_follows_its_rules_without_python(spark, sample_dir):

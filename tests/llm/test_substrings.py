@@ -4,12 +4,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from buyerlens.llm import queries
 from buyerlens.llm.characters import Characters
 from buyerlens.llm.chunking import Chunker, gear_hashes
 from buyerlens.llm.substrings import cut_repeated_passages, drop_repeated_passages
-from pyspark.sql import functions as F
 from tests.llm.corpus import documents_of, prose, words
 from tests.support import keyed, rows_of
 
@@ -54,7 +54,8 @@ def test_passages_are_cut_to_the_word_wherever_they_stand(spark, min_words):
         shared = words(min_words + draw.choice([-10, -1, 0, 0, 1, 70]), ("shared", passage))
         for copy in range(3 if passage else 200):
             around = [words(draw.choice([0, 1, 40]), (passage, copy, side)) for side in "ab"]
-            texts[1000 * copy + passage] = draw.choice([" ", "\n"]).join(around[0] + shared + around[1])
+            space = draw.choice([" ", "\n"])
+            texts[1000 * copy + passage] = space.join(around[0] + shared + around[1])
     found = keyed(cut_repeated_passages(documents_of(spark, texts.items()), min_words), "doc_id")
     assert {i: row["text"].split() for i, row in found.items()} == brute_force(texts, min_words)
     for doc_id, row in found.items():
@@ -73,12 +74,13 @@ def test_odd_rows_without_broadcasts(spark, nothing_is_small):
     kept = drop_repeated_passages(documents)
     assert kept.dtypes == documents.dtypes
     expected = [*((*row, -1) for row in unchanged), (5, "é ü", 3), (5, "é ü", 3), (6, "end", 3)]
-    assert Counter((r["doc_id"], r["text"], r["n_chars"]) for r in rows_of(kept)) == Counter(expected)
+    found = [(row["doc_id"], row["text"], row["n_chars"]) for row in rows_of(kept)]
+    assert Counter(found) == Counter(expected)
 
 
 def test_the_query_agrees_with_brute_force_on_the_sample_documents(spark, sample_dir):
     texts = dict(queries.table(spark, sample_dir, "documents").select("doc_id", "text").collect())
-    found, expected = keyed(queries.deduplicated_passages(spark, sample_dir), "doc_id"), brute_force(texts)
+    found = keyed(queries.deduplicated_passages(spark, sample_dir), "doc_id")
+    expected = brute_force(texts)
     differing = [doc_id for doc_id in texts if found[doc_id]["text"].split() != expected[doc_id]]
-    print("DIFFER", len(differing), [(len(found[i]["text"].split()), len(expected[i]), len(texts[i].split())) for i in differing])
     assert len(differing) <= 0.01 * len(texts)

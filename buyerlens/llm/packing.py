@@ -44,8 +44,8 @@ def pack_documents(
     ``start`` in its document, ``length``, ``sequence_id``, ``offset`` in that sequence (without
     gaps from 0), and ``ids`` as little-endian unsigned 32-bit integers.
 
-    Pieces are dealt by hash into groups worth about ``group_bytes`` of text, which are packed
-    independently. So there is one shuffle, and the result does not depend on the input's layout.
+    Pieces are dealt by hash into groups worth about ``group_bytes`` of text, and each task packs
+    one. So there is one shuffle, and the result does not depend on the input's layout.
 
     A null or empty text is one piece with the end id. Rows with a null or repeated id are packed
     like any other. Pieces of equal length are placed in the order of their ids.
@@ -57,13 +57,10 @@ def pack_documents(
     # An empty document takes up memory too, so each row counts for some bytes beside its text.
     row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + 64
     total_bytes = documents.agg(F.sum(row_bytes)).first()[0] or 1
-    group = F.pmod(F.xxhash64(*ROW_KEY, "piece"), math.ceil(total_bytes / group_bytes))
-
-    def pack(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _pack_group(key[0].as_py(), pa.concat_batches(batches), id_type, capacity)
-
-    id_type = vocabulary.narrow_type
-    return pieces.withColumn("group", group).groupBy("group").applyInArrow(pack, _PACKED_SCHEMA)
+    groups = math.ceil(total_bytes / group_bytes)
+    dealt = pieces.withColumn("group", F.pmod(F.hash(*ROW_KEY, "piece"), groups))
+    pack = partial(_pack_group, vocabulary.narrow_type, capacity)
+    return dealt.repartitionById(groups, "group").mapInArrow(pack, _PACKED_SCHEMA)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -126,8 +123,11 @@ def _cut(
 
 
 def _pack_group(
-    group: int, pieces: pa.RecordBatch, id_type: str, capacity: int
+    id_type: str, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    if (head := next(batches, None)) is None:
+        return
+    group, pieces = head["group"][0].as_py(), pa.concat_batches([head, *batches])
     longest_first = [("length", "descending"), *((key, "ascending") for key in [*ROW_KEY, "piece"])]
     order = pc.sort_indices(pieces, longest_first).to_numpy()
     lengths = pieces["length"].to_numpy()[order]

@@ -41,15 +41,23 @@ class Lookup:
         """A part of the lookup."""
         return replace(self, rows=self.rows.where(condition))
 
-    def join(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    def join(
+        self,
+        facts: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        sizes: DataFrame | None = None,
+    ) -> DataFrame:
         """Join ``facts`` to the lookup: inner, left, left_semi or left_anti. Null keys match.
 
         A small lookup is broadcast, so the facts are not shuffled at all. A large one is joined
-        by shuffle, with the rows of each hot key spread over many tasks.
+        by shuffle, with the rows of each hot key spread over many tasks. That takes a pass to count
+        the facts per key, unless those ``sizes`` are given.
         """
         if self._is_small():
             return join_null_safe(facts, F.broadcast(self.rows), keys, how)
-        return salted_join(facts, self.rows, hot_keys(facts.groupBy(*keys).count()), how)
+        hot = hot_keys(facts.groupBy(*keys).count() if sizes is None else sizes)
+        return salted_join(facts, self.rows, hot, how)
 
     def _is_small(self) -> bool:
         limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)

@@ -60,6 +60,8 @@ def _frames_article(element: Element) -> bool:
     *above, root = element.ancestors()
     if "main" in tags or any(outer.tag in _DECLARED_WEIGHTS for outer in above):
         return True
+    if element.parent is not root and _holds_paragraphs(element.parent):
+        return True
     is_most = _plain_chars(inside) > _unmarked_chars(root)
     return element.tag != "header" and ("article" in tags or "p" in tags and is_most)
 
@@ -75,8 +77,7 @@ def _identity(title: str, root: Element) -> Hashable:
     for element in elements:
         if element.tag == "h1" and element.blocks:
             is_declared = any(outer.tag == "article" for outer in element.ancestors())
-            paragraphs = sum(sibling.tag == "p" for sibling in element.parent.children)
-            if is_declared or paragraphs > 1 and element.parent is not root:
+            if is_declared or element.parent is not root and _holds_paragraphs(element.parent):
                 return title, element.blocks[0].text
     return hash(tuple(block.text for element in elements for block in element.blocks))
 
@@ -90,9 +91,10 @@ def _is_declared_prose(element: Element) -> bool:
 
 def _text_weights(root: Element) -> dict[Element, int]:
     """The containers that hold running text themselves, and how much that text counts."""
-    chars, leaves = Counter(), Counter()
-    filled = [element for element in root.descendants() if element.blocks]
-    leaves.update((element.parent, element.label) for element in filled if not element.children)
+    chars, elements = Counter(), root.descendants()
+    filled = [element for element in elements if element.blocks]
+    siblings = Counter((element.parent, element.tag) for element in elements)
+    leaves = Counter((element.parent, element.label) for element in filled if not element.children)
     for element in filled:
         # Several alike containers with nothing but text in them serve as paragraphs.
         is_paragraph = not element.children and leaves[element.parent, element.label] > 1
@@ -102,26 +104,23 @@ def _text_weights(root: Element) -> dict[Element, int]:
         chars[holder] += _plain_chars([element])
     weights = {}
     for holder, count in (+chars).items():
-        declared = max(_DECLARED_WEIGHTS.get(outer.tag, 1) for outer in holder.ancestors())
+        # Articles side by side are teasers or comments.
+        singles = (e for e in holder.ancestors() if siblings[e.parent, e.tag] == 1)
+        declared = max(_DECLARED_WEIGHTS.get(outer.tag, 1) for outer in singles)
         near = holder.children + (holder.parent.children[:3] if holder.parent else [])
-        is_headed = any(other.tag == "h1" and other.blocks for other in near)
+        is_headed = any(other.tag in ("h1", "header") and _has_headline(other) for other in near)
         weights[holder] = count * declared * (_HEADLINE_WEIGHT if is_headed else 1)
     return weights
 
 
 def _article_around(core: Element) -> list[Element]:
     """The declared article; or the core, its fellow sections and all from its headline on."""
-    path = list(core.ancestors())
-    if declared := [outer for outer in path if outer.tag == "article"]:
-        return declared[-1:]
-    if core.parent is None:
-        return [core]
-    is_named = core.label != core.tag or core.tag == "section"
-    parts = [e for e in core.parent.children if e is core or is_named and e.label == core.label]
+    declared = [outer for outer in core.ancestors() if outer.tag == "article"]
+    parts = declared[-1:] or _with_fellows(core)
     if any(map(_has_headline, parts)):
         return parts
     lead = []
-    for inner in [parts[0], *path[1:-1]]:
+    for inner in list(parts[0].ancestors())[: -2 if declared else -1]:
         siblings = inner.parent.children
         for earlier in reversed(siblings[: siblings.index(inner)]):
             lead.append(earlier)
@@ -130,6 +129,21 @@ def _article_around(core: Element) -> list[Element]:
     return parts
 
 
+def _with_fellows(core: Element) -> list[Element]:
+    """The core and its siblings of the same name or, under one headline, of the same kind."""
+    if (parent := core.parent) is None:
+        return [core]
+    is_named = core.label != core.tag or core.tag == "section"
+    is_headed = parent.parent and any(e.tag == "h1" and e.blocks for e in parent.children)
+
+    def is_fellow(sibling: Element) -> bool:
+        if sibling.label != core.label:
+            return is_headed and sibling.tag in PROSE
+        return is_named or is_headed and all(child.tag in PROSE for child in sibling.children)
+
+    return [sibling for sibling in parent.children if sibling is core or is_fellow(sibling)]
+
+
 def _lines(elements: Sequence[Element]) -> Iterator[str]:
     for element in elements:
         if _is_menu(element):
@@ -154,6 +168,10 @@ def _is_menu(element: Element) -> bool:
     return links > 1
 
 
+def _holds_paragraphs(element: Element) -> bool:
+    return sum(child.tag == "p" for child in element.children) > 1
+
+
 def _has_headline(element: Element) -> bool:
     return any(inner.tag == "h1" and inner.blocks for inner in element.descendants())
 

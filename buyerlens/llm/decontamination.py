@@ -19,7 +19,7 @@ from buyerlens.llm.batches import as_lists, offsets_of, text_slices
 from buyerlens.llm.characters import SLICE_BYTES
 from buyerlens.llm.rows import ROW_KEY, ROW_KEY_SCHEMA, keyed_texts, text_of, without_rows
 from buyerlens.llm.templates import LITERAL, NAME, Template, templates
-from buyerlens.operators.joins import Lookup, join_null_safe
+from buyerlens.operators.joins import Lookup
 from buyerlens.sources.scratch import materialize
 
 WINDOW_TOKENS = 8
@@ -51,7 +51,7 @@ def find_contamination(
     """
     keys = keyed_texts(documents).select(ROW_KEY)
     leaks = _leaks(documents, benchmark, min_tokens, min_share)
-    return join_null_safe(keys, leaks, ROW_KEY, "left").select(
+    return leaks.join(keys, ROW_KEY, "left").select(
         "doc_id",
         F.col("matched_tokens").isNotNull().alias("contaminated"),
         "item_id",
@@ -66,9 +66,7 @@ def drop_contaminated(
     return without_rows(documents, _leaks(documents, benchmark, min_tokens, min_share))
 
 
-def _leaks(
-    documents: DataFrame, benchmark: DataFrame, min_tokens: int, min_share: float
-) -> DataFrame:
+def _leaks(documents: DataFrame, benchmark: DataFrame, min_tokens: int, min_share: float) -> Lookup:
     """The key and best item of each contaminated row."""
     enough = F.ceil(F.least(F.lit(min_tokens), F.col("tokens") * min_share)).cast("int")
     unbroken = F.filter("places", lambda at, i: F.get("places", i + enough - 1) == at + enough - 1)
@@ -78,7 +76,7 @@ def _leaks(
     convincing = _coverage(_matching_windows(documents, benchmark)).where(is_quoted | is_variant)
     least = convincing.groupBy(*ROW_KEY).agg(F.min(evidence).alias("best"))
     best = least.select(*ROW_KEY, "best.*")
-    return materialize(best.withColumn("matched_tokens", -F.col("lack")), "leaks")
+    return Lookup.of(best.withColumn("matched_tokens", -F.col("lack")))
 
 
 def _coverage(matches: DataFrame) -> DataFrame:

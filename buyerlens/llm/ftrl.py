@@ -25,6 +25,8 @@ class Ftrl:
     damping: float = 0.2
     l1: float = 0.02
     l2: float = 0.0
+    # The log odds of an example without features. They are given, not learnt.
+    intercept: float = 0.0
 
     def weights(self, state: np.ndarray) -> np.ndarray:
         """The regularised leader. Features whose gradients sum to less than ``l1`` weigh 0."""
@@ -38,7 +40,7 @@ class Ftrl:
         """Update the state from one example, whose features must be distinct."""
         gradients, squares = own = state.take(features, axis=1)
         weights = self.weights(own)
-        gradient = (logistic((weights * values).sum()) - label) * values
+        gradient = (logistic(self.intercept + (weights * values).sum()) - label) * values
         grown = squares + gradient**2
         slowdown = (np.sqrt(grown) - np.sqrt(squares)) / self.rate
         state[0, features] = gradients + gradient - slowdown * weights

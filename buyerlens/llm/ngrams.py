@@ -14,8 +14,6 @@ _WORD_ORDER, _SHAPE_ORDER = 2, 3
 _ECHO_DISTANCE = 4
 # A text counts as so many tokens longer, which keeps a few words from giving an extreme score.
 _SMOOTHING_TOKENS = 8
-# The value of the feature that every text has, in the last bucket.
-_INTERCEPT = 0.25
 
 
 @dataclass(frozen=True)
@@ -44,17 +42,16 @@ class NgramRows:
         return cls(buckets, np.bincount(tokens.rows, minlength=len(texts)))
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
-        """Each row's product with the weights of all buckets and of the intercept."""
+        """Each row's product with the weights of all buckets."""
         rows = np.repeat(np.arange(len(self.lengths)), self.lengths)
         sums = np.bincount(rows, weights.take(self.buckets).sum(axis=0), len(self.lengths))
-        return sums / (self.lengths + _SMOOTHING_TOKENS) + _INTERCEPT * weights[-1]
+        return sums / (self.lengths + _SMOOTHING_TOKENS)
 
     def sparse(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each row's distinct features and their values."""
         for start, end in pairwise(offsets_of(self.lengths)):
             features, counts = np.unique(self.buckets[:, start:end], return_counts=True)
-            values = counts / (end - start + _SMOOTHING_TOKENS)
-            yield np.append(features, -1), np.append(values, _INTERCEPT)
+            yield features, counts / (end - start + _SMOOTHING_TOKENS)
 
 
 def _kind(character: str) -> int:

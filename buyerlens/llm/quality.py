@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +27,12 @@ _PASSES_PER_BLOCK = 3
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A weight for each of a power of two of buckets, and one for the intercept."""
+    """A weight for each of a power of two of buckets, followed by the intercept."""
 
     weights: np.ndarray
 
     def score(self, spark: SparkSession, text: str = "text") -> Column:
-        """The probability that the column's text is good. An empty one gets the intercept's."""
+        """The probability that the column's text is good."""
         shared = spark.sparkContext.broadcast(self.weights)
         bits = (len(self.weights) - 1).bit_length() - 1
 
@@ -40,7 +40,8 @@ class QualityModel:
         def quality(texts: pa.Array) -> pa.Array:
             slices = text_slices([pa.record_batch({"text": texts})], SLICE_BYTES)
             rows = (NgramRows.of(batch["text"].to_pylist(), bits) for batch in slices)
-            return pa.array(logistic(np.concatenate([[], *(r.dot(shared.value) for r in rows)])))
+            products = np.concatenate([[], *(some.dot(shared.value) for some in rows)])
+            return pa.array(logistic(products + shared.value[-1]))
 
         return quality(text_of(text))
 
@@ -70,12 +71,18 @@ def train_quality_model(
     input is partitioned.
 
     Null labels and ids are ignored, and repeated examples count once. A text labelled both ways is
-    learnt both ways. Without examples, every score is 0.5.
+    learnt both ways. The intercept is fixed at the labels' odds, so an empty text, or one unlike
+    any example, scores their share of good ones. Without examples that is 0.5.
     """
     spark = documents.sparkSession
     examples, found = materialize_measured(
-        _examples(documents, labels, max_examples), "examples", rows=F.count("*")
+        _examples(documents, labels, max_examples),
+        "examples",
+        rows=F.count("*"),
+        good=F.count_if(F.col("label") == 1),
     )
+    odds = (found["good"] + 1) / (found["rows"] - found["good"] + 1)
+    learner = replace(learner, intercept=math.log(odds))
     shard = F.pmod("draw", min(_MAX_SHARDS, math.ceil(found["rows"] / _EXAMPLES_PER_SHARD)))
     ordered = examples.withColumn("shard", shard).repartition(_MAX_SHARDS**2, "shard")
     ordered = ordered.sortWithinPartitions("shard", "draw", "label")
@@ -90,13 +97,13 @@ def train_quality_model(
                     learner.learn(own, *row, label)
         yield pa.record_batch({"state": [own.astype(np.float32).tobytes()]})
 
-    state = np.zeros((2, (1 << bits) + 1))
+    state = np.zeros((2, 1 << bits))
     for _ in range(rounds if found["rows"] else 0):
         common = spark.sparkContext.broadcast(state)
         learnt = ordered.groupBy("shard").applyInArrow(learn, "state binary").collect()
         states = [np.frombuffer(row["state"], np.float32) for row in sorted(learnt)]
         state = np.mean(states, axis=0, dtype=float).reshape(2, -1)
-    return QualityModel(learner.weights(state).astype(np.float32))
+    return QualityModel(np.append(learner.weights(state), learner.intercept).astype(np.float32))
 
 
 def score_documents(

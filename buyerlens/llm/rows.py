@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.operators.joins import join_null_safe
+from buyerlens.operators.joins import Lookup
 
 # A hash of the text beside the id keeps different documents apart where ids are null or repeated.
 ROW_KEY = ["doc_id", "version"]
@@ -25,10 +25,9 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
     return documents.select(*_row_key(), F.struct("*").alias("row"))
 
 
-def without_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
+def without_rows(documents: DataFrame, keys: Lookup) -> DataFrame:
     """The documents whose row key is not among ``keys``."""
-    kept = join_null_safe(keyed_rows(documents), keys.select(ROW_KEY), ROW_KEY, "left_anti")
-    return kept.select("row.*")
+    return keys.join(keyed_rows(documents), ROW_KEY, "left_anti").select("row.*")
 
 
 def _row_key() -> list[Column]:

@@ -20,7 +20,7 @@ from buyerlens.llm.batches import bounded_ranges, offsets_of, owners_and_places
 from buyerlens.llm.components import LINK_SCHEMA, as_stars, connected_components
 from buyerlens.llm.golay import MAX_DISTANCE, fuzzy_keys
 from buyerlens.llm.rows import ROW_KEY, ROW_KEY_SCHEMA, keyed_rows, keyed_texts, without_rows
-from buyerlens.operators.joins import Lookup, hot_keys, join_null_safe, salted_join
+from buyerlens.operators.joins import Lookup, hot_keys, salted_join
 from buyerlens.sources.scratch import materialize, materialize_measured
 
 _SEED = 42
@@ -61,15 +61,11 @@ def drop_near_duplicates(
     rows = _with_leaders(documents, shingle_words, max_distance).where("has_company")
     leads = F.struct("leader.doc_id", "leader.version").eqNullSafe(F.struct(*ROW_KEY))
     verdicts = rows.groupBy(*ROW_KEY, leads.alias("leads")).count()
-    surplus, found = materialize_measured(
-        verdicts.where(~F.col("leads") | (F.col("count") > 1)).drop("count"),
-        "duplicates",
-        repeated_leaders=F.count_if("leads"),
-    )
-    kept = without_rows(documents, surplus)
-    if not found["repeated_leaders"]:
+    surplus = Lookup.of(verdicts.where(~F.col("leads") | (F.col("count") > 1)).drop("count"))
+    kept, repeated_leaders = without_rows(documents, surplus), surplus.where(F.col("leads"))
+    if repeated_leaders.rows.isEmpty():
         return kept
-    repeated = join_null_safe(keyed_rows(documents), surplus.where("leads"), ROW_KEY, "left_semi")
+    repeated = repeated_leaders.join(keyed_rows(documents), ROW_KEY, "left_semi")
     return kept.union(repeated.dropDuplicates(ROW_KEY).select("row.*"))
 
 

@@ -1,13 +1,17 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the session, all documents that the stage before it kept, and the data folder, which
-holds the labels and the benchmark. All but the last return the columns of the documents. Null texts
-count as empty, other columns pass through whatever their names, and no documents give no rows.
+Each stage takes the session, all documents that the stage before it kept, and the data folder,
+which holds the labels and the benchmark. All but the last return the columns of the documents. Null
+texts count as empty, other columns pass through whatever their names, and no documents give no
+rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.llm import decontamination, packing, quality, queries, simhash, substrings
+from buyerlens.session import build_session
 from buyerlens.sources.scratch import materialize
 
 
@@ -51,3 +55,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    arguments = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), arguments.data)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -25,6 +25,7 @@ LAYOUTS = {
         <div class=d><div class=e>{stock}</div>{body}<p class=f>{plea}</p></div></div>
         <div class=g>{remarks}</div><div class=h><h3>More</h3><ul>{items}</ul></div></div>
         <div class=i>{terms}</div>""",
+    "wrapped paragraphs": "<div>{links}</div><div><h1>{title}</h1>{boxes}</div><div><p>{fresh}",
     "flat": "<p>{motto}<h1>{title}</h1>{body}<p>{terms}",
     "table": """<table><tr><td>{motto}<tr><td>{links}<td><h1>{title}</h1>{body}<td>{stock}
         <tr><td>{terms}</table>""",
@@ -36,6 +37,9 @@ MARKED_LAYOUTS = {
         <header><h1>{title}</h1></header>{body}<aside>{fresh}</aside><footer>{fresh}</footer>
         <section><h2>3 Comments</h2>{remarks}</section></article></main>
         <form><p>{fresh}</p></form><footer>{terms}</footer>""",
+    "headline outside": "<nav>{links}</nav><main><h1>{title}</h1><article>{body}</article></main>",
+    "teasers": """<div><header><h1>{title}</h1></header>{body}<p></div>
+        <div><article><p>{fresh} {stock}</article><article><p>{terms}</article></div>""",
     "classes": """<div class="cookie-notice"><p>{terms}</p></div><form><div class="has-sidebar">
         <div id=content><h1>{title}</h1><div class="adSlot">{fresh}</div>{body}</div>
         <div id="right-sidebar"><p>{fresh}</p></div></div></form>
@@ -52,6 +56,7 @@ def page(layout: str, number: int) -> tuple[str, str]:
     filled = layout.format(
         title=title,
         body="".join(f"<p>{line}</p>" for line in lines),
+        boxes="".join(f"<div><p>{line}</p></div>" for line in lines),
         links=" | ".join(links),
         items="".join(f"<li>{link}" for link in links),
         remarks="".join(f"<div class=r><div>{said[:8]}</div><p>{said}</div>" for said in remarks),

@@ -58,7 +58,7 @@ def test_updates_follow_the_published_rule():
 
 
 def test_scores_are_sparse_dot_products_whatever_the_neighbouring_texts():
-    texts, weights = ["a a b!", "", prose(50, 0), "b"], np.random.default_rng(0).normal(size=257)
+    texts, weights = ["a a b!", "", prose(50, 0), "b"], np.random.default_rng(0).normal(size=256)
     alone = [next(NgramRows.of([text], 8).sparse()) for text in texts]
     expected = [weights[features] @ values for features, values in alone]
     assert NgramRows.of(texts, 8).dot(weights) == pytest.approx(expected)
@@ -78,7 +78,7 @@ def test_odd_rows_get_scores_and_long_texts_are_read_to_their_end(spark, model):
     rows = rows_of(quality.score_documents(documents, model))
     (empty,) = {row["score"] for row in rows if row["doc_id"] != 3}
     assert len(rows) == 5
-    assert 0 < empty < 1
+    assert empty == pytest.approx(0.75, abs=0.01)
     assert [row["predicted"] for row in rows if row["doc_id"] == 3] == [0]
 
 

@@ -162,8 +162,8 @@ def test_an_upsert_counts_its_outcomes(spark, run, tmp_path, awkward_dir):
     inputs = "--start-from ~/s --requests @/scoring_requests.parquet --model ~/model"
     expected = run_sql(deliveries_sql.UPSERT_SEGMENT_ASSIGNMENTS, awkward_dir).to_pandas()
     first, second = (run(f"upsert-segments --store ~/store {inputs}") for _ in range(2))
-    assert second["superseded"] == [first.pop("table")]
-    assert first == {"superseded": [], **expected.outcome.value_counts()}
+    assert second["superseded"] == [*first.pop("superseded"), first.pop("table")]
+    assert first == dict(expected.outcome.value_counts())
     current = spark.read.parquet(second["table"]).collect()
     assert sorted(row.customer_id for row in current) == sorted(expected.customer_id)
 

@@ -34,11 +34,14 @@ class Catalog:
         return (self._root / name / version).publish(write)
 
     def register(self, name: str, version: str, location: str, description: str = "") -> bool:
-        """Give a name and version to a Parquet dataset where it lies, without copying it."""
+        """Give a name and version to a Parquet dataset where it lies, without reading its rows.
+
+        Their number is not recorded, as the catalog cannot keep such a dataset from changing.
+        """
 
         def write(draft: Location) -> None:
             frame = read_table(self.spark, location)
-            (draft / _MANIFEST).write_json(_manifest(frame, frame.count(), description, location))
+            (draft / _MANIFEST).write_json(_manifest(frame, None, description, location))
 
         return (self._root / name / version).publish(write)
 
@@ -79,6 +82,6 @@ class Catalog:
         return small_table(self.spark, rows, _LISTING_TYPES)
 
 
-def _manifest(frame: DataFrame, rows: int, description: str, location: str | None) -> dict:
+def _manifest(frame: DataFrame, rows: int | None, description: str, location: str | None) -> dict:
     columns = dict(frame.dtypes)
     return {"location": location, "rows": rows, "columns": columns, "description": description}

@@ -7,6 +7,8 @@ a time. Everything here lies in one folder that the application creates and remo
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -17,28 +19,28 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_step_folder: ContextVar[str] = ContextVar("step_folder")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by the session. Only a local session falls back on a temporary one."""
+    """The folder named by the session. Only a local session falls back on the temporary one."""
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise StorageError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="buyerlens-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def new_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path whose content lasts as long as the application."""
+    """An unused path whose content lasts as long as the application, or the current step."""
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
             shared = Location(spark, shared_folder(spark))
             _application_folders[application] = shared.make_temporary_folder("buyerlens").path
-    return f"{_application_folders[application]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_step_folder.get(_application_folders[application])}/{purpose}-{uuid.uuid4().hex}"
 
 
 def new_paths(spark: SparkSession, *purposes: str) -> list[str]:
@@ -54,6 +56,18 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what a step returns, and then remove the tables that it stored on the way."""
+    path = new_path(spark, purpose)
+    with Location(spark, shared_folder(spark)).working_folder("buyerlens") as folder:
+        outside = _step_folder.set(folder.path)
+        try:
+            step().write.parquet(path)
+        finally:
+            _step_folder.reset(outside)
+    return spark.read.parquet(path)
+
+
 def materialize_measured(
     frame: DataFrame, purpose: str, **measures: Column
 ) -> tuple[DataFrame, dict]:

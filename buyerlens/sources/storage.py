@@ -4,6 +4,7 @@ import json
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,6 +100,15 @@ class Location:
         folder._fs.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def working_folder(self, prefix: str) -> Iterator["Location"]:
+        """Create a uniquely named subfolder that goes away when the ``with`` block ends."""
+        folder = self.make_temporary_folder(prefix)
+        try:
+            yield folder
+        finally:
+            folder._fs.delete(folder._path, True)
+
     def publish(self, write: Callable[["Location"], object]) -> bool:
         """Make this location appear complete or not at all; return False if it exists already.
 

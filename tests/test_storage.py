@@ -8,7 +8,7 @@ from buyerlens.plans.reports import understand_transactions
 from buyerlens.queries import transactions, transactions_sql
 from buyerlens.sources.catalog import Catalog
 from buyerlens.sources.parts import RollingTable
-from buyerlens.sources.scratch import CHECKPOINT_SETTING, materialize
+from buyerlens.sources.scratch import CHECKPOINT_SETTING, materialize, materialize_step
 from buyerlens.sources.storage import Location
 from buyerlens.sources.tables import write_table
 from buyerlens.validation import collect_bounded
@@ -65,8 +65,9 @@ def test_a_rolling_table_reads_only_its_last_snapshot_and_later_updates(spark, t
         table.add(number, spark.range(number + 1).withColumn("n", F.lit(1).cast("bigint")))
     assert dict(table.read().collect()) == {0: 5, 1: 4, 2: 3, 3: 2, 4: 1}
     folders = {tuple(file.split("/")[-3:-1]) for file in table.read().inputFiles()}
-    parts = {(kind, int(part.removeprefix("part="))) for kind, part in folders}
+    parts = {(kind, int(part[-12:])) for kind, part in folders}
     assert parts == {("snapshots", 3), ("updates", 4)}
+    assert_same_rows(spark.read.parquet(table.snapshot()), table.read())
 
 
 def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark):
@@ -75,6 +76,19 @@ def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
 
 
+def test_a_step_leaves_only_its_result_behind(spark):
+    earlier, files = materialize(spark.range(3), "numbers"), []
+
+    def step():
+        doubled = materialize(earlier.union(earlier), "doubled")
+        files.extend(doubled.inputFiles())
+        return doubled
+
+    assert materialize_step(spark, step, "result").count() == 2 * earlier.count()
+    assert files
+    assert not any(Location(spark, file).exists() for file in files)
+
+
 def test_an_oversized_summary_fails_instead_of_being_cut(spark):
     assert len(collect_bounded(spark.range(3), 3, "numbers")) == 3
     with pytest.raises(DataQualityError, match="more than 3 numbers"):

@@ -13,7 +13,7 @@ from buyerlens.llm.batches import text_slices
 from buyerlens.llm.characters import SLICE_BYTES
 from buyerlens.llm.ftrl import Ftrl, logistic
 from buyerlens.llm.ngrams import NgramRows
-from buyerlens.llm.rows import text_of
+from buyerlens.llm.rows import text_of, thinned
 from buyerlens.sources.scratch import materialize_measured
 from buyerlens.sources.storage import Location
 
@@ -127,7 +127,7 @@ def drop_low_quality(
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     label = F.col("quality").cast("int")
     usable = labels.where(label.isin(0, 1) & F.isnotnull("doc_id"))
-    known = usable.select("doc_id", label.alias("label")).distinct()
+    known = thinned(usable, 2 * max_examples).select("doc_id", label.alias("label")).distinct()
     sample = known.orderBy(F.hash("doc_id"), "doc_id", "label").limit(max_examples)
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     draw = F.xxhash64("doc_id", "text")

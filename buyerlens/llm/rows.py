@@ -30,6 +30,14 @@ def without_rows(documents: DataFrame, keys: Lookup) -> DataFrame:
     return keys.join(keyed_rows(documents), ROW_KEY, "left_anti").select("row.*")
 
 
+def thinned(rows: DataFrame, about: int) -> DataFrame:
+    """From ``about`` to twice as many rows, by a hash of ``doc_id``; all if there are fewer.
+
+    A training sample starts with this, so that not every task has to offer it a full sample.
+    """
+    return rows.where(F.pmod(F.xxhash64("doc_id"), max(1, rows.count() // about)) == 0)
+
+
 def _row_key() -> list[Column]:
     version = F.hash(F.coalesce(F.col("text").cast("string"), F.lit("")))
     return [F.col("doc_id").cast("bigint").alias("doc_id"), version.alias("version")]

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from buyerlens.errors import StorageError
 from buyerlens.llm.batches import as_binary, bounded_ranges, offsets_of
 from buyerlens.llm.files import create_file, open_file
-from buyerlens.llm.rows import text_of
+from buyerlens.llm.rows import text_of, thinned
 from buyerlens.llm.tokenizing import ID_TYPE, Vocabulary
 from buyerlens.sources.storage import Location
 
@@ -76,6 +76,7 @@ def write_token_store(
     index.write.parquet(f"{store.path}/index")
 
     sizes = _read_index(store).groupBy("shard").agg(F.sum("n_tokens").alias("tokens"))
+    # The window sees one row per shard, and so no more than there are shuffle partitions.
     start = F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")
     sizes.select("shard", start.alias("shard_start")).write.parquet(f"{store.path}/starts")
     (store / "store.json").write_json(
@@ -189,9 +190,7 @@ def _train_dictionary(
             return
         yield pa.record_batch({"dictionary": [trained.as_bytes()]})
 
-    # Drawing a few times the wanted number first keeps every task from offering a full sample.
-    draw = F.xxhash64("doc_id")
-    drawn = texts.where(F.pmod(draw, max(1, texts.count() // (4 * documents))) == 0)
-    short = drawn.where(F.octet_length("text") <= _SHORT_TEXT_BYTES)
-    found = short.orderBy(draw).limit(documents).mapInArrow(train, "dictionary binary").collect()
+    short = thinned(texts, 4 * documents).where(F.octet_length("text") <= _SHORT_TEXT_BYTES)
+    sample = short.orderBy(F.xxhash64("doc_id")).limit(documents)
+    found = sample.mapInArrow(train, "dictionary binary").collect()
     return bytes(found[0]["dictionary"]) if found else b""

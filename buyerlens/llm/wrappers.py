@@ -14,6 +14,8 @@ from buyerlens.llm.dom import PROSE, Element
 
 # More siblings than this with one label are a list, and fill one slot.
 _LIST_LENGTH = 8
+# More labels than this among siblings are generated names, and only their tags tell them apart.
+_MAX_LABELS = 64
 # A text is constant if this share of the pages that fill its slot have it.
 _CONSTANT_SHARE = 0.8
 # A slot rotates through stock texts, as adverts do, if this share of its characters recur.
@@ -36,7 +38,8 @@ class Slot:
         for child in children:
             is_text = child.tag in PROSE and child.tag not in ("table", "tr", "td")
             is_listed = is_text or len(elements) > 1 or counts[child.label] > _LIST_LENGTH
-            groups[child.label if is_listed else child].append(child)
+            own = child.label if is_listed else child
+            groups[own if len(counts) <= _MAX_LABELS else child.tag].append(child)
         return cls(elements[0].label, elements, [cls.of(group) for group in groups.values()])
 
     def descendants(self) -> list["Slot"]:

@@ -7,12 +7,13 @@ rows.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.llm import decontamination, packing, quality, queries, simhash, substrings
 from buyerlens.session import build_session
-from buyerlens.sources.scratch import materialize
+from buyerlens.sources.scratch import materialize_step
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
     docs = queries.table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_step(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
 
 

@@ -1,14 +1,16 @@
-"""Encoding texts with a ``tokenizers`` vocabulary, each distinct word once per task."""
+"""Encoding texts with a ``tokenizers`` vocabulary, each distinct word once per worker."""
 
 import hashlib
 import os
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -19,7 +21,7 @@ from buyerlens.llm.batches import as_lists, bytes_and_offsets, offsets_of, text_
 ID_TYPE = "<u4"
 
 _SLICE_BYTES = 8 << 20
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 512
 
 # First bytes of characters that cannot be white space. Unicode's spaces start with those left out.
@@ -34,7 +36,7 @@ _PROBES = ["It's one of the  3.5 New York\n\ncafés, e.g. this.\nIs it ?   Yes \
 class Vocabulary:
     """A tokenizer file as tasks receive it, and the id that ends each document."""
 
-    definition: Broadcast
+    shared: Broadcast
     sha256: str
     end_id: int
     narrow_type: str
@@ -50,20 +52,14 @@ class Vocabulary:
         than whole, tokens depend on neighbouring words, and texts are encoded whole.
         """
         content = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
-        tokenizer = _parse(content)
-        largest = max(end_id, *tokenizer.get_vocab().values())
+        trial = _Encoder(content, ID_TYPE, by_word=True)
+        tokenizer = trial.tokenizer
         added = [f"a {token.content} b" for token in tokenizer.get_added_tokens_decoder().values()]
-        by_word, whole = (
-            _Encoder(tokenizer, ID_TYPE, splits).encode(pa.array(_PROBES + added))[0]
-            for splits in (True, False)
-        )
-        return cls(
-            spark.sparkContext.broadcast(content),
-            hashlib.sha256(content).hexdigest(),
-            end_id,
-            "<u2" if largest < 1 << 16 else ID_TYPE,
-            np.array_equal(by_word, whole),
-        )
+        whole = [tokenizer.encode(text, add_special_tokens=False).ids for text in _PROBES + added]
+        by_word = np.array_equal(trial.encode(pa.array(_PROBES + added))[0], np.concatenate(whole))
+        id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else ID_TYPE
+        shared = spark.sparkContext.broadcast({"definition": content})
+        return cls(shared, hashlib.sha256(content).hexdigest(), end_id, id_type, by_word)
 
     def encode(
         self, batches: Iterable[pa.RecordBatch]
@@ -72,11 +68,11 @@ class Vocabulary:
 
         No special tokens are added, other than the end id after every text.
         """
-        encoder = None
+        # A worker keeps a broadcast from task to task, and with it the words that it has encoded.
+        kept = self.shared.value
+        fresh = _Encoder(kept["definition"], self.narrow_type, self.by_word)
+        encoder = kept.setdefault("encoder", fresh)
         for batch in text_slices(batches, _SLICE_BYTES):
-            encoder = encoder or _Encoder(
-                _parse(self.definition.value), self.narrow_type, self.by_word
-            )
             ids, offsets = encoder.encode(batch["text"])
             yield batch, np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
@@ -84,26 +80,40 @@ class Vocabulary:
 class _Encoder:
     """Sends only unseen words to the tokenizer, and looks the others up in a bounded memory."""
 
-    def __init__(self, tokenizer: Tokenizer, id_type: str, by_word: bool) -> None:
-        self._tokenizer = tokenizer
+    def __init__(self, definition: bytes, id_type: str, by_word: bool) -> None:
+        self._definition = definition
         self._id_type = id_type
         self._by_word = by_word
         self._forget()
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_buffer(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
         words, first_words = self._split(texts)
-        known = len(self._words)
-        # Words are numbered as they first occur, so the known ones keep their numbers.
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        unseen = range(known, len(self._words), _WORDS_PER_CALL)
-        learnt = [self._tokenize(self._words.slice(start, _WORDS_PER_CALL)) for start in unseen]
-        self._ids = pa.concat_arrays([self._ids, *learnt])
-        found = self._ids.take(numbered.indices[known:])
+        numbered = words.dictionary_encode()
+        found = self._ids_of(numbered.dictionary).take(numbered.indices)
         return found.values.to_numpy(), found.offsets.to_numpy()[first_words].astype(np.int64)
 
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        # Hashing these few words and probing with the many known ones is the cheaper way round.
+        asked_as = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[asked_as.drop_null().to_numpy()] = pc.indices_nonzero(asked_as.is_valid()).to_numpy()
+        unseen = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unseen))
+        calls = range(0, len(unseen), _WORDS_PER_CALL)
+        learnt = [self._tokenize(unseen.slice(start, _WORDS_PER_CALL)) for start in calls]
+        words, ids = pa.concat_arrays([self._words, unseen]), pa.concat_arrays([self._ids, *learnt])
+        self._words, self._ids = words, ids
+        return ids.take(places)
+
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut the texts into words, and find the number of each text's first word.
 
@@ -124,7 +134,7 @@ class _Encoder:
         return words, np.searchsorted(cuts, offsets)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        encoding = self._tokenizer.encode(
+        encoding = self.tokenizer.encode(
             words.to_numpy(zero_copy_only=False).tolist(),
             is_pretokenized=True,
             add_special_tokens=False,
@@ -135,10 +145,3 @@ class _Encoder:
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids = as_lists(np.empty(0, self._id_type), offsets_of([]))
-
-
-def _parse(definition: bytes) -> Tokenizer:
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer

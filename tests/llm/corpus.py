@@ -1,10 +1,12 @@
 """Small tables of made-up documents and pages."""
 
+import os
 import random
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from buyerlens.sources.tables import small_table
 
@@ -18,6 +20,11 @@ CLASHING_NAMES = """
 """.split()
 
 
+def library(name: str) -> Tokenizer:
+    """A tokenizer as its own library loads it."""
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
 def words(count: int, seed: object) -> list[str]:
     """Invented words, the same for the same seed."""
     draw = random.Random(str(seed))

@@ -7,8 +7,7 @@ import numpy as np
 import corpus_pipeline
 from buyerlens.llm import queries
 from buyerlens.sources.scratch import materialize
-from tests.llm.corpus import documents_of, prose
-from tests.llm.test_token_store import library
+from tests.llm.corpus import documents_of, library, prose
 from tests.support import rows_of
 
 

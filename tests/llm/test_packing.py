@@ -11,8 +11,7 @@ import pytest
 
 from buyerlens.llm import queries
 from buyerlens.llm.packing import assemble_sequences, pack_documents, sum_of_squares
-from tests.llm.corpus import documents_of, prose
-from tests.llm.test_token_store import library
+from tests.llm.corpus import documents_of, library, prose
 from tests.support import assert_same_rows, plan_of, rows_of
 
 

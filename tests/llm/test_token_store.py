@@ -1,6 +1,6 @@
 """Tokenizing, and the round trip through the token store."""
 
-import os
+import pickle
 import zlib
 from itertools import accumulate, pairwise
 from pathlib import Path
@@ -14,22 +14,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers
+from tokenizers import normalizers
 
 from buyerlens.errors import StorageError
 from buyerlens.llm import queries, tokenizing
 from buyerlens.llm.token_store import read_token_store, write_token_store
 from buyerlens.llm.tokenizing import Vocabulary
-from tests.llm.corpus import documents_of, prose
+from tests.llm.corpus import documents_of, library, prose
 from tests.support import keyed, rows_of, session_settings
 
 FRAGMENTS = [*" \n\t\r\xa0\x85 　́.,'sa1Σé語!", "  ", " the", "'ll", "<|endoftext|>"]
 
 
-def library(name: str) -> Tokenizer:
-    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-
-
 def encoded(vocabulary: Vocabulary, texts: list[str]) -> list[list[int]]:
     slices = vocabulary.encode([pa.record_batch({"text": pa.array(texts, pa.string())})])
     return [ids[a:b].tolist() for _, ids, offsets in slices for a, b in pairwise(offsets)]
@@ -51,7 +47,7 @@ def store(spark, vocabulary, tmp_path) -> Path:
 def test_encoding_by_word_equals_encoding_whole_texts(spark, name, monkeypatch):
     vocabulary, tokenizer = Vocabulary.load(spark, name, end_id=7), library(name)
     assert vocabulary.by_word
-    monkeypatch.setattr(tokenizing, "_parse", lambda _: tokenizer)
+    assert b"buyerlens" not in pickle.dumps(vocabulary.shared.value)
     monkeypatch.setattr(tokenizing, "_SLICE_BYTES", 20)
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 150)
 

@@ -11,7 +11,7 @@ from collections.abc import Hashable, Iterator, Sequence
 from statistics import fmean
 
 from buyerlens.llm.dom import HEADINGS, PROSE, Block, Element, parse
-from buyerlens.llm.wrappers import induce_wrapper
+from buyerlens.llm.wrappers import Slot, induce_wrapper
 
 # How many times more text counts inside these elements, and beside a headline.
 _DECLARED_WEIGHTS = {"article": 16, "main": 4}
@@ -33,15 +33,26 @@ def extract_articles(pages: Sequence[str]) -> list[str]:
             for element in slot.elements:
                 if not _is_declared_prose(element):
                     element.blocks = [b for b in element.blocks if b.text not in constant]
-
     slot_of = {element: slot for slot in slots for element in slot.elements}
+    return ["\n".join(_lines(parts)) for parts in _find_articles(roots, slot_of)]
+
+
+def _find_articles(roots: Sequence[Element], slot_of: dict[Element, Slot]) -> list[list[Element]]:
+    """Per page, the elements around its heaviest slot; none if elsewhere that slot is an aside."""
     weights, by_slot = [_text_weights(root) for root in roots], defaultdict(list)
     for page in weights:
-        for element, weight in page.items():
-            by_slot[slot_of[element]].append(weight)
+        for holder, weight in page.items():
+            by_slot[slot_of[holder]].append(weight)
     means = {slot: fmean(found) for slot, found in by_slot.items()}
     cores = [max(own, key=lambda e: (means[slot_of[e]], own[e]), default=None) for own in weights]
-    return ["\n".join(_lines(_article_around(core))) if core else "" for core in cores]
+    articles = [_article_around(core) if core else [] for core in cores]
+    votes = Counter()
+    for page, parts in zip(weights, map(set, articles), strict=True):
+        inside = {slot_of[holder] for holder in page if not parts.isdisjoint(holder.ancestors())}
+        votes.update(inside)
+        votes.subtract({slot_of[holder] for holder in page} - inside)
+    is_found = [core and votes[slot_of[core]] >= 0 for core in cores]
+    return [parts if found else [] for parts, found in zip(articles, is_found, strict=True)]
 
 
 def _cut_furniture(parent: Element) -> None:
@@ -103,13 +114,13 @@ def _text_weights(root: Element) -> dict[Element, int]:
             holder = holder.parent
         chars[holder] += _plain_chars([element])
     weights = {}
-    for holder, count in (+chars).items():
+    for holder, count in chars.items():
         # Articles side by side are teasers or comments.
         singles = (e for e in holder.ancestors() if siblings[e.parent, e.tag] == 1)
         declared = max(_DECLARED_WEIGHTS.get(outer.tag, 1) for outer in singles)
         near = holder.children + (holder.parent.children[:3] if holder.parent else [])
         is_headed = any(other.tag in ("h1", "header") and _has_headline(other) for other in near)
-        weights[holder] = count * declared * (_HEADLINE_WEIGHT if is_headed else 1)
+        weights[holder] = (count + 1) * declared * (_HEADLINE_WEIGHT if is_headed else 1)
     return weights
 
 
@@ -155,7 +166,7 @@ def _lines(elements: Sequence[Element]) -> Iterator[str]:
 
 def _is_menu(element: Element) -> bool:
     """Several links, and no block that has much else."""
-    if element.tag in HEADINGS or element.tag == "p" and _is_declared_prose(element):
+    if element.tag in HEADINGS or _is_declared_prose(element):
         return False
     links = 0
     for inner in element.descendants():

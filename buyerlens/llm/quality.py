@@ -83,9 +83,9 @@ def train_quality_model(
     )
     odds = (found["good"] + 1) / (found["rows"] - found["good"] + 1)
     learner = replace(learner, intercept=math.log(odds))
-    shard = F.pmod("draw", min(_MAX_SHARDS, math.ceil(found["rows"] / _EXAMPLES_PER_SHARD)))
-    ordered = examples.withColumn("shard", shard).repartition(_MAX_SHARDS**2, "shard")
-    ordered = ordered.sortWithinPartitions("shard", "draw", "label")
+    shards = min(_MAX_SHARDS, math.ceil(found["rows"] / _EXAMPLES_PER_SHARD)) or 1
+    dealt = examples.repartitionById(shards, F.pmod("draw", shards).cast("int"))
+    ordered = dealt.sortWithinPartitions("draw", "label")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = common.value.copy()
@@ -100,8 +100,8 @@ def train_quality_model(
     state = np.zeros((2, 1 << bits))
     for _ in range(rounds if found["rows"] else 0):
         common = spark.sparkContext.broadcast(state)
-        learnt = ordered.groupBy("shard").applyInArrow(learn, "state binary").collect()
-        states = [np.frombuffer(row["state"], np.float32) for row in sorted(learnt)]
+        learnt = ordered.mapInArrow(learn, "state binary").collect()
+        states = [np.frombuffer(row["state"], np.float32) for row in learnt]
         state = np.mean(states, axis=0, dtype=float).reshape(2, -1)
     return QualityModel(np.append(learner.weights(state), learner.intercept).astype(np.float32))
 

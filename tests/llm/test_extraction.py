@@ -101,6 +101,12 @@ def test_the_template_goes_and_the_article_stays(name):
     assert extract_articles(pages) == list(articles)
 
 
+def test_a_page_without_article_does_not_give_its_sidebar_instead():
+    side = "<div class=a>{fresh}</div>"
+    pages, articles = zip(*(page(side + "<div><h1>{title}</h1>{body}", n) for n in range(4)))
+    assert extract_articles([*pages, page(side, 4)[0]]) == [*articles, ""]
+
+
 @pytest.mark.parametrize("name", MARKED_LAYOUTS)
 @pytest.mark.parametrize("copies", [1, 5])
 def test_a_lone_article_is_read_by_its_markup(name, copies):
@@ -117,6 +123,7 @@ def test_a_lone_article_is_read_by_its_markup(name, copies):
         ("<P title='>' a=\"<\">1 < 2 <span hidden><span>x</span>y</span>z</div></P><p", "1 < 2 z"),
         ("<article><ul><li>a<li>b<ol><li>c</ol>d</ul>e<h2 id=related-work>f", "a\nb\nc\nd\ne\nf"),
         ("<article><p>so<p>so<p>see <a href=x>this</a><button>Go</button>", "so\nso\nsee this"),
+        ("<article><ul><li><a href=a>one</a><li><a href=b>two</a>", "one\ntwo"),
         ("just text", "just text"),
         ("<nav>menu</nav><script>never closed", ""),
     ],

@@ -1,8 +1,8 @@
 """Removing passages that an earlier document has, found by their content-defined chunks.
 
 Each chunk belongs to the smallest ``doc_id`` that has its digest, and is a repeat in all others.
-Runs of repeats are then extended word by word against the owners of their outer chunks, which finds
-a passage's true ends. Only digests and those few words are shuffled to decide what goes.
+Runs of repeats are then extended word by word against their owners, which finds a passage's true
+ends. Only digests and those few words are shuffled to decide what goes.
 """
 
 import re
@@ -34,13 +34,13 @@ _WORD = re.compile(r"\S+")
 def cut_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """Per document: ``doc_id``, the remaining ``text``, ``removed_chars`` and ``removed_spans``.
 
-    A stretch of at least ``min_words`` words goes if all of it also stands in documents with
-    smaller ids, so the first occurrence stays. Case and punctuation must agree, but not white
-    space. A span counts code points of the original text from 0, and includes the white space after
-    its words.
+    A passage of at least ``min_words`` words goes if a document with a smaller id has it, so its
+    first occurrence stays. So does one pieced together from several such documents. Case and
+    punctuation must agree, but not white space. A span counts code points of the original text from
+    0, and includes the white space after its words.
 
-    Every shared passage of that length is seen. Its ends are traced in one earlier document each,
-    so some words stay if that one has only a part of it, and all of them if too few are left.
+    Every shared passage of that length is seen, and traced to its ends in the documents that own
+    its chunks. Only if each of those has just a part of it can some or all of its words stay.
 
     A document's repetitions of itself stay, also across rows with one id. Rows without id, null
     texts and empty texts come back unchanged.
@@ -77,8 +77,8 @@ def _with_edits(documents: DataFrame, min_words: int) -> DataFrame:
     texts = keyed_texts(documents)
     sure_words = min_words - sum(chunker.margins)
     ends = materialize(_run_ends(_repeats(texts, chunker), sure_words), "runs")
-    flanked = _flanks(texts, ends, chunker).join(ends, ["digest", "is_last"])
-    listed = F.collect_list(F.struct("first", "words", "is_last", "flank")).alias("ends")
+    flanked = _flanks(texts, ends, chunker, min_words).join(ends, ["digest", "is_last"])
+    listed = F.collect_list(F.struct("first", "words", "edge", "is_last", "flank")).alias("ends")
     plans = materialize(flanked.groupBy(*ROW_KEY).agg(listed), "passages")
 
     @F.arrow_udf(from_arrow_type(_EDIT))
@@ -106,32 +106,41 @@ def _repeats(texts: DataFrame, chunker: Chunker) -> DataFrame:
 
 
 def _run_ends(repeats: DataFrame, min_words: int) -> DataFrame:
-    """Two rows for each long enough run of adjacent repeats: one for either outer chunk."""
+    """For each long enough run of adjacent repeats, the chunks to trace it outwards from.
+
+    They are its outer chunks, and the outer ones of its latest owner, which is the likeliest to
+    have the whole passage. ``edge`` is the place of the first word beyond such a chunk.
+    """
     chunks = repeats.repartition(*ROW_KEY).distinct()
     so_far = Window.partitionBy(*ROW_KEY).orderBy("first").rowsBetween(Window.unboundedPreceding, 0)
     own_words_before = F.col("first") + F.col("words") - F.sum("words").over(so_far)
-    chunk = F.struct("digest", "owner")
+    first, owner = F.col("first"), F.col("owner")
+    head, tail = (
+        F.struct("digest", owner, F.lit(is_last).alias("is_last"), edge.alias("edge"))
+        for is_last, edge in enumerate([first - 1, first + F.col("words")])
+    )
+    outer = [F.min_by(head, first), F.max_by(tail, first)]
+    outer += [F.max_by(head, F.struct(owner, -first)), F.max_by(tail, F.struct(owner, first))]
     runs = (
         chunks.withColumn("run", own_words_before)
         .groupBy(*ROW_KEY, "run")
         .agg(
             F.min("first").alias("first"),
             F.sum("words").alias("words"),
-            F.array(F.min_by(chunk, "first"), F.max_by(chunk, "first")).alias("outer"),
+            F.array_distinct(F.array(*outer)).alias("outer"),
         )
         .where(F.col("words") >= min_words)
     )
-    ends = runs.select("*", F.posexplode("outer").alias("is_last", "chunk"))
-    return ends.select(*ROW_KEY, "first", "words", "is_last", "chunk.*")
+    return runs.select(*ROW_KEY, "first", "words", F.inline("outer"))
 
 
-def _flanks(texts: DataFrame, ends: DataFrame, chunker: Chunker) -> Lookup:
-    """For each outer chunk, the words beyond it in its owner, the nearest first."""
+def _flanks(texts: DataFrame, ends: DataFrame, chunker: Chunker, reach: int) -> Lookup:
+    """For each outer chunk, ``reach`` words beyond it in its owner, the nearest first."""
     wanted = ends.select(F.col("owner").alias("doc_id"), "digest", "is_last").distinct()
     listed = F.collect_list(F.struct("digest", "is_last")).alias("wanted")
     owners = Lookup.of(wanted.groupBy("doc_id").agg(listed)).join(texts.drop("version"), ["doc_id"])
     flanks = owners.mapInArrow(
-        partial(_read_flanks, chunker), "digest bigint, is_last int, flank string"
+        partial(_read_flanks, chunker, reach), "digest bigint, is_last int, flank string"
     )
     return Lookup.of(flanks.groupBy("digest", "is_last").agg(F.min("flank").alias("flank")))
 
@@ -145,8 +154,9 @@ def _chunk_lists(chunker: Chunker, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.record_batch(columns, [*ROW_KEY, "digest", "first", "words"])
 
 
-def _read_flanks(chunker: Chunker, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    before, after = chunker.margins
+def _read_flanks(
+    chunker: Chunker, reach: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"digest": pa.int64(), "is_last": pa.int32(), "flank": pa.string()})
     for batch in text_slices(batches, SLICE_BYTES):
         texts, flanks = batch["text"].to_pylist(), []
@@ -159,7 +169,7 @@ def _read_flanks(chunker: Chunker, batches: Iterator[pa.RecordBatch]) -> Iterato
                 if (number := first_with.get((row, end["digest"]))) is None:
                     continue
                 first, last = chunks.firsts[number], chunks.firsts[number] + chunks.words[number]
-                earlier, later = words[max(0, first - before) : first], words[last : last + after]
+                earlier, later = words[max(0, first - reach) : first], words[last : last + reach]
                 flanks.append(end | {"flank": " ".join(later if end["is_last"] else earlier[::-1])})
         yield pa.RecordBatch.from_pylist(flanks, schema)
 
@@ -170,9 +180,8 @@ def _edit(text: str | None, ends: list[dict] | None, min_words: int) -> dict | N
     words = text.split()
     is_repeat = np.zeros(len(words), bool)
     for end in ends:
-        first, last = end["first"], end["first"] + end["words"]
-        is_repeat[first:last] = True
-        outward = range(last, len(words)) if end["is_last"] else range(first - 1, -1, -1)
+        is_repeat[end["first"] : end["first"] + end["words"]] = True
+        outward = range(end["edge"], len(words)) if end["is_last"] else range(end["edge"], -1, -1)
         for place, word in zip(outward, end["flank"].split(), strict=False):
             if words[place] != word:
                 break

@@ -65,6 +65,23 @@ def test_passages_are_cut_to_the_word_wherever_they_stand(spark, min_words):
         assert (row["text"], row["removed_chars"]) == (text, len(texts[doc_id]) - len(text))
 
 
+def test_an_earlier_quote_hides_a_passage_only_if_it_owns_all_its_chunks(spark):
+    texts = {}
+    for number in range(100):
+        passage = words(52, number)
+        texts[number] = " ".join(passage[3 + number % 25 :][:20])
+        for copy in (1000, 2000):
+            texts[copy + number] = " ".join([*words(9, copy + number), *passage, f"end{copy}"])
+    found = cut_repeated_passages(documents_of(spark, texts.items())).collect()
+    expected = brute_force(texts)
+    hidden = [row.doc_id for row in found if row.text.split() != expected[row.doc_id]]
+    assert len(hidden) <= 2
+    for doc_id in hidden:
+        chunks = Chunker(16).chunks([texts[doc_id - earlier] for earlier in (2000, 1000, 0)])
+        quote, first, second = (set(chunks.digests[chunks.rows == row]) for row in range(3))
+        assert first & second <= quote
+
+
 def test_odd_rows_without_broadcasts(spark, nothing_is_small):
     shared, long, own = prose(60, 1), prose(150_000, 2), prose(60, 3)
     unchanged = [(1, None), (2, ""), (3, f"{shared} {long}"), (None, shared), (4, f"{own} {own}")]

@@ -20,7 +20,7 @@ from buyerlens.llm.batches import bounded_ranges, offsets_of, owners_and_places
 from buyerlens.llm.components import LINK_SCHEMA, as_stars, connected_components
 from buyerlens.llm.golay import MAX_DISTANCE, fuzzy_keys
 from buyerlens.llm.rows import ROW_KEY, ROW_KEY_SCHEMA, keyed_rows, keyed_texts, without_rows
-from buyerlens.operators.joins import Lookup, hot_keys, salted_join
+from buyerlens.operators.joins import Lookup
 from buyerlens.sources.scratch import materialize, materialize_measured
 
 _SEED = 42
@@ -95,10 +95,11 @@ def close_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
         _file_under_keys, "key bigint, fingerprint bigint"
     )
     is_crowded = F.col("count") > _LARGEST_BUCKET
+    sizes = keys.groupBy("key").count().where("count > 1")
     shared, found = materialize_measured(
-        keys.groupBy("key").count().where("count > 1"), "keys", crowded=F.count_if(is_crowded)
+        sizes, "keys", keys=F.count("*"), crowded=F.count_if(is_crowded)
     )
-    members = salted_join(keys, shared, hot_keys(shared, _LARGEST_BUCKET), "inner")
+    members = Lookup.of_numbers(shared, found["keys"]).join(keys, ["key"], sizes=shared)
     buckets = _buckets(members.where(~is_crowded), "key")
     if found["crowded"]:
         crowd = materialize(members.where(is_crowded).select("fingerprint").distinct(), "crowd")

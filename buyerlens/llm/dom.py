@@ -28,10 +28,11 @@ _CLOSES = {"li": {"li"}, "tr": {"tr", "td", "th"}} | {
 # Words of class names, ids and roles that announce furniture, and words that only place it.
 _CUES = frozenset(
     """
-    ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies share sharing sidebar social sponsor
-    sponsored subscribe widget
+    ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
+    commentlist comments complementary consent contentinfo cookie cookies copyright dialog footer
+    gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    promotion related replies share sharing sidebar signup social sponsor sponsored subscribe topbar
+    widget
     """.split()
 )
 _PLACES = frozenset(
@@ -101,7 +102,7 @@ def parse(html: str) -> tuple[str, Element]:
         is_end, tag, attributes = found.groups("")
         if is_end:
             tree.close(tag.lower())
-        elif (tag := tag.lower()) in _RAW_ENDS:
+        elif (tag := tag.lower()) in _RAW_ENDS and not attributes.endswith("/"):
             end = _RAW_ENDS[tag].search(html, position)
             if tag == "title" and not title:
                 title = html[position : end.start()]

@@ -124,6 +124,7 @@ def test_a_lone_article_is_read_by_its_markup(name, copies):
         ("<article><ul><li>a<li>b<ol><li>c</ol>d</ul>e<h2 id=related-work>f", "a\nb\nc\nd\ne\nf"),
         ("<article><p>so<p>so<p>see <a href=x>this</a><button>Go</button>", "so\nso\nsee this"),
         ("<article><ul><li><a href=a>one</a><li><a href=b>two</a>", "one\ntwo"),
+        ("<p>a<svg><title/><text>x</text></svg>b", "ab"),
         ("just text", "just text"),
         ("<nav>menu</nav><script>never closed", ""),
     ],

@@ -14,7 +14,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from buyerlens.errors import DataQualityError
@@ -68,8 +68,10 @@ def top_k(
         "query_block": max(1, math.ceil(queries.count() / query_block)),
         "candidate_block": max(1, math.ceil(candidates.count() / candidate_block)),
     }
+    partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(partitions, 4 * math.prod(blocks.values()))
 
-    def in_cells(rows: DataFrame, own: str, other: str):
+    def in_cells(rows: DataFrame, own: str, other: str) -> GroupedData:
         dealt = rows.withColumn(own, F.pmod(F.hash("vec_id"), blocks[own]))
         copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
         # A cell's bytes say little about its work, so Spark must not merge partitions by size.
@@ -78,8 +80,6 @@ def top_k(
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_search_cell(asked, offered.sort_by("vec_id"), k), _HITS)
 
-    partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(partitions, 4 * math.prod(blocks.values()))
     cells = in_cells(queries, *blocks).cogroup(in_cells(candidates, *reversed(blocks)))
     hits = cells.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -77,7 +77,8 @@ def _with_edits(documents: DataFrame, min_words: int) -> DataFrame:
     texts = keyed_texts(documents)
     sure_words = min_words - sum(chunker.margins)
     ends = materialize(_run_ends(_repeats(texts, chunker), sure_words), "runs")
-    flanked = _flanks(texts, ends, chunker, min_words).join(ends, ["digest", "is_last"])
+    hot = hot_keys(ends.groupBy("digest", "is_last").count(), _MIN_HOT_ROWS)
+    flanked = salted_join(ends, _flanks(texts, ends, chunker, min_words), hot, "inner")
     listed = F.collect_list(F.struct("first", "words", "edge", "is_last", "flank")).alias("ends")
     plans = materialize(flanked.groupBy(*ROW_KEY).agg(listed), "passages")
 
@@ -134,7 +135,7 @@ def _run_ends(repeats: DataFrame, min_words: int) -> DataFrame:
     return runs.select(*ROW_KEY, "first", "words", F.inline("outer"))
 
 
-def _flanks(texts: DataFrame, ends: DataFrame, chunker: Chunker, reach: int) -> Lookup:
+def _flanks(texts: DataFrame, ends: DataFrame, chunker: Chunker, reach: int) -> DataFrame:
     """For each outer chunk, ``reach`` words beyond it in its owner, the nearest first."""
     wanted = ends.select(F.col("owner").alias("doc_id"), "digest", "is_last").distinct()
     listed = F.collect_list(F.struct("digest", "is_last")).alias("wanted")
@@ -142,7 +143,7 @@ def _flanks(texts: DataFrame, ends: DataFrame, chunker: Chunker, reach: int) ->
     flanks = owners.mapInArrow(
         partial(_read_flanks, chunker, reach), "digest bigint, is_last int, flank string"
     )
-    return Lookup.of(flanks.groupBy("digest", "is_last").agg(F.min("flank").alias("flank")))
+    return flanks.groupBy("digest", "is_last").agg(F.min("flank").alias("flank"))
 
 
 def _chunk_lists(chunker: Chunker, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from buyerlens.llm import (
 )
 from buyerlens.llm.tokenizing import Vocabulary
 from buyerlens.llm.urls import ALLOW, BLOCK, Rule, path_of
-from buyerlens.operators.joins import Lookup
+from buyerlens.operators.joins import hot_keys, salted_join
 from buyerlens.sources.folder import DataFolder
 from buyerlens.sources.scratch import materialize, new_path
 
@@ -75,8 +75,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     is_bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
     labels = table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max(is_bad).alias("is_bad"))
     shown = F.regexp_extract(path_of(F.col("url")), r"/([0-9]+)(\.\w+)?/?$", 1).try_cast("bigint")
-    showing = pages.select("url", shown.alias("doc_id"))
-    outcomes = Lookup.of(labels.dropna()).join(showing, ["doc_id"])
+    showing = pages.select("url", shown.alias("doc_id")).dropna()
+    hot = hot_keys(showing.groupBy("doc_id").count(), min_piece=100)
+    outcomes = salted_join(showing, labels, hot, "inner")
     return reputation.judge_urls(pages, reputation.fit_reputation(outcomes), URL_RULES)
 
 

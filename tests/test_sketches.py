@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from buyerlens.operators import sketches
 from buyerlens.queries import features, segments, transactions, transactions_sql
-from buyerlens.schema import MODEL_FEATURES
+from buyerlens.schema import MEASURES, MODEL_FEATURES
 from tests.brute_force import read_table
-from tests.support import assert_same_rows, keyed, rows_of, run_sql
+from tests.support import assert_same_rows, keyed, plan_of, rows_of, run_sql
 
 
 def assert_near_rank(estimate: float, values, fraction: float, error: float) -> None:
@@ -49,6 +49,15 @@ def test_feature_quantiles(spark, data_dir):
         assert_near_rank(row["estimate"], values, per_mille / 1000, 0.001)
 
 
+def test_quantiles_beyond_the_sketch_size_are_close_and_merged_in_two_steps(spark):
+    numbers = spark.range(150_000, numPartitions=6)
+    estimates = sketches.feature_quantiles(numbers.select([F.col("id").alias(m) for m in MEASURES]))
+    assert "hashpartitioning(group" in plan_of(estimates)
+    assert "SinglePartition" not in plan_of(estimates)
+    for row in rows_of(estimates):
+        assert_near_rank(row["estimate"], np.arange(150_000), row["per_mille"] / 1000, 0.001)
+
+
 def test_segment_medians(spark, data_dir):
     history = read_table(data_dir, "segment_history")
     members = history.merge(read_table(data_dir, "customer_profiles"))

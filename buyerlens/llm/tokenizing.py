@@ -20,7 +20,7 @@ from buyerlens.llm.batches import as_lists, bytes_and_offsets, offsets_of, text_
 # Operators hand out ids as the bytes of an array of this type: ``np.frombuffer(ids, ID_TYPE)``.
 ID_TYPE = "<u4"
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 _REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 512
 
@@ -74,6 +74,8 @@ class Vocabulary:
         encoder = kept.setdefault("encoder", fresh)
         for batch in text_slices(batches, _SLICE_BYTES):
             ids, offsets = encoder.encode(batch["text"])
+            # Arrow would otherwise hold on to the hash tables' memory for the worker's whole life.
+            pa.default_memory_pool().release_unused()
             yield batch, np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 

@@ -34,18 +34,21 @@ class Chunker:
 
     max_words: int
 
+    @classmethod
+    def for_passages(cls, length: int) -> "Chunker":
+        """The coarsest chunker that cuts one whole chunk alike out of equal passages this long."""
+        return cls((length - _CONTEXT_WORDS + 1) // 2)
+
     @property
-    def margins(self) -> tuple[int, int]:
-        """The most words at a passage's start and end whose chunks depend on what surrounds it."""
-        return self.max_words + _CONTEXT_WORDS - 1, self.max_words - 1
+    def lead(self) -> int:
+        """How many words of such a passage come before one that is sure to lie in that chunk."""
+        return self.max_words + _CONTEXT_WORDS - 1
 
-    def chunks(self, texts: Sequence[str]) -> Chunks:
-        """Cut the texts. Words are runs between white space, whose kind and length don't matter.
+    def chunks(self, words: Tokens) -> Chunks:
+        """Cut the :func:`words_of` some texts.
 
         Equal chunks in a row are merged, so that a stutter does not give a chunk for every word.
         """
-        characters = Characters(texts)
-        words = characters.tokens(characters.mapped(_is_visible), fold_case=False)
         gear = gear_hashes(words)
         ends = np.flatnonzero(self._is_cut(words, gear)) + 1
         starts = ends - np.diff(ends, prepend=0)
@@ -67,6 +70,12 @@ class Chunker:
         return is_cut
 
 
+def words_of(texts: Sequence[str]) -> Tokens:
+    """The runs between white space, whose kind and length don't matter."""
+    characters = Characters(texts)
+    return characters.tokens(characters.mapped(_is_visible), fold_case=False)
+
+
 def gear_hashes(words: Tokens) -> np.ndarray:
     """``hash = (hash << 8) + word`` after each word of a text, computed by doubling."""
     gear, width = words.hashes, 1

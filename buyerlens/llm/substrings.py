@@ -1,8 +1,15 @@
 """Removing passages that an earlier document has, found by their content-defined chunks.
 
-Each chunk belongs to the smallest ``doc_id`` that has its digest, and is a repeat in all others.
-Runs of repeats are then extended word by word against their owners, which finds a passage's true
-ends. Only digests and those few words are shuffled to decide what goes.
+Every window of ``min_words`` words has an anchor: a chunk inside it that is cut alike wherever the
+window stands. A chunk's context is the stretch of text that its windows cover. Three rounds of
+deduplication by digest follow, each on what the one before could not decide:
+
+1. Chunks. Most are in one document only, and clear their windows. Of a shared chunk with the same
+   context everywhere, all contexts but the earliest document's are repeats.
+2. Contexts, for the shared chunks that have several. Again the later ones are repeats.
+3. Single windows, of each such context once. These find where a passage ends, to the word.
+
+So the result is that of comparing all windows, for about one shuffled digest per eleven words.
 """
 
 import re
@@ -11,18 +18,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from buyerlens.llm.batches import as_lists, text_slices
-from buyerlens.llm.characters import SLICE_BYTES
-from buyerlens.llm.chunking import Chunker
+from buyerlens.llm.batches import as_lists, offsets_of, owners_and_places, text_slices
+from buyerlens.llm.characters import SLICE_BYTES, span_hashes
+from buyerlens.llm.chunking import Chunker, words_of
 from buyerlens.llm.rows import ROW_KEY, ROW_KEY_SCHEMA, keyed_rows, keyed_texts, text_of
-from buyerlens.operators.joins import Lookup, hot_keys, join_null_safe, salted_join
+from buyerlens.operators.joins import Lookup, hot_keys, salted_join
 from buyerlens.sources.scratch import materialize
 
-_CHUNK_SCHEMA = f"{ROW_KEY_SCHEMA}, digest array<bigint>, first array<int>, words array<int>"
+_CHUNK_LISTS = {"digest": "bigint", "context": "bigint", "first": "int", "words": "int"}
+# A stretch of a document is so many ``words`` from the ``first`` on.
+_STRETCH = [*ROW_KEY, "first", "words"]
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _EDIT = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
@@ -34,16 +44,13 @@ _WORD = re.compile(r"\S+")
 def cut_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """Per document: ``doc_id``, the remaining ``text``, ``removed_chars`` and ``removed_spans``.
 
-    A passage of at least ``min_words`` words goes if a document with a smaller id has it, so its
-    first occurrence stays. So does one pieced together from several such documents. Case and
-    punctuation must agree, but not white space. A span counts code points of the original text from
-    0, and includes the white space after its words.
-
-    Every shared passage of that length is seen, and traced to its ends in the documents that own
-    its chunks. Only if each of those has just a part of it can some or all of its words stay.
+    A word goes if, and only if, it lies in a passage of at least ``min_words`` words that a
+    document with a smaller id has. So a passage's first occurrence stays. Case and punctuation must
+    agree, but not white space. A span counts code points of the original text from 0, and includes
+    the white space after its words.
 
     A document's repetitions of itself stay, also across rows with one id. Rows without id, null
-    texts and empty texts come back unchanged.
+    texts and empty texts come back unchanged, and repeated rows are all cut alike.
     """
     spans = F.coalesce("edit.spans", F.array())
     removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
@@ -73,126 +80,109 @@ def _with_edits(documents: DataFrame, min_words: int) -> DataFrame:
     """Keyed rows with an ``edit``, which is null where nothing goes."""
     if min_words < _SHORTEST_PASSAGE:
         raise ValueError(f"min_words must be at least {_SHORTEST_PASSAGE}")
-    chunker = Chunker(max_words=(min_words - 2) // 3)
-    texts = keyed_texts(documents)
-    sure_words = min_words - sum(chunker.margins)
-    ends = materialize(_run_ends(_repeats(texts, chunker), sure_words), "runs")
-    hot = hot_keys(ends.groupBy("digest", "is_last").count(), _MIN_HOT_ROWS)
-    flanked = salted_join(ends, _flanks(texts, ends, chunker, min_words), hot, "inner")
-    listed = F.collect_list(F.struct("first", "words", "edge", "is_last", "flank")).alias("ends")
-    plans = materialize(flanked.groupBy(*ROW_KEY).agg(listed), "passages")
+    texts = keyed_texts(documents).where(F.isnotnull("doc_id"))
+    passages = Lookup.of(_merged(_repeats(texts, min_words)))
 
     @F.arrow_udf(from_arrow_type(_EDIT))
-    def edit(texts: pa.Array, ends: pa.Array) -> pa.Array:
-        rows = zip(texts, ends, strict=True)
-        return pa.array([_edit(t.as_py(), e.as_py(), min_words) for t, e in rows], _EDIT)
+    def edit(texts: pa.Array, bounds: pa.Array) -> pa.Array:
+        rows = zip(texts, bounds, strict=True)
+        return pa.array([_edit(text.as_py(), own.as_py()) for text, own in rows], _EDIT)
 
     # Only texts with repeats go to Python, and only once however often the result is used.
-    touched = F.when(F.col("ends").isNotNull(), text_of("row.text"))
-    planned = join_null_safe(keyed_rows(documents), plans, ROW_KEY, "left")
-    return planned.withColumn("edit", edit.asNondeterministic()(touched, "ends"))
+    touched = F.when(F.col("bounds").isNotNull(), text_of("row.text"))
+    planned = passages.join(keyed_rows(documents), ROW_KEY, "left")
+    return planned.withColumn("edit", edit.asNondeterministic()(touched, "bounds"))
 
 
-def _repeats(texts: DataFrame, chunker: Chunker) -> DataFrame:
-    """Every chunk that a document with a smaller id has too, with the smallest such ``owner``."""
-    stored = materialize(texts.mapInArrow(partial(_chunk_lists, chunker), _CHUNK_SCHEMA), "chunks")
-    chunks = stored.select(*ROW_KEY, F.inline(F.arrays_zip("digest", "first", "words")))
-    holders = chunks.groupBy("digest").agg(
-        F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"), F.count("*").alias("count")
-    )
+def _repeats(texts: DataFrame, min_words: int) -> DataFrame:
+    """Stretches that hold, between them, just the windows that an earlier document has."""
+    lists = ", ".join(f"{name} array<{kind}>" for name, kind in _CHUNK_LISTS.items())
+    cut = texts.mapInArrow(partial(_chunk_lists, min_words), f"{ROW_KEY_SCHEMA}, {lists}")
+    chunks = materialize(cut, "chunks").select(*ROW_KEY, F.inline(F.arrays_zip(*_CHUNK_LISTS)))
+    varies = (F.min("context") < F.max("context")).alias("varies")
+    shared = materialize(_with_owner(chunks, "digest", "inner", varies).drop("digest"), "shared")
+
+    varying = shared.where("varies").select(*_STRETCH, "context")
+    contexts = materialize(_with_owner(varying, "context", "left").drop("context"), "contexts")
+
+    is_later = F.coalesce(F.col("doc_id") > F.col("owner"), F.lit(False))
+    windows = materialize(_windows(texts, contexts.where(~is_later), min_words), "windows")
+    rounds = shared.where(~F.col("varies")), contexts, _with_owner(windows, "digest", "inner")
+    first, second, third = (rows.where(is_later).select(_STRETCH) for rows in rounds)
+    return first.union(second).union(third)
+
+
+def _with_owner(rows: DataFrame, key: str, how: str, *measures: Column) -> DataFrame:
+    """Join the rows to the keys that several documents hold, whose smallest id is the ``owner``."""
+    ids = F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")
+    holders = rows.groupBy(key).agg(*ids, F.count("*").alias("count"), *measures)
     shared = materialize(holders.where(F.col("owner") < F.col("last")).drop("last"), "owners")
-    hot = hot_keys(shared.select("digest", "count"), _MIN_HOT_ROWS)
-    owned = salted_join(chunks, shared.drop("count"), hot, "inner")
-    return owned.where(F.col("doc_id") > F.col("owner"))
+    hot = hot_keys(shared.select(key, "count"), _MIN_HOT_ROWS)
+    return salted_join(rows, shared.drop("count"), hot, how)
 
 
-def _run_ends(repeats: DataFrame, min_words: int) -> DataFrame:
-    """For each long enough run of adjacent repeats, the chunks to trace it outwards from.
+def _windows(texts: DataFrame, stretches: DataFrame, min_words: int) -> DataFrame:
+    """Every window inside the stretches, as a stretch with a ``digest``."""
+    listed = F.collect_set(F.struct("first", "words")).alias("stretches")
+    wanted = Lookup.of(stretches.groupBy(*ROW_KEY).agg(listed)).join(texts, ROW_KEY)
+    schema = f"{ROW_KEY_SCHEMA}, first int, digest bigint"
+    windows = wanted.mapInArrow(partial(_window_digests, min_words), schema)
+    return windows.withColumn("words", F.lit(min_words))
 
-    They are its outer chunks, and the outer ones of its latest owner, which is the likeliest to
-    have the whole passage. ``edge`` is the place of the first word beyond such a chunk.
-    """
-    chunks = repeats.repartition(*ROW_KEY).distinct()
-    so_far = Window.partitionBy(*ROW_KEY).orderBy("first").rowsBetween(Window.unboundedPreceding, 0)
-    own_words_before = F.col("first") + F.col("words") - F.sum("words").over(so_far)
-    first, owner = F.col("first"), F.col("owner")
-    head, tail = (
-        F.struct("digest", owner, F.lit(is_last).alias("is_last"), edge.alias("edge"))
-        for is_last, edge in enumerate([first - 1, first + F.col("words")])
-    )
-    outer = [F.min_by(head, first), F.max_by(tail, first)]
-    outer += [F.max_by(head, F.struct(owner, -first)), F.max_by(tail, F.struct(owner, first))]
-    runs = (
-        chunks.withColumn("run", own_words_before)
-        .groupBy(*ROW_KEY, "run")
-        .agg(
-            F.min("first").alias("first"),
-            F.sum("words").alias("words"),
-            F.array_distinct(F.array(*outer)).alias("outer"),
-        )
-        .where(F.col("words") >= min_words)
-    )
-    return runs.select(*ROW_KEY, "first", "words", F.inline("outer"))
 
+def _merged(repeats: DataFrame) -> DataFrame:
+    """Per document, the ``bounds`` of its passages in words: a start, an end, a start and so on.
 
-def _flanks(texts: DataFrame, ends: DataFrame, chunker: Chunker, reach: int) -> DataFrame:
-    """For each outer chunk, ``reach`` words beyond it in its owner, the nearest first."""
-    wanted = ends.select(F.col("owner").alias("doc_id"), "digest", "is_last").distinct()
-    listed = F.collect_list(F.struct("digest", "is_last")).alias("wanted")
-    owners = Lookup.of(wanted.groupBy("doc_id").agg(listed)).join(texts.drop("version"), ["doc_id"])
-    flanks = owners.mapInArrow(
-        partial(_read_flanks, chunker, reach), "digest bigint, is_last int, flank string"
-    )
-    return flanks.groupBy("digest", "is_last").agg(F.min("flank").alias("flank"))
+    No stretch lies inside another, so in order each needs comparing with its neighbours only.
+    """
+    stretch = F.struct("first", (F.col("first") + F.col("words")).alias("end"))
+    listed = repeats.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(stretch)).alias("all"))
 
+    def is_gap_before(number: Column) -> Column:
+        is_gap = F.get("all", number - 1)["end"] < F.get("all", number)["first"]
+        return F.coalesce(is_gap, F.lit(True))
 
-def _chunk_lists(chunker: Chunker, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, SLICE_BYTES):
-        chunks = chunker.chunks(batch["text"].to_pylist())
-        offsets = np.searchsorted(chunks.rows, np.arange(len(batch) + 1))
-        values = [chunks.digests, chunks.firsts.astype(np.int32), chunks.words.astype(np.int32)]
-        columns = [*batch.select(ROW_KEY).columns, *(as_lists(part, offsets) for part in values)]
-        yield pa.record_batch(columns, [*ROW_KEY, "digest", "first", "words"])
+    starts = F.filter("all.first", lambda _, number: is_gap_before(number))
+    ends = F.filter("all.end", lambda _, number: is_gap_before(number + 1))
+    return listed.select(*ROW_KEY, F.sort_array(F.concat(starts, ends)).alias("bounds"))
 
 
-def _read_flanks(
-    chunker: Chunker, reach: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"digest": pa.int64(), "is_last": pa.int32(), "flank": pa.string()})
+def _chunk_lists(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document, its anchors: their digests, and those and the stretches of their contexts."""
+    chunker = Chunker.for_passages(min_words)
     for batch in text_slices(batches, SLICE_BYTES):
-        texts, flanks = batch["text"].to_pylist(), []
-        chunks = chunker.chunks(texts)
-        keys = list(zip(chunks.rows.tolist(), chunks.digests.tolist(), strict=True))
-        first_with = {key: number for number, key in reversed(list(enumerate(keys)))}
-        for row, wanted in enumerate(batch["wanted"].to_pylist()):
-            words = texts[row].split()
-            for end in wanted:
-                if (number := first_with.get((row, end["digest"]))) is None:
-                    continue
-                first, last = chunks.firsts[number], chunks.firsts[number] + chunks.words[number]
-                earlier, later = words[max(0, first - reach) : first], words[last : last + reach]
-                flanks.append(end | {"flank": " ".join(later if end["is_last"] else earlier[::-1])})
-        yield pa.RecordBatch.from_pylist(flanks, schema)
-
-
-def _edit(text: str | None, ends: list[dict] | None, min_words: int) -> dict | None:
-    if not ends:
-        return None
-    words = text.split()
-    is_repeat = np.zeros(len(words), bool)
-    for end in ends:
-        is_repeat[end["first"] : end["first"] + end["words"]] = True
-        outward = range(end["edge"], len(words)) if end["is_last"] else range(end["edge"], -1, -1)
-        for place, word in zip(outward, end["flank"].split(), strict=False):
-            if words[place] != word:
-                break
-            is_repeat[place] = True
-    runs = np.flatnonzero(np.diff(is_repeat, prepend=False, append=False)).reshape(-1, 2)
-    if not len(runs := runs[runs[:, 1] - runs[:, 0] >= min_words]):
+        words, every_row = words_of(batch["text"].to_pylist()), np.arange(len(batch) + 1)
+        chunks, origins = chunker.chunks(words), np.searchsorted(words.rows, every_row)
+        reach = chunks.firsts - chunker.lead
+        first = np.maximum(reach, 0)
+        end = np.minimum(reach + chunks.words + min_words - 1, np.diff(origins)[chunks.rows])
+        anchors = end - first >= min_words
+        rows, first, end = chunks.rows[anchors], first[anchors], end[anchors]
+        contexts = span_hashes(words.hashes, origins[rows] + first, origins[rows] + end)
+        values = [chunks.digests[anchors], contexts.view("i8"), *np.int32([first, end - first])]
+        lists = [as_lists(part, np.searchsorted(rows, every_row)) for part in values]
+        yield pa.record_batch([*batch.select(ROW_KEY).columns, *lists], [*ROW_KEY, *_CHUNK_LISTS])
+
+
+def _window_digests(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, SLICE_BYTES):
+        words = words_of(batch["text"].to_pylist())
+        firsts, lengths = (field.to_numpy() for field in batch["stretches"].flatten().flatten())
+        stretches, steps = owners_and_places(offsets_of(lengths - min_words + 1))
+        rows = pc.list_parent_indices(batch["stretches"]).to_numpy()[stretches]
+        first = firsts[stretches] + steps
+        starts = np.searchsorted(words.rows, rows) + first
+        digests = span_hashes(words.hashes, starts, starts + min_words)
+        keys = {name: batch[name].take(rows) for name in ROW_KEY}
+        yield pa.record_batch(keys | {"first": first.astype("i4"), "digest": digests.view("i8")})
+
+
+def _edit(text: str | None, bounds: list[int] | None) -> dict | None:
+    if not bounds:
         return None
     starts = [*map(re.Match.start, _WORD.finditer(text)), len(text)]
-    cuts = [0, *(starts[place] for place in runs.ravel()), len(text)]
+    cuts = [0, *(starts[place] for place in bounds), len(text)]
     return {
         "text": "".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True)),
-        "spans": [{"start": starts[first], "end": starts[last]} for first, last in runs],
+        "spans": [{"start": a, "end": b} for a, b in zip(cuts[1:-1:2], cuts[2::2], strict=True)],
     }

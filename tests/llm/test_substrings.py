@@ -4,11 +4,13 @@ import random
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from buyerlens.llm import queries
 from buyerlens.llm.characters import Characters
-from buyerlens.llm.chunking import Chunker, gear_hashes
+from buyerlens.llm.chunking import Chunker, gear_hashes, words_of
 from buyerlens.llm.substrings import cut_repeated_passages, drop_repeated_passages
 from tests.llm.corpus import documents_of, prose, words
 from tests.support import keyed, rows_of
@@ -26,6 +28,10 @@ def brute_force(texts: dict[int, str], length: int = 50) -> dict[int, list[str]]
     return kept
 
 
+def remaining(cut) -> dict[int, list[str]]:
+    return {row.doc_id: row.text.split() for row in cut.collect()}
+
+
 def test_the_gear_hash_rolls_and_restarts_with_each_text():
     characters = Characters([prose(30, 1), "", prose(5, 2)])
     tokens = characters.tokens(characters.mapped(str.isalpha), fold_case=False)
@@ -38,13 +44,26 @@ def test_the_gear_hash_rolls_and_restarts_with_each_text():
 
 def test_chunks_tile_the_text_and_an_insertion_changes_only_its_neighbours():
     text = words(2000, 0)
-    chunks = Chunker(16).chunks([" ".join(text), "\n ".join([*text[:900], "new", *text[900:]])])
+    longer = "\n ".join([*text[:900], "new", *text[900:]])
+    chunks = Chunker(16).chunks(words_of([" ".join(text), longer]))
     before, after = (set(chunks.digests[chunks.rows == row]) for row in (0, 1))
     assert len(before ^ after) <= 8
     assert chunks.words.sum() == 4001
     assert chunks.words.max() <= 16
     assert 7 < chunks.words.mean() < 10
-    assert len(Chunker(16).chunks(["again " * 5000]).words) < 10
+    assert len(Chunker(16).chunks(words_of(["again " * 5000])).words) < 10
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.integers(20, 60), st.integers(1, 30), st.integers())
+def test_a_passage_has_the_same_anchor_wherever_it_stands(length, vocabulary, seed):
+    draw, known = random.Random(seed), words(vocabulary, seed)
+    passage, chunker, anchors = draw.choices(known, k=length), Chunker.for_passages(length), set()
+    for before, after in [(0, 0), (1, 40), (40, 1), (40, 40)]:
+        text = " ".join(draw.choices(known, k=before) + passage + draw.choices(known, k=after))
+        chunks = chunker.chunks(words_of([text]))
+        anchors.add(chunks.digests[chunks.firsts <= before + chunker.lead][-1])
+    assert len(anchors) == 1
 
 
 @pytest.mark.parametrize("min_words", [50, 20])
@@ -65,21 +84,38 @@ def test_passages_are_cut_to_the_word_wherever_they_stand(spark, min_words):
         assert (row["text"], row["removed_chars"]) == (text, len(texts[doc_id]) - len(text))
 
 
-def test_an_earlier_quote_hides_a_passage_only_if_it_owns_all_its_chunks(spark):
+def test_an_earlier_quote_of_a_part_does_not_hide_a_passage(spark):
     texts = {}
     for number in range(100):
         passage = words(52, number)
         texts[number] = " ".join(passage[3 + number % 25 :][:20])
         for copy in (1000, 2000):
             texts[copy + number] = " ".join([*words(9, copy + number), *passage, f"end{copy}"])
-    found = cut_repeated_passages(documents_of(spark, texts.items())).collect()
-    expected = brute_force(texts)
-    hidden = [row.doc_id for row in found if row.text.split() != expected[row.doc_id]]
-    assert len(hidden) <= 2
-    for doc_id in hidden:
-        chunks = Chunker(16).chunks([texts[doc_id - earlier] for earlier in (2000, 1000, 0)])
-        quote, first, second = (set(chunks.digests[chunks.rows == row]) for row in range(3))
-        assert first & second <= quote
+    found = cut_repeated_passages(documents_of(spark, texts.items()))
+    assert remaining(found) == brute_force(texts)
+
+
+def test_short_quotes_from_several_documents_make_no_passage(spark):
+    whole = words(120, 0)
+    texts = {start: " ".join(whole[start : start + 49]) for start in range(0, 80, 5)}
+    texts[100] = " ".join(whole)
+    assert remaining(cut_repeated_passages(documents_of(spark, texts.items())))[100] == whole
+
+
+def test_patchworks_of_earlier_documents_and_stutters_agree_with_brute_force(spark):
+    draw, texts = random.Random(1), [words(200, 0)]
+    for number in range(400):
+        text = []
+        for part in range(draw.randint(1, 5)):
+            source = draw.choice(texts)
+            quote = source[draw.randrange(len(source)) :][: draw.randint(30, 120)]
+            stutter = words(draw.randint(1, 3), "stutter") * draw.randint(10, 60)
+            text += draw.choice([quote, quote, stutter, words(draw.randint(1, 60), (number, part))])
+        texts.append(text)
+    draw.shuffle(texts)
+    texts = dict(enumerate(map(" ".join, texts)))
+    found = cut_repeated_passages(documents_of(spark, texts.items()))
+    assert remaining(found) == brute_force(texts)
 
 
 def test_odd_rows_without_broadcasts(spark, nothing_is_small):
@@ -97,7 +133,4 @@ def test_odd_rows_without_broadcasts(spark, nothing_is_small):
 
 def test_the_query_agrees_with_brute_force_on_the_sample_documents(spark, sample_dir):
     texts = dict(queries.table(spark, sample_dir, "documents").select("doc_id", "text").collect())
-    found = keyed(queries.deduplicated_passages(spark, sample_dir), "doc_id")
-    expected = brute_force(texts)
-    differing = [doc_id for doc_id in texts if found[doc_id]["text"].split() != expected[doc_id]]
-    assert len(differing) <= 0.01 * len(texts)
+    assert remaining(queries.deduplicated_passages(spark, sample_dir)) == brute_force(texts)

@@ -107,7 +107,7 @@ def _repeats(texts: DataFrame, min_words: int) -> DataFrame:
 
     is_later = F.coalesce(F.col("doc_id") > F.col("owner"), F.lit(False))
     windows = materialize(_windows(texts, contexts.where(~is_later), min_words), "windows")
-    rounds = shared.where(~F.col("varies")), contexts, _with_owner(windows, "digest", "inner")
+    rounds = shared.where(~F.col("varies")), contexts, _with_owner(windows, "window", "inner")
     first, second, third = (rows.where(is_later).select(_STRETCH) for rows in rounds)
     return first.union(second).union(third)
 
@@ -122,10 +122,10 @@ def _with_owner(rows: DataFrame, key: str, how: str, *measures: Column) -> DataF
 
 
 def _windows(texts: DataFrame, stretches: DataFrame, min_words: int) -> DataFrame:
-    """Every window inside the stretches, as a stretch with a ``digest``."""
+    """Every window inside the stretches, as a stretch with its digest in ``window``."""
     listed = F.collect_set(F.struct("first", "words")).alias("stretches")
     wanted = Lookup.of(stretches.groupBy(*ROW_KEY).agg(listed)).join(texts, ROW_KEY)
-    schema = f"{ROW_KEY_SCHEMA}, first int, digest bigint"
+    schema = f"{ROW_KEY_SCHEMA}, first int, window bigint"
     windows = wanted.mapInArrow(partial(_window_digests, min_words), schema)
     return windows.withColumn("words", F.lit(min_words))
 
@@ -174,7 +174,7 @@ def _window_digests(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         starts = np.searchsorted(words.rows, rows) + first
         digests = span_hashes(words.hashes, starts, starts + min_words)
         keys = {name: batch[name].take(rows) for name in ROW_KEY}
-        yield pa.record_batch(keys | {"first": first.astype("i4"), "digest": digests.view("i8")})
+        yield pa.record_batch(keys | {"first": first.astype("i4"), "window": digests.view("i8")})
 
 
 def _edit(text: str | None, bounds: list[int] | None) -> dict | None:

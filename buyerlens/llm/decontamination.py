@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerlens.llm.batches import as_lists, offsets_of, text_slices
+from buyerlens.llm.batches import as_lists, offsets_of, owners_and_places, text_slices
 from buyerlens.llm.characters import SLICE_BYTES
 from buyerlens.llm.rows import ROW_KEY, ROW_KEY_SCHEMA, keyed_texts, text_of, without_rows
 from buyerlens.llm.templates import LITERAL, NAME, Template, templates
@@ -23,7 +23,7 @@ from buyerlens.operators.joins import Lookup
 from buyerlens.sources.scratch import materialize
 
 WINDOW_TOKENS = 8
-# A window with fewer words that are not placeholders would fit unrelated texts.
+# A window with fewer words that are not placeholders would fit unrelated texts, so it is widened.
 MIN_LITERALS = 5
 
 _WINDOW_SCHEMA = (
@@ -46,6 +46,9 @@ def find_contamination(
     ties, and ``changed_slots`` counts its values that the document replaces. A clean document has
     no item and zeros.
 
+    Where an item is dense with numbers, units or names, its windows are widened until they have
+    five other words. An item with only one to four such words must be found as a whole template.
+
     Null and empty texts are clean, and every row gets a verdict, whatever its id. Items of fewer
     than five tokens, null ones too, are too common to tell from chance and match nothing.
     """
@@ -121,13 +124,17 @@ def _matching_windows(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     index = Lookup.of(
         items.withColumn("item_version", F.hash("text")).mapInArrow(
-            _item_windows, f"item_id bigint, item_version int, {_WINDOW_SCHEMA}"
+            _item_windows, f"item_id bigint, item_version int, {_WINDOW_SCHEMA}, lead bigint"
         )
     )
-    windows, widths = index.rows.agg(F.count("*"), F.collect_set("width")).first()
-    bits = documents.sparkSession.sparkContext.broadcast(_bit_filter(index.rows, windows))
+    sought = index.rows.select(
+        F.struct("view", "width").alias("shape"),
+        F.explode(F.array_compact(F.array("hash", "lead"))).alias("hash"),
+    )
+    windows, shapes = sought.agg(F.count("*"), F.collect_set("shape")).first()
+    bits = documents.sparkSession.sparkContext.broadcast(_bit_filter(sought, windows))
     candidates = keyed_texts(documents).mapInArrow(
-        partial(_document_windows, bits, widths), f"{ROW_KEY_SCHEMA}, {_WINDOW_SCHEMA}"
+        partial(_document_windows, bits, shapes), f"{ROW_KEY_SCHEMA}, {_WINDOW_SCHEMA}"
     )
     found = [F.col(name).alias(f"found_{name}") for name in ("place", "slots", "names")]
     return index.join(materialize(candidates.select(*ROW_KEY, "hash", *found), "windows"), ["hash"])
@@ -145,48 +152,97 @@ def _bit_filter(index: DataFrame, windows: int) -> np.ndarray:
     return bits.view(np.uint8)
 
 
+def _passing(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The positions of the hashes whose bit is set."""
+    address = (hashes >> (64 - (8 * len(bits) - 1).bit_length())).view(np.int64)
+    return np.flatnonzero((bits.take(address >> 3) >> (address.astype(np.uint8) & 7)) & 1)
+
+
 def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A widened window also has a ``lead``: the inverted hash of the ordinary one at its start."""
     for batch in text_slices(batches, SLICE_BYTES):
         for template in templates(batch["text"].to_pylist()):
-            own_width = np.minimum(np.bincount(template.rows), WINDOW_TOKENS)[template.rows]
-            literals = offsets_of(template.types == LITERAL)
-            for width, hashes in template.windows(range(MIN_LITERALS, WINDOW_TOKENS + 1)):
-                is_telling = literals[width:] - literals[:-width] >= MIN_LITERALS
-                starts = np.flatnonzero(is_telling & (own_width[: len(hashes)] == width))
-                yield _describe(batch, template, width, hashes, starts)
+            starts, ends = _telling_windows(template)
+            lead_ends = np.minimum(starts + WINDOW_TOKENS, ends)
+            leads = ~template.hashes(starts, lead_ends).view(np.int64)
+            windows = _describe(batch, template, starts, ends, template.hashes(starts, ends))
+            yield windows.append_column("lead", pa.array(leads, mask=lead_ends == ends))
+
+
+def _telling_windows(template: Template) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the windows to look for, which together cover all of an item."""
+    first, last = np.searchsorted(template.rows, [template.rows, template.rows + 1])
+    starts = np.arange(len(first))
+    ends = starts + np.clip(last - first, MIN_LITERALS, WINDOW_TOKENS)
+    starts, ends, first, last = np.stack([starts, ends, first, last])[:, ends <= last]
+
+    before = offsets_of(template.types == LITERAL)
+    # The inside of a long run of placeholders is covered by the widened windows from its edges.
+    is_needed = (before[ends] > before[starts]) | (starts == first) | (ends == last)
+    # Widening each way in turn covers a partial copy up to both of its ends.
+    right = np.maximum(ends, np.searchsorted(before, before[starts] + MIN_LITERALS))
+    left = np.minimum(starts, np.searchsorted(before, before[ends] - MIN_LITERALS, "right") - 1)
+    literals = before[last] - before[first]
+    windows = [
+        np.stack([starts, right])[:, is_needed & (right <= last)],
+        np.stack([left, ends])[:, is_needed & (left >= first)],
+        np.stack([first, last])[:, (literals > 0) & (literals < MIN_LITERALS)],
+    ]
+    return tuple(np.unique(np.hstack(windows), axis=1))
 
 
 def _document_windows(
-    bits: Broadcast, widths: Sequence[int], batches: Iterator[pa.RecordBatch]
+    bits: Broadcast, shapes: Sequence[tuple[int, int]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    shift = 64 - (8 * len(bits.value) - 1).bit_length()
     for batch in text_slices(batches, SLICE_BYTES):
         for template in templates(batch["text"].to_pylist()):
-            for width, hashes in template.windows(widths):
-                address = (hashes >> shift).view(np.int64)
-                passes = (bits.value.take(address >> 3) >> (address.astype(np.uint8) & 7)) & 1
-                if len(starts := np.flatnonzero(passes)):
-                    yield _describe(batch, template, width, hashes, starts)
+            widths = {width for view, width in shapes if view == template.view}
+            for starts, width, hashes in _candidates(bits.value, template, widths):
+                if len(starts):
+                    yield _describe(batch, template, starts, starts + width, hashes)
+
+
+def _candidates(
+    bits: np.ndarray, template: Template, widths: set[int]
+) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """The starts, width and hashes of windows that pass. Wide ones are tried where a lead does."""
+    wide = {width for width in widths if width > WINDOW_TOKENS}
+    for width, hashes in template.windows({min(width, WINDOW_TOKENS) for width in widths}):
+        if width in widths:
+            starts = _passing(bits, hashes)
+            yield starts, width, hashes[starts]
+        if wide and width == WINDOW_TOKENS and len(led := _passing(bits, ~hashes)):
+            for wider in wide:
+                starts = led[led + wider <= len(template.rows)]
+                widened = template.hashes(starts, starts + wider)
+                passing = _passing(bits, widened)
+                yield starts[passing], wider, widened[passing]
 
 
 def _describe(
-    batch: pa.RecordBatch, template: Template, width: int, hashes: np.ndarray, starts: np.ndarray
+    batch: pa.RecordBatch,
+    template: Template,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    hashes: np.ndarray,
 ) -> pa.RecordBatch:
     """A row for each of these windows that lies inside one text, led by that text's key."""
-    starts = starts[template.rows[starts] == template.rows[starts + width - 1]]
-    rows, members = template.rows[starts], starts[:, None] + np.arange(width)
+    is_inside = template.rows[starts] == template.rows[ends - 1]
+    starts, widths, hashes = starts[is_inside], (ends - starts)[is_inside], hashes[is_inside]
+    owners, places = owners_and_places(offsets := offsets_of(widths))
+    rows, members = template.rows[starts], starts[owners] + places
     first, end = np.searchsorted(template.rows, [rows, rows + 1])
 
     def values(chosen: np.ndarray) -> pa.Array:
         found = template.values[members[chosen]].view(np.int64)
-        return as_lists(found, offsets_of(chosen.sum(axis=1)))
+        return as_lists(found, offsets_of(chosen)[offsets])
 
     return pa.record_batch(
         {
             **{name: batch[name].take(rows) for name in batch.schema.names if name != "text"},
-            "hash": hashes[starts].view(np.int64),
+            "hash": hashes.view(np.int64),
             "view": np.full(len(starts), template.view, np.int32),
-            "width": np.full(len(starts), width, np.int32),
+            "width": widths.astype(np.int32),
             "place": starts - first,
             "tokens": end - first,
             "slots": values(template.types[members] != LITERAL),

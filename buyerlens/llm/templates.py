@@ -6,8 +6,9 @@ quantities, or whose quantities and names, were changed.
 """
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -78,15 +79,34 @@ class Template:
     types: np.ndarray
     values: np.ndarray
 
-    def windows(self, widths: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
+    def windows(self, widths: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
         """Per width, the hash of the window from each token on. Some run into the next text."""
-        symbols = np.where(self.types == LITERAL, self.values, self.types)
+        symbols = self._symbols
         hashes = np.full(len(symbols) + 1, self.view + 1, np.uint64) * MULTIPLIER
         for width in range(1, max(widths, default=0) + 1):
             hashes = (hashes[:-1] + symbols[width - 1 :]) * MULTIPLIER
             if width in widths:
                 yield width, hashes
 
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hashes that :meth:`windows` gives these windows, at one cost for any width."""
+        powers, sums = self._prefixes
+        seeds = powers[ends - starts] * MULTIPLIER * np.uint64(self.view + 1)
+        return seeds + (sums[ends] - sums[starts]) * powers[ends]
+
+    @cached_property
+    def _symbols(self) -> np.ndarray:
+        return np.where(self.types == LITERAL, self.values, self.types)
+
+    @cached_property
+    def _prefixes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The multiplier's powers, and the running sums of the symbols divided by them."""
+        powers, inverses = (
+            np.cumulative_prod(np.full(len(self.rows), factor, np.uint64), include_initial=True)
+            for factor in (MULTIPLIER, pow(int(MULTIPLIER), -1, 1 << 64))
+        )
+        return powers, np.cumulative_sum(self._symbols * inverses[:-1], include_initial=True)
+
 
 def templates(texts: Sequence[str]) -> Iterator[Template]:
     """The three views of the texts."""

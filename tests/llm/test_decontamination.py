@@ -68,6 +68,36 @@ def test_the_evidence_tells_a_copy_from_a_variant(verdicts):
     assert verdicts["other values"]["changed_slots"] == 5
 
 
+def test_questions_dense_with_values_are_found_with_other_values(spark):
+    train = "A train travels {} km in {} hours. How far does it travel in {} hours?".format
+    box = "A box is {} cm long, {} cm wide and {} cm high. What is its volume?".format
+    race = "{} drives {} km in {} hours and {} drives {} km in {} hours. Who is faster?".format
+    share = "What is {} percent of {} dollars?".format
+
+    def mean(least: int) -> str:
+        return f"work out the mean of these: {list(range(least, least + 300))}"
+
+    items = [train(120, 2, 5), box(12, 8, 5), race("Tom", 60, 2, "Mary", 90, 3), share(15, 80)]
+    items += [mean(0), "Ann 1, Bob 2, Cy 3"]
+    expected = {
+        train(300, 4, 7): (0, 16),
+        box(30, 9, 4): (1, 17),
+        race("Ivo", 75, 4, "Lena", 20, 6): (2, 18),
+        share(20, 35): (3, 7),
+        mean(1000): (4, 306),
+        race("Ivo", 75, 4, "Lena", 20, 6).removesuffix(" Who is faster?"): (2, 15),
+        race("Ivo", 75, 4, "Ivo", 20, 6): (None, 0),
+        "Ivo drives 75 km in 4 hours and Lena walks 20 km in 6 hours": (None, 0),
+        "that is 20 percent of 35 dollars": (None, 0),
+        "Oslo 4, Rome 5, Bern 6": (None, 0),
+    }
+    texts = [f"{prose(30, text)}. {text}" for text in expected]
+    benchmark = benchmark_of(spark, list(enumerate(items)))
+    found = keyed(find_contamination(documents_of(spark, enumerate(texts)), benchmark), "doc_id")
+    evidence = [(found[i]["item_id"], found[i]["matched_tokens"]) for i in range(len(texts))]
+    assert evidence == list(expected.values())
+
+
 def test_odd_rows_without_broadcasts(spark, nothing_is_small):
     clean = [(1, None), (2, ""), (None, "no id"), (3, "same id"), (4, "twice"), (4, "twice")]
     leaking = [(None, ORIGINAL), (3, ORIGINAL), (5, f"{prose(200_000, 0)} {ORIGINAL}")] * 2

@@ -7,11 +7,13 @@ too.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Iterator, Sequence, Set
+from itertools import product
 from statistics import fmean
+from typing import NamedTuple
 
 from buyerlens.llm.dom import HEADINGS, PROSE, Block, Element, parse
-from buyerlens.llm.wrappers import Slot, induce_wrapper
+from buyerlens.llm.wrappers import Slot, digest_of, induce_wrapper
 
 # How many times more text counts inside these elements, and beside a headline.
 _DECLARED_WEIGHTS = {"article": 16, "main": 4}
@@ -19,8 +21,28 @@ _HEADLINE_WEIGHT = 4
 _MENU_LINK_SHARE = 0.6
 
 
-def extract_articles(pages: Sequence[str]) -> list[str]:
-    """The main text of each of these HTML pages, one block per line."""
+class PlacedText(NamedTuple):
+    """A text under one path of its slot. The digest is of both."""
+
+    path: int
+    digest: int
+    chars: int
+    may_rotate: bool
+
+
+def placed_texts(page: str) -> tuple[int, set[PlacedText]]:
+    """The identity of the page's article, and all its texts that could turn out to be template."""
+    title, root = parse(page)
+    _cut_furniture(root)
+    return _identity(title, root), {placed for *_, placed in _placed_blocks(root)}
+
+
+def extract_articles(pages: Sequence[str], site_constants: Set[int] = frozenset()) -> list[str]:
+    """The main text of each of these HTML pages, one block per line.
+
+    ``site_constants`` are digests of :func:`placed_texts` that are known to be template, whether
+    or not these pages show it.
+    """
     titles, roots = zip(*map(parse, pages), strict=True)
     slots = induce_wrapper(roots).descendants()
     page_of = {}
@@ -33,10 +55,28 @@ def extract_articles(pages: Sequence[str]) -> list[str]:
             for element in slot.elements:
                 if not _is_declared_prose(element):
                     element.blocks = [b for b in element.blocks if b.text not in constant]
+    for root in roots if site_constants else ():
+        known = defaultdict(set)
+        for element, block, placed in _placed_blocks(root):
+            if placed.digest in site_constants:
+                known[element].add(block)
+        for element, blocks in known.items():
+            element.blocks = [block for block in element.blocks if block not in blocks]
     slot_of = {element: slot for slot in slots for element in slot.elements}
     return ["\n".join(_lines(parts)) for parts in _find_articles(roots, slot_of)]
 
 
+def _placed_blocks(root: Element) -> Iterator[tuple[Element, Block, PlacedText]]:
+    for slot, loose, exact in Slot.of([root]).paths():
+        # A loose path can join a slot of stock texts with the article's, so it never rotates.
+        paths = (loose, False), (exact, slot.label not in PROSE)
+        for element in slot.elements:
+            if element.blocks and not _is_declared_prose(element):
+                for block, (path, may_rotate) in product(element.blocks, paths):
+                    digest = digest_of(path, block.text)
+                    yield element, block, PlacedText(path, digest, len(block.text), may_rotate)
+
+
 def _find_articles(roots: Sequence[Element], slot_of: dict[Element, Slot]) -> list[list[Element]]:
     """Per page, the elements around its heaviest slot; none if elsewhere that slot is an aside."""
     weights, by_slot = [_text_weights(root) for root in roots], defaultdict(list)
@@ -51,7 +91,8 @@ def _find_articles(roots: Sequence[Element], slot_of: dict[Element, Slot]) -> li
         inside = {slot_of[holder] for holder in page if not parts.isdisjoint(holder.ancestors())}
         votes.update(inside)
         votes.subtract({slot_of[holder] for holder in page} - inside)
-    is_found = [core and votes[slot_of[core]] >= 0 for core in cores]
+    # A rare layout may have its article, headline included, where the others have an aside.
+    is_found = [core and (votes[slot_of[core]] >= 0 or _holds_headline(core)) for core in cores]
     return [parts if found else [] for parts, found in zip(articles, is_found, strict=True)]
 
 
@@ -82,15 +123,15 @@ def _unmarked_chars(element: Element) -> int:
     return _plain_chars([element]) + sum(below)
 
 
-def _identity(title: str, root: Element) -> Hashable:
+def _identity(title: str, root: Element) -> int:
     """Equal for versions of one article, whose agreement says nothing about the template."""
     elements = root.descendants()
     for element in elements:
         if element.tag == "h1" and element.blocks:
             is_declared = any(outer.tag == "article" for outer in element.ancestors())
             if is_declared or element.parent is not root and _holds_paragraphs(element.parent):
-                return title, element.blocks[0].text
-    return hash(tuple(block.text for element in elements for block in element.blocks))
+                return digest_of("headline", title, element.blocks[0].text)
+    return digest_of("texts", *(block.text for element in elements for block in element.blocks))
 
 
 def _is_declared_prose(element: Element) -> bool:
@@ -145,7 +186,7 @@ def _with_fellows(core: Element) -> list[Element]:
     if (parent := core.parent) is None:
         return [core]
     is_named = core.label != core.tag or core.tag == "section"
-    is_headed = parent.parent and any(e.tag == "h1" and e.blocks for e in parent.children)
+    is_headed = parent.parent and _holds_headline(parent)
 
     def is_fellow(sibling: Element) -> bool:
         if sibling.label != core.label:
@@ -183,6 +224,10 @@ def _holds_paragraphs(element: Element) -> bool:
     return sum(child.tag == "p" for child in element.children) > 1
 
 
+def _holds_headline(element: Element) -> bool:
+    return any(child.tag == "h1" and child.blocks for child in element.children)
+
+
 def _has_headline(element: Element) -> bool:
     return any(inner.tag == "h1" and inner.blocks for inner in element.descendants())
 

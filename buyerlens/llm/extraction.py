@@ -3,20 +3,30 @@
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from buyerlens.llm.articles import extract_articles
+from buyerlens.llm.articles import extract_articles, placed_texts
 from buyerlens.llm.batches import text_slices
 from buyerlens.llm.rows import text_of
 from buyerlens.llm.urls import host_of
-from buyerlens.operators.joins import hot_keys, with_pieces
+from buyerlens.llm.wrappers import CONSTANT_SHARE, RECURRING_SHARE
+from buyerlens.operators.joins import Lookup, hot_keys, with_pieces
+from buyerlens.sources.scratch import materialize
 
 _TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
+_PAGE_KEY = {"host": pa.string(), "draw": pa.int64(), "version": pa.int32()}
+_PLACED = pa.schema(
+    _PAGE_KEY
+    | dict.fromkeys(["article", "path", "digest", "chars"], pa.int64())
+    | {"may_rotate": pa.bool_()}
+)
 _COHORT_CHARS = 8 << 20
+_SLICE_BYTES = 1 << 20
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
@@ -30,6 +40,9 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
     are taken in the order of a hash, in cohorts of ``cohort_pages`` to twice that, and each cohort
     induces the wrapper that it is read with. So every page is aligned, and memory is bounded.
 
+    Before that, each text is counted by its slot's path over all pages of its host. So a layout's
+    constant texts are dropped even from a page that is the only one of its kind in its cohort.
+
     Null, empty or textless html gives the empty text. A host's only page, and any page without a
     host, is read by its own markup alone. Copies of an article do not make it template, and rows
     with null or repeated ids are read like any other.
@@ -40,24 +53,76 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
         url.alias("url"),
         host_of(url).alias("host"),
         text_of("html").alias("text"),
+    ).withColumns({"draw": F.xxhash64("page_id", "url"), "version": F.hash("text")})
+    # A page's constants travel as a row just ahead of it, which spares the pages a second shuffle.
+    constants = _host_constants(rows).withColumn("text", F.lit(""))
+    both = rows.unionByName(constants, allowMissingColumns=True)
+    spread = with_pieces(both, hot_keys(rows.groupBy("host").count(), 2 * cohort_pages))
+    salted = spread.withColumn("salt", F.pmod("draw", "_pieces")).drop("_pieces")
+    ordered = salted.repartition("host", "salt").sortWithinPartitions(
+        "host", "salt", "draw", "version", F.isnull("constants"), "text"
     )
-    draw = F.xxhash64("page_id", "url")
-    spread = with_pieces(rows, hot_keys(rows.groupBy("host").count(), 2 * cohort_pages))
-    salted = spread.withColumn("salt", F.pmod(draw, "_pieces")).drop("_pieces")
-    ordered = salted.repartition("host", "salt").sortWithinPartitions("host", "salt", draw, "text")
     texts = ordered.mapInArrow(partial(_extract, cohort_pages), from_arrow_schema(_TEXTS))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def _host_constants(rows: DataFrame) -> DataFrame:
+    """Per page that has any: the digests of its texts that are ``constants`` of its whole host."""
+    hosted = rows.where(F.col("host") != "").select(*_PAGE_KEY, "text")
+    placed = materialize(hosted.mapInArrow(_place, from_arrow_schema(_PLACED)), "placed-texts")
+    articles, holders = F.count_distinct("article"), F.col("holders")
+    by_text = placed.groupBy("host", "path", "digest", "chars", "may_rotate")
+    texts = materialize(by_text.agg(articles.alias("holders")), "text-counts")
+
+    chars = F.col("chars") * holders
+    is_stock = F.sum(F.when(holders > 1, chars)) >= RECURRING_SHARE * F.sum(chars)
+    paths = texts.groupBy("host", "path").agg(
+        (F.every("may_rotate") & is_stock).alias("rotates"), F.max(holders).alias("most")
+    )
+    filled = placed.groupBy("host", "path").agg(articles.alias("fillers"))
+    slots = Lookup.of(paths.where(F.col("most") > 1).join(filled, ["host", "path"]))
+    recurring = slots.join(texts.where(holders > 1), ["host", "path"])
+    constant = recurring.where(F.col("rotates") | (holders >= CONSTANT_SHARE * F.col("fillers")))
+
+    key = ["host", "digest"]
+    held = Lookup.of(constant.select(key)).join(placed, key, "left_semi")
+    per_page = held.groupBy(*_PAGE_KEY).agg(F.collect_set("digest").alias("constants"))
+    return materialize(per_page, "constants")
+
+
+def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, _SLICE_BYTES):
+        rows = []
+        for page in batch.to_pylist():
+            article, texts = placed_texts(page["text"])
+            key = [page[name] for name in _PAGE_KEY]
+            rows += [(*key, article, *text) for text in texts]
+        if rows:
+            yield pa.record_batch(list(zip(*rows, strict=True)), schema=_PLACED)
+
+
 def _extract(cohort_pages: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pages = (page for batch in text_slices(batches, _COHORT_CHARS) for page in batch.to_pylist())
+    rows = (row for batch in text_slices(batches, _COHORT_CHARS) for row in batch.to_pylist())
+    pages = _with_constants(rows)
     for (host, _), of_host in groupby(pages, lambda page: (page["host"], page["salt"])):
         for cohort in _cohorts(of_host, cohort_pages if host else 1):
-            texts = extract_articles([page["text"] for page in cohort])
+            constants = {digest for page in cohort for digest in page["constants"]}
+            texts = extract_articles([page["text"] for page in cohort], constants)
             found = [page | {"text": text} for page, text in zip(cohort, texts, strict=True)]
             yield pa.RecordBatch.from_pylist(found, _TEXTS)
 
 
+def _with_constants(rows: Iterable[dict]) -> Iterator[dict]:
+    """The pages among the rows, each with the constants that came ahead of it."""
+    for _, of_page in groupby(rows, itemgetter(*_PAGE_KEY)):
+        constants = []
+        for row in of_page:
+            if row["constants"] is None:
+                yield row | {"constants": constants}
+            else:
+                constants = row["constants"]
+
+
 def _cohorts(pages: Iterable[dict], size: int) -> Iterator[list[dict]]:
     """Runs of ``size`` pages, or fewer if they are huge. The last run takes the remainder too."""
     held = []

@@ -6,10 +6,12 @@ of a page that match nothing are added to the wrapper, and so are there for late
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
 
+from xxhash import xxh3_64_intdigest
+
 from buyerlens.llm.dom import PROSE, Element
 
 # More siblings than this with one label are a list, and fill one slot.
@@ -17,9 +19,9 @@ _LIST_LENGTH = 8
 # More labels than this among siblings are generated names, and only their tags tell them apart.
 _MAX_LABELS = 64
 # A text is constant if this share of the pages that fill its slot have it.
-_CONSTANT_SHARE = 0.8
+CONSTANT_SHARE = 0.8
 # A slot rotates through stock texts, as adverts do, if this share of its characters recur.
-_RECURRING_SHARE = 0.7
+RECURRING_SHARE = 0.7
 
 
 @dataclass(eq=False)
@@ -46,6 +48,19 @@ class Slot:
         """This slot and all below it."""
         return [self, *(slot for child in self.children for slot in child.descendants())]
 
+    def paths(self, loose: int = 0, exact: int = 1) -> Iterator[tuple["Slot", int, int]]:
+        """This slot and all below it, each with two names that hold outside this tree too.
+
+        The loose path is a digest of the labels from the root down, so optional siblings do not
+        move it. The exact path also has each step's rank among the siblings of its label.
+        """
+        yield self, loose, exact
+        ranks = Counter()
+        for child in self.children:
+            ranks[child.label] += 1
+            ranked = digest_of(exact, child.label, ranks[child.label])
+            yield from child.paths(digest_of(loose, child.label), ranked)
+
     def constant_texts(self, page_of: dict[Element, Hashable]) -> set[str]:
         """The texts that belong to the template. That takes at least two different pages."""
         pages = defaultdict(set)
@@ -55,9 +70,9 @@ class Slot:
         chars = Counter()
         for text, holders in pages.items():
             chars[len(holders) > 1] += len(text) * len(holders)
-        if self.label not in PROSE and chars[True] >= _RECURRING_SHARE * chars.total():
+        if self.label not in PROSE and chars[True] >= RECURRING_SHARE * chars.total():
             return set(pages)
-        needed = max(2, _CONSTANT_SHARE * len(set().union(*pages.values())))
+        needed = max(2, CONSTANT_SHARE * len(set().union(*pages.values())))
         return {text for text, holders in pages.items() if len(holders) >= needed}
 
 
@@ -69,6 +84,11 @@ class Matching:
     pairs: Sequence[tuple[int, int, "Matching"]] = ()
 
 
+def digest_of(*parts: str | int) -> int:
+    """A signed 64-bit hash that is the same in every process."""
+    return xxh3_64_intdigest("\n".join(map(str, parts)).encode(errors="replace")) - (1 << 63)
+
+
 def match_trees(left: Slot, right: Slot) -> Matching:
     """Simple tree matching of two trees whose roots have the same label."""
     positions = defaultdict(list)

@@ -153,6 +153,30 @@ def test_odd_rows_and_a_hot_host(spark):
     assert extract_main_text(pages_of(spark, [])).count() == 0
 
 
+def assert_articles(spark, rows: list[tuple], **options) -> None:
+    found = extract_main_text(pages_of(spark, [row[:3] for row in rows]), **options)
+    assert dict(found.select("page_id", "text").collect()) == {row[0]: row[3] for row in rows}
+
+
+def test_rare_layouts_on_hot_hosts_lose_their_template(spark):
+    rows = []
+    for host, rare in enumerate(LAYOUTS.values()):
+        for i in range(300):
+            layout = MARKED_LAYOUTS["elements"] if i % 37 else rare
+            rows.append((len(rows), f"http://hot{host}.example/", *page(layout, i)))
+    assert_articles(spark, rows)
+
+
+def test_constants_take_two_articles_of_one_host_without_broadcasts(spark, nothing_is_small):
+    layouts = [LAYOUTS["flat"]] * 2 + [LAYOUTS["optional parts"]] * 2 + [LAYOUTS["table"]] * 200
+    rows = [(i, "http://hot.example/", *page(layout, i)) for i, layout in enumerate(layouts)]
+    copied = page("<section><h1>{title}</h1>{body}</section>", 303)
+    rows += [(i, "http://hot.example/", *copied) for i in range(300, 305)]
+    markup, article = page(LAYOUTS["flat"], 401)
+    whole = "\n".join([prose(5, "motto"), article, prose(150, "terms")])
+    assert_articles(spark, [*rows, (401, "http://lone.example/", markup, whole)], cohort_pages=8)
+
+
 def test_the_query_gives_each_sample_page_its_article_in_one_shuffle(spark, sample_dir):
     result = queries.main_texts(spark, sample_dir)
     assert plan_of(result).count("Exchange hashpartitioning") == 1

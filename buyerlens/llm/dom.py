@@ -52,8 +52,10 @@ _COMMENTS_HEADING = re.compile(
     r"[\W\d]*(reader )?(comments?|replies|responses|kommentare|commentaires|comentarios)[\W\d]*",
     re.IGNORECASE,
 )
-# Deeper elements still end a block, but are not nodes of their own.
-_MAX_DEPTH = 100
+# Deeper elements still end a block, but are not nodes of their own. Plain divs give way first, so
+# that unclosed ones leave room for the rest, and furniture last, so that it can always be cut out.
+_MAX_DIV_DEPTH = 100
+_MAX_DEPTH = 150
 
 
 class Block(NamedTuple):
@@ -72,6 +74,7 @@ class Element:
     label: str
     parent: "Element | None" = None
     is_furniture: bool = False
+    depth: int = 0
     content: list["Element | Block"] = field(default_factory=list)
     children: list["Element"] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
@@ -173,9 +176,11 @@ class _TreeBuilder:
         while self._open[-1][0] == "p" or self._open[-1][0] in _CLOSES.get(tag, ()):
             self._pop()
         element = parent = self._open[-1][1]
-        if len(self._open) < _MAX_DEPTH:
-            name, is_marked = _read_attributes(attributes)
-            element = Element(tag, tag + name, parent, is_marked or tag in _FURNITURE)
+        name, is_marked = _read_attributes(attributes)
+        is_furniture, depth = is_marked or tag in _FURNITURE, parent.depth + 1
+        limit = _MAX_DIV_DEPTH if tag == "div" else _MAX_DEPTH
+        if depth < limit or is_furniture and depth <= _MAX_DEPTH:
+            element = Element(tag, tag + name, parent, is_furniture, depth)
             parent.content.append(element)
             parent.children.append(element)
         self._open.append((tag, element))
@@ -186,11 +191,16 @@ class _TreeBuilder:
         self._open_tags[tag] -= 1
         self._link_depth *= self._link_depth <= len(self._open)
         self._silent_depth *= self._silent_depth <= len(self._open)
-        if tag in HEADINGS and tag != "h1" and element.parent.content[0] is element:
+        if tag in HEADINGS and tag != "h1" and self._leads_open_element(element):
             if any(_COMMENTS_HEADING.fullmatch(block.text) for block in element.blocks):
                 element.parent.is_furniture = True
         return tag
 
+    def _leads_open_element(self, element: Element) -> bool:
+        holder = self._open[-1][1]
+        has_own_node = holder is self.root or holder is not self._open[-2][1]
+        return has_own_node and element.parent is holder and holder.content[0] is element
+
 
 def _read_attributes(attributes: str) -> tuple[str, bool]:
     """The label's class part, and whether the element is hidden or calls itself furniture."""

@@ -133,6 +133,18 @@ def test_text_is_decoded_and_nothing_else_is_lost(markup, text):
     assert extract_articles([markup]) == [text]
 
 
+@pytest.mark.parametrize("unclosed", ["<div>" * 120, "<div>" * 5000, "<section>" * 5000], ids=len)
+def test_furniture_goes_at_any_depth(unclosed):
+    markup = """<h1>title</h1><p>one</p><nav><div>menu</div>more</nav><div class=advert>buy</div>
+        <div hidden><p>unseen</div><p>two</p><div id=comments><p>first</div><footer>legal"""
+    assert extract_articles([unclosed + markup]) == ["title\none\ntwo"]
+
+
+def test_a_deep_form_around_the_article_stays():
+    markup = "<div>" * 120 + "<form><nav>menu</nav><main><h1>title</h1><p>one</main></form>"
+    assert extract_articles([markup]) == ["title\none"]
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(SOUP_TAGS)), min_size=1), st.randoms())
 def test_any_soup_of_tags_gives_a_text(soups, draw):

@@ -8,7 +8,7 @@ squares becomes smallest. That keeps gaps of many sizes in stock, so that most a
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ _PACKED_SCHEMA = (
     "sequence_id bigint, offset bigint, ids binary"
 )
 _TOKENS_PER_BATCH = 1 << 20
+# So many groups pool their leftovers, each giving at most one in so many of its sequences.
+_POOLED_GROUPS = 32
 
 
 def pack_documents(
@@ -45,7 +47,9 @@ def pack_documents(
     gaps from 0), and ``ids`` as little-endian unsigned 32-bit integers.
 
     Pieces are dealt by hash into groups worth about ``group_bytes`` of text, and each task packs
-    one. So there is one shuffle, and the result does not depend on the input's layout.
+    one. The least filled sequences of several groups are then pooled into a group of no greater
+    size and packed again, until one group is left. Only those pieces are shuffled more than once,
+    and the result does not depend on the input's layout.
 
     A null or empty text is one piece with the end id. Rows with a null or repeated id are packed
     like any other. Pieces of equal length are placed in the order of their ids.
@@ -58,9 +62,18 @@ def pack_documents(
     row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + 64
     total_bytes = documents.agg(F.sum(row_bytes)).first()[0] or 1
     groups = math.ceil(total_bytes / group_bytes)
-    dealt = pieces.withColumn("group", F.pmod(F.hash(*ROW_KEY, "piece"), groups))
-    pack = partial(_pack_group, vocabulary.narrow_type, capacity)
-    return dealt.repartitionById(groups, "group").mapInArrow(pack, _PACKED_SCHEMA)
+    pieces = pieces.withColumn("group", F.pmod(F.hash(*ROW_KEY, "piece"), groups))
+    packed, earlier_groups = [], 0
+    while True:
+        dealt = pieces.repartitionById(groups, "group")
+        pack = partial(_pack_group, vocabulary.narrow_type, capacity, earlier_groups, groups == 1)
+        packed.append(dealt.mapInArrow(pack, _PACKED_SCHEMA))
+        if groups == 1:
+            return reduce(DataFrame.union, packed)
+        # Reading the same shuffle again spares storing all the packed ids.
+        leftovers = dealt.mapInArrow(partial(_leftovers, capacity), dealt.schema)
+        earlier_groups, groups = earlier_groups + groups, math.ceil(groups / _POOLED_GROUPS)
+        pieces = leftovers.withColumn("group", F.pmod("group", groups))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -122,17 +135,43 @@ def _cut(
         )
 
 
+def _arrange(pieces: pa.RecordBatch, capacity: int) -> tuple[np.ndarray, ...]:
+    """The order in which the pieces are placed, and in that order their lengths, bins, offsets."""
+    longest_first = [("length", "descending"), *((key, "ascending") for key in [*ROW_KEY, "piece"])]
+    order = pc.sort_indices(pieces, longest_first).to_numpy()
+    lengths = pieces["length"].to_numpy()[order]
+    return order, lengths, *sum_of_squares(lengths.tolist(), capacity)
+
+
+def _is_left_over(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
+    """Per piece, whether its bin is among the least filled, which the group hands on."""
+    filled = np.bincount(bins, lengths)
+    least = np.argsort(filled, kind="stable")[: math.ceil(len(filled) / _POOLED_GROUPS)]
+    return np.isin(bins, least[filled[least] < capacity])
+
+
+def _leftovers(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if (head := next(batches, None)) is None:
+        return
+    pieces = pa.concat_batches([head, *batches])
+    order, lengths, bins, _ = _arrange(pieces, capacity)
+    if len(chosen := order[_is_left_over(lengths, bins, capacity)]):
+        yield pieces.take(chosen)
+
+
 def _pack_group(
-    id_type: str, capacity: int, batches: Iterator[pa.RecordBatch]
+    id_type: str,
+    capacity: int,
+    earlier_groups: int,
+    is_last: bool,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     if (head := next(batches, None)) is None:
         return
-    group, pieces = head["group"][0].as_py(), pa.concat_batches([head, *batches])
-    longest_first = [("length", "descending"), *((key, "ascending") for key in [*ROW_KEY, "piece"])]
-    order = pc.sort_indices(pieces, longest_first).to_numpy()
-    lengths = pieces["length"].to_numpy()[order]
-    bins, offsets = sum_of_squares(lengths.tolist(), capacity)
-    by_sequence = np.argsort(bins, kind="stable")
+    group, pieces = earlier_groups + head["group"][0].as_py(), pa.concat_batches([head, *batches])
+    order, lengths, bins, offsets = _arrange(pieces, capacity)
+    kept = np.flatnonzero(is_last | ~_is_left_over(lengths, bins, capacity))
+    by_sequence = kept[np.argsort(bins[kept], kind="stable")]
     for first, last in bounded_ranges(lengths[by_sequence], _TOKENS_PER_BATCH):
         chosen = by_sequence[first:last]
         batch = pieces.take(order[chosen])

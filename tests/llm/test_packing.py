@@ -86,6 +86,14 @@ def test_odd_rows_are_packed_whole_whatever_the_layout(spark, vocabulary):
     assert_same_rows(pack_documents(documents.repartition(5), vocabulary, 64, 50_000), pieces)
 
 
+@pytest.mark.parametrize("group_bytes", [400, 2000])
+def test_the_groups_part_filled_sequences_are_packed_together(spark, vocabulary, group_bytes):
+    rows = [(i, " a a a") for i in range(240)]
+    pieces = rows_of(pack_documents(documents_of(spark, rows), vocabulary, 64, group_bytes))
+    assert sorted(piece["doc_id"] for piece in pieces) == list(range(240))
+    assert len(sequences_of(pieces, 64)) == 240 * 4 / 64
+
+
 def test_no_documents_give_no_sequences(spark, vocabulary):
     assert assemble_sequences(pack_documents(documents_of(spark, []), vocabulary)).count() == 0
 

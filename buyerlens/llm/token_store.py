@@ -190,7 +190,7 @@ def _train_dictionary(
             return
         yield pa.record_batch({"dictionary": [trained.as_bytes()]})
 
-    short = thinned(texts, 4 * documents).where(F.octet_length("text") <= _SHORT_TEXT_BYTES)
+    short = thinned(texts.where(F.octet_length("text") <= _SHORT_TEXT_BYTES), 4 * documents)
     sample = short.orderBy(F.xxhash64("doc_id")).limit(documents)
     found = sample.mapInArrow(train, "dictionary binary").collect()
     return bytes(found[0]["dictionary"]) if found else b""

@@ -93,6 +93,17 @@ def test_too_little_for_a_dictionary(spark, vocabulary, tmp_path, rows):
     assert [row["ids"] for row in stored] == [b"\1\0\0\0"] * len(rows)
 
 
+def test_long_documents_do_not_crowd_short_ones_out_of_the_sample(spark, vocabulary, tmp_path):
+    short = [(i, f"{prose(60, i % 7)} {prose(3, i)}") for i in range(20)]
+    long = [(i, "lengthy " * 1100) for i in range(20, 1000)]
+    dictionaries = []
+    for name, rows in {"alone": short, "mixed": short + long}.items():
+        path = tmp_path / name
+        write_token_store(documents_of(spark, rows), vocabulary, str(path), sample_documents=20)
+        dictionaries.append((path / "dictionary.zstd").read_bytes())
+    assert dictionaries[0] == dictionaries[1] != b""
+
+
 def test_one_short_document_is_one_small_frame(spark, store):
     (entry,) = pq.read_table(store / "index", filters=[("doc_id", "=", 123)]).to_pylist()
     shard = (store / "shards" / f"{entry['shard']:07d}.zst").read_bytes()

@@ -95,6 +95,14 @@ class _Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _starts_word(self) -> np.ndarray:
+        """White space before an added token is encoded as at a text's end, so it stays whole."""
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        starts = _STARTS_WORD.copy()
+        starts[[token.content.encode()[0] for token in added]] = False
+        return starts
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, first_words = self._split(texts)
         numbered = words.dictionary_encode()
@@ -125,7 +133,7 @@ class _Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_word:
             spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-            is_cut[spaces] = _STARTS_WORD[data[spaces + 1]]
+            is_cut[spaces] = self._starts_word[data[spaces + 1]]
             is_cut[offsets - 1] = False
             stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
             is_cut[stops] = _IS_LETTER[data[stops - 1]]

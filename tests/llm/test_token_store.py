@@ -60,6 +60,14 @@ def test_encoding_by_word_equals_encoding_whole_texts(spark, name, monkeypatch):
     compare()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_white_space_before_an_added_token_is_encoded_as_a_whole(spark, name):
+    texts = [f"end{space}<|endoftext|> <b" for space in ("\n\n", " \n", "\n\n\n\n", "  ", " ")]
+    tokenizer = library(name)
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids + [7] for text in texts]
+    assert encoded(Vocabulary.load(spark, name, end_id=7), texts) == expected
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts_and_wide_ids(spark, tmp_path):
     tokenizer = library("byte_bpe_50k.json")
     tokenizer.normalizer = normalizers.Prepend("_")

@@ -9,31 +9,39 @@ would put a large account in one task. So the lines take two routes through the
 * large accounts keep Spark's own plan, which merges copies in each task and spreads the rest.
 
 The route affects only speed. Both give the same rows.
+
+Nearly all lines are distinct, so a task that groups them holds all that it is given, at some twenty
+times their stored size. Both routes therefore take their number of tasks from the number of lines.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from buyerlens.functions.numeric import or_zero
 from buyerlens.operators.joins import Lookup
 from buyerlens.schema import CUSTOMER
 from buyerlens.session import cached
+from buyerlens.sources.scratch import materialize_measured
 
 # An account is large above this share of all lines, kept between the two numbers of lines below.
 _LARGE_SHARE = 0.01
 _NEVER_LARGE = 250
 _ALWAYS_LARGE = 1_000_000
 
+_LINES_PER_TASK = 400_000
+
 
 @dataclass(frozen=True)
 class Accounts:
     """All customers whose lines should not meet in one task, and how many lines there are."""
 
     large: Lookup
+    large_lines: int
     all_lines: int
     identified_lines: int
 
@@ -46,9 +54,12 @@ class Accounts:
         share = sizes.agg(identified).scalar() * _LARGE_SHARE
         limit = F.least(F.greatest(share, F.lit(_NEVER_LARGE)), F.lit(_ALWAYS_LARGE))
         totals = or_zero(F.sum(size)).alias("all_lines"), identified.alias("identified_lines")
-        large = sizes.observe(counted, *totals).where(is_identified & (size > limit))
-        stored = Lookup.of(large.select(CUSTOMER, F.col(CUSTOMER).alias("_account")))
-        return cls(stored, **counted.get)
+        large = sizes.observe(counted, *totals).where(size > limit)
+        stored, found = materialize_measured(
+            large, "accounts", accounts=F.count("*"), lines=or_zero(F.sum(size))
+        )
+        marks = stored.select(CUSTOMER, F.col(CUSTOMER).alias("_account"))
+        return cls(Lookup.of_numbers(marks, found["accounts"]), found["lines"], **counted.get)
 
 
 def per_customer(lines: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -57,12 +68,20 @@ def per_customer(lines: DataFrame, work: Callable[[DataFrame], DataFrame]) -> Da
     The call itself runs a job over the customer column. The result keeps each ordinary customer's
     rows together, so it compresses well and later aggregations reduce it in place.
     """
-    identified = lines.where(F.isnotnull(CUSTOMER))
-    large = Accounts.of(identified).large
-    if not large.size_in_bytes:
-        return work(identified.repartition(CUSTOMER))
-    ordinary = large.join(identified, [CUSTOMER], "left_anti").repartition(CUSTOMER)
-    return work(ordinary).unionByName(work(large.join(identified, [CUSTOMER], "left_semi")))
+    return per_account(lines.where(F.isnotnull(CUSTOMER)), work)
+
+
+def per_account(lines: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """As :func:`per_customer`, with the lines that name no customer as one more account."""
+    accounts = Accounts.of(lines)
+    ordinary_lines = accounts.all_lines - accounts.large_lines
+    if not accounts.large_lines:
+        return work(_by_customer(lines, ordinary_lines))
+    ordinary = _by_customer(accounts.large.join(lines, [CUSTOMER], "left_anti"), ordinary_lines)
+    large = accounts.large.join(lines, [CUSTOMER], "left_semi")
+    if accounts.large_lines > _LINES_PER_TASK:
+        large = large.repartition(_tasks_for(lines, accounts.large_lines), _scatter_key(lines))
+    return work(ordinary).unionByName(work(large))
 
 
 @contextmanager
@@ -74,9 +93,27 @@ def distinct_routes(lines: DataFrame, accounts: Accounts) -> Iterator[list[DataF
     """
     account = F.col("_account")
     marked = accounts.large.join(lines.where(F.isnotnull(CUSTOMER)), [CUSTOMER], "left")
-    alias = F.xxhash64(*lines.columns, F.spark_partition_id())
+    alias = _scatter_key(lines)
     routed = marked.withColumn(CUSTOMER, F.when(account.isNull(), F.col(CUSTOMER)).otherwise(alias))
     with cached(routed.repartition(CUSTOMER).distinct()) as shared:
         ordinary = shared.where(account.isNull())
         large = shared.where(account.isNotNull()).withColumn(CUSTOMER, account)
         yield [ordinary.drop("_account"), large.drop("_account").distinct()]
+
+
+def _by_customer(lines: DataFrame, count: int) -> DataFrame:
+    """Partition ``count`` lines by customer. If one task could hold all, Spark picks the number."""
+    if count <= _LINES_PER_TASK:
+        return lines.repartition(CUSTOMER)
+    return lines.repartition(_tasks_for(lines, count), CUSTOMER)
+
+
+def _tasks_for(lines: DataFrame, count: int) -> int:
+    """Enough tasks for ``count`` lines, and equally many for every core."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return cores * math.ceil(count / (cores * _LINES_PER_TASK))
+
+
+def _scatter_key(lines: DataFrame) -> Column:
+    """A number that spreads even the copies of one line, and stays when a task is run again."""
+    return F.xxhash64(*lines.columns, F.spark_partition_id())

@@ -56,7 +56,8 @@ def transaction_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per column, before cleaning and among paid purchases."""
     lines = DataFolder(spark, data_dir).invoice_lines()
-    return _before_and_after(profiling.missing_values, lines, cleaning.paid_purchases(lines))
+    paid = cleaning.paid_purchases_by_customer(lines)
+    return _before_and_after(profiling.missing_values, lines, paid)
 
 
 def transaction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

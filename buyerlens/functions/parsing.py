@@ -5,6 +5,7 @@ own casts are too lenient for this: they accept ``NaN``, ``1d`` and partial date
 """
 
 import math
+import re
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -20,6 +21,8 @@ _EXPONENT_AND_PUNCTUATION = r"[eE].*|[^0-9]"
 _ISO_TIME = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9] *\z"
 # Groups: month, day, year, hour and minute.
 _MONTH_FIRST_TIME = r"\A *([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ([0-9]{1,2}:[0-9]{2}) *\z"
+# The parts of a declared form whose look is plain: a field of digits, a quoted word or a separator.
+_PLAIN_PART = re.compile(r"(?!MMM)(?P<field>[yMdHms])\1*|'(?P<word>[A-Za-z]+)'(?!')|[-/.:, ]")
 
 _UNIX_EPOCH = datetime(1970, 1, 1)
 # Day 0 of the serial numbers in which workbooks store dates.
@@ -56,14 +59,31 @@ def parse_time(text: Column, serials_allowed: Column, declared: Sequence[str] =
         .when(text.rlike(_MONTH_FIRST_TIME), reordered.try_cast("timestamp_ntz"))
         .when(serials_allowed & text.rlike(_NUMBER), _from_serial(text.try_cast("double")))
     )
-    return F.coalesce(*[_in_form(text, form) for form in declared], standard)
+    # A failed attempt costs Spark an exception, many times the price of ruling it out beforehand.
+    attempts = [F.when(text.rlike(_outline(form)), _in_form(text, form)) for form in declared]
+    return F.coalesce(*attempts, standard)
+
+
+def _outline(form: str) -> str:
+    """A regular expression that every text in the form fits, up to its first part not plain."""
+    outline, at = r"\A *", 0
+    while part := _PLAIN_PART.match(form, at):
+        at, width = part.end(), len(part[0])
+        if part["field"]:
+            outline += "[0-9]{2}" if width == 2 else f"[+-]?[0-9]{{{width},19}}"
+        else:
+            outline += r"\S" * len(part["word"]) if part["word"] else re.escape(part[0])
+    return outline + r" *\z" if at == len(form) else outline
 
 
 def _in_form(text: Column, form: str) -> Column:
     """Spark tries patterns only on zoned times, so the text is read as UTC, which skips no hour."""
     instant = F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{form} X"))
     moment = timestamp(_UNIX_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
-    return F.when(moment.between(timestamp(datetime.min), timestamp(datetime.max)), moment)
+    # Under ``when`` the text would be parsed for each mention of the moment, in a generated method
+    # too long for the JVM to compile.
+    limits = timestamp(datetime.min), timestamp(datetime.max)
+    return F.get(F.filter(F.array(moment), lambda found: found.between(*limits)), 0)
 
 
 def _if_whole(number: Column) -> Column:

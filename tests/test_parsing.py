@@ -6,6 +6,7 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
+from buyerlens.functions import parsing
 from buyerlens.functions.parsing import parse_number, parse_time, parse_whole_number
 from buyerlens.sources.tables import small_table
 from tests.support import rows_of
@@ -76,6 +77,38 @@ def test_times_as_text(spark):
     assert parsed(spark, lambda text: parse_time(text, F.lit(False)), expected) == expected
 
 
+def test_a_declared_form_is_tried_only_on_texts_that_look_like_it(spark, monkeypatch):
+    monkeypatch.setattr(parsing, "_in_form", lambda text, form: F.raise_error(text))
+    forms = ["yyyy-MM-dd", "yyyy-MM-dd'T'HH:mm:ss", "yyyy/MM/dd HH:mm"]
+    texts = ["3/1/2024 8:05", "03/01/2024 08:05", "2024-03-01 08:05:00"]
+    found = parsed(spark, lambda text: parse_time(text, F.lit(False), forms), texts)
+    assert found == dict.fromkeys(texts, datetime(2024, 3, 1, 8, 5))
+
+
+def test_no_text_that_a_declared_form_reads_is_ruled_out_by_its_look(spark):
+    examples = {
+        "yyyy-MM-dd": " 2024-03-01 ",
+        "yyyy-MM-dd'T'HH:mm:ss": "2024-03-01t08:05:09",
+        "d.M.yy H:m": "01.3.24 8:05",
+        "yyyyMMddHHmm": "202403010805",
+        "d MMM yyyy": "1 mar 2024",
+        "MMMM d, y": "March 1, 2024",
+        "yyyy/MM/dd[ HH:mm]": "2024/03/01",
+        "yyyy-MM-dd HH:mm:ss.SSS": "2024-03-01 08:05:09.5",
+        "d/M/y h 'o''clock' a": "1/3/2024 8 o'clock PM",
+    }
+    texts = [*examples.values(), "+02024-03-01", "0000-03-01", "2024-02-30", "", None]
+
+    def both_ways(text):
+        screened = [parse_time(text, F.lit(False), [form]) for form in examples]
+        return F.array(F.array(screened), F.array([parsing._in_form(text, f) for f in examples]))
+
+    found = parsed(spark, both_ways, texts)
+    assert all(screened == tried for screened, tried in found.values())
+    assert all(found[text][0][at].day == 1 for at, text in enumerate(examples.values()))
+    assert not any(found["0000-03-01"][0])
+
+
 def test_workbook_serials_go_to_the_nearest_second(spark):
     expected = {
         "45296.46736111111": datetime(2024, 1, 5, 11, 13),

@@ -167,6 +167,7 @@ def test_code_that_runs_for_every_row_is_short_enough_to_be_compiled(spark, awkw
     many = SegmentModel(model.scaler, np.arange(160.0).reshape(20, 8).tolist(), ("any",) * 20)
     frames = {
         "typing": ingestion.type_cells(land(data.extract_files())),
+        "declared": ingestion.type_cells(land(data.extract_files()), ["y-M-d", "d.M.y", "y/M/d"]),
         "totals": features.totals_from_lines(data.invoice_lines()),
         "scoring": scoring.with_segment(data.customer_profiles(), many),
         "requests": requests.score_latest(data.scoring_requests(), model),

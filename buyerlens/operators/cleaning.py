@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from buyerlens.errors import DataQualityError
 from buyerlens.functions import lines as rules
 from buyerlens.functions.numeric import or_zero
-from buyerlens.operators.accounts import per_customer
+from buyerlens.operators.accounts import per_account, per_customer
 from buyerlens.operators.joins import keep_matching
 from buyerlens.operators.shapes import labelled_aggregates, stacked
 from buyerlens.schema import CUSTOMER, LINE_COLUMNS
@@ -29,6 +29,14 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return identified_lines(lines).distinct()
 
 
+def counted_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct line, with or without a customer, and its number of ``copies``."""
+    copies = F.count("*").alias("copies")
+    return per_account(
+        lines.select(*LINE_COLUMNS), lambda own: own.groupBy(*LINE_COLUMNS).agg(copies)
+    )
+
+
 def unseen_lines(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     """The clean lines of a delivery that are not among the stored clean lines."""
     delivered = identified_lines(delivery)
@@ -101,7 +109,7 @@ def reject_mismatches(count: int) -> None:
 
 def reconciliation(lines: DataFrame) -> DataFrame:
     """Account for every source row, stage by stage. Reading it fails if the counts don't add up."""
-    copies = lines.groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
+    copies = counted_lines(lines)
     identified, category = rules.is_identified(), rules.transaction_category()
 
     def clean(condition: Column) -> Column:

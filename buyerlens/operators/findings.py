@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions import lines as rules
 from buyerlens.functions.numeric import or_zero, percent
+from buyerlens.operators.cleaning import counted_lines
 from buyerlens.operators.profiling import COLUMN, ValueCounts
 from buyerlens.operators.shapes import labelled_aggregates
-from buyerlens.schema import CUSTOMER, LINE_COLUMNS
+from buyerlens.schema import CUSTOMER
 
 
 def coverage(lines: DataFrame) -> DataFrame:
@@ -83,8 +84,7 @@ def quality_findings(lines: DataFrame) -> DataFrame:
             "interpretation": F.lit(interpretation),
             "treatment": F.lit(treatment),
         }
-    counted = lines.groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
-    return labelled_aggregates(counted, "issue", rows)
+    return labelled_aggregates(counted_lines(lines), "issue", rows)
 
 
 def daily_quality(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from buyerlens.operators import accounts
-from buyerlens.queries import transactions, transactions_sql
+from buyerlens.queries import cleaning, cleaning_sql, transactions, transactions_sql
 from buyerlens.schema import LINE_TYPES
 from buyerlens.sources.folder import DataFolder
 from tests.awkward_data import table_of
@@ -53,3 +53,8 @@ def test_no_task_of_either_route_gets_many_distinct_lines(spark, folder):
 def test_missing_values_are_counted_in_small_tasks(spark, folder):
     query, statement = transactions.missing_value_summary, transactions_sql.MISSING_VALUE_SUMMARY
     assert_right_in_small_tasks(spark, folder, query, statement)
+
+
+def test_cleaning_is_reconciled_in_small_tasks(spark, folder):
+    query, statement = cleaning.cleaning_reconciliation, cleaning_sql.CLEANING_RECONCILIATION
+    assert_right_in_small_tasks(spark, folder, query, statement)

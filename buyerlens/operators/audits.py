@@ -40,12 +40,8 @@ def repeated_lines(lines: DataFrame, chunk_size: int = _COPIES_PER_CHUNK) -> Dat
     would hold all copies of a line in one task.
     """
     copies, start = F.col("repeat_count"), F.col("start")
-    groups = (
-        cleaning.identified_lines(lines)
-        .groupBy(*LINE_COLUMNS)
-        .agg(F.count("*").alias("repeat_count"))
-        .where(copies > 1)
-    )
+    counted = cleaning.counted_lines(cleaning.identified_lines(lines))
+    groups = counted.withColumnRenamed("copies", "repeat_count").where(copies > 1)
     chunks = groups.withColumn("start", F.explode(F.sequence(F.lit(1), copies, F.lit(chunk_size))))
     # A fixed number of partitions, since the chunks look tiny until they are written out.
     cores = lines.sparkSession.sparkContext.defaultParallelism

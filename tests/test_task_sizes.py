@@ -58,3 +58,8 @@ def test_missing_values_are_counted_in_small_tasks(spark, folder):
 def test_cleaning_is_reconciled_in_small_tasks(spark, folder):
     query, statement = cleaning.cleaning_reconciliation, cleaning_sql.CLEANING_RECONCILIATION
     assert_right_in_small_tasks(spark, folder, query, statement)
+
+
+def test_repeated_lines_are_found_in_small_tasks(spark, folder):
+    query, statement = cleaning.duplicate_line_audit, cleaning_sql.DUPLICATE_LINE_AUDIT
+    assert_right_in_small_tasks(spark, folder, query, statement)

@@ -95,7 +95,7 @@ def distinct_routes(lines: DataFrame, accounts: Accounts) -> Iterator[list[DataF
     marked = accounts.large.join(lines.where(F.isnotnull(CUSTOMER)), [CUSTOMER], "left")
     alias = _scatter_key(lines)
     routed = marked.withColumn(CUSTOMER, F.when(account.isNull(), F.col(CUSTOMER)).otherwise(alias))
-    with cached(routed.repartition(CUSTOMER).distinct()) as shared:
+    with cached(_by_customer(routed, accounts.identified_lines).distinct()) as shared:
         ordinary = shared.where(account.isNull())
         large = shared.where(account.isNotNull()).withColumn(CUSTOMER, account)
         yield [ordinary.drop("_account"), large.drop("_account").distinct()]

@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from buyerlens.operators import accounts
-from buyerlens.queries import cleaning, cleaning_sql, transactions, transactions_sql
+from buyerlens.queries import (
+    cleaning,
+    cleaning_sql,
+    scoring,
+    scoring_sql,
+    transactions,
+    transactions_sql,
+)
 from buyerlens.schema import LINE_TYPES
 from buyerlens.sources.folder import DataFolder
 from tests.awkward_data import table_of
@@ -63,3 +70,20 @@ def test_cleaning_is_reconciled_in_small_tasks(spark, folder):
 def test_repeated_lines_are_found_in_small_tasks(spark, folder):
     query, statement = cleaning.duplicate_line_audit, cleaning_sql.DUPLICATE_LINE_AUDIT
     assert_right_in_small_tasks(spark, folder, query, statement)
+
+
+def test_a_delivery_is_rescored_in_small_tasks(spark, folder, awkward_dir):
+    delivery = [line(customer_id=n, stock_code=str(n - 2)) for n in range(1, 600, 7)]
+    pq.write_table(table_of(delivery, LINE_TYPES), f"{folder}/invoice_lines_next.parquet")
+    models = pq.read_table(f"{awkward_dir}/model_packages.parquet")
+    pq.write_table(models, f"{folder}/model_packages.parquet")
+    query, statement = scoring.rescore_after_delivery, scoring_sql.RESCORE_AFTER_DELIVERY
+    assert_right_in_small_tasks(spark, folder, query, statement)
+
+
+def test_the_lines_that_cleaning_keeps_for_the_totals_lie_in_small_tasks(spark, folder):
+    lines = DataFolder(spark, folder).invoice_lines()
+    with accounts.distinct_routes(lines, accounts.Accounts.of(lines)) as (ordinary, large):
+        sizes = ordinary.groupBy(F.spark_partition_id()).count().collect()
+        assert max(row["count"] for row in sizes) <= LINES_PER_TASK
+        assert_same_rows(ordinary.union(large), lines.dropna(subset="customer_id").distinct())

@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -106,10 +106,9 @@ def _repeats(texts: DataFrame, min_words: int) -> DataFrame:
     contexts = materialize(_with_owner(varying, "context", "left").drop("context"), "contexts")
 
     is_later = F.coalesce(F.col("doc_id") > F.col("owner"), F.lit(False))
-    windows = materialize(_windows(texts, contexts.where(~is_later), min_words), "windows")
-    rounds = shared.where(~F.col("varies")), contexts, _with_owner(windows, "window", "inner")
-    first, second, third = (rows.where(is_later).select(_STRETCH) for rows in rounds)
-    return first.union(second).union(third)
+    rounds = shared.where(~F.col("varies")), contexts
+    first, second = (rows.where(is_later).select(_STRETCH) for rows in rounds)
+    return first.union(second).union(_later_windows(texts, contexts.where(~is_later), min_words))
 
 
 def _with_owner(rows: DataFrame, key: str, how: str, *measures: Column) -> DataFrame:
@@ -121,13 +120,41 @@ def _with_owner(rows: DataFrame, key: str, how: str, *measures: Column) -> DataF
     return salted_join(rows, shared.drop("count"), hot, how)
 
 
-def _windows(texts: DataFrame, stretches: DataFrame, min_words: int) -> DataFrame:
-    """Every window inside the stretches, as a stretch with its digest in ``window``."""
-    listed = F.collect_set(F.struct("first", "words")).alias("stretches")
-    wanted = Lookup.of(stretches.groupBy(*ROW_KEY).agg(listed)).join(texts, ROW_KEY)
+def _later_windows(texts: DataFrame, stretches: DataFrame, min_words: int) -> DataFrame:
+    """The runs of windows inside the stretches that an earlier document has, each as a stretch.
+
+    Only a window's earliest holder hears back, and every other window is a repeat. So the copies of
+    a common window are never joined, and each task shuffles those of one document at most.
+    """
+    own = F.collect_set(F.struct("first", "words")).alias("stretches")
+    listed = Lookup.of(stretches.groupBy(*ROW_KEY).agg(own))
     schema = f"{ROW_KEY_SCHEMA}, first int, window bigint"
-    windows = wanted.mapInArrow(partial(_window_digests, min_words), schema)
-    return windows.withColumn("words", F.lit(min_words))
+    windows = listed.join(texts, ROW_KEY).mapInArrow(partial(_window_digests, min_words), schema)
+    originals = (
+        windows.withColumn("rank", F.rank().over(Window.partitionBy("window").orderBy("doc_id")))
+        .where(F.col("rank") == 1)
+        .groupBy(*ROW_KEY)
+        .agg(F.collect_set("first").alias("originals"))
+    )
+
+    def firsts_in(stretch: Column) -> Column:
+        return F.sequence(stretch["first"], stretch["first"] + stretch["words"] - min_words)
+
+    firsts = F.flatten(F.transform("stretches", firsts_in))
+    later = F.sort_array(F.array_except(firsts, F.coalesce("originals", F.array())))
+    judged = listed.rows.join(originals, ROW_KEY, "left").select(*ROW_KEY, later.alias("later"))
+    return judged.select(*ROW_KEY, F.inline(_runs(F.col("later"), min_words)))
+
+
+def _runs(firsts: Column, min_words: int) -> Column:
+    """From the sorted first words of windows to the stretches that consecutive ones cover."""
+    starts = F.filter(firsts, lambda first, at: ~F.get(firsts, at - 1).eqNullSafe(first - 1))
+    lasts = F.filter(firsts, lambda first, at: ~F.get(firsts, at + 1).eqNullSafe(first + 1))
+
+    def stretch(start: Column, last: Column) -> Column:
+        return F.struct(start.alias("first"), (last - start + min_words).alias("words"))
+
+    return F.zip_with(starts, lasts, stretch)
 
 
 def _merged(repeats: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Content-defined chunks, and the removal of repeated passages."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -8,12 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from buyerlens.llm import queries
+from buyerlens.llm import queries, substrings
 from buyerlens.llm.characters import Characters
 from buyerlens.llm.chunking import Chunker, gear_hashes, words_of
+from buyerlens.llm.rows import keyed_texts
 from buyerlens.llm.substrings import cut_repeated_passages, drop_repeated_passages
 from tests.llm.corpus import documents_of, prose, words
-from tests.support import keyed, rows_of
+from tests.support import keyed, plan_of, rows_of
 
 
 def brute_force(texts: dict[int, str], length: int = 50) -> dict[int, list[str]]:
@@ -95,6 +97,16 @@ def test_an_earlier_quote_of_a_part_does_not_hide_a_passage(spark):
     assert remaining(found) == brute_force(texts)
 
 
+def test_the_copies_of_a_common_passage_are_not_joined_window_by_window(spark):
+    texts = {number: f"{prose(30, number)} {prose(70, -1)} end{number}" for number in range(2, 102)}
+    documents = documents_of(spark, texts.items())
+    repeats = substrings._repeats(keyed_texts(documents), 50)
+    assert not re.search(r"Join .*window#", plan_of(repeats))
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of(repeats))
+    assert repeats.count() <= 5 * len(texts)
+    assert remaining(cut_repeated_passages(documents)) == brute_force(texts)
+
+
 def test_short_quotes_from_several_documents_make_no_passage(spark):
     whole = words(120, 0)
     texts = {start: " ".join(whole[start : start + 49]) for start in range(0, 80, 5)}
